@@ -2,8 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from tillhouse.functions.rules import COMPLETED, RETURNED, has_status
 from tillhouse.mart.dates import dated, days_of
 from tillhouse.operators.lookup import lookup
 from tillhouse.schema import DIM_PRODUCT, FACT_SALES
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 
 CATEGORIES = ("category", "store", "sales_staff_name", "payment_method", "promotion_name")
@@ -58,10 +57,13 @@ def score(training: DataFrame, lines: DataFrame) -> DataFrame:
     regression = LogisticRegression(
         weightCol="count", regParam=PRIOR_PRECISION / size, standardization=False, maxIter=50, tol=1e-4
     )
-    model = Pipeline(stages=[hasher, regression]).fit(cells)
+    # A freshly fitted model holds on to the session through its summary and may not serialise; a stored one does not.
+    stored_model = f"{scratch_folder(lines.sparkSession)}/model"
+    regression.fit(hasher.transform(cells)).save(stored_model)
+    model = LogisticRegressionModel.load(stored_model)
     probability = vector_to_array(F.col("probability"))[1]
     bounded = F.least(F.greatest(probability, F.lit(_NEVER_CERTAIN)), F.lit(1 - _NEVER_CERTAIN))
-    return model.transform(lines).withColumn("return_probability", bounded)
+    return model.transform(hasher.transform(lines)).withColumn("return_probability", bounded)
 
 
 def backtest(fact: DataFrame, products: DataFrame, days: DataFrame, holdout_days: int) -> DataFrame:
