@@ -14,15 +14,22 @@ from tillhouse.schema import SALES_CLEAN, TAX_RATE
 
 PARSED_AMOUNTS = ("quantity", "unit_price", "base_price", "discount_rate", "total_amount")
 
+# As wide as a total can be while its difference from a parsed amount keeps all six places.
+_WIDE_TOTAL = "decimal(31,2)"
+_TOTAL_CEILING = Decimal(10**28)
+
 
 def _to_cents(value: Column) -> Column:
     return F.bround(value, 2)
 
 
 def _line_total(quantity: Column, price: Column) -> Column:
+    """Quantity times price in cents. A total that no decimal can hold stops at a ceiling, so it still mismatches."""
     # Spark drops places from a product of wide decimals, so only derived values beyond AMOUNT are multiplied wide.
     exact = quantity.try_cast(AMOUNT) * price.try_cast(AMOUNT)
-    return F.coalesce(_to_cents(exact), _to_cents(F.try_multiply(quantity, price)))
+    wide = _to_cents(F.try_multiply(quantity, price)).try_cast(_WIDE_TOTAL)
+    ceiling = F.when(quantity.isNotNull() & price.isNotNull(), _TOTAL_CEILING)
+    return F.coalesce(_to_cents(exact), wide, ceiling)
 
 
 def repair(sales: DataFrame, tax_rate: Decimal) -> DataFrame:

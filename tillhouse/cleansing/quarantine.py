@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tillhouse.cleansing.fields import typed_columns
-from tillhouse.functions.text import fits
 from tillhouse.operators.lookup import lookup
 from tillhouse.schema import DELIVERED_FIELDS, LINEAGE
 from tillhouse.sources.scratch import materialize
@@ -78,14 +78,14 @@ def reexamine(entries: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("reject_id", *LINEAGE, "payload"), "reject_id")
     records = entries.groupBy(record_identity().alias("record")).agg(latest.alias("latest"), F.count("*").alias("entries"))
     payload = F.col("latest.payload")
-    strict_json = {"columnNameOfCorruptRecord": "unparsed", "allowSingleQuotes": "false"}
-    fields = F.from_json(payload, ", ".join(f"{name} string" for name in (*DELIVERED_FIELDS, "unparsed")), strict_json)
-    is_object = fits(payload, r"(?s)\s*\{.*\}\s*") & F.col("fields.unparsed").isNull()
+    # Read as the only element of an array, since the parser would otherwise ignore whatever follows the object.
+    fields = ArrayType(StructType([StructField(name, StringType()) for name in DELIVERED_FIELDS]))
+    objects = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), fields, {"allowSingleQuotes": "false"})
     kept = ("record", "reject_id", "entries", *LINEAGE, "delivered")
     outcome = F.coalesce(F.when(F.col("delivered").isNull(), UNREADABLE_PAYLOAD), defect(), F.lit(RECOVERED))
     return (
-        records.withColumn("fields", fields)
-        .select("record", "entries", "latest.*", F.when(is_object, F.col("fields")).alias("delivered"))
+        records.withColumn("objects", objects)
+        .select("record", "entries", "latest.*", F.when(F.size("objects") == 1, F.get("objects", 0)).alias("delivered"))
         .select(*kept, "delivered.*")
         .select(*kept, *typed_columns(*REQUIRED_COLUMNS))
         .withColumn("outcome", outcome)

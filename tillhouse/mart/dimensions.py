@@ -13,7 +13,8 @@ from tillhouse.functions.rules import Flag, has_flag
 from tillhouse.operators.keys import fresh_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import first_per_key
-from tillhouse.schema import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, DIM_SUPPLIER, FACT_SALES, UNKNOWN, Table
+from tillhouse.schema import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, DIM_SUPPLIER, FACT_SALES, SALES_CLEAN, UNKNOWN, Table
+from tillhouse.sources.warehouse import Warehouse
 
 NO_NAME = "Unknown"
 NO_TIER = "Unknown"
@@ -68,24 +69,35 @@ FACT_DIMENSIONS = (STORE, PRODUCT, CUSTOMER)
 ALL_DIMENSIONS = (SUPPLIER, *FACT_DIMENSIONS)
 
 
+def staged_members(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    """One row of id and attributes for each member of the dimension that staging names."""
+    extract = {
+        SUPPLIER: _suppliers,
+        PRODUCT: lambda staged: _products(staged, warehouse.read(DIM_SUPPLIER)),
+        STORE: _stores,
+        CUSTOMER: _customers,
+    }
+    return extract[dimension](warehouse.read(SALES_CLEAN))
+
+
 def _best_rows(staged: DataFrame, id_column: str, *preferred: str) -> DataFrame:
     """One staged row per id. The transaction id breaks ties, so that every run picks the same row."""
     return first_per_key(staged, [id_column], [*map(F.asc_nulls_last, preferred), "transaction_id"])
 
 
-def staged_suppliers(staged: DataFrame) -> DataFrame:
+def _suppliers(staged: DataFrame) -> DataFrame:
     names = staged.dropna(subset="supplier_id").select("supplier_id", "supplier_name").distinct()
     return names.groupBy("supplier_id").agg(F.coalesce(F.min("supplier_name"), F.lit(NO_NAME)).alias("supplier_name"))
 
 
-def staged_products(staged: DataFrame, suppliers: DataFrame) -> DataFrame:
+def _products(staged: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The staged products, linked to a supplier dimension that is already loaded."""
     products = _best_rows(staged, "product_id", "product_name")
     linked = lookup(products, {"supplier_id": SUPPLIER.keys_by_id(suppliers)}, spread_by="product_id")
     return linked.select(PRODUCT.id, *PRODUCT.attributes).fillna(dict(PRODUCT.unknown_attributes))
 
 
-def staged_stores(staged: DataFrame) -> DataFrame:
+def _stores(staged: DataFrame) -> DataFrame:
     """The staged stores. An impossible floor area becomes null, since a made-up one would end up in averages."""
     described = [name for name in STORE.attributes if name != "is_placeholder"]
     preference = F.struct(F.isnull("store_name"), "store_name", "transaction_id")
@@ -102,7 +114,7 @@ def staged_stores(staged: DataFrame) -> DataFrame:
     )
 
 
-def staged_customers(staged: DataFrame) -> DataFrame:
+def _customers(staged: DataFrame) -> DataFrame:
     """The staged customers, from rows that carry a loyalty tier and an e-mail domain if there are any."""
     customers = _best_rows(staged.dropna(subset="customer_id"), "customer_id", "loyalty_status", "email_domain")
     defaults = {"customer_name": "Unnamed", "loyalty_status": NO_TIER}

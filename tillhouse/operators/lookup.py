@@ -9,6 +9,8 @@ from tillhouse.operators.sizing import fits_broadcast
 
 # A key with at least this share of the rows is hot, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.005
+# Salts are hashed to partitions, so a handful of them would fill the partitions unevenly.
+MIN_SALTS = 256
 
 
 def lookup(rows: DataFrame, members: Mapping[str, DataFrame], spread_by: str, how: str = "left") -> DataFrame:
@@ -34,9 +36,9 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def _salted_join(rows: DataFrame, members: DataFrame, hot_keys: DataFrame, spread_by: str, how: str) -> DataFrame:
     [key] = hot_keys.columns
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fan_out = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
     hot = F.broadcast(hot_keys.withColumn("_hot", F.lit(True)))
-    salts = F.when(F.col("_hot") | F.col(key).isNull(), partitions).otherwise(1)
+    salts = F.when(F.col("_hot") | F.col(key).isNull(), fan_out).otherwise(1)
     dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     copies = members.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_hot").join(copies.drop("_hot"), [key, "_salt"], how).drop("_salt")

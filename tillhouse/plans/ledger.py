@@ -29,6 +29,10 @@ class Batch:
     rows_staged: int = 0
     rows_rejected: int = 0
 
+    def __str__(self) -> str:
+        counts = f"{self.rows_extracted:,} extracted, {self.rows_staged:,} staged, {self.rows_rejected:,} quarantined"
+        return f"batch {self.batch_id} ({self.source_file}): {counts}"
+
 
 def failure_status(reason: Column | str) -> Column:
     return F.concat(F.lit(f"{FAILED}: "), F.substring(F.lit(reason), 1, MAX_REASON_LENGTH))

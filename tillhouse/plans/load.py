@@ -11,7 +11,7 @@ from tillhouse.mart.dimensions import CUSTOMER, FACT_DIMENSIONS, PRODUCT, STORE,
 from tillhouse.mart.fact import resolve_keys, with_sale_keys
 from tillhouse.operators.keys import highest
 from tillhouse.plans.setup import prepare
-from tillhouse.schema import DIM_SUPPLIER, FACT_SALES, MART_TABLES, SALES_CLEAN
+from tillhouse.schema import FACT_SALES, MART_TABLES, SALES_CLEAN
 from tillhouse.session import side_by_side
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.literals import literal_rows
@@ -51,7 +51,7 @@ def load_dimension(warehouse: Warehouse, dimension: Dimension) -> int:
     keys_in_use = stored.select(dimension.key)
     if dimension.referrer in warehouse:
         keys_in_use = keys_in_use.union(warehouse.read(dimension.referrer).select(dimension.key))
-    incoming = _staged_members(warehouse, dimension)
+    incoming = dimensions.staged_members(warehouse, dimension)
     merged = dimensions.merge_members(dimension, stored, incoming, highest(keys_in_use, dimension.key))
     counter = Observation()
     warehouse.replace(dimension.table, merged.observe(counter, F.count_if("is_updated").alias("updated")))
@@ -85,15 +85,3 @@ def upsert_fact(warehouse: Warehouse, staged: DataFrame) -> Written:
 
 def _load_in_order(warehouse: Warehouse, chain: tuple[Dimension, ...]) -> dict[str, int]:
     return {dimension.table.name: load_dimension(warehouse, dimension) for dimension in chain}
-
-
-def _staged_members(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    staged = warehouse.read(SALES_CLEAN)
-    if dimension is PRODUCT:
-        return dimensions.staged_products(staged, warehouse.read(DIM_SUPPLIER))
-    extractors = {
-        SUPPLIER: dimensions.staged_suppliers,
-        STORE: dimensions.staged_stores,
-        CUSTOMER: dimensions.staged_customers,
-    }
-    return extractors[dimension](staged)

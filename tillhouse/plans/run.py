@@ -35,6 +35,13 @@ class RunReport:
     mart_rows: Mapping[str, int]
     unknown_member_rows: Mapping[str, int]
 
+    def __str__(self) -> str:
+        lines = [f"{self.batch}; {self.rows_landed:,} of the records were new"]
+        lines += [f"refused: {name}" for name in self.refused_files]
+        lines += [f"{table}: {rows:,} rows" for table, rows in self.mart_rows.items()]
+        lines += [f"{key} is Unknown in {rows:,} fact rows" for key, rows in self.unknown_member_rows.items() if rows]
+        return "\n".join(lines)
+
 
 def load_folder(
     spark: SparkSession,

@@ -116,3 +116,8 @@ def approx_profile_cardinality(spark: SparkSession, location: str) -> DataFrame:
 def approx_profile_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Estimate percentiles of the amount fields, to choose outlier thresholds by."""
     return numbers.estimated_percentiles(raw_records(spark, location))
+
+
+def profile_missing_together(spark: SparkSession, location: str) -> DataFrame:
+    """Count the records by the combination of fields that they lack, to tell structural gaps from lost data."""
+    return values.missing_together(raw_records(spark, location))

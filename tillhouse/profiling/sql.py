@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from tillhouse.functions.sql import (
     FIELDS,
     UUID,
+    clean,
     count_if,
     day,
     fold,
@@ -44,6 +45,12 @@ PROFILE_COLUMNS = _per_field(
     count(DISTINCT value) AS distinct_values""",
 )
 
+PROFILE_MISSING_TOGETHER = f"""
+SELECT concat_ws(',', {", ".join(f"if({clean(name)} IS NULL, '{name}', NULL)" for name in DELIVERED_FIELDS)})
+    AS missing_fields, count(*) AS row_count
+FROM sales_raw GROUP BY ALL
+"""
+
 PROFILE_CANDIDATE_KEYS = f"""
 SELECT count(*) AS total_rows, count(*) - count(DISTINCT [{FIELDS}]) AS duplicate_rows,
     count(DISTINCT transaction_id) AS distinct_transaction_ids,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import share, total
-from tillhouse.functions.text import empty_to_null, fold
+from tillhouse.functions.text import empty_to_null, fold, has_value
 from tillhouse.operators.reshape import for_each_label
 from tillhouse.operators.sizing import one_task_per_core
 from tillhouse.schema import DELIVERED_FIELDS
@@ -82,3 +82,13 @@ def case_drift(records: DataFrame, fields: Sequence[str] = CATEGORICAL_FIELDS) -
 def spellings(records: DataFrame, fields: Sequence[str] = LABEL_FIELDS) -> DataFrame:
     """Every delivered spelling of each field, most frequent first."""
     return frequencies(records, fields).orderBy("column_name", F.desc("row_count"))
+
+
+def missing_together(records: DataFrame, fields: Sequence[str] = DELIVERED_FIELDS) -> DataFrame:
+    """Records per combination of fields that are blank or a null token, most frequent first.
+
+    Fields that always go missing together are a structural gap, like the customer of a walk-in, and not lost data.
+    """
+    gaps = F.concat_ws(",", *(F.when(has_value(F.col(name)), None).otherwise(name) for name in fields))
+    combinations = spread_records(records).groupBy(gaps.alias("missing_fields"))
+    return combinations.agg(F.count("*").alias("row_count")).orderBy(F.desc("row_count"))

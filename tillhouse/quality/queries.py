@@ -10,9 +10,9 @@ from tillhouse.functions.measures import share
 from tillhouse.mart.dates import calendar_of, days_of
 from tillhouse.mart.views import flag_counts
 from tillhouse.plans.run import catch_up
-from tillhouse.quality import activity, constraints, history, lineage, orphans, reconciliation, unknown_members
+from tillhouse.quality import activity, constraints, history, lineage, orphans, preview, reconciliation, unknown_members
 from tillhouse.quality.validation import validate
-from tillhouse.schema import DQ_RESULT, FACT_SALES, SALES_CLEAN, SALES_RAW, WAREHOUSE_TABLES
+from tillhouse.schema import FACT_SALES, SALES_CLEAN, SALES_RAW, WAREHOUSE_TABLES
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.warehouse import Warehouse
 
@@ -104,3 +104,18 @@ def daily_sales_anomalies(spark: SparkSession, location: str, tolerance: float =
     """Flag the trading days on which a store sold far more or fewer lines than is usual for the weekday."""
     warehouse = Warehouse(spark, location)
     return activity.unusual_days(warehouse.read(FACT_SALES), calendar_of(warehouse), tolerance)
+
+
+def correction_impact(spark: SparkSession, location: str) -> DataFrame:
+    """Show by month how the corrections that wait in staging would restate net revenue."""
+    return preview.restatements(Warehouse(spark, location))
+
+
+def late_arriving_members(spark: SparkSession, location: str) -> DataFrame:
+    """List the staged stores, products, suppliers and customers that the dimensions do not know yet."""
+    return preview.missing_members(Warehouse(spark, location))
+
+
+def dimension_change_preview(spark: SparkSession, location: str) -> DataFrame:
+    """Count the dimension attributes that the next load would overwrite or erase."""
+    return preview.attribute_changes(Warehouse(spark, location))

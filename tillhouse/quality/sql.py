@@ -3,6 +3,7 @@
 from tillhouse.cleansing.sql import transform_steps, typed
 from tillhouse.functions.sql import IS_NET, ROW_HASH, UUID, clean, count_if, money
 from tillhouse.mart.sql import CALENDAR, DAYS, NET_REVENUE_LINES, TRADING_DAYS, flag_counts
+from tillhouse.plans.sql import DATE_KEY, MERGED_CUSTOMERS, MERGED_PRODUCTS, MERGED_STORES, MERGED_SUPPLIERS
 from tillhouse.sources.sql import first_copies
 
 
@@ -197,3 +198,39 @@ SELECT store_key, full_date, lines, usual_lines,
 FROM (SELECT *, median(lines::DOUBLE) OVER (PARTITION BY store_key, day_of_week) AS usual_lines FROM series)
 QUALIFY abs(lines - usual_lines) > 5 * greatest(spread, 1)
 """
+
+CORRECTION_IMPACT = f"""
+WITH versions AS (
+    SELECT false AS is_new, date_key, {IS_NET} AS is_net, total_amount
+    FROM fact_sales SEMI JOIN sales_clean USING (transaction_id)
+    UNION ALL SELECT true, {DATE_KEY}, {IS_NET}, total_amount
+    FROM sales_clean SEMI JOIN fact_sales USING (transaction_id)
+)
+SELECT coalesce(year_month, 'unknown') AS month, {count_if("NOT is_new")} AS lines_withdrawn,
+    {count_if("is_new")} AS lines_restated, {money(condition="is_net AND NOT is_new")} AS revenue_withdrawn,
+    {money(condition="is_net AND is_new")} AS revenue_restated,
+    (revenue_restated - revenue_withdrawn)::DECIMAL(24,2) AS net_change
+FROM versions LEFT JOIN ({DAYS}) USING (date_key) GROUP BY year_month
+"""
+
+LATE_ARRIVING_MEMBERS = " UNION ALL ".join(
+    f"""SELECT 'dim_{member}' AS dimension, {member}_id AS member_id, count(*) AS lines, {money()} AS total_amount,
+        min(transaction_date) AS first_sale
+    FROM sales_clean WHERE {member}_id IS NOT NULL AND {_lacks(f"dim_{member}", f"{member}_id")} GROUP BY {member}_id"""
+    for member in ("supplier", "store", "product", "customer")
+)
+
+DIMENSION_CHANGE_PREVIEW = " UNION ALL ".join(
+    f"""SELECT 'dim_{member}' AS dimension, '{name}' AS attribute, count(*) AS members_staged,
+        {count_if(f"stored.{name} IS DISTINCT FROM merged.{name}")} AS changed,
+        {count_if(f"stored.{name} IS NOT NULL AND merged.{name} IS NULL")} AS erased
+    FROM dim_{member} stored JOIN ({merged}) merged USING ({member}_id) SEMI JOIN sales_clean USING ({member}_id)"""
+    for member, merged, names in (
+        ("supplier", MERGED_SUPPLIERS, "supplier_name"),
+        ("store", MERGED_STORES, "store_name store_type store_location district_name postal_code store_size_sqm"),
+        ("store", MERGED_STORES, "is_placeholder"),
+        ("product", MERGED_PRODUCTS, "product_name category subcategory brand department base_price"),
+        ("customer", MERGED_CUSTOMERS, "customer_name email_domain loyalty_status"),
+    )
+    for name in names.split()
+)

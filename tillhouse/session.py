@@ -7,15 +7,20 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SESSION_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # One load compiles several hundred classes, which the default cache of 100 would forget between its steps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column expression triples the time it takes to build the cleansing plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """A session for warehouse jobs. Without `master`, that of `spark-submit` applies."""
-    builder = SparkSession.builder.appName("tillhouse")
-    if master:
-        builder = builder.master(master)
-    return builder.config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(options or {})}
-    ).getOrCreate()
+    builder = SparkSession.builder.appName("tillhouse").config(map=SESSION_OPTIONS | (options or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
