@@ -88,7 +88,7 @@ def awkward_tables(seed: int = 0) -> dict[Table, list[dict]]:
         schema.RAW_REJECTS: _rejects(chance, records[:60]),
         schema.SALES_CLEAN: [_staged(chance, number) for number in range(700, 1100)],
         schema.FACT_SALES: [_sold(chance, number) for number in range(850, 2000)],
-        schema.HOLIDAYS: [{"holiday_date": day, "holiday_name": "Feast"} for day in (date(2025, 3, 4), date(2030, 1, 1))],
+        schema.HOLIDAYS: [{"holiday_date": date(year, 3, 4), "holiday_name": "Feast"} for year in (2025, 2030)],
         **_dimensions(chance),
         **_run_history(chance),
     }
@@ -126,7 +126,8 @@ def _rejects(chance: random.Random, records: Sequence[dict]) -> list[dict]:
 
 
 def _money(chance: random.Random) -> Decimal | None:
-    return chance.choice((None, Decimal(0), Decimal("10.00"), Decimal("10.01"), Decimal(chance.randint(-999, 9999)) / 100))
+    anything = Decimal(chance.randint(-999, 9999)) / 100
+    return chance.choice((None, Decimal(0), Decimal("10.00"), Decimal("10.01"), anything))
 
 
 def _name(chance: random.Random) -> str | None:
@@ -136,7 +137,8 @@ def _name(chance: random.Random) -> str | None:
 def _line(chance: random.Random) -> dict:
     """The columns that staging and the fact share."""
     return {
-        **{name: _money(chance) for name in ("unit_price", "base_price", "tax_amount", "total_amount", "total_amount_raw")},
+        **{name: _money(chance) for name in ("unit_price", "base_price")},
+        **{name: _money(chance) for name in ("tax_amount", "total_amount", "total_amount_raw")},
         **{name: _name(chance) for name in ("payment_method", "sales_staff_name", "promotion_name")},
         "transaction_status": chance.choice(("Completed",) * 4 + ("Returned", "Returned", "Canceled", "completed", "")),
         "transaction_time": chance.choice((None, *TIMES)),
@@ -176,7 +178,8 @@ def _dimensions(chance: random.Random) -> dict[Table, list[dict]]:
     def member(number: int) -> dict:
         required = ("store_name", "product_name", "supplier_name", "customer_name", "loyalty_status", "department")
         return {
-            **{name: _name(chance) for name in ("store_type", "district_name", "category", "subcategory", "email_domain")},
+            **{name: _name(chance) for name in ("store_type", "district_name", "email_domain")},
+            **{name: _name(chance) for name in ("category", "subcategory")},
             **{name: _name(chance) or "" for name in required},
             "store_size_sqm": chance.choice((None, 0, 40)),
             "is_placeholder": number == 2,
@@ -186,7 +189,7 @@ def _dimensions(chance: random.Random) -> dict[Table, list[dict]]:
         }
 
     return {
-        each.table: [each.unknown_member, *(member(number) | {each.key: number, each.id: number} for number in range(1, 7))]
+        each.table: [each.unknown_member, *(member(n) | {each.key: n, each.id: n} for n in range(1, 7))]
         for each in (SUPPLIER, PRODUCT, STORE, CUSTOMER)
     }
 

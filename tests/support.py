@@ -152,13 +152,21 @@ def assert_matches_sql(result: DataFrame, location: str | Path, statement: str,
     assert sorted(result.columns) == sorted([*expected.column_names, *unstated])
     actual = result.toArrow().select(expected.column_names)
     assert _types(actual) == _types(expected)
-    found, wanted = (sorted((tuple(row.values()) for row in table.to_pylist()), key=_order) for table in (actual, expected))
+    found, wanted = (sorted(tuples_of(table), key=_order) for table in (actual, expected))
     for row, wanted_row in zip(found, wanted):
         if row != wanted_row:
-            assert row == tuple(pytest.approx(value, rel=1e-12) if isinstance(value, float) else value for value in wanted_row)
+            assert row == tuple(map(_tolerant, wanted_row))
     assert len(found) == len(wanted)
 
 
+def tuples_of(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def _tolerant(value: object) -> object:
+    return pytest.approx(value, rel=1e-12) if isinstance(value, float) else value
+
+
 def _types(table: pa.Table) -> dict[str, str]:
     """Type names without the time zone or the name of a list's elements."""
     return {field.name: str(field.type).partition("[")[0].partition("<")[0] for field in table.schema}

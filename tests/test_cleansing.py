@@ -109,7 +109,8 @@ def test_rejects_name_their_reason_and_keep_every_value(spark):
     ]
     reused = record(3, quantity="5")
     files = in_file("a.csv", *defective, record(3), reused), in_file("b.csv", record(3, quantity="6"))
-    found = rows_of(quarantine.rejects(first_copies(raw_frame(spark, *files))), "reason_detail", "reason_code", "payload")
+    rejects = quarantine.rejects(first_copies(raw_frame(spark, *files)))
+    found = rows_of(rejects, "reason_detail", "reason_code", "payload")
     assert [entry[:2] for entry in found] == [
         ("line 2: transaction_date, product_id not usable", "UNPARSEABLE_DATE"),
         ("line 3: product_id, store_id not usable", "MISSING_MANDATORY_KEY"),

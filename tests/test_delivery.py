@@ -9,6 +9,7 @@ import pytest
 from tests.awkward import awkward_records, csv_text, physical_lines
 from tests.support import frame, record, rows_of
 from tillhouse.schema import DELIVERED_FIELDS, FEED_LINES
+from tillhouse.sources import csv_records
 from tillhouse.sources.delivery import Delivery
 
 HEADER = ",".join(DELIVERED_FIELDS)
@@ -64,6 +65,16 @@ def test_files_are_split_between_tasks(spark, tmp_path, configure, no_broadcasts
     assert_read_correctly(Delivery.from_folder(spark, tmp_path))
 
 
+def test_a_quote_that_is_never_closed_refuses_its_file(spark, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_FIELD_BYTES", 1000)
+    sales = csv_text([record(number) for number in range(20)])
+    files = {"broken.csv": sales.replace("Teapot", '"Teapot', 1), "sound.csv": sales}
+    delivery = Delivery.from_lines(frame(spark, FEED_LINES, physical_lines(files)), "lines", lines_per_block=2)
+    verdicts = rows_of(delivery.files(), "source_file", "verdict")
+    assert verdicts == [("broken.csv", "UNCLOSED_QUOTE"), ("sound.csv", "OK")]
+    assert delivery.records().count() == 20
+
+
 def test_a_single_file_with_a_byte_order_mark(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text(csv_text([record(1)]), encoding="utf-8-sig")

@@ -26,7 +26,9 @@ def close_to(count: int):
 
 def test_cardinalities(spark, location):
     exact = run_sql(location, PROFILE_COLUMNS).sort_by("column_name").to_pylist()
-    expected = [(row["column_name"], row["total_rows"] - row["null_rows"], close_to(row["distinct_values"])) for row in exact]
+    expected = [
+        (row["column_name"], row["total_rows"] - row["null_rows"], close_to(row["distinct_values"])) for row in exact
+    ]
     assert rows_of(approx_profile_cardinality(spark, location)) == expected
 
 

@@ -79,7 +79,8 @@ def test_amounts(check):
         "1e-400": "0",
         "999999999999.999999": "999999999999.999999",
     }
-    unreadable = ("1e12", "1e999999999", "1,2,3", "1.2.3", "10%", "NaN", "Infinity", "eur 5", "1 000", "٣", ".", "", None)
+    malformed = ("1,2,3", "1.2.3", "10%", "NaN", "Infinity", "eur 5", "1 000", "\N{ARABIC-INDIC DIGIT THREE}", ".")
+    unreadable = (*malformed, "1e12", "1e999999999", "", None)
     check(numbers.parse_amount, {key: Decimal(value) for key, value in readable.items()} | dict.fromkeys(unreadable))
 
 

@@ -91,7 +91,8 @@ def test_step_by_step_equals_all_at_once(spark, warehouse):
 
     prepare(warehouse)
     elsewhere = [record(number, store_id="2", store_name="Hill Store") for number in range(10, 20)]
-    assert deliver(in_file("b.csv", record(1), record(2), record(3, product_id="41", product_name=None), *elsewhere)) == 13
+    nameless = record(3, product_id="41", product_name=None)
+    assert deliver(in_file("b.csv", record(1), record(2), nameless, *elsewhere)) == 13
     catch_up(warehouse)
 
     # A correction and a stale copy touch one row.
@@ -100,7 +101,8 @@ def test_step_by_step_equals_all_at_once(spark, warehouse):
     renamed = [record(number, store_name="Dock Store", product_id="41") for number in range(4, 9)]
     assert deliver(in_file("e.csv", *renamed)) == 8
     # A file that comes late undoes no correction, and one that comes again with more records may not reuse an id.
-    deliver(in_file("c.csv", record(1, quantity="4", store_name=None)), in_file("d.csv", record(1, quantity="6", store_name=None), first_line=9))
+    late = in_file("c.csv", record(1, quantity="4", store_name=None))
+    deliver(late, in_file("d.csv", record(1, quantity="6", store_name=None), first_line=9))
     catch_up(warehouse)
 
     assert rows_of(warehouse.read(RAW_REJECTS), "source_line_no", "reason_code") == [(9, "DUPLICATE_KEY")]
@@ -117,7 +119,8 @@ def test_changed_settings_reach_old_rows(spark, warehouse):
     catch_up(warehouse)
     assert rows_of(warehouse.read(FACT_SALES), "date_key", "dq_flags") == [(-1, 0)]
 
-    catch_up(warehouse, Settings(quantity_outlier_threshold=1, pseudonymize_customers=True, calendar_end=date(2027, 1, 2)))
+    changed = Settings(quantity_outlier_threshold=1, pseudonymize_customers=True, calendar_end=date(2027, 1, 2))
+    catch_up(warehouse, changed)
     assert rows_of(warehouse.read(FACT_SALES), "date_key", "dq_flags") == [(20270102, 2)]
     assert [name[:5] for [name] in rows_of(warehouse.read(DIM_CUSTOMER), "customer_name")] == ["CUST-", "Walk-"]
     assert warehouse.read(DIM_DATE).count() == 1099
@@ -206,7 +209,7 @@ def test_jobs_refuse_an_empty_layer(warehouse, job):
 def test_replayed_records_reach_staging_without_undoing_corrections(spark, warehouse):
     refused_earlier = [record(1), record(1), record(2), record(3, product_id="?")]
     entries = [
-        {"reject_id": number, "row_hash": each["transaction_id"], "reason_code": "OLD_RULE", "payload": json.dumps(each)}
+        {"reject_id": number, "row_hash": each["transaction_id"], "reason_code": "OLD", "payload": json.dumps(each)}
         for number, each in enumerate(refused_earlier)
     ]
     warehouse.replace(RAW_REJECTS, frame(spark, RAW_REJECTS, entries))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import fact_row, in_file, raw_frame, record, rows_of, run_sql, write_tables
+from tests.support import fact_row, in_file, raw_frame, record, rows_of, run_sql, tuples_of, write_tables
 from tillhouse.cleansing.sql import typed
 from tillhouse.functions.sql import IS_NET, squeeze
 from tillhouse.learning.forecast import forecast_daily_revenue
@@ -35,7 +35,7 @@ def key_of(day_number: int) -> int:
 
 
 def query(location: str, statement: str) -> list[tuple]:
-    return [tuple(row.values()) for row in run_sql(location, statement).to_pylist()]
+    return tuples_of(run_sql(location, statement))
 
 
 def log_loss(outcomes_and_probabilities) -> float:
@@ -79,7 +79,10 @@ def test_return_model_beats_the_category_rate(spark, sample):
     )
     seen = Counter((category, returned) for _, returned, category, recent in lines if not recent)
     held_out = [line for line in lines if line[3]]
-    rates = [(returned, (seen[kind, True] + 1) / (seen[kind, True] + seen[kind, False] + 2)) for _, returned, kind, _ in held_out]
+    rates = [
+        (returned, (seen[category, True] + 1) / (seen[category, True] + seen[category, False] + 2))
+        for _, returned, category, _ in held_out
+    ]
     found = rows_of(predict_returns(spark, sample))
     assert [row[:2] for row in found] == [line[:2] for line in held_out]
     assert log_loss(row[1:] for row in found) <= log_loss(rates)
@@ -95,10 +98,12 @@ def test_return_model_finds_a_planted_cause_and_ignores_recent_outcomes(spark, t
             for n, (method, rate) in enumerate(list(methods.items()) * 500)
         ]
         recent = [
-            fact_row(5000 + n, date_key=key_of(90), payment_method=method, transaction_status=recent_status, store_key=9)
+            fact_row(5000 + n, date_key=key_of(90), payment_method=method, store_key=9)
+            | {"transaction_status": recent_status}
             for n, method in enumerate(methods)
         ]
-        return rows_of(predict_returns(spark, mart_of(tmp_path / folder, past + recent)), "sale_key", "return_probability")
+        scored = predict_returns(spark, mart_of(tmp_path / folder, past + recent))
+        return rows_of(scored, "sale_key", "return_probability")
 
     (_, risky), (_, safe) = scores("kept", "Completed")
     assert risky > 0.4 > 0.1 > safe > 0
@@ -106,7 +111,8 @@ def test_return_model_finds_a_planted_cause_and_ignores_recent_outcomes(spark, t
 
 
 def test_segments_are_tighter_than_revenue_fifths(spark, sample):
-    customers = np.array(rows_of(cluster_customers(spark, sample), "net_revenue", "lines", "recency_days", "segment"), float)
+    found = rows_of(cluster_customers(spark, sample), "net_revenue", "lines", "recency_days", "segment")
+    customers = np.array(found, float)
     points = np.log1p(customers[:, :3].clip(0))
     points, segments = (points - points.mean(0)) / points.std(0), customers[:, 3]
 
@@ -138,7 +144,8 @@ def test_models_cope_with_nothing_one_sale_and_awkward_sales(spark, tmp_path, mo
 
 def test_only_usable_addresses_link_customers(spark):
     # The addresses are made up for the test.
-    uses = [("3", "a@x"), ("2.0", " A@X"), ("2", "b@x"), ("9", "b@x"), ("4", "@x"), ("5", "@x"), ("6", None), ("?", "a@x")]
+    linked = [("3", "a@x"), ("2.0", " A@X"), ("2", "b@x"), ("9", "b@x")]
+    uses = [*linked, ("4", "@x"), ("5", "@x"), ("6", None), ("?", "a@x")]
     records = in_file("a.csv", *(record(1, customer_id=customer, customer_email=address) for customer, address in uses))
     groups = rows_of(identity_groups(raw_frame(spark, records)))
     assert groups == [(2, 2, 3), (3, 2, 3), (4, 4, 1), (5, 5, 1), (6, 6, 1), (9, 2, 3)]
@@ -147,8 +154,9 @@ def test_only_usable_addresses_link_customers(spark):
 def test_identity_groups_agree_with_merging_sets(spark, sample):
     uses = query(
         sample,
-        f"""SELECT DISTINCT parsed.customer_id, nullif(regexp_extract(lower({squeeze("customer_email")}), '^[^@]+@[^@]+$'), '')
-        FROM sales_raw JOIN ({typed()}) parsed USING (source_file, source_line_no) WHERE parsed.customer_id IS NOT NULL""",
+        f"""SELECT DISTINCT parsed.customer_id, regexp_extract(lower({squeeze("customer_email")}), '^[^@]+@[^@]+$')
+        FROM sales_raw JOIN ({typed()}) parsed USING (source_file, source_line_no)
+        WHERE parsed.customer_id IS NOT NULL""",
     )
     groups, first_user = {customer: {customer} for customer, _ in uses}, {}
     for customer, address in uses:

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.keys import fresh_key, highest
+from tillhouse.operators.keys import absent_from, fresh_key, highest
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.operators.running import running_min, running_sum, with_middle
-from tillhouse.operators.sizing import spread
+from tillhouse.operators.sizing import clustered, spread
 
 
 @pytest.fixture
@@ -65,6 +65,19 @@ def test_spread_leaves_large_inputs_alone(spark):
     assert "Exchange" not in plan_of(spread(spark.range(10**10), "id"))
 
 
+def test_only_large_writes_are_clustered(spark, fixed_partitions, skewed):
+    assert clustered(skewed, "key", source=skewed) is skewed
+    places = clustered(skewed, "key", source=spark.range(10**10)).select("key", F.spark_partition_id()).collect()
+    assert len(set(places)) == len({key for key, _ in places}) > len({task for _, task in places}) > 1
+
+
+def test_few_rows_are_checked_against_many_stored_keys_by_broadcast(spark):
+    stored = spark.range(3_000_000).selectExpr("id % 1000 AS id")
+    new = absent_from(spark.range(998, 1002), stored, ["id"])
+    assert "BroadcastHashJoin LeftSemi" in plan_of(new)
+    assert rows_of(new) == [(1000,), (1001,)]
+
+
 def test_fresh_keys_are_unique_and_rise_across_partitions(spark, fixed_partitions):
     rows = spark.range(5000).select(F.xxhash64("id").alias("id")).orderBy("id")
     keys = [key for _, key in rows_of(rows.withColumn("key", fresh_key(highest(spark.range(100), "id"))))]

@@ -51,9 +51,11 @@ def test_landing_stores_each_content_once(deliver):
 
 
 def test_neither_a_stale_copy_nor_a_late_file_undoes_a_correction(deliver):
-    first = in_file("a.csv", record(1), record(2, product_id="?")) + in_file("c.csv", record(1, quantity="5", store_name="HS"))
+    correction = in_file("c.csv", record(1, quantity="5", store_name="HS"))
+    first = in_file("a.csv", record(1), record(2, product_id="?")) + correction
     deliver(loads.staging_stream, SALES_RAW, first)
-    stored = deliver(loads.staging_stream, SALES_RAW, in_file("d.csv", record(1)) + in_file("b.csv", record(1, quantity="4")))
+    stale, late = in_file("d.csv", record(1)), in_file("b.csv", record(1, quantity="4"))
+    stored = deliver(loads.staging_stream, SALES_RAW, stale + late)
     assert rows_of(stored.read(SALES_CLEAN), "source_file", "quantity", "store_name") == [("c.csv", 5, "HS")]
 
     run_transform(stored)
@@ -72,7 +74,8 @@ def test_sales_wait_for_their_members_until_the_next_load(spark, warehouse, deli
 
 def test_a_wrong_clock_closes_no_day(deliver):
     day, far_off = date(2025, 3, 3), date(2031, 1, 1)
-    sales = [staged_sale(n, transaction_date=sold, total_amount=Decimal(5)) for n, sold in enumerate((day, far_off, day))]
+    days = (day, far_off, day)
+    sales = [staged_sale(n, transaction_date=sold, total_amount=Decimal(5)) for n, sold in enumerate(days)]
     deliver(monitors.daily_revenue_stream, SALES_CLEAN, sales[:2])
     stored = deliver(monitors.daily_revenue_stream, SALES_CLEAN, sales[2:])
     assert rows_of(stored.read(monitors.DAILY_REVENUE), "transaction_date", "net_revenue") == [(day, 10), (far_off, 5)]
@@ -84,7 +87,8 @@ def test_a_backfill_brings_whole_files_in_order(spark, warehouse):
     batches = []
 
     def watch(arrivals):
-        return loads.each_batch(warehouse, "watch", arrivals, lambda batch: batches.append(rows_of(batch, "source_file")))
+        names = arrivals.select("source_file")
+        return loads.each_batch(warehouse, "watch", names, lambda batch: batches.append(rows_of(batch)))
 
     backfill(records, SALES_RAW, waves_of_whole_files(records), watch)
     assert [len(batch) for batch in batches] == [4, 4, 4]

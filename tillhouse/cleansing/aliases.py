@@ -37,7 +37,7 @@ TALLIES = {entity: Table(f"{entity.removesuffix('_id')}_votes", "staging", _TALL
 def count_votes(records: DataFrame, entities: Sequence[str] = tuple(VOTED)) -> DataFrame:
     """The tally of distinct records: votes per attribute, id and cleaned value, with the position of the first."""
     entity_of = {attribute: entity for entity in entities for attribute in VOTED[entity]}
-    ballots = {name: {"id_text": F.col(entity), "text": F.col(READERS[name].field)} for name, entity in entity_of.items()}
+    ballots = {name: {"id_text": F.col(key), "text": F.col(READERS[name].field)} for name, key in entity_of.items()}
     # Counting the delivered spellings first means that each is cleaned once per file instead of once per record.
     spellings = (
         records.select(*LINEAGE, rows_of("attribute", ballots))
@@ -61,7 +61,7 @@ def add_votes(tallies: DataFrame) -> DataFrame:
 
 
 def _standing() -> Column:
-    """Smallest for the winner: most votes, then the longest value (a full name beats its short form), then the first."""
+    """Smallest for the winner: most votes, then the longest (a full name beats its short form), then the first."""
     return F.struct(-F.col("votes"), -F.length("value"), *LINEAGE, "value")
 
 

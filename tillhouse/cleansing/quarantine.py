@@ -27,10 +27,6 @@ def defect() -> Column:
     return F.coalesce(*(F.when(F.col(name).isNull(), code) for code, names in DEFECTS.items() for name in names))
 
 
-def loadable(sales: DataFrame) -> DataFrame:
-    return sales.where(defect().isNull())
-
-
 def rejects(records: DataFrame) -> DataFrame:
     """Those of the distinct, hashed records that have a defect or reuse an id within their file.
 
@@ -76,7 +72,8 @@ def reexamine(entries: DataFrame) -> DataFrame:
     Gives `record`, `reject_id`, `entries`, the lineage, the struct `delivered`, the typed keys and `outcome`.
     """
     latest = F.max_by(F.struct("reject_id", *LINEAGE, "payload"), "reject_id")
-    records = entries.groupBy(record_identity().alias("record")).agg(latest.alias("latest"), F.count("*").alias("entries"))
+    by_record = entries.groupBy(record_identity().alias("record"))
+    records = by_record.agg(latest.alias("latest"), F.count("*").alias("entries"))
     payload = F.col("latest.payload")
     # Read as the only element of an array, since the parser would otherwise ignore whatever follows the object.
     fields = ArrayType(StructType([StructField(name, StringType()) for name in DELIVERED_FIELDS]))

@@ -13,7 +13,7 @@ from tillhouse.sources.raw import first_copies, raw_records, spread_records
 
 
 def _typed_records(spark: SparkSession, location: str, *names: str) -> DataFrame:
-    return spread_records(raw_records(spark, location)).select(*LINEAGE, *typed_columns(*names))
+    return raw_records(spark, location).select(*LINEAGE, *typed_columns(*names))
 
 
 def clean_text_fields(spark: SparkSession, location: str) -> DataFrame:
@@ -21,7 +21,8 @@ def clean_text_fields(spark: SparkSession, location: str) -> DataFrame:
     sale = ("transaction_id", "invoice_number")
     store = ("store_name", "store_location", "district_name", "postal_code")
     product = ("product_name", "category", "subcategory", "brand", "department", "supplier_name")
-    return _typed_records(spark, location, *sale, *store, "customer_name", *product, "sales_staff_name", "promotion_name")
+    others = ("sales_staff_name", "promotion_name")
+    return _typed_records(spark, location, *sale, *store, "customer_name", *product, *others)
 
 
 def standardize_labels(spark: SparkSession, location: str) -> DataFrame:
@@ -61,7 +62,7 @@ def quality_flags(spark: SparkSession, location: str, settings: Settings = DEFAU
 
 def protect_customer_data(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace each record's customer name by a salted pseudonym, and its e-mail address by the domain."""
-    return spread_records(raw_records(spark, location)).select(
+    return raw_records(spark, location).select(
         *LINEAGE,
         pseudonym(F.col("customer_name"), settings.pseudonym_salt).alias("customer_pseudonym"),
         typed("email_domain").alias("email_domain"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.cleansing import amounts
 from tillhouse.cleansing.fields import READERS, typed_columns
 from tillhouse.cleansing.flags import quality_mask
+from tillhouse.cleansing.quarantine import defect
 from tillhouse.functions.privacy import pseudonym
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.schema import LINEAGE, SALES_CLEAN
@@ -22,5 +23,11 @@ def cleanse(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def current_versions(sales: DataFrame) -> DataFrame:
-    """One row per transaction id: a later file corrects an earlier one, and within a file the first record counts."""
-    return first_per_key(sales, ["transaction_id"], [F.desc("source_file"), "source_line_no"])
+    """Each sale's valid record among those that staging can hold.
+
+    A later file corrects an earlier one, and within a file the first record counts.
+    """
+    # Defective records rank last and are dropped afterwards. Filtering first would parse the key fields twice.
+    order = ["is_defective", F.desc("source_file"), "source_line_no"]
+    best = first_per_key(sales.withColumn("is_defective", defect().isNotNull()), ["transaction_id"], order)
+    return best.where("NOT is_defective").drop("is_defective")

@@ -114,7 +114,7 @@ def _show(rows: DataFrame, limit: int = ROWS_SHOWN) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A store chain's sales warehouse on Spark.")
     parser.add_argument("--outlier-threshold", type=int, default=DEFAULTS.quantity_outlier_threshold, metavar="UNITS")
-    parser.add_argument("--salt-file", type=Path, help="replace customer names by pseudonyms keyed with this file's text")
+    parser.add_argument("--salt-file", type=Path, help="replace customer names by pseudonyms keyed with its text")
     parser.add_argument("--calendar-start", type=date.fromisoformat, default=DEFAULTS.calendar_start, metavar="DAY")
     parser.add_argument("--calendar-end", type=date.fromisoformat, default=DEFAULTS.calendar_end, metavar="DAY")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")

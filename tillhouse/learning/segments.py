@@ -24,7 +24,7 @@ def buying_habits(sales: DataFrame) -> DataFrame:
 
 
 def segment(customers: DataFrame, segments: int, seed: int = 0) -> DataFrame:
-    """Add `segment` by k-means. Habits are put on a log scale and standardised, so that big spenders do not decide all."""
+    """Add `segment` by k-means on the standardised logarithms of the habits, so that big spenders do not decide all."""
     customers = materialize(customers)
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in HABITS]
     moments = customers.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()

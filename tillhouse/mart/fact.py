@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.mart.dimensions import Dimension
 from tillhouse.operators.keys import fresh_key
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.sizing import clustered
 from tillhouse.schema import FACT_SALES, UNKNOWN
 
 
@@ -29,7 +30,12 @@ def resolve_keys(staged: DataFrame, members: Mapping[Dimension, DataFrame], days
     )
 
 
-def with_sale_keys(sales: DataFrame, stored: DataFrame, highest_key: Column) -> DataFrame:
-    """Add `sale_key`: a corrected sale keeps that of its stored row, and a new one gets a fresh key."""
-    matched = sales.join(stored.select("transaction_id", "sale_key"), "transaction_id", "left")
-    return matched.withColumn("sale_key", F.coalesce("sale_key", fresh_key(highest_key)))
+def fact_rows(
+    staged: DataFrame, members: Mapping[Dimension, DataFrame], days: DataFrame, stored: DataFrame, highest_key: Column
+) -> DataFrame:
+    """The staged sales as fact rows. A corrected sale keeps the key of its stored row; a new one gets a fresh key."""
+    stored_keys = stored.select("transaction_id", "sale_key")
+    sales = resolve_keys(staged, members, days).join(stored_keys, "transaction_id", "left")
+    sales = clustered(sales, "date_key", source=staged)
+    # Fresh keys come after the last shuffle: a map task that is run again could number its rows differently.
+    return sales.withColumn("sale_key", F.coalesce("sale_key", fresh_key(highest_key)))

@@ -5,10 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizing import fits_broadcast
+
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored yet. Stored keys are made distinct first, as one may repeat without bound."""
-    return rows.join(stored.select(*key).distinct(), list(key), "left_anti")
+    """The rows whose key is not stored yet. For a few rows, the stored keys are scanned but not shuffled."""
+    key = list(key)
+    known = stored.select(*key)
+    if fits_broadcast(rows) and not fits_broadcast(known):
+        known = known.join(F.broadcast(rows.select(*key)), key, "left_semi")
+    # A stored key may repeat without bound, and Spark underrates the size of a hash column enough to broadcast it.
+    return rows.join(known.distinct().hint("merge"), key, "left_anti")
 
 
 def highest(rows: DataFrame, key: str) -> Column:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 
 # Inputs in this range of bytes are worth many cores but may well be one Parquet row group, which one task reads.
-_SPREAD_RANGE = range(256 << 10, 256 << 20)
+SPREAD_BYTES = range(256 << 10, 128 << 20)
+# A smaller write makes so few files that rewriting all of them later costs less than a shuffle now.
+CLUSTER_FROM_BYTES = 1 << 30
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,11 +20,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal a small input out over all cores before costly work per row. Large inputs are never shuffled."""
-    if estimated_bytes(rows) not in _SPREAD_RANGE:
+    if estimated_bytes(rows) not in SPREAD_BYTES:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
 
 
+def clustered(rows: DataFrame, by: str, source: DataFrame) -> DataFrame:
+    """Arrange rows that stem from a large source so that each file written from them holds few values of a column.
+
+    Filters on the column then skip most of the data, and upserts that concern a few values rewrite only their files.
+    A value with too many rows for one task is split by adaptive execution.
+    """
+    if estimated_bytes(source) < CLUSTER_FROM_BYTES:
+        return rows
+    return rows.hint("rebalance", by).sortWithinPartitions(by)
+
+
 def one_task_per_core(rows: DataFrame) -> DataFrame:
     """Merge partitions without a shuffle, so that the number of partial sketches does not grow with the input."""
     return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)

@@ -54,7 +54,8 @@ def recovery_drill(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataF
     after_restart = reopened()
     catch_up(reopened(), settings, rebuild=True)
     states = dict(zip(ATTEMPTS, (at_stop, after_restart, reopened())))
-    return stack(_compare(states, table).select(F.lit(name).alias("table_name"), "*") for name, table in _WATCHED.items())
+    compared = {name: _compare(states, table) for name, table in _WATCHED.items()}
+    return stack(counts.select(F.lit(name).alias("table_name"), "*") for name, counts in compared.items())
 
 
 def _compare(states: dict[str, Warehouse], table: Table) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keys import fresh_key, highest
-from tillhouse.plans.ledger import RUNNING, SUCCEEDED, failure_status
+from tillhouse.plans.ledger import FAILED, MAX_REASON_LENGTH, RUNNING, SUCCEEDED, failure_status
 from tillhouse.schema import LOAD_BATCH, SALES_RAW
 from tillhouse.sources.delivery import Delivery
 from tillhouse.sources.raw import land
@@ -51,7 +51,7 @@ def run_extract(warehouse: Warehouse, delivery: Delivery) -> ExtractReport:
             landed = draft.read(SALES_RAW, [land(draft, delivery.records()).folder])
             draft.append(LOAD_BATCH, _closed_batches(batches, delivery.files()), instead_of=opened)
     except Exception as error:
-        warehouse.append(LOAD_BATCH, batches.withColumn("status", failure_status(str(error))), instead_of=opened)
+        warehouse.append(LOAD_BATCH, batches.withColumn("status", F.lit(failure_status(error))), instead_of=opened)
         raise
     closed = warehouse.read(LOAD_BATCH).join(batches, "batch_id", "left_semi")
     return ExtractReport(landed, _outcomes(closed, delivery.files(), landed))
@@ -70,13 +70,13 @@ def _running_batches(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def _closed_batches(batches: DataFrame, files: DataFrame) -> DataFrame:
     accepted = F.col("accepted")
-    reason = F.trim(F.concat_ws(" ", "verdict", "missing_columns"))
+    reason = F.trim(F.concat_ws(" ", "verdict", "missing_columns")).substr(1, MAX_REASON_LENGTH)
     return batches.join(files, "source_file").withColumns(
         {
             "rows_extracted": F.when(accepted, F.col("records")),
             "rows_staged": F.when(accepted, 0),
             "rows_rejected": F.when(accepted, 0),
-            "status": F.when(accepted, SUCCEEDED).otherwise(failure_status(reason)),
+            "status": F.when(accepted, SUCCEEDED).otherwise(F.concat(F.lit(f"{FAILED}: "), reason)),
         }
     )
 

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.schema import LOAD_BATCH
@@ -34,8 +34,8 @@ class Batch:
         return f"batch {self.batch_id} ({self.source_file}): {counts}"
 
 
-def failure_status(reason: Column | str) -> Column:
-    return F.concat(F.lit(f"{FAILED}: "), F.substring(F.lit(reason), 1, MAX_REASON_LENGTH))
+def failure_status(error: Exception) -> str:
+    return f"{FAILED}: {str(error)[:MAX_REASON_LENGTH]}"
 
 
 @contextmanager
@@ -53,7 +53,7 @@ def open_batch(warehouse: Warehouse, source: str) -> Iterator[Batch]:
     try:
         yield batch
     except Exception as error:
-        failed = entry(finished_at=datetime.now(UTC), status=failure_status(str(error)))
+        failed = entry(finished_at=datetime.now(UTC), status=failure_status(error))
         warehouse.append(LOAD_BATCH, failed, instead_of=opened)
         raise
     succeeded = entry(**asdict(batch), finished_at=datetime.now(UTC), status=SUCCEEDED)

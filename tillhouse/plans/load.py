@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.mart import dimensions
 from tillhouse.mart.dates import days_of
 from tillhouse.mart.dimensions import CUSTOMER, FACT_DIMENSIONS, PRODUCT, STORE, SUPPLIER, Dimension
-from tillhouse.mart.fact import resolve_keys, with_sale_keys
+from tillhouse.mart.fact import fact_rows
 from tillhouse.operators.keys import highest
 from tillhouse.plans.setup import prepare
 from tillhouse.schema import FACT_SALES, MART_TABLES, SALES_CLEAN
@@ -75,8 +75,10 @@ def upsert_fact(warehouse: Warehouse, staged: DataFrame) -> Written:
     """Merge staged sales with distinct ids into the fact, against the dimensions as they are."""
     members = {dimension: warehouse.read(dimension.table) for dimension in FACT_DIMENSIONS}
     overlap = warehouse.overlap(FACT_SALES, staged.select("transaction_id"))
-    rows = with_sale_keys(
-        resolve_keys(staged, members, days_of(warehouse)),
+    rows = fact_rows(
+        staged,
+        members,
+        days_of(warehouse),
         stored=warehouse.read(FACT_SALES, overlap.files),
         highest_key=highest(warehouse.read(FACT_SALES), "sale_key"),
     )

@@ -15,7 +15,7 @@ from tillhouse.plans.load import load_dimensions, load_fact
 from tillhouse.plans.setup import prepare
 from tillhouse.plans.transform import transform
 from tillhouse.quality.unknown_members import unknown_usage
-from tillhouse.schema import FACT_SALES, MART_TABLES, SALES_RAW
+from tillhouse.schema import FACT_SALES, MART_TABLES, SALES_CLEAN, SALES_RAW
 from tillhouse.session import side_by_side
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.delivery import Delivery
@@ -101,6 +101,8 @@ def _raw_to_mart(
 ) -> None:
     report = transform(warehouse, batch.batch_id, settings, rebuild=rebuild)
     batch.rows_staged, batch.rows_rejected = report.staged, report.quarantined
+    if not rebuild and warehouse.is_unchanged_since(SALES_CLEAN, settings.fingerprint):
+        return
     load_dimensions(warehouse)
     if before_fact:
         before_fact()

@@ -17,6 +17,7 @@ from tillhouse.cleansing.aliases import TALLIES
 from tillhouse.cleansing.fields import typed
 from tillhouse.cleansing.staging import cleanse, current_versions
 from tillhouse.operators.keys import absent_from, fresh_key, highest
+from tillhouse.operators.sizing import clustered
 from tillhouse.plans.ledger import open_batch
 from tillhouse.schema import RAW_REJECTS, SALES_CLEAN, SALES_RAW
 from tillhouse.session import side_by_side
@@ -48,9 +49,9 @@ def run_transform(warehouse: Warehouse, settings: Settings = DEFAULTS, *, rebuil
 
 def transform(warehouse: Warehouse, batch_id: int, settings: Settings, *, rebuild: bool = False) -> TransformReport:
     """Bring staging, the quarantine and the vote tallies up to date with a keyed raw layer, all in one step."""
-    arrivals = None if rebuild else warehouse.written_since(SALES_RAW, settings.fingerprint)
-    if arrivals is not None and not arrivals:
+    if not rebuild and warehouse.is_unchanged_since(SALES_RAW, settings.fingerprint):
         return TransformReport()
+    arrivals = None if rebuild else warehouse.written_since(SALES_RAW, settings.fingerprint)
     raw = warehouse.read(SALES_RAW)
     new = None if arrivals is None else warehouse.read(SALES_RAW, arrivals)
     records = raw if new is None else whole_files(raw, new)
@@ -82,7 +83,7 @@ def later_versions(staging: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def store_rejects(warehouse: Warehouse, records: DataFrame, batch_id: int | None) -> Written:
-    """Quarantine those of the distinct records that staging cannot hold, unless they are there for that reason already."""
+    """Quarantine the distinct records that staging cannot hold, unless they are there for that reason already."""
     stored = warehouse.read(RAW_REJECTS)
     entries = absent_from(quarantine.rejects(records), stored, ["row_hash", "reason_code"]).withColumns(
         {
@@ -95,9 +96,9 @@ def store_rejects(warehouse: Warehouse, records: DataFrame, batch_id: int | None
 
 
 def store_sales(warehouse: Warehouse, sales: DataFrame, batch_id: int | None) -> tuple[Written, int]:
-    """Upsert the current version of each sale into staging, and count the flagged ones."""
+    """Upsert sales with distinct ids into staging, and count the flagged ones."""
     counter = Observation()
-    rows = current_versions(sales).withColumn("batch_id", F.lit(batch_id))
+    rows = sales.withColumn("batch_id", F.lit(batch_id))
     rows = rows.observe(counter, F.count(F.nullif("dq_flags", F.lit(0))).alias("flagged"))
     return warehouse.upsert(SALES_CLEAN, rows, ["transaction_id"]), counter.get["flagged"]
 
@@ -105,7 +106,7 @@ def store_sales(warehouse: Warehouse, sales: DataFrame, batch_id: int | None) ->
 def _stage(
     warehouse: Warehouse, records: DataFrame, new: DataFrame | None, batch_id: int, settings: Settings
 ) -> tuple[Written, int]:
-    sales = quarantine.loadable(cleanse(records, settings))
+    sales = cleanse(records, settings)
     if new is None:
         _store_tallies(warehouse, {entity: aliases.count_votes(records, [entity]) for entity in TALLIES})
     else:
@@ -118,7 +119,8 @@ def _stage(
         staging = warehouse.read(SALES_CLEAN)
         outvoted = _outvoted(staging, former_winners, _winners(warehouse))
         sales = sales.unionByName(later_versions(staging, records)).unionByName(outvoted)
-    return store_sales(warehouse, aliases.with_voted_names(sales, _winners(warehouse)), batch_id)
+    current = current_versions(aliases.with_voted_names(sales, _winners(warehouse)))
+    return store_sales(warehouse, clustered(current, "transaction_date", source=records), batch_id)
 
 
 def _store_tallies(warehouse: Warehouse, tallies: Mapping[str, DataFrame]) -> None:

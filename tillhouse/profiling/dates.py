@@ -29,7 +29,8 @@ _LAST_MONTH = 12
 def date_shapes(records: DataFrame, examples: int = 3) -> DataFrame:
     """Records per shape of date, with the first values of each. The shape 'other' is listed even without records."""
     text = F.col("transaction_date")
-    shape = F.coalesce(*(F.when(fits(text, pattern), name) for name, pattern in DATE_SHAPES.items()), F.lit(OTHER_SHAPE))
+    known_shapes = (F.when(fits(text, pattern), name) for name, pattern in DATE_SHAPES.items())
+    shape = F.coalesce(*known_shapes, F.lit(OTHER_SHAPE))
     dates = records.select(*LINEAGE, shape.alias("pattern"), text.alias("value"))
     counts = dates.groupBy("pattern").agg(F.count("*").alias("row_count"))
     listed = for_each_label(counts, "pattern", [*DATE_SHAPES, OTHER_SHAPE]).where(

@@ -33,7 +33,7 @@ EXPECTED_DEPENDENCIES = {
     "promotion_id": ("promotion_name",),
     "customer_id": ("customer_loyalty_status",),
 }
-EXPECTED_PAIRS = tuple((key, attribute) for key, attributes in EXPECTED_DEPENDENCIES.items() for attribute in attributes)
+EXPECTED_PAIRS = tuple((key, name) for key, attributes in EXPECTED_DEPENDENCIES.items() for name in attributes)
 CANDIDATE_KEYS = ("invoice_number", *EXPECTED_DEPENDENCIES)
 
 
@@ -66,7 +66,8 @@ def check_dependencies(records: DataFrame, pairs: Sequence[Pair] = EXPECTED_PAIR
         F.count_if(F.col("variants") > 1).alias("keys_affected"),
         F.count_if("has_aliases").alias("alias_keys"),
     )
-    status = F.when(F.col("keys_affected") == 0, "clean").when(F.col("alias_keys") == 0, "casing only").otherwise("alias")
+    conflict = F.when(F.col("alias_keys") == 0, "casing only").otherwise("alias")
+    status = F.when(F.col("keys_affected") == 0, "clean").otherwise(conflict)
     return for_each_label(per_pair, "pair", range(len(pairs))).select(
         *_pair_names(pairs), "max_variants", "keys_affected", "alias_keys", status.alias("status")
     )

@@ -11,7 +11,6 @@ from tillhouse.functions.text import empty_to_null, fits
 from tillhouse.operators.ranking import with_examples
 from tillhouse.operators.reshape import rows_of
 from tillhouse.profiling.values import frequencies, melt
-from tillhouse.sources.raw import spread_records
 
 KEY_SHAPES = {"transaction_id": UUID_SHAPE, "invoice_number": INVOICE_SHAPE}
 
@@ -21,7 +20,7 @@ BASKET_FIELDS = ("transaction_date", "store_id", "customer_id", "payment_method"
 
 def candidate_keys(records: DataFrame) -> DataFrame:
     """One row that says how far whole records, transaction ids and invoice numbers are from being unique."""
-    keys = spread_records(records).select(content_hash().alias("content"), "transaction_id", "invoice_number")
+    keys = records.select(content_hash().alias("content"), "transaction_id", "invoice_number")
 
     def of(name: str) -> Column:
         return F.col("column_name") == name
@@ -56,7 +55,8 @@ def shape_check(records: DataFrame, shapes: Mapping[str, str], examples: int) ->
     }
     misfits = records.select(*(F.when(~fit, F.col(name)).alias(name) for name, fit in fitting.items()))
     distinct_misfits = melt(misfits, misfits.columns).dropna().distinct()
-    return with_examples(records.agg(rows_of("column_name", counts)), distinct_misfits, "column_name", ["value"], examples)
+    summary = records.agg(rows_of("column_name", counts))
+    return with_examples(summary, distinct_misfits, "column_name", ["value"], examples)
 
 
 def key_formats(records: DataFrame) -> DataFrame:

@@ -128,7 +128,8 @@ def identities(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         .withColumns({f"exact_{name}": strict_number(F.col(name), _EXACT) for name in AMOUNT_FIELDS})
         .select("transaction_status", *(F.coalesce(exact[name], wide[name]).alias(name) for name in exact))
     )
-    counts = {f"{name}_testable": F.count(name) for name in exact} | {f"{name}_holds": F.count_if(name) for name in exact}
+    counts = {f"{name}_testable": F.count(name) for name in exact}
+    counts |= {f"{name}_holds": F.count_if(name) for name in exact}
     per_identity = {name: {"testable": F.col(f"{name}_testable"), "holds": F.col(f"{name}_holds")} for name in exact}
     return (
         _by_status_and_overall(outcomes, counts)

@@ -54,7 +54,11 @@ def completeness(records: DataFrame, fields: Sequence[str] = DELIVERED_FIELDS) -
         )
     )
     return for_each_label(counts, "column_name", fields).select(
-        "column_name", "total_rows", "null_rows", share("null_rows", "total_rows").alias("null_share"), "distinct_values"
+        "column_name",
+        "total_rows",
+        "null_rows",
+        share("null_rows", "total_rows").alias("null_share"),
+        "distinct_values",
     )
 
 

@@ -58,7 +58,8 @@ def unusual_days(fact: DataFrame, calendar: DataFrame, tolerance: float) -> Data
     series = (
         _active_days(fact, trading_days)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), "silent_days")))
-        .select("store_key", (F.col("day_no") + offset).alias("day_no"), F.when(offset == 0, lines).otherwise(0).alias("lines"))
+        .withColumns({"day_no": F.col("day_no") + offset, "lines": F.when(offset == 0, lines).otherwise(0)})
+        .select("store_key", "day_no", "lines")
         .join(F.broadcast(trading_days), "day_no")
     )
     same_weekday = Window.partitionBy("store_key", "day_of_week")

@@ -13,7 +13,6 @@ from tillhouse.operators.reshape import stack
 from tillhouse.quality.history import record_results
 from tillhouse.quality.validation import WARNING, as_counts, check, evaluate
 from tillhouse.schema import Table
-from tillhouse.sources.raw import spread_records
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -21,7 +20,7 @@ from tillhouse.sources.warehouse import Warehouse
 def check_delivery(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Count the distinct records that break each constraint before any repair, and keep the results as history."""
     checked = typed_columns(*REQUIRED_COLUMNS, "base_price", "store_size_sqm")
-    distinct = spread_records(records).select(F.unhex(content_hash()), *checked).distinct()
+    distinct = records.select(F.unhex(content_hash()), *checked).distinct()
     violations = {
         **{f"{name}_not_null": F.count_if(F.isnull(name)) for name in REQUIRED_COLUMNS},
         "transaction_id_unique": F.count("transaction_id") - F.count_distinct("transaction_id"),
@@ -30,7 +29,8 @@ def check_delivery(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     }
     detail = F.format_string("of %d delivered records", F.count("*"))
     checks = {
-        name: check(detail, count, severity=WARNING) | {"rows_checked": F.count("*")} for name, count in violations.items()
+        name: check(detail, count, severity=WARNING) | {"rows_checked": F.count("*")}
+        for name, count in violations.items()
     }
     results = materialize(evaluate(distinct, **checks))
     record_results(warehouse, results)

@@ -34,7 +34,10 @@ def trend(history: DataFrame) -> DataFrame:
     counted = first_per_key(results, ["check_name", "batch_id", "without_batch"], [*map(F.desc, in_time)])
     # All failures between two passes have the same number of passes before them, which thus names their streak.
     streaks = running_sum(
-        counted.select("check_name", *in_time, "passed", "observed"), ["check_name"], in_time, F.col("passed").cast("int")
+        counted.select("check_name", *in_time, "passed", "observed"),
+        group=["check_name"],
+        order=in_time,
+        value=F.col("passed").cast("int"),
     ).groupBy("check_name", "running")
     per_streak = streaks.agg(
         F.count("*").alias("runs"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cleansing.fields import typed, typed_columns
-from tillhouse.cleansing.quarantine import REQUIRED_COLUMNS, loadable
+from tillhouse.cleansing.quarantine import REQUIRED_COLUMNS
 from tillhouse.cleansing.staging import current_versions
 from tillhouse.functions.identity import content_hash, is_uuid
 from tillhouse.functions.measures import total
@@ -13,14 +13,13 @@ from tillhouse.functions.text import has_value
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.reshape import stack
 from tillhouse.schema import FACT_SALES, LINEAGE, LOAD_BATCH, RAW_REJECTS, SALES_CLEAN, SALES_RAW, UNKNOWN
-from tillhouse.sources.raw import spread_records
 from tillhouse.sources.warehouse import Warehouse
 
 
 def trace(warehouse: Warehouse) -> DataFrame:
     """For each delivered sale: its records and versions, where they lie, and what staging and the mart hold of it."""
     versions = (
-        spread_records(warehouse.read(SALES_RAW))
+        warehouse.read(SALES_RAW)
         .where(has_value(F.col("transaction_id")))
         .groupBy(typed("transaction_id").alias("transaction_id"), F.unhex(content_hash()))
         .agg(
@@ -41,7 +40,8 @@ def trace(warehouse: Warehouse) -> DataFrame:
     loaded = warehouse.read(FACT_SALES).select("transaction_id", "sale_key", "batch_id")
     sources = warehouse.read(LOAD_BATCH).select("batch_id", F.col("source_file").alias("loaded_from"))
     loaded = lookup(loaded, {"batch_id": sources}, spread_by="sale_key").drop("batch_id")
-    return sales.join(staged, "transaction_id", "left").fillna({"in_staging": False}).join(loaded, "transaction_id", "left")
+    traced = sales.join(staged, "transaction_id", "left").join(loaded, "transaction_id", "left")
+    return traced.fillna({"in_staging": False})
 
 
 def load_parity(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -51,7 +51,7 @@ def load_parity(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
     out afresh from the raw layer and compared with what the stored fact holds.
     """
     raw = warehouse.read(SALES_RAW)
-    due = current_versions(loadable(raw.select(*LINEAGE, *typed_columns(*REQUIRED_COLUMNS, "customer_id"))))
+    due = current_versions(raw.select(*LINEAGE, *typed_columns(*REQUIRED_COLUMNS, "customer_id")))
     origins = warehouse.read(SALES_CLEAN).select("transaction_id", "source_file")
     stored = warehouse.read(FACT_SALES).join(origins, "transaction_id")
     counts = stack(

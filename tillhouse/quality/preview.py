@@ -20,7 +20,8 @@ def restatements(warehouse: Warehouse) -> DataFrame:
     """
     line = (is_net_revenue().alias("is_net"), "total_amount")
     stored = F.struct(F.lit(False).alias("is_correction"), "date_key", *line)
-    corrected = F.struct(F.lit(True).alias("is_correction"), date_key_of(F.col("transaction_date")).alias("date_key"), *line)
+    date_key = date_key_of(F.col("transaction_date")).alias("date_key")
+    corrected = F.struct(F.lit(True).alias("is_correction"), date_key, *line)
     versions = (
         warehouse.read(FACT_SALES)
         .select("transaction_id", stored.alias("stored"))
@@ -47,7 +48,9 @@ def missing_members(warehouse: Warehouse) -> DataFrame:
     def of(dimension: Dimension) -> DataFrame:
         sales = warehouse.read(SALES_CLEAN).dropna(subset=dimension.id).groupBy(dimension.id)
         waiting = sales.agg(
-            F.count("*").alias("lines"), money_total().alias("total_amount"), F.min("transaction_date").alias("first_sale")
+            F.count("*").alias("lines"),
+            money_total().alias("total_amount"),
+            F.min("transaction_date").alias("first_sale"),
         )
         missing = waiting.join(warehouse.read(dimension.table), dimension.id, "left_anti")
         return missing.withColumnRenamed(dimension.id, "member_id").select(_name_of(dimension), "*")
@@ -59,7 +62,8 @@ def attribute_changes(warehouse: Warehouse) -> DataFrame:
     """Per dimension attribute, how many stored values the load would overwrite, and how many of them with null."""
 
     def of(dimension: Dimension) -> DataFrame:
-        stored, staged = warehouse.read(dimension.table).alias("stored"), staged_members(warehouse, dimension).alias("staged")
+        stored = warehouse.read(dimension.table).alias("stored")
+        staged = staged_members(warehouse, dimension).alias("staged")
         counts = {}
         for name in dimension.attributes:
             old, new = F.col(f"stored.{name}"), F.col(f"staged.{name}")

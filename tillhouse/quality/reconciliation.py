@@ -15,7 +15,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 def audit_ledger(warehouse: Warehouse) -> DataFrame:
-    """Each batch's recorded counts beside the rows that carry its id, and the later batch that made up for a failure."""
+    """Each batch's recorded counts beside the rows that carry its id, and the batch that made up for a failure."""
     status = F.col("status")
     state = F.when(status.isin(SUCCEEDED, RUNNING), status).when(status.startswith(FAILED), FAILED).otherwise("other")
     ledger = warehouse.read(LOAD_BATCH).select("batch_id", "source_file", "status", "rows_staged", "rows_rejected")
@@ -70,7 +70,8 @@ def revenue_bridge(fact: DataFrame) -> DataFrame:
         "net_revenue": F.lit(True),
     }
     first_match = F.coalesce(*(F.when(applies, number) for number, applies in enumerate(buckets.values(), 1)))
-    steps = fact.groupBy(first_match.alias("step")).agg(F.count("*").alias("lines"), money_total().alias("total_amount"))
+    by_step = fact.groupBy(first_match.alias("step"))
+    steps = by_step.agg(F.count("*").alias("lines"), money_total().alias("total_amount"))
     step, lines = F.col("step"), F.col("lines")
     bridge = {
         bucket: {

@@ -1,4 +1,4 @@
-"""How often sales fall back to an Unknown member. A lookup that stops matching raises no error, so it shows only here."""
+"""How often sales fall back to an Unknown member. A lookup that stops matching raises no error and shows only here."""
 
 from fractions import Fraction
 

@@ -29,7 +29,9 @@ _ORPHAN_CHECKS = {
 }
 
 
-def check(detail: Column | str, observed: Column, expected: Column | int = 0, severity: str = ERROR) -> dict[str, Column]:
+def check(
+    detail: Column | str, observed: Column, expected: Column | int = 0, severity: str = ERROR
+) -> dict[str, Column]:
     """A check as aggregates over one table."""
     return {
         "severity": F.lit(severity),

@@ -46,7 +46,11 @@ def customer_segment_revenue(spark: SparkSession, location: str) -> DataFrame:
     buyers = (
         known_customer_sales(warehouse)
         .groupBy("customer_key")
-        .agg(F.count("*").alias("lines"), money_total().alias("total_amount"), (F.min(day) < F.max(day)).alias("came_back"))
+        .agg(
+            F.count("*").alias("lines"),
+            money_total().alias("total_amount"),
+            (F.min(day) < F.max(day)).alias("came_back"),
+        )
     )
     return (
         warehouse.read(DIM_CUSTOMER)

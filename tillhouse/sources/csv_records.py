@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import SPACE, fits
 from tillhouse.sources.scratch import materialize
 
+# A quoted field that runs on for longer is taken for a quote that was never closed.
+MAX_FIELD_BYTES = 64 << 20
+
 _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 # A quote is special only at the start of a field, so an inch mark in an unquoted name swallows nothing.
 _FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
@@ -25,16 +28,19 @@ _BLOCK = ["source_file", "block"]
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
-    """`source_file`, `record_no`, `text` and `is_blank` of every record. A record that spans lines counts once.
+    """`source_file`, `record_no`, `text`, `is_blank` and `is_runaway` of every record, however many lines it spans.
 
     `lines` has `source_file`, `text`, and the order within the file as `block` and `position`. Only the few lines
-    of spanning records are shuffled a second time.
+    of spanning records are shuffled a second time. A runaway record could be the whole rest of a file, so it is
+    marked instead of being put together.
     """
     is_blank = fits(F.col("text"), _BLANK_RECORD)
     numbered = materialize(_number_records(lines).withColumn("is_blank", is_blank))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "text")))["text"]
+    pieces = F.collect_list(F.when(~F.col("is_runaway"), F.struct("block", "position", "text")))
+    text = F.array_join(F.sort_array(pieces)["text"], "\n")
     spanning = numbered.where("is_fragment").groupBy("source_file", "record_no")
-    rejoined = spanning.agg(F.array_join(in_order, "\n").alias("text")).withColumn("is_blank", is_blank)
+    rejoined = spanning.agg(text.alias("text"), F.bool_or("is_runaway").alias("is_runaway"))
+    rejoined = rejoined.withColumn("is_blank", is_blank)
     return numbered.where("NOT is_fragment").select(*rejoined.columns).union(rejoined)
 
 
@@ -54,6 +60,7 @@ def _number_records(lines: DataFrame) -> DataFrame:
     has_quote = text.contains('"')
     each_line = lines.withColumns(
         {
+            "bytes": F.octet_length(text),
             "from_outside": has_quote & fits(text, _ENDS_INSIDE_QUOTES),
             "from_inside": ~has_quote | fits(F.concat(F.lit('"'), text), _ENDS_INSIDE_QUOTES),
         }
@@ -66,6 +73,7 @@ def _number_records(lines: DataFrame) -> DataFrame:
     return within_block.join(_block_starts(within_block), _BLOCK).select(
         *_BLOCK,
         "position",
+        "is_runaway",
         (F.col("records_before") + F.count_if(~stays_open).over(earlier) + 1).alias("record_no"),
         (stays_open | F.coalesce(F.lag(stays_open).over(in_block), "starts_inside")).alias("is_fragment"),
         F.when(ends_with_return, F.left(text, F.length(text) - 1)).otherwise(text).alias("text"),
@@ -73,19 +81,23 @@ def _number_records(lines: DataFrame) -> DataFrame:
 
 
 def _block_starts(within_block: DataFrame) -> DataFrame:
-    """For each block, whether it starts inside quotes and how many records end before it."""
+    """For each block, whether it starts inside quotes, how many records end before it, and if it is a runaway."""
     blocks = within_block.groupBy(*_BLOCK).agg(
         F.max_by("from_outside", "position").alias("from_outside"),
         F.max_by("from_inside", "position").alias("from_inside"),
         F.count_if(~F.col("from_outside")).alias("records_from_outside"),
         F.count_if(~F.col("from_inside")).alias("records_from_inside"),
+        F.sum("bytes").alias("bytes"),
     )
     in_file = Window.partitionBy("source_file").orderBy("block")
     records = F.when(F.col("starts_inside"), F.col("records_from_inside")).otherwise(F.col("records_from_outside"))
+    same_record = Window.partitionBy("source_file", "records_before")
+    is_runaway = (records == 0) & (F.sum(F.when(records == 0, F.col("bytes"))).over(same_record) > MAX_FIELD_BYTES)
     return (
         _chain_quote_states(blocks, ["source_file"], "block")
         .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file))
-        .select(*_BLOCK, "starts_inside", (F.sum(records).over(in_file) - records).alias("records_before"))
+        .withColumn("records_before", F.sum(records).over(in_file) - records)
+        .select(*_BLOCK, "starts_inside", "records_before", is_runaway.alias("is_runaway"))
     )
 
 

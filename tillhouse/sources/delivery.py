@@ -59,7 +59,7 @@ class Delivery:
     def records(self) -> DataFrame:
         """Lineage and the declared text fields of each record that is not blank. Empty and absent fields are null."""
         positions = self._headers.where("accepted").select("source_file", "positions")
-        data = self._records.where((F.col("record_no") > 1) & ~F.col("is_blank"))
+        data = self._records.where(_holds_data())
         split = lookup(data, {"source_file": positions}, spread_by="record_no", how="inner").withColumn(
             "fields", split_fields(F.col("text"))
         )
@@ -82,16 +82,21 @@ class Delivery:
     def _headers(self) -> DataFrame:
         """The columns of `files`, and where in the file's records each declared field stands."""
         headers = self._records.where(F.col("record_no") == 1)
-        bodies = self._records.where(F.col("record_no") > 1).groupBy("source_file")
-        files = headers.join(bodies.agg(F.count_if(~F.col("is_blank")).alias("records")), "source_file", "left")
-        files = files.withColumn("names", F.transform(split_fields(F.col("text")), lambda name: strip(unquote(name))))
+        sizes = self._records.groupBy("source_file").agg(
+            F.max("record_no").alias("last_record_no"),
+            F.count_if(_holds_data()).alias("records"),
+            F.bool_or("is_runaway").alias("has_runaway"),
+        )
+        header_names = F.transform(split_fields(F.col("text")), lambda name: strip(unquote(name)))
+        files = headers.join(sizes, "source_file").withColumn("names", header_names)
 
         names, declared = F.col("names"), F.lit(list(DELIVERED_FIELDS))
         missing = F.array_except(declared, names)
         unexpected = F.filter(names, lambda name: ~F.array_contains(declared, name))
-        is_empty = (F.col("text") == "") & F.col("records").isNull()
+        is_empty = (F.col("text") == "") & (F.col("last_record_no") == 1)
         verdict = (
             F.when(is_empty, "EMPTY_FILE")
+            .when(F.col("has_runaway"), "UNCLOSED_QUOTE")
             .when(F.size(missing) > 0, "MISSING_COLUMNS")
             .when(F.col("records") > 0, "OK")
             .otherwise("NO_DATA_ROWS")
@@ -110,6 +115,10 @@ class Delivery:
         )
 
 
+def _holds_data() -> Column:
+    return (F.col("record_no") > 1) & ~F.col("is_blank")
+
+
 def waiting_delivery(warehouse: Warehouse) -> Delivery:
     """The CSV files that wait in the warehouse's table of physical lines."""
     return Delivery.from_lines(warehouse.read(FEED_LINES), FEED_LINES.name)

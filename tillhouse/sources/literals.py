@@ -1,5 +1,6 @@
-"""Tiny DataFrames from Python values, built in the JVM so that no Python worker has to start."""
+"""Tiny DataFrames from Python values, sent to Spark as one JSON literal so that no Python worker has to start."""
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -8,11 +9,10 @@ from pyspark.sql import functions as F
 
 
 def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Sequence[Mapping[str, Any]]) -> DataFrame:
-    """The rows, given as values or expressions by column name. Columns that a row leaves out are null."""
-    one_row = spark.range(1, numPartitions=1)
-    if not rows:
-        return one_row.selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())).limit(0)
-    structs = [
-        F.struct(*(F.lit(row.get(name)).cast(kind).alias(name) for name, kind in columns.items())) for row in rows
-    ]
-    return one_row.select(F.inline(F.array(*structs)))
+    """The rows with the given column types. Columns that a row leaves out are null."""
+    fields = ", ".join(f"{name}: {kind}" for name, kind in columns.items())
+    text = json.dumps(rows, default=lambda moment: moment.isoformat())
+    parsed = F.from_json(F.lit(text), f"array<struct<{fields}>>", {"mode": "FAILFAST"})
+    table = spark.range(1, numPartitions=1).select(F.inline(parsed))
+    # Given a limit of 0, the optimizer knows that the table is empty and drops the joins with it.
+    return table if rows else table.limit(0)

@@ -22,15 +22,13 @@ def spread_records(records: DataFrame) -> DataFrame:
 
 def first_copies(records: DataFrame) -> DataFrame:
     """Of records with identical content, the one that arrived first, with its `row_hash`."""
-    return first_per_key(spread_records(records).withColumn("row_hash", content_hash()), ["row_hash"], LINEAGE)
+    return first_per_key(records.withColumn("row_hash", content_hash()), ["row_hash"], LINEAGE)
 
 
 def count_copies(records: DataFrame) -> DataFrame:
     """For each distinct content, where it arrived first, how often it came, and in how many files."""
-    per_file = (
-        spread_records(records)
-        .groupBy(content_hash().alias("row_hash"), "source_file")
-        .agg(F.min(F.struct(*LINEAGE, "transaction_id")).alias("first"), F.count("*").alias("copies"))
+    per_file = records.groupBy(content_hash().alias("row_hash"), "source_file").agg(
+        F.min(F.struct(*LINEAGE, "transaction_id")).alias("first"), F.count("*").alias("copies")
     )
     per_content = per_file.groupBy("row_hash").agg(
         F.min("first").alias("first"), F.sum("copies").alias("copies"), F.count("*").alias("files")

@@ -168,6 +168,10 @@ class Warehouse:
         contents = self._contents(table)
         return contents.since_bookmark if contents.bookmark == bookmark else None
 
+    def is_unchanged_since(self, table: Table, bookmark: str) -> bool:
+        contents = self._contents(table)
+        return contents.bookmark == bookmark and not contents.since_bookmark
+
     @contextmanager
     def transaction(self) -> Iterator["Warehouse"]:
         """A draft whose changes are published together when the block ends, or not at all if it raises."""
@@ -192,8 +196,11 @@ class Warehouse:
     def _paths_without(self, table: Table, files: Sequence[str]) -> list[str]:
         """The table's paths without the files; a folder that loses some is spelt out file by file."""
         gone = set(files)
-        folders = {file.rpartition("/")[0] for file in gone}
-        spelt_out = (self._files.entries(path) if path in folders else [path] for path in self.paths(table))
+        touched = {file[:end] for file in gone for end, character in enumerate(file) if character == "/"}
+        spelt_out = (
+            map(path_of_uri, self.read(table, [path]).inputFiles()) if path in touched else [path]
+            for path in self.paths(table)
+        )
         return [path for paths in spelt_out for path in paths if path not in gone]
 
     def _read_latest_version(self) -> tuple[int, dict[str, _Contents]]:

@@ -11,7 +11,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.cleansing.quarantine import loadable
 from tillhouse.cleansing.staging import cleanse, current_versions
 from tillhouse.plans.load import upsert_fact
 from tillhouse.plans.transform import later_versions, store_rejects, store_sales, whole_files
@@ -22,7 +21,9 @@ from tillhouse.sources.raw import land
 from tillhouse.sources.warehouse import Warehouse
 
 
-def each_batch(warehouse: Warehouse, name: str, rows: DataFrame, store: Callable[[DataFrame], object]) -> DataStreamWriter:
+def each_batch(
+    warehouse: Warehouse, name: str, rows: DataFrame, store: Callable[[DataFrame], object]
+) -> DataStreamWriter:
     """A writer that passes each micro-batch to `store` and keeps its checkpoint with the warehouse."""
     writer = rows.writeStream.option("checkpointLocation", f"{warehouse.location}/checkpoints/{name}")
     return writer.foreachBatch(lambda batch, _batch_number: store(batch))
@@ -49,10 +50,10 @@ def staging_stream(warehouse: Warehouse, records: DataFrame, settings: Settings
             if not landed.rows:
                 return
             files = whole_files(draft.read(SALES_RAW), draft.read(SALES_RAW, [landed.folder]))
-            sales = loadable(cleanse(files, settings)).unionByName(later_versions(draft.read(SALES_CLEAN), files))
+            sales = cleanse(files, settings).unionByName(later_versions(draft.read(SALES_CLEAN), files))
             side_by_side(
                 warehouse.spark,
-                partial(store_sales, draft, sales, batch_id=None),
+                partial(store_sales, draft, current_versions(sales), batch_id=None),
                 partial(store_rejects, draft, files, batch_id=None),
             )
 

@@ -32,7 +32,8 @@ DELIVERY_QUALITY = Table(
     "meta",
     {
         "ingestion_date": "date",
-        **dict.fromkeys(("records", "bad_dates", "missing_keys", "walk_ins", "late_records", "future_records"), "bigint"),
+        **dict.fromkeys(("records", "bad_dates", "missing_keys", "walk_ins"), "bigint"),
+        **dict.fromkeys(("late_records", "future_records"), "bigint"),
     },
 )
 
@@ -50,7 +51,7 @@ def daily_revenue_stream(warehouse: Warehouse, staged: DataFrame) -> DataStreamW
 
 
 def delivery_quality_stream(warehouse: Warehouse, records: DataFrame, late_after_days: int) -> DataStreamWriter:
-    """Count arriving records per UTC day of ingestion: unreadable dates, missing keys, walk-ins, late and early sales."""
+    """Count arriving records per UTC day: unreadable dates, missing keys, walk-ins, late and future sales."""
     keys = ("transaction_id", "product_id", "store_id")
     arrivals = records.select(
         utc_day(F.col("ingested_at")).alias("ingestion_date"), *typed_columns("transaction_date", "customer_id", *keys)

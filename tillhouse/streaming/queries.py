@@ -26,7 +26,8 @@ def stream_staging_upsert(spark: SparkSession, location: str, settings: Settings
     """Cleanse the raw files as they were delivered, keeping the current version of every sale."""
     source = Warehouse(spark, location)
     records, target = source.read(SALES_RAW), source.branch([])
-    backfill(records, SALES_RAW, waves_of_whole_files(records), partial(loads.staging_stream, target, settings=settings))
+    stream = partial(loads.staging_stream, target, settings=settings)
+    backfill(records, SALES_RAW, waves_of_whole_files(records), stream)
     sale = ("transaction_date", "transaction_status", "store_id", "product_id", "customer_id")
     amounts = ("quantity", "unit_price", "tax_amount", "total_amount")
     return target.read(SALES_CLEAN).select("transaction_id", *LINEAGE, *sale, *amounts, "dq_flags")
