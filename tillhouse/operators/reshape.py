@@ -1,11 +1,14 @@
 """Turning columns into rows, so that one scan can answer a question about many columns."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.literals import literal_rows
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; columns that a frame lacks are null."""
@@ -24,6 +27,11 @@ def rows_of(label: str, measures: Mapping[str, Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def name_at(names: Sequence[str], index: str) -> Column:
+    """The name that an index column stands for. Carrying the index until the end keeps shuffles narrow."""
+    return F.from_json(F.lit(json.dumps(list(names))), "array<string>")[F.col(index)]
+
+
 def count_rows(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """One row per frame: its name in the column `label`, and `row_count`."""
     return stack(rows.agg(F.lit(name).alias(label), F.count("*").alias("row_count")) for name, rows in frames.items())
@@ -31,6 +39,7 @@ def count_rows(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def for_each_label(counts: DataFrame, label: str, labels: Sequence[str | int]) -> DataFrame:
     """A row for each label, given at most one row per label. Labels that had none get 0 in the bigint columns."""
-    every_label = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(label))
+    column = {label: dict(counts.dtypes)[label]}
+    every_label = literal_rows(counts.sparkSession, column, [{label: value} for value in labels])
     counters = [name for name, kind in counts.dtypes if kind == "bigint"]
     return every_label.join(F.broadcast(counts), label, "left").fillna(0, counters)

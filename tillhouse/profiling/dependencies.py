@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import share
 from tillhouse.functions.text import fold
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.reshape import for_each_label
+from tillhouse.operators.reshape import for_each_label, name_at
 from tillhouse.schema import DELIVERED_FIELDS
 from tillhouse.sources.raw import spread_records
 from tillhouse.sources.scratch import materialize
@@ -36,6 +36,9 @@ EXPECTED_DEPENDENCIES = {
 EXPECTED_PAIRS = tuple((key, name) for key, attributes in EXPECTED_DEPENDENCIES.items() for name in attributes)
 CANDIDATE_KEYS = ("invoice_number", *EXPECTED_DEPENDENCIES)
 
+# Up to this many records of one key value are compared with each other in memory.
+RARE_KEY_RECORDS = 64
+
 
 def pair_frequencies(records: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """`row_count` per `pair` (its index), `key_value` and `variant`, over the records in which both are present."""
@@ -49,8 +52,7 @@ def _count_present(pairs: DataFrame) -> DataFrame:
 
 
 def _pair_names(pairs: Sequence[Pair]) -> list[Column]:
-    """The names behind `pair`. Rows carry only the index until the end, which keeps the shuffles narrow."""
-    keys, attributes = (F.split(F.lit(",".join(names)), ",")[F.col("pair")] for names in zip(*pairs))
+    keys, attributes = (name_at(names, "pair") for names in zip(*pairs))
     return [keys.alias("key_column"), attributes.alias("attribute")]
 
 
@@ -97,18 +99,16 @@ def discover(
     """
     grid = [(key, field) for key in keys for field in fields]
     tested = [index for index, (key, field) in enumerate(grid) if key != field]
-    folded = spread_records(records).select(*(fold(F.col(name)).alias(name) for name in fields))
-    # Two small arrays per record, unfolded one within the other, instead of one array of all pairs.
-    by_key = folded.select(F.posexplode(F.array(*keys)).alias("key_no", "key_value"), F.array(*fields).alias("fields"))
-    pairs = (
-        by_key.where(F.col("key_value") != "")
-        .select("key_no", "key_value", F.posexplode("fields").alias("field_no", "variant"))
-        .withColumn("pair", F.col("key_no") * len(fields) + F.col("field_no"))
+    folded = spread_records(records).select(*(fold(F.coalesce(name, F.lit(""))).alias(name) for name in fields))
+    occurrences = (
+        folded.select(F.posexplode(F.array(*keys)).alias("key_no", "key_value"), F.struct(*fields).alias("record"))
+        .where(F.col("key_value") != "")
+        .withColumn("subject", F.concat_ws(":", "key_no", "key_value"))
     )
-    per_key = (
-        _count_present(pairs)
-        .groupBy("pair", "key_value")
-        .agg(F.sum("row_count").alias("rows"), F.max("row_count").alias("agreeing"))
+    frequent = materialize(occurrences.groupBy("subject").count().where(F.col("count") > RARE_KEY_RECORDS))
+    marked = lookup(occurrences, {"subject": frequent}, spread_by="record")
+    per_key = _agreement_of_rare_keys(marked.where(F.isnull("count")), fields).union(
+        _agreement_of_frequent_keys(marked.where(F.isnotnull("count")), fields)
     )
     per_pair = per_key.groupBy("pair").agg(
         F.sum("rows").alias("tested_rows"),
@@ -119,3 +119,30 @@ def discover(
     return for_each_label(per_pair, "pair", tested).select(
         *_pair_names(grid), "tested_rows", "distinct_keys", "violating_rows", confidence.alias("confidence")
     )
+
+
+def _pair_index(fields: Sequence[str]) -> Column:
+    return (F.col("key_no") * len(fields) + F.col("field_no")).alias("pair")
+
+
+def _agreement_of_frequent_keys(occurrences: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per pair and key value, its `rows` and those `agreeing` on the commonest value, for keys of any size."""
+    values = F.posexplode(F.array(*(f"record.{name}" for name in fields))).alias("field_no", "variant")
+    pairs = occurrences.select("key_no", "key_value", values).withColumn("pair", _pair_index(fields))
+    per_key = _count_present(pairs).groupBy("pair", "key_value")
+    return per_key.agg(F.sum("row_count").alias("rows"), F.max("row_count").alias("agreeing")).drop("key_value")
+
+
+def _agreement_of_rare_keys(occurrences: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The same for small keys, whose values hardly repeat. A record is shuffled once instead of once per field."""
+    gathered = occurrences.groupBy("key_no", "key_value").agg(F.collect_list("record").alias("records"))
+    columns = F.posexplode(F.array(*(f"records.{name}" for name in fields))).alias("field_no", "column")
+    values, size = F.col("values"), F.size("values")
+    counts = F.transform(F.array_distinct(values), lambda value: size - F.size(F.array_remove(values, value)))
+    agreeing = F.when(size == 1, 1).otherwise(F.array_max(counts))
+    return (
+        gathered.select("key_no", columns)
+        .withColumn("values", F.array_remove("column", ""))
+        .where(size > 0)
+        .select(_pair_index(fields), size.cast("bigint").alias("rows"), agreeing.alias("agreeing"))
+    )

@@ -10,7 +10,7 @@ from tillhouse.functions.measures import share, total
 from tillhouse.functions.text import empty_to_null, fits
 from tillhouse.operators.ranking import with_examples
 from tillhouse.operators.reshape import rows_of
-from tillhouse.profiling.values import frequencies, melt
+from tillhouse.profiling.values import frequencies
 
 KEY_SHAPES = {"transaction_id": UUID_SHAPE, "invoice_number": INVOICE_SHAPE}
 
@@ -54,7 +54,7 @@ def shape_check(records: DataFrame, shapes: Mapping[str, str], examples: int) ->
         for name, fit in fitting.items()
     }
     misfits = records.select(*(F.when(~fit, F.col(name)).alias(name) for name, fit in fitting.items()))
-    distinct_misfits = melt(misfits, misfits.columns).dropna().distinct()
+    distinct_misfits = frequencies(misfits, misfits.columns).dropna(subset="value")
     summary = records.agg(rows_of("column_name", counts))
     return with_examples(summary, distinct_misfits, "column_name", ["value"], examples)
 

@@ -15,7 +15,7 @@ from tillhouse.operators.reshape import for_each_label, rows_of, stack
 from tillhouse.operators.running import with_middle
 from tillhouse.operators.sizing import one_task_per_core
 from tillhouse.profiling.keys import shape_check
-from tillhouse.profiling.values import frequencies, melt
+from tillhouse.profiling.values import frequencies
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.raw import spread_records
 
@@ -79,11 +79,15 @@ def estimated_percentiles(
     records: DataFrame, fields: Sequence[str] = AMOUNT_FIELDS, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Percentiles per field from mergeable rank summaries, in one pass and without sorting or shuffling the values."""
-    numbers = melt(one_task_per_core(records), fields).withColumn("number", strict_number(F.col("value")))
-    estimates = F.percentile_approx("number", [each / 100 for each in percentiles], PERCENTILE_ACCURACY)
-    summary = numbers.groupBy("column_name").agg(F.count("number").alias("numbers"), estimates.alias("estimates"))
+    fractions = [each / 100 for each in percentiles]
+    summaries = {
+        name: {"numbers": F.count(name), "estimates": F.percentile_approx(name, fractions, PERCENTILE_ACCURACY)}
+        for name in fields
+    }
     return (
-        for_each_label(summary, "column_name", fields)
+        one_task_per_core(records)
+        .select(*(strict_number(F.col(name)).alias(name) for name in fields))
+        .agg(rows_of("column_name", summaries))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("index", "percentile"))
         .select("column_name", "percentile", "numbers", F.get("estimates", "index").alias("approx_value"))
     )

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import share, total
 from tillhouse.functions.text import empty_to_null, fold, has_value
-from tillhouse.operators.reshape import for_each_label
+from tillhouse.operators.reshape import for_each_label, name_at, rows_of
 from tillhouse.operators.sizing import one_task_per_core
 from tillhouse.schema import DELIVERED_FIELDS
 from tillhouse.sources.raw import spread_records
@@ -31,15 +31,11 @@ LABEL_FIELDS = ("transaction_status", "store_type", "payment_method")
 SKETCH_PRECISION = 14
 
 
-def melt(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row of `column_name` and `value` per record and field."""
-    values = records.unpivot([], list(fields), "column_name", "value")
-    return values.withColumn("value", empty_to_null(F.col("value")))
-
-
 def frequencies(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """`row_count` per field and distinct value, null included."""
-    return melt(records, fields).groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    """`row_count` per `column_name` and distinct `value`, null included, for all the fields in one scan."""
+    cells = records.select(F.posexplode(F.array(*fields)).alias("field_no", "text"))
+    counts = cells.groupBy("field_no", empty_to_null(F.col("text")).alias("value")).agg(F.count("*").alias("row_count"))
+    return counts.select(name_at(fields, "field_no").alias("column_name"), "value", "row_count")
 
 
 def completeness(records: DataFrame, fields: Sequence[str] = DELIVERED_FIELDS) -> DataFrame:
@@ -64,12 +60,13 @@ def completeness(records: DataFrame, fields: Sequence[str] = DELIVERED_FIELDS) -
 
 def estimated_cardinality(records: DataFrame, fields: Sequence[str] = DELIVERED_FIELDS) -> DataFrame:
     """Distinct values per field from HyperLogLog sketches. Only the sketches are shuffled, never a value."""
-    sketches = melt(one_task_per_core(records), fields).groupBy("column_name")
-    estimates = sketches.agg(
-        F.count("value").alias("non_null_rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_PRECISION)).alias("approx_distinct"),
-    )
-    return for_each_label(estimates, "column_name", fields)
+
+    def measures(name: str) -> dict[str, Column]:
+        value = empty_to_null(F.col(name))
+        sketch = F.hll_sketch_agg(value, SKETCH_PRECISION)
+        return {"non_null_rows": F.count(value), "approx_distinct": F.hll_sketch_estimate(sketch)}
+
+    return one_task_per_core(records).agg(rows_of("column_name", {name: measures(name) for name in fields}))
 
 
 def case_drift(records: DataFrame, fields: Sequence[str] = CATEGORICAL_FIELDS) -> DataFrame:

@@ -16,7 +16,7 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 FILE_PATTERN = "*.csv"
-LINES_PER_BLOCK = 16_384
+LINES_PER_BLOCK = 4096
 
 
 class Delivery:
