@@ -1,5 +1,6 @@
 """Storing tables: whole changes only, and no file is ever touched again."""
 
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -67,13 +68,31 @@ def test_a_transaction_is_published_whole_or_not_at_all(warehouse, notes):
     assert stored(warehouse) == stored(warehouse, OTHERS) == [(0, "old")]
 
 
-def test_a_second_writer_is_refused(spark, warehouse, notes):
-    warehouse.create(NOTES)
-    rival = Warehouse(spark, warehouse.location)
+def test_a_second_writer_is_refused_only_for_the_same_table(spark, warehouse, notes):
+    warehouse.create(NOTES, OTHERS)
+    rival, neighbour = Warehouse(spark, warehouse.location), Warehouse(spark, warehouse.location)
     warehouse.append(NOTES, notes(range(1)))
+    neighbour.append(OTHERS, notes(range(1)))
     with pytest.raises(ConcurrentWriteError):
         rival.append(NOTES, notes(range(5)))
-    assert stored(warehouse) == [(0, "old")]
+    assert stored(warehouse) == stored(warehouse, OTHERS) == [(0, "old")]
+
+
+def test_a_copied_warehouse_reads_its_own_files(spark, tmp_path, notes):
+    Warehouse(spark, tmp_path / "original").replace(NOTES, notes(range(1)))
+    shutil.copytree(tmp_path / "original", tmp_path / "copy")
+    [file] = Warehouse(spark, tmp_path / "copy").read(NOTES).inputFiles()
+    assert "/copy/" in file
+
+
+def test_compacting_changes_neither_rows_nor_bookmarks(warehouse, notes):
+    warehouse.replace(NOTES, notes(range(2), files=2))
+    warehouse.set_bookmark(NOTES, "reader")
+    unseen = warehouse.append(NOTES, notes(range(2, 3)))
+    warehouse.compact(NOTES)
+    assert len(warehouse.read(NOTES).inputFiles()) == 1
+    assert stored(warehouse) == [(0, "old"), (1, "old"), (2, "old")]
+    assert warehouse.written_since(NOTES, "reader") == unseen.paths
 
 
 def test_a_branch_leaves_its_source_alone(spark, tmp_path, notes):

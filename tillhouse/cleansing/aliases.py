@@ -88,5 +88,5 @@ def with_voted_names(sales: DataFrame, winners_by_entity: Mapping[str, DataFrame
     names = [name for entity in winners_by_entity for name in VOTED[entity]]
     voted = {name: F.coalesce(f"voted_{name}", name) for name in names}
     renamed = F.array(*names) != F.array(*voted.values())
-    joined = lookup(sales, winners_by_entity, spread_by="source_line_no")
+    joined = lookup(sales, winners_by_entity, spread_by=F.struct(*LINEAGE))
     return joined.withColumns({**voted, "renamed": renamed}).select(*sales.columns, "renamed")

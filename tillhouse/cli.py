@@ -20,7 +20,7 @@ from tillhouse.plans.setup import prepare
 from tillhouse.plans.transform import run_transform
 from tillhouse.profiling.report import write_report
 from tillhouse.quality.validation import ERROR, validate
-from tillhouse.schema import LOAD_BATCH
+from tillhouse.schema import LOAD_BATCH, WAREHOUSE_TABLES
 from tillhouse.session import build_session
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.delivery import Delivery
@@ -78,6 +78,12 @@ class Commands:
         """write a findings report on CSV files without loading them"""
         _show(write_report(materialize(Delivery.from_folder(self._spark, source).records()), report))
 
+    def compact(self, warehouse: str) -> None:
+        """merge the small files that frequent loads leave behind"""
+        opened = self._open(warehouse)
+        for table in WAREHOUSE_TABLES:
+            opened.compact(table)
+
     def inspect(self, warehouse: str) -> None:
         """list the tables and views with their row counts"""
         _show(catalog.contents(self._open(warehouse)))

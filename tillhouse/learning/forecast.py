@@ -14,6 +14,7 @@ from tillhouse.functions.measures import money_total
 from tillhouse.functions.rules import is_net_revenue
 from tillhouse.mart.dates import calendar_of, dated, is_trading_day, real_days
 from tillhouse.schema import FACT_SALES, UNKNOWN
+from tillhouse.settings import DEFAULTS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -32,7 +33,8 @@ def backtest(fact: DataFrame, calendar: DataFrame, horizon_days: int) -> DataFra
     days = real_days(calendar).select("date_key", day, "day_of_week", is_trading_day().alias("is_trading_day"))
     sales = fact.where(is_net_revenue() & (F.col("store_key") != UNKNOWN)).groupBy("store_key", "date_key")
     daily = materialize(dated(sales.agg(F.count("*").alias("lines"), money_total().alias("actual_revenue")), days))
-    first, last = (found or date.today() for found in daily.agg(F.min(day), F.max(day)).first())
+    # Without sales there is no store to forecast for, and any day will do.
+    first, last = (found or DEFAULTS.calendar_start for found in daily.agg(F.min(day), F.max(day)).first())
     start = last - timedelta(horizon_days - 1)
 
     history = daily.where(day < start)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizing import fits_broadcast
@@ -13,18 +13,18 @@ HOT_SHARE = 0.005
 MIN_SALTS = 256
 
 
-def lookup(rows: DataFrame, members: Mapping[str, DataFrame], spread_by: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, members: Mapping[str, DataFrame], spread_by: Column | str, how: str = "left") -> DataFrame:
     """Join the rows to each table of members on the key column under which it is listed; `how` is left or inner.
 
     Members that are small enough are broadcast. Larger ones are joined by shuffle, with the rows of hot and
-    null keys dealt out over all partitions by `spread_by`, a column with many distinct values.
+    null keys dealt out over all partitions by `spread_by`, which must differ between the rows of a key.
     """
     joined = rows
     for key, table in members.items():
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), key, how)
         else:
-            joined = _salted_join(joined, table, _hot_keys(rows, key), spread_by, how)
+            joined = _salted_join(joined, table, _hot_keys(rows, key), F.xxhash64(spread_by), how)
     return joined
 
 
@@ -34,11 +34,11 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return frequent.select(F.explode(frequent.columns[0]).alias(key))
 
 
-def _salted_join(rows: DataFrame, members: DataFrame, hot_keys: DataFrame, spread_by: str, how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, members: DataFrame, hot_keys: DataFrame, row_hash: Column, how: str) -> DataFrame:
     [key] = hot_keys.columns
     fan_out = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
     hot = F.broadcast(hot_keys.withColumn("_hot", F.lit(True)))
     salts = F.when(F.col("_hot") | F.col(key).isNull(), fan_out).otherwise(1)
-    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(row_hash, salts).cast("int"))
     copies = members.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_hot").join(copies.drop("_hot"), [key, "_salt"], how).drop("_salt")

@@ -45,13 +45,14 @@ def run_extract(warehouse: Warehouse, delivery: Delivery) -> ExtractReport:
     warehouse.create(SALES_RAW, LOAD_BATCH)
     warn_about_files(delivery)
     opened = warehouse.append(LOAD_BATCH, _running_batches(delivery.files(), warehouse.read(LOAD_BATCH)))
-    batches = warehouse.read(LOAD_BATCH, [opened.folder]).withColumn("finished_at", F.current_timestamp())
+    batches = warehouse.read(LOAD_BATCH, opened.paths).withColumn("finished_at", F.current_timestamp())
     try:
         with warehouse.transaction() as draft:
-            landed = draft.read(SALES_RAW, [land(draft, delivery.records()).folder])
-            draft.append(LOAD_BATCH, _closed_batches(batches, delivery.files()), instead_of=opened)
+            landed = draft.read(SALES_RAW, land(draft, delivery.records()).paths)
+            draft.append(LOAD_BATCH, _closed_batches(batches, delivery.files()), instead_of=opened.paths)
     except Exception as error:
-        warehouse.append(LOAD_BATCH, batches.withColumn("status", F.lit(failure_status(error))), instead_of=opened)
+        failed = batches.withColumn("status", F.lit(failure_status(error)))
+        warehouse.append(LOAD_BATCH, failed, instead_of=opened.paths)
         raise
     closed = warehouse.read(LOAD_BATCH).join(batches, "batch_id", "left_semi")
     return ExtractReport(landed, _outcomes(closed, delivery.files(), landed))

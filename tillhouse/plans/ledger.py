@@ -54,10 +54,10 @@ def open_batch(warehouse: Warehouse, source: str) -> Iterator[Batch]:
         yield batch
     except Exception as error:
         failed = entry(finished_at=datetime.now(UTC), status=failure_status(error))
-        warehouse.append(LOAD_BATCH, failed, instead_of=opened)
+        warehouse.append(LOAD_BATCH, failed, instead_of=opened.paths)
         raise
     succeeded = entry(**asdict(batch), finished_at=datetime.now(UTC), status=SUCCEEDED)
-    warehouse.append(LOAD_BATCH, succeeded, instead_of=opened)
+    warehouse.append(LOAD_BATCH, succeeded, instead_of=opened.paths)
 
 
 def latest_batches(ledger: DataFrame, limit: int) -> DataFrame:

@@ -164,7 +164,7 @@ def upsert_fact_sales(spark: SparkSession, location: str) -> DataFrame:
     warehouse = _trial(spark, location, SALES_CLEAN, *DIMENSIONS, FACT_SALES)
     is_new = F.col("sale_key") > highest(warehouse.read(FACT_SALES), "sale_key")
     load_dimensions(warehouse)
-    written, kept = warehouse.split(FACT_SALES, [load_fact(warehouse).folder])
+    written, kept = warehouse.split(FACT_SALES, load_fact(warehouse).paths)
     written = written.withColumn("merge_action", F.when(is_new, "inserted").otherwise("updated"))
     merged = written.unionByName(kept.withColumn("merge_action", F.lit("kept")))
     keys = ("transaction_id", "sale_key", "invoice_number", "date_key", "store_key", "product_key", "customer_key")

@@ -63,7 +63,7 @@ def transform(warehouse: Warehouse, batch_id: int, settings: Settings, *, rebuil
             partial(store_rejects, draft, records, batch_id),
         )
         draft.set_bookmark(SALES_RAW, settings.fingerprint)
-    return TransformReport(staged.rows, flagged, rejected.rows, [staged.folder])
+    return TransformReport(staged.rows, flagged, rejected.rows, staged.paths)
 
 
 def whole_files(raw: DataFrame, new: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def whole_files(raw: DataFrame, new: DataFrame) -> DataFrame:
 def later_versions(staging: DataFrame, records: DataFrame) -> DataFrame:
     """The staged rows that the records might fail to replace. There are none while files arrive in order."""
     first_file = records.agg(F.min("source_file")).scalar()
-    ids = records.select(typed("transaction_id").alias("transaction_id"))
+    ids = records.select(typed("transaction_id").alias("transaction_id")).distinct()
     return staging.where(F.col("source_file") > first_file).join(ids, "transaction_id", "left_semi").drop("batch_id")
 
 

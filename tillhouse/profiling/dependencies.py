@@ -9,7 +9,7 @@ from tillhouse.functions.measures import share
 from tillhouse.functions.text import fold
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.reshape import for_each_label, name_at
-from tillhouse.schema import DELIVERED_FIELDS
+from tillhouse.schema import DELIVERED_FIELDS, LINEAGE
 from tillhouse.sources.raw import spread_records
 from tillhouse.sources.scratch import materialize
 
@@ -99,14 +99,15 @@ def discover(
     """
     grid = [(key, field) for key in keys for field in fields]
     tested = [index for index, (key, field) in enumerate(grid) if key != field]
-    folded = spread_records(records).select(*(fold(F.coalesce(name, F.lit(""))).alias(name) for name in fields))
     occurrences = (
-        folded.select(F.posexplode(F.array(*keys)).alias("key_no", "key_value"), F.struct(*fields).alias("record"))
+        spread_records(records)
+        .select(*LINEAGE, *(fold(F.coalesce(name, F.lit(""))).alias(name) for name in fields))
+        .select(*LINEAGE, F.posexplode(F.array(*keys)).alias("key_no", "key_value"), F.struct(*fields).alias("record"))
         .where(F.col("key_value") != "")
         .withColumn("subject", F.concat_ws(":", "key_no", "key_value"))
     )
     frequent = materialize(occurrences.groupBy("subject").count().where(F.col("count") > RARE_KEY_RECORDS))
-    marked = lookup(occurrences, {"subject": frequent}, spread_by="record")
+    marked = lookup(occurrences, {"subject": frequent}, spread_by=F.struct(*LINEAGE))
     per_key = _agreement_of_rare_keys(marked.where(F.isnull("count")), fields).union(
         _agreement_of_frequent_keys(marked.where(F.isnotnull("count")), fields)
     )

@@ -24,7 +24,7 @@ def record_results(warehouse: Warehouse, results: DataFrame, batch_id: int | Non
             "checked_at": F.current_timestamp(),
         }
     )
-    return warehouse.read(DQ_RESULT, [warehouse.append(DQ_RESULT, entries).folder])
+    return warehouse.read(DQ_RESULT, warehouse.append(DQ_RESULT, entries).paths)
 
 
 def trend(history: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ class FileSystem:
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
-            raise FileExistsError(target)
+            raise FileExistsError(target) if self.exists(target) else OSError(f"cannot rename {source} to {target}")
 
 
 def base_name(path: str) -> str:

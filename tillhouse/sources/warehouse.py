@@ -1,16 +1,15 @@
 """A warehouse: Parquet tables in a folder, changed so that readers never see half a write.
 
-Spark writes new rows to a new folder, and nothing is ever overwritten. A change takes effect when the next
-numbered version file appears, which lists the Parquet paths of every table. A warehouse has one writer at a time.
+Plain Parquet has neither MERGE nor transactions. So Spark writes new rows to a new folder, nothing is ever overwritten,
+and a change takes effect when the next version file lists that folder. Each table has one writer at a time.
 """
 
-import json
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import copy
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from os import PathLike
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +20,9 @@ from tillhouse.schema import Table
 from tillhouse.sources.files import FileSystem, base_name, path_of_uri
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.versions import Contents, Versions
+
+SMALL_WRITE_BYTES = 32 << 20
 
 
 class MissingTableError(LookupError):
@@ -32,14 +34,14 @@ class EmptyLayerError(RuntimeError):
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Somebody else changed the warehouse after it was opened."""
+    """Somebody else changed a table while a change to it was being prepared."""
 
 
 @dataclass(frozen=True)
 class Written:
     """The outcome of one write: where its rows lie, how many they are, and how many stored rows they replaced."""
 
-    folder: str
+    paths: tuple[str, ...]
     rows: int
     updated: int = 0
 
@@ -56,19 +58,8 @@ class Overlap:
     keys: int = 0
 
 
-@dataclass(frozen=True)
-class _Contents:
-    paths: Sequence[str] = ()
-    bookmark: str | None = None
-    since_bookmark: Sequence[str] = ()
-
-    def plus(self, written: Written, kept: Iterable[str]) -> "_Contents":
-        new = [written.folder] if written.rows else []
-        return _Contents([*kept, *new], self.bookmark, [*self.since_bookmark, *new] if self.bookmark else [])
-
-
 class Warehouse:
-    """The tables at a location, as they were when it was opened, plus the changes made through this object.
+    """A snapshot of the tables at a location, which moves on with each change made through it, or with `refresh`.
 
     A plain folder of `<table>.parquet` files is a warehouse too, at version 0.
     """
@@ -77,9 +68,20 @@ class Warehouse:
         self.spark = spark
         self._files = FileSystem(spark, str(location))
         self.location = self._files.qualified(str(location))
-        self._lock = threading.Lock()
+        self.version = 0
+        self._versions = Versions(self._files, self.location)
+        self._lock = threading.RLock()
         self._is_draft = False
-        self.version, self._tables = self._read_latest_version()
+        plain = (path for path in self._files.entries(self.location) if path.endswith(".parquet"))
+        self._tables = {base_name(path).removesuffix(".parquet"): Contents((path,)) for path in plain}
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to what others have published since."""
+        with self._lock:
+            latest = self._versions.latest(self.version)
+            if latest > self.version:
+                self.version, self._tables = latest, self._versions.read(latest)
 
     def branch(self, tables: Iterable[Table] | None = None, location: str | PathLike | None = None) -> "Warehouse":
         """A new warehouse that starts with these tables, or all, sharing their files. This one stays as it is.
@@ -90,14 +92,14 @@ class Warehouse:
         if branch._tables:
             raise FileExistsError(f"{branch.location} already holds a warehouse")
         # A bookmark vouches for other tables too, so it is kept only if they all come along.
-        chosen = self._tables if tables is None else {table.name: _Contents(self.paths(table)) for table in tables}
-        branch._publish(chosen)
+        chosen = self._tables if tables is None else {table.name: Contents(self.paths(table)) for table in tables}
+        branch._publish(chosen, based_on={})
         return branch
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
 
-    def paths(self, table: Table) -> Sequence[str]:
+    def paths(self, table: Table) -> tuple[str, ...]:
         return self._contents(table).paths
 
     def read(self, table: Table, paths: Sequence[str] | None = None) -> DataFrame:
@@ -109,7 +111,7 @@ class Warehouse:
 
     def split(self, table: Table, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The table's rows at some paths, such as those of one write, and all its other rows."""
-        return self.read(table, paths), self.read(table, [path for path in self.paths(table) if path not in paths])
+        return self.read(table, paths), self.read(table, self._paths_without(table, paths))
 
     def row_counts(self, tables: Iterable[Table]) -> DataFrame:
         """`table_name` and `row_count` of each table; only Parquet footers are read."""
@@ -121,19 +123,20 @@ class Warehouse:
 
     def create(self, *tables: Table) -> None:
         """Add those of the tables that do not exist yet, empty."""
-        self._publish({table.name: _Contents() for table in tables if table not in self})
+        self._publish({table.name: Contents() for table in tables if table not in self}, based_on={})
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make the rows the table's whole contents. They may be computed from the table itself."""
+        before = self._tables
         written = self._write(table, rows)
-        self._publish({table.name: _Contents().plus(written, [])})
+        self._publish({table.name: Contents(written.paths)}, before)
         return written
 
-    def append(self, table: Table, rows: DataFrame, instead_of: Written | None = None) -> Written:
-        """Add the rows, optionally withdrawing those of an earlier append."""
+    def append(self, table: Table, rows: DataFrame, instead_of: Sequence[str] = ()) -> Written:
+        """Add the rows, optionally withdrawing those at the paths of an earlier append."""
+        before, kept = self._contents(table), self._paths_without(table, instead_of)
         written = self._write(table, rows)
-        kept = [path for path in self.paths(table) if not instead_of or path != instead_of.folder]
-        self._publish({table.name: self._contents(table).plus(written, kept)})
+        self._change(table, before, before.changed(kept, written.paths))
         return written
 
     def overlap(self, table: Table, keys: DataFrame) -> Overlap:
@@ -149,19 +152,28 @@ class Warehouse:
 
         Only the files that hold such a key are rewritten. Pass `overlap` if it is known already.
         """
+        before = self._contents(table)
         written = self._write(table, rows)
-        keys = self.read(table, [written.folder]).select(*key)
+        keys = self.read(table, written.paths).select(*key)
         overlap = overlap or self.overlap(table, keys)
         kept = self._paths_without(table, overlap.files)
         if overlap.files:
-            survivors = self._write(table, self.read(table, overlap.files).join(keys, list(key), "left_anti"))
-            kept += [survivors.folder] if survivors.rows else []
-        self._publish({table.name: self._contents(table).plus(written, kept)})
+            kept += self._write(table, self.read(table, overlap.files).join(keys, list(key), "left_anti")).paths
+        self._change(table, before, before.changed(kept, written.paths))
         return replace(written, updated=overlap.keys)
 
+    def compact(self, table: Table) -> None:
+        """Merge the small writes that streams and the ledger leave behind. No row changes, and no job sees a change."""
+        before = self._contents(table)
+        small = [path for path in before.paths if sum(self._files.sizes(path).values()) < SMALL_WRITE_BYTES]
+        if len(small) > 1:
+            merged = self._write(table, self.read(table, small).hint("rebalance"))
+            self._change(table, before, before.changed([*self._paths_without(table, small), *merged.paths]))
+
     def set_bookmark(self, table: Table, bookmark: str) -> None:
         """Note that the job which reads the table has caught up with it."""
-        self._publish({table.name: _Contents(self.paths(table), bookmark)})
+        before = self._contents(table)
+        self._change(table, before, Contents(before.paths, bookmark))
 
     def written_since(self, table: Table, bookmark: str) -> Sequence[str] | None:
         """The folders appended or upserted since the bookmark was set, or None if the table does not carry it."""
@@ -169,19 +181,18 @@ class Warehouse:
         return contents.since_bookmark if contents.bookmark == bookmark else None
 
     def is_unchanged_since(self, table: Table, bookmark: str) -> bool:
-        contents = self._contents(table)
-        return contents.bookmark == bookmark and not contents.since_bookmark
+        return self.written_since(table, bookmark) == ()
 
     @contextmanager
     def transaction(self) -> Iterator["Warehouse"]:
         """A draft whose changes are published together when the block ends, or not at all if it raises."""
-        before = self._tables
         draft = copy(self)
         draft._is_draft = True
+        before = draft._tables
         yield draft
-        self._publish({name: contents for name, contents in draft._tables.items() if contents != before.get(name)})
+        self._publish({name: after for name, after in draft._tables.items() if after != before.get(name)}, before)
 
-    def _contents(self, table: Table) -> _Contents:
+    def _contents(self, table: Table) -> Contents:
         if table not in self:
             raise MissingTableError(f"{self.location} holds no table {table.name}")
         return self._tables[table.name]
@@ -191,39 +202,32 @@ class Warehouse:
         declared = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
         counter = Observation()
         declared.observe(counter, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
-        return Written(folder, counter.get["rows"])
+        count = counter.get["rows"]
+        return Written((folder,) if count else (), count)
 
-    def _paths_without(self, table: Table, files: Sequence[str]) -> list[str]:
-        """The table's paths without the files; a folder that loses some is spelt out file by file."""
-        gone = set(files)
-        touched = {file[:end] for file in gone for end, character in enumerate(file) if character == "/"}
+    def _paths_without(self, table: Table, unwanted: Sequence[str]) -> list[str]:
+        """The table's paths without some paths or files; a folder that loses files is spelt out file by file."""
+        gone = set(unwanted)
+        touched = {path[:end] for path in gone for end, character in enumerate(path) if character == "/"}
         spelt_out = (
             map(path_of_uri, self.read(table, [path]).inputFiles()) if path in touched else [path]
             for path in self.paths(table)
         )
         return [path for paths in spelt_out for path in paths if path not in gone]
 
-    def _read_latest_version(self) -> tuple[int, dict[str, _Contents]]:
-        versions = self._files.entries(f"{self.location}/versions")
-        if versions:
-            stored = json.loads(self._files.read_text(versions[-1]))
-            return stored["version"], {name: _Contents(**entry) for name, entry in stored["tables"].items()}
-        plain = (path for path in self._files.entries(self.location) if path.endswith(".parquet"))
-        return 0, {base_name(path).removesuffix(".parquet"): _Contents([path]) for path in plain}
+    def _change(self, table: Table, before: Contents, after: Contents) -> None:
+        self._publish({table.name: after}, based_on={table.name: before})
 
-    def _publish(self, changes: dict[str, _Contents]) -> None:
+    def _publish(self, changes: Mapping[str, Contents], based_on: Mapping[str, Contents]) -> None:
         with self._lock:
-            tables = self._tables | changes
-            if tables != self._tables and not self._is_draft:
-                self._write_version(self.version + 1, tables)
-                self.version += 1
+            while True:
+                if clashes := [name for name in changes if self._tables.get(name) != based_on.get(name)]:
+                    raise ConcurrentWriteError(f"somebody else has changed {', '.join(clashes)}; repeat the job")
+                tables = {**self._tables, **changes}
+                if self._is_draft or tables == self._tables:
+                    break
+                if self._versions.write(self.version + 1, tables):
+                    self.version += 1
+                    break
+                self.refresh()
             self._tables = tables
-
-    def _write_version(self, version: int, tables: dict[str, _Contents]) -> None:
-        document = {"version": version, "tables": {name: asdict(contents) for name, contents in tables.items()}}
-        hidden = f"{self.location}/versions/_{uuid.uuid4().hex}"
-        self._files.write_text(hidden, json.dumps(document, indent=1))
-        try:
-            self._files.rename(hidden, f"{self.location}/versions/{version:012d}.json")
-        except FileExistsError as taken:
-            raise ConcurrentWriteError(f"{self.location} has changed; open it again and repeat the job") from taken

@@ -25,8 +25,13 @@ def each_batch(
     warehouse: Warehouse, name: str, rows: DataFrame, store: Callable[[DataFrame], object]
 ) -> DataStreamWriter:
     """A writer that passes each micro-batch to `store` and keeps its checkpoint with the warehouse."""
+
+    def store_in_latest(batch: DataFrame, _batch_number: int) -> None:
+        warehouse.refresh()
+        store(batch)
+
     writer = rows.writeStream.option("checkpointLocation", f"{warehouse.location}/checkpoints/{name}")
-    return writer.foreachBatch(lambda batch, _batch_number: store(batch))
+    return writer.foreachBatch(store_in_latest)
 
 
 def landing_stream(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
@@ -49,7 +54,7 @@ def staging_stream(warehouse: Warehouse, records: DataFrame, settings: Settings
             landed = land(draft, batch)
             if not landed.rows:
                 return
-            files = whole_files(draft.read(SALES_RAW), draft.read(SALES_RAW, [landed.folder]))
+            files = whole_files(draft.read(SALES_RAW), draft.read(SALES_RAW, landed.paths))
             sales = cleanse(files, settings).unionByName(later_versions(draft.read(SALES_CLEAN), files))
             side_by_side(
                 warehouse.spark,
