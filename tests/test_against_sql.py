@@ -1,8 +1,10 @@
 """Every query that SQL can state is compared with its SQL, on a sample warehouse and on a very awkward one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, plan_of, write_tables
@@ -60,9 +62,22 @@ def location(request, test_data, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
-@pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, location, query):
+def compare(spark: SparkSession, location: str, query: Callable) -> None:
     result = query(spark, location)
     assert_matches_sql(result, location, *CASES[query])
     plan = plan_of(result)
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, location) -> Iterator[dict[Callable, Future]]:
+    """The selected comparisons, started side by side, since one small query leaves most cores idle."""
+    selected = {test.callspec.params["query"] for test in request.session.items if test.module is request.module}
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {query: pool.submit(compare, spark, location, query) for query in CASES if query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

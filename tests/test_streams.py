@@ -2,10 +2,13 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import arrow_table, frame, in_file, raw_frame, record, rows_of, sale_id, staged_sale
 from tillhouse import Warehouse
@@ -36,8 +39,8 @@ def deliver(spark, tmp_path, warehouse, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
             patch.setattr(loads, "each_batch", dying)
             patch.setattr(monitors, "each_batch", dying)
-            drain(stream(Warehouse(spark, warehouse.location), read_inbox(spark, str(inbox), table)))
-        drain(stream(Warehouse(spark, warehouse.location), read_inbox(spark, str(inbox), table)))
+            drain(spark, stream(Warehouse(spark, warehouse.location), read_inbox(spark, str(inbox), table)))
+        drain(spark, stream(Warehouse(spark, warehouse.location), read_inbox(spark, str(inbox), table)))
         return Warehouse(spark, warehouse.location)
 
     return run
@@ -93,3 +96,12 @@ def test_a_backfill_brings_whole_files_in_order(spark, warehouse):
     backfill(records, SALES_RAW, waves_of_whole_files(records), watch)
     assert [len(batch) for batch in batches] == [4, 4, 4]
     assert [name for batch in batches for [name] in batch] == sorted(names * 2)
+
+
+def test_a_monitor_keeps_few_state_partitions_in_a_large_session(spark, warehouse, configure):
+    configure("spark.sql.shuffle.partitions", 2000)
+    monitor = partial(monitors.daily_revenue_stream, warehouse)
+    backfill(frame(spark, SALES_CLEAN, [staged_sale(1)]), SALES_CLEAN, F.lit(0), monitor, state_partitions=2)
+    state = Path(warehouse.location.removeprefix("file:"), "checkpoints/daily_revenue/state/0")
+    assert sorted(folder.name for folder in state.glob("[0-9]*")) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"

@@ -17,11 +17,14 @@ NO_WORDS = ("false", "f", "no", "n", "0", "nein")
 
 
 def _standard_notation(text: Column) -> Column:
-    """'1.234,56 €' and 'EUR 1,234.56' as '1234.56': the separator that stands last is the decimal point."""
+    """'1.234,56 €' and 'EUR 1,234.56' as '1234.56': the separator that stands last is the decimal point.
+
+    Text that is no number gives null or empty text, both of which cast to null.
+    """
     bare = strip(F.replace(F.replace(text, F.lit("€")), F.lit("EUR")))
     comma_stands_last = text.rlike(r",[^.,]*+\z")
     pointed = F.when(comma_stands_last, F.translate(bare, ",.", ".")).otherwise(F.replace(bare, F.lit(",")))
-    return F.regexp_substr(pointed, F.lit(whole(NUMBER)))
+    return F.when(text.rlike("[0-9]"), F.regexp_extract(pointed, whole(NUMBER), 0))
 
 
 def parse_amount(text: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # One load compiles several hundred classes, which the default cache of 100 would forget between its steps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column expression triples the time it takes to build the cleansing plan.

@@ -3,11 +3,12 @@
 A delivery is written elsewhere and then renamed into the inbox, so that a micro-batch never sees part of one.
 """
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.schema import Table
 from tillhouse.sources.files import FileSystem
@@ -15,18 +16,43 @@ from tillhouse.sources.scratch import scratch_folder
 
 BACKFILL_WAVES = 3
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ONE_START_AT_A_TIME = threading.Lock()
+
 
 def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     """The rows that arrive in the inbox as a stream, with the table's declared schema."""
     return spark.readStream.schema(table.ddl).option("recursiveFileLookup", "true").parquet(inbox)
 
 
-def drain(writer: DataStreamWriter) -> None:
+def start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a stream, optionally with few state partitions, each of which costs every micro-batch several files.
+
+    Spark takes their number from the session's shuffle partitions, at the moment when the stream first starts.
+    """
+    if not state_partitions:
+        return writer.start()
+    with _ONE_START_AT_A_TIME:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), state_partitions))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
+def drain(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> None:
     """Resume a stream from its checkpoint, process all that has arrived, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    start(spark, writer.trigger(availableNow=True), state_partitions).awaitTermination()
 
 
-def backfill(rows: DataFrame, table: Table, wave: Column, stream: Callable[[DataFrame], DataStreamWriter]) -> None:
+def backfill(
+    rows: DataFrame,
+    table: Table,
+    wave: Column,
+    stream: Callable[[DataFrame], DataStreamWriter],
+    state_partitions: int | None = None,
+) -> None:
     """Feed stored rows to a stream in waves, in the order of their number, stopping and resuming it in between."""
     spark = rows.sparkSession
     folder = scratch_folder(spark)
@@ -37,7 +63,7 @@ def backfill(rows: DataFrame, table: Table, wave: Column, stream: Callable[[Data
     writer = stream(read_inbox(spark, inbox, table))
     for number, delivery in enumerate(files.entries(outbox)):
         files.rename(delivery, f"{inbox}/{number}")
-        drain(writer)
+        drain(spark, writer, state_partitions)
 
 
 def waves_in_any_order(*key: str, waves: int = BACKFILL_WAVES) -> Column:

@@ -47,7 +47,8 @@ def stream_daily_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Keep each store's daily net revenue and returns current while the staged sales arrive."""
     source = Warehouse(spark, location)
     staged, target = source.read(SALES_CLEAN), source.branch([])
-    backfill(staged, SALES_CLEAN, waves_in_any_order("transaction_id"), partial(monitors.daily_revenue_stream, target))
+    monitor = partial(monitors.daily_revenue_stream, target)
+    backfill(staged, SALES_CLEAN, waves_in_any_order("transaction_id"), monitor, monitors.STATE_PARTITIONS)
     return target.read(monitors.DAILY_REVENUE)
 
 
@@ -56,5 +57,5 @@ def stream_delivery_quality(spark: SparkSession, location: str, late_after_days:
     source = Warehouse(spark, location)
     records, target = source.read(SALES_RAW), source.branch([])
     monitor = partial(monitors.delivery_quality_stream, target, late_after_days=late_after_days)
-    backfill(records, SALES_RAW, waves_in_any_order(*LINEAGE), monitor)
+    backfill(records, SALES_RAW, waves_in_any_order(*LINEAGE), monitor, monitors.STATE_PARTITIONS)
     return target.read(monitors.DELIVERY_QUALITY)
