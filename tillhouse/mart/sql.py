@@ -35,13 +35,19 @@ NET_REVENUE_LINES = f"{SALES_ENRICHED} WHERE {IS_NET}"
 RETURNS_AND_CANCELLATIONS = f"{SALES_ENRICHED} WHERE transaction_status <> 'Completed'"
 
 
+def flag_names(negative_quantity: str) -> str:
+    return f"""
+    SELECT unnest(range(11)) AS place, unnest(['total_mismatch', 'quantity_outlier', 'discount_out_of_range',
+        '{negative_quantity}', 'placeholder_store', 'repaired_from_na', 'missing_customer', 'discount_flag_conflict',
+        'unparsed_date', 'non_uuid_transaction_id', 'unparseable_email_domain']) AS flag_name
+    """
+
+
 def flag_counts(table: str, negative_quantity: str) -> str:
     return f"""
     SELECT flag_name, (SELECT count(*) FROM {table} WHERE dq_flags & (1 << place) <> 0) AS rows_flagged,
         (SELECT count(*) FROM {table}) AS all_rows
-    FROM (SELECT unnest(range(11)) AS place, unnest(['total_mismatch', 'quantity_outlier', 'discount_out_of_range',
-        '{negative_quantity}', 'placeholder_store', 'repaired_from_na', 'missing_customer', 'discount_flag_conflict',
-        'unparsed_date', 'non_uuid_transaction_id', 'unparseable_email_domain']) AS flag_name)
+    FROM ({flag_names(negative_quantity)})
     """
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.profiling import customers, dates, dependencies, keys, numbers, values
+from tillhouse.profiling import conflicts, customers, dates, dependencies, keys, numbers, values
 from tillhouse.profiling.report import write_report
 from tillhouse.sources.raw import raw_records
 from tillhouse.sources.scratch import scratch_folder
@@ -121,3 +121,8 @@ def approx_profile_quantiles(spark: SparkSession, location: str) -> DataFrame:
 def profile_missing_together(spark: SparkSession, location: str) -> DataFrame:
     """Count the records by the combination of fields that they lack, to tell structural gaps from lost data."""
     return values.missing_together(raw_records(spark, location))
+
+
+def profile_field_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    """Count the records whose customer, promotion and discount fields do not go together."""
+    return conflicts.field_conflicts(raw_records(spark, location))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from tillhouse.cleansing.sql import typed
 from tillhouse.functions.sql import (
     FIELDS,
     UUID,
@@ -51,6 +52,29 @@ SELECT concat_ws(',', {", ".join(f"if({clean(name)} IS NULL, '{name}', NULL)" fo
 FROM sales_raw GROUP BY ALL
 """
 
+_CONFLICTS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS conflict, count(*) AS tested_rows, {count_if(conflict)} AS conflicting_rows,
+        conflicting_rows / nullif(tested_rows, 0) AS conflict_share
+    FROM sales WHERE {tested}"""
+    for name, tested, conflict in (
+        ("name_without_customer_id", "customer_name IS NOT NULL", "customer_id IS NULL"),
+        ("tier_without_customer_id", "loyalty_status IS NOT NULL", "customer_id IS NULL"),
+        ("customer_id_without_tier", "customer_id IS NOT NULL", "loyalty_status IS NULL"),
+        ("promotion_without_discount", "promotion IS NOT NULL", "rate IS NULL OR rate <= 0"),
+        ("discount_without_promotion", "rate > 0", "promotion IS NULL"),
+        ("switch_on_without_discount", "discount_applied", "rate IS NULL OR rate <= 0"),
+        ("switch_off_despite_discount", "NOT discount_applied", "rate > 0"),
+    )
+)
+
+PROFILE_FIELD_CONFLICTS = f"""
+WITH sales AS MATERIALIZED (
+    SELECT parsed.*, {clean("promotion_id")} AS promotion
+    FROM ({typed()}) parsed JOIN sales_raw USING (source_file, source_line_no)
+)
+{_CONFLICTS}
+"""
+
 PROFILE_CANDIDATE_KEYS = f"""
 SELECT count(*) AS total_rows, count(*) - count(DISTINCT [{FIELDS}]) AS duplicate_rows,
     count(DISTINCT transaction_id) AS distinct_transaction_ids,

@@ -3,14 +3,23 @@
 Checks that store their results do so on a branch, so the warehouse stays as it is.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import share
 from tillhouse.mart.dates import calendar_of, days_of
-from tillhouse.mart.views import flag_counts
 from tillhouse.plans.run import catch_up
-from tillhouse.quality import activity, constraints, history, lineage, orphans, preview, reconciliation, unknown_members
+from tillhouse.quality import (
+    activity,
+    constraints,
+    flags,
+    history,
+    lineage,
+    orphans,
+    preview,
+    reconciliation,
+    unknown_members,
+)
 from tillhouse.quality.validation import validate
 from tillhouse.schema import DQ_RESULT, FACT_SALES, SALES_CLEAN, SALES_RAW, WAREHOUSE_TABLES
 from tillhouse.settings import DEFAULTS, Settings
@@ -76,12 +85,19 @@ def check_history_trend(spark: SparkSession, location: str) -> DataFrame:
 
 def staging_flag_summary(spark: SparkSession, location: str) -> DataFrame:
     """Show which quality flags occur in staging, and how often, before it is loaded."""
-    return (
-        flag_counts(Warehouse(spark, location).read(SALES_CLEAN))
-        .where(F.col("rows_flagged") > 0)
-        .select("flag_name", "rows_flagged", share(F.col("rows_flagged") * 100, "all_rows").alias("pct_of_staging"))
-        .orderBy(F.desc("rows_flagged"))
-    )
+    return flags.occurring_flags(Warehouse(spark, location).read(SALES_CLEAN))
+
+
+def flagged_sales(spark: SparkSession, location: str) -> DataFrame:
+    """List the staged sales that carry a quality flag, with the flags spelt out."""
+    return flags.flagged(Warehouse(spark, location).read(SALES_CLEAN))
+
+
+def outlier_threshold_sensitivity(
+    spark: SparkSession, location: str, thresholds: Sequence[int] = (5, 10, 20, 50, 100, 1000)
+) -> DataFrame:
+    """Show how net revenue depends on the quantity above which a line counts as an outlier."""
+    return flags.threshold_sensitivity(Warehouse(spark, location).read(FACT_SALES), thresholds)
 
 
 def unknown_member_usage(spark: SparkSession, location: str) -> DataFrame:

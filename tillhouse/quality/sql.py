@@ -2,7 +2,7 @@
 
 from tillhouse.cleansing.sql import transform_steps, typed
 from tillhouse.functions.sql import IS_NET, ROW_HASH, UUID, clean, count_if, money
-from tillhouse.mart.sql import CALENDAR, DAYS, NET_REVENUE_LINES, TRADING_DAYS, flag_counts
+from tillhouse.mart.sql import CALENDAR, DAYS, NET_REVENUE_LINES, TRADING_DAYS, flag_counts, flag_names
 from tillhouse.plans.sql import DATE_KEY, MERGED_CUSTOMERS, MERGED_PRODUCTS, MERGED_STORES, MERGED_SUPPLIERS
 from tillhouse.sources.sql import first_copies
 
@@ -157,6 +157,22 @@ SELECT flag_name, rows_flagged, 100 * rows_flagged / all_rows AS pct_of_staging
 FROM ({flag_counts("sales_clean", "negative_qty_completed")}) WHERE rows_flagged > 0
 """
 
+FLAGGED_SALES = f"""
+SELECT transaction_id, transaction_date, store_id, total_amount, dq_flags,
+    coalesce((SELECT string_agg(flag_name, ',' ORDER BY place) FROM ({flag_names("negative_qty_completed")})
+        WHERE dq_flags & (1 << place) <> 0), '') AS flag_names,
+    {IS_NET} AS counts_as_revenue
+FROM sales_clean WHERE dq_flags <> 0
+"""
+
+OUTLIER_THRESHOLD_SENSITIVITY = f"""
+SELECT threshold, {count_if("quantity > threshold")} AS outlier_lines,
+    {money(condition="quantity > threshold")} AS outlier_amount, count(*) - outlier_lines AS net_lines,
+    ({money()} - outlier_amount)::DECIMAL(24,2) AS net_revenue
+FROM (SELECT *, unnest([5, 10, 20, 50, 100, 1000]) AS threshold FROM fact_sales)
+WHERE transaction_status = 'Completed' AND dq_flags & 21 = 0 GROUP BY threshold
+"""
+
 UNKNOWN_MEMBER_USAGE = " UNION ALL ".join(
     f"SELECT '{key}' AS dimension, {count_if(f'{key} = -1')} AS unknown_rows, count(*) AS total_rows FROM fact_sales"
     for key in ("customer_key", "store_key", "product_key", "date_key")
