@@ -12,6 +12,7 @@ from tests.support import frame, in_file, raw_frame, record, rows_of, sale_id, w
 from tillhouse import Settings, Warehouse
 from tillhouse.mart.dates import build_calendar, easter_sunday, public_holidays
 from tillhouse.mart.dimensions import ALL_DIMENSIONS, CUSTOMER
+from tillhouse.operators import sizing
 from tillhouse.plans import extract, load
 from tillhouse.plans.extract import run_extract
 from tillhouse.plans.ledger import open_batch
@@ -126,7 +127,8 @@ def test_changed_settings_reach_old_rows(spark, warehouse):
     assert warehouse.read(DIM_DATE).count() == 1099
 
 
-def test_keys_stay_and_new_ones_rise_above_all_in_use(taken_over, configure):
+def test_keys_stay_and_new_ones_rise_above_all_in_use(taken_over, configure, monkeypatch):
+    monkeypatch.setattr(sizing, "CLUSTER_FROM_BYTES", 0)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     keyed = {each.table: (each.id, each.key) for each in ALL_DIMENSIONS} | {FACT_SALES: ("transaction_id", "sale_key")}
 

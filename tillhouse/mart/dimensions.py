@@ -122,7 +122,7 @@ def _customers(staged: DataFrame) -> DataFrame:
 
 
 def merge_members(dimension: Dimension, stored: DataFrame, incoming: DataFrame, highest_key: Column) -> DataFrame:
-    """The dimension after the upsert, sorted by id, with `is_updated`. New members get keys that rise with the id."""
+    """The dimension after the upsert, with `is_new` and `is_updated`. New members get keys that rise with the id."""
     is_staged, is_stored = F.col("staged").isNotNull(), F.col(dimension.key).isNotNull()
     updates = incoming.select(dimension.id, F.struct(*dimension.attributes).alias("staged"))
     overwritten = {
@@ -131,7 +131,7 @@ def merge_members(dimension: Dimension, stored: DataFrame, incoming: DataFrame,
     initial = {name: F.when(is_stored, F.col(name)).otherwise(value) for name, value in dimension.set_on_insert.items()}
     return (
         stored.join(updates, dimension.id, "full")
-        .withColumns({**overwritten, **initial, "is_updated": is_staged & is_stored})
+        .withColumns({**overwritten, **initial, "is_new": ~is_stored, "is_updated": is_staged & is_stored})
         .drop("staged")
         .orderBy(dimension.id)
         .withColumn(dimension.key, F.coalesce(dimension.key, fresh_key(highest_key)))

@@ -1,5 +1,6 @@
 """The load job: from staging to the dimensions and the fact."""
 
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -11,41 +12,48 @@ from tillhouse.mart.dimensions import CUSTOMER, FACT_DIMENSIONS, PRODUCT, STORE,
 from tillhouse.mart.fact import fact_rows
 from tillhouse.operators.keys import highest
 from tillhouse.plans.setup import prepare
-from tillhouse.schema import FACT_SALES, MART_TABLES, SALES_CLEAN
+from tillhouse.schema import DIM_DATE, FACT_SALES, MART_TABLES, SALES_CLEAN, Table
 from tillhouse.session import side_by_side
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.warehouse import Warehouse, Written
 
 
+@dataclass(frozen=True)
+class MergeCounts:
+    """How many staged members or sales were new to a table, and how many it had, whether or not a value changed."""
+
+    rows_inserted: int = 0
+    rows_updated: int = 0
+
+
 def run_load(warehouse: Warehouse, settings: Settings = DEFAULTS, *, rebuild: bool = False) -> DataFrame:
-    """Load staging into the mart, and return each table's rows before, inserted, updated and after."""
+    """Load staging into the mart, and return each table's merge counts between its stored rows before and after."""
     warehouse.require_rows(SALES_CLEAN)
     prepare(warehouse, settings)
     before = warehouse.row_counts(MART_TABLES).withColumnRenamed("row_count", "rows_before")
-    updated = load_dimensions(warehouse)
-    updated[FACT_SALES.name] = load_fact(warehouse, settings, rebuild=rebuild).updated
-    updates = literal_rows(
+    counts = load_dimensions(warehouse)
+    fact = load_fact(warehouse, settings, rebuild=rebuild)
+    counts |= {FACT_SALES: MergeCounts(fact.inserted, fact.updated), DIM_DATE: MergeCounts()}
+    merges = literal_rows(
         warehouse.spark,
-        {"table_name": "string", "rows_updated": "bigint"},
-        [{"table_name": table.name, "rows_updated": updated.get(table.name, 0)} for table in MART_TABLES],
+        {"table_name": "string", "rows_inserted": "bigint", "rows_updated": "bigint"},
+        [{"table_name": table.name, **asdict(merged)} for table, merged in counts.items()],
     )
     after = warehouse.row_counts(MART_TABLES).withColumnRenamed("row_count", "rows_after")
-    inserted = (F.col("rows_after") - F.col("rows_before")).alias("rows_inserted")
-    summary = updates.join(before, "table_name").join(after, "table_name")
-    return summary.select("table_name", "rows_before", inserted, "rows_updated", "rows_after")
+    return before.join(merges, "table_name").join(after, "table_name")
 
 
-def load_dimensions(warehouse: Warehouse) -> dict[str, int]:
-    """Upsert all four dimensions and publish them together. Returns the number of updated members by table."""
+def load_dimensions(warehouse: Warehouse) -> dict[Table, MergeCounts]:
+    """Upsert all four dimensions, suppliers before products, and publish them together or not at all."""
     with warehouse.transaction() as draft:
         chains = ((SUPPLIER, PRODUCT), (STORE,), (CUSTOMER,))
         counts = side_by_side(warehouse.spark, *(partial(_load_in_order, draft, chain) for chain in chains))
-    return {name: updated for chain in counts for name, updated in chain.items()}
+    return {table: merged for chain in counts for table, merged in chain.items()}
 
 
-def load_dimension(warehouse: Warehouse, dimension: Dimension) -> int:
-    """Upsert one dimension from staging, and return the number of its members that were staged again."""
+def load_dimension(warehouse: Warehouse, dimension: Dimension) -> MergeCounts:
+    """Upsert one dimension from staging."""
     stored = warehouse.read(dimension.table)
     # New keys also pass the orphans that refer to the dimension, which would otherwise gain a member by accident.
     keys_in_use = stored.select(dimension.key)
@@ -54,8 +62,9 @@ def load_dimension(warehouse: Warehouse, dimension: Dimension) -> int:
     incoming = dimensions.staged_members(warehouse, dimension)
     merged = dimensions.merge_members(dimension, stored, incoming, highest(keys_in_use, dimension.key))
     counter = Observation()
-    warehouse.replace(dimension.table, merged.observe(counter, F.count_if("is_updated").alias("updated")))
-    return counter.get["updated"]
+    counts = (F.count_if("is_new").alias("rows_inserted"), F.count_if("is_updated").alias("rows_updated"))
+    warehouse.replace(dimension.table, merged.observe(counter, *counts))
+    return MergeCounts(**counter.get)
 
 
 def load_fact(warehouse: Warehouse, settings: Settings = DEFAULTS, *, rebuild: bool = False) -> Written:
@@ -85,5 +94,5 @@ def upsert_fact(warehouse: Warehouse, staged: DataFrame) -> Written:
     return warehouse.upsert(FACT_SALES, rows, ["transaction_id"], overlap)
 
 
-def _load_in_order(warehouse: Warehouse, chain: tuple[Dimension, ...]) -> dict[str, int]:
-    return {dimension.table.name: load_dimension(warehouse, dimension) for dimension in chain}
+def _load_in_order(warehouse: Warehouse, chain: tuple[Dimension, ...]) -> dict[Table, MergeCounts]:
+    return {dimension.table: load_dimension(warehouse, dimension) for dimension in chain}

@@ -31,7 +31,7 @@ TAX_TOLERANCE = Decimal("0.02")
 
 PERCENTILES = (1, 25, 50, 75, 99)
 # A percentile's rank is off by at most the number of values divided by this.
-PERCENTILE_ACCURACY = 2_000
+PERCENTILE_ACCURACY = 5_000
 
 # The widest decimal of which Spark multiplies two without rounding, split evenly at the point.
 _EXACT = "decimal(18,9)"

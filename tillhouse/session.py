@@ -13,7 +13,7 @@ SESSION_OPTIONS = {
     "spark.sql.ui.explainMode": "simple",
     # One load compiles several hundred classes, which the default cache of 100 would forget between its steps.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python line behind every column expression triples the time it takes to build the cleansing plan.
+    # Recording the Python line behind every column expression costs many calls to the JVM, and cleansing has hundreds.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
