@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, rows_of
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.keys import absent_from, fresh_key, highest
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import having_member, lookup
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.operators.running import running_min, running_sum, with_middle
 from tillhouse.operators.sizing import clustered, spread
@@ -54,6 +54,13 @@ def test_lookup_broadcasts_only_what_fits(spark, skewed, members):
     assert "SortMergeJoin" in plan_of(lookup(skewed, {"key": spark.range(10**10).toDF("key")}, spread_by="id"))
 
 
+def test_checking_keys_against_many_members_does_not_shuffle_the_rows(spark, skewed):
+    many = spark.range(10, 2_000_000).toDF("key")
+    found = having_member(skewed, many, spread_by="id")
+    assert "hashpartitioning" not in plan_of(found)
+    assert rows_of(found, "id", "key") == rows_of(skewed.where("key >= 10"))
+
+
 def test_first_per_key_drops_rows_before_the_shuffle(skewed):
     first = first_per_key(skewed, ["key"], ["id"])
     assert "row_number(), 1, Partial" in plan_of(first)
@@ -86,7 +93,8 @@ def test_fresh_keys_are_unique_and_rise_across_partitions(spark, fixed_partition
 
 
 @pytest.mark.parametrize(("operator", "fold"), [(running_sum, sum), (running_min, min)])
-def test_running_aggregates_carry_over_between_slices(spark, fixed_partitions, operator, fold):
+def test_running_aggregates_carry_over_between_slices(spark, fixed_partitions, monkeypatch, operator, fold):
+    monkeypatch.setattr("tillhouse.operators.running.ROWS_PER_SLICE", 50)
     chance = random.Random(3)
     rows = [
         {"group": chance.choice((None, "hot", "hot", "cold")), "at": at, "value": chance.choice((None, 900 - at, 950))}

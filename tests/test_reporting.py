@@ -49,10 +49,11 @@ def test_the_revenue_view_filters_at_the_scan_and_never_shuffles_the_fact(spark,
     assert "SortMergeJoin" not in plan and "invoice_number" not in plan
 
 
-def test_large_dimensions_change_no_result(spark, sample, configure):
-    expected = rows_of(net_revenue_lines(spark, sample))
+@pytest.mark.parametrize("query", [net_revenue_lines, revenue_by_store, return_rate_by_category])
+def test_large_dimensions_change_no_result(spark, sample, configure, query):
+    expected = rows_of(query(spark, sample))
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert rows_of(net_revenue_lines(spark, sample)) == expected
+    assert rows_of(query(spark, sample)) == expected
 
 
 def test_everything_in_the_catalog_can_be_queried_by_name(spark, sample):

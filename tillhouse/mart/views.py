@@ -1,6 +1,7 @@
 """The serving views, which hold the joins and the revenue rules so that no report has to repeat them."""
 
 from collections.abc import Sequence
+from itertools import filterfalse
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tillhouse.functions.measures import percent
 from tillhouse.functions.rules import COMPLETED, Flag, has_flag, has_status, is_net_revenue
 from tillhouse.functions.temporal import hour_of
 from tillhouse.mart.dates import calendar_of, date_keys_of, dated
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import having_member, lookup
 from tillhouse.operators.reshape import rows_of
 from tillhouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE, DIM_SUPPLIER, FACT_SALES, UNKNOWN, Table
 from tillhouse.sources.warehouse import Warehouse
@@ -35,7 +36,8 @@ _SCORECARD_NAMES = {Flag.NEGATIVE_QTY_COMPLETED.label: "negative_qty_on_complete
 def enriched(warehouse: Warehouse, columns: Sequence[str] = ENRICHED_COLUMNS, where: Column | None = None) -> DataFrame:
     """The sales whose keys all resolve, with the attributes of their members.
 
-    Each dimension is cut down to `columns` before its size decides how it is joined. `where` filters the fact.
+    Each dimension is cut down to `columns` before its size decides how it is joined, and one that contributes no
+    column is only checked for its keys. `where` filters the fact.
     """
 
     def members(table: Table, *keys: str) -> DataFrame:
@@ -43,13 +45,14 @@ def enriched(warehouse: Warehouse, columns: Sequence[str] = ENRICHED_COLUMNS, wh
         return renamed.selectExpr(*keys, *(name for name in renamed.columns if name in columns))
 
     fact = warehouse.read(FACT_SALES)
-    star = {
-        "store_key": members(DIM_STORE, "store_key"),
-        "product_key": members(DIM_PRODUCT, "product_key", "supplier_key"),
-        "customer_key": members(DIM_CUSTOMER, "customer_key"),
-    }
-    sales = lookup(fact if where is None else fact.where(where), star, spread_by="sale_key", how="inner")
-    sales = lookup(sales, {"supplier_key": members(DIM_SUPPLIER, "supplier_key")}, spread_by="sale_key", how="inner")
+    sales = fact if where is None else fact.where(where)
+    stores, customers = members(DIM_STORE, "store_key"), members(DIM_CUSTOMER, "customer_key")
+    products, suppliers = members(DIM_PRODUCT, "product_key", "supplier_key"), members(DIM_SUPPLIER, "supplier_key")
+    if _has_attributes(suppliers):
+        sales = _resolved(_resolved(sales, customers, products, stores), suppliers)
+    else:
+        supplied = having_member(products, suppliers, spread_by="product_key").drop("supplier_key")
+        sales = _resolved(sales, customers, supplied, stores)
     needs_calendar = any(name in DIM_DATE.columns for name in columns)
     derived = {
         "hour_of_day": hour_of(F.col("transaction_time")),
@@ -61,6 +64,18 @@ def enriched(warehouse: Warehouse, columns: Sequence[str] = ENRICHED_COLUMNS, wh
     return sales.withColumns(derived).selectExpr(*columns)
 
 
+def _has_attributes(dimension: DataFrame) -> bool:
+    return len(dimension.columns) > 1
+
+
+def _resolved(sales: DataFrame, *dimensions: DataFrame) -> DataFrame:
+    """The inner join with dimensions whose first column is their key."""
+    for keys in filterfalse(_has_attributes, dimensions):
+        sales = having_member(sales, keys, spread_by="sale_key")
+    described = {dimension.columns[0]: dimension for dimension in filter(_has_attributes, dimensions)}
+    return lookup(sales, described, spread_by="sale_key", how="inner")
+
+
 def net_revenue(warehouse: Warehouse, columns: Sequence[str] = ENRICHED_COLUMNS) -> DataFrame:
     """What reporting should use: completed sales without corrupt lines, outliers and placeholder stores."""
     return enriched(warehouse, columns, where=is_net_revenue())

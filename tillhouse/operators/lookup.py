@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.sources.scratch import materialize
 
 # A key with at least this share of the rows is hot, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.005
@@ -19,15 +20,30 @@ def lookup(rows: DataFrame, members: Mapping[str, DataFrame], spread_by: Column
     Members that are small enough are broadcast. Larger ones are joined by shuffle, with the rows of hot and
     null keys dealt out over all partitions by `spread_by`, which must differ between the rows of a key.
     """
+    small = [key for key, table in members.items() if fits_broadcast(table)]
     joined = rows
+    # The shuffles come first, while the rows are still narrow.
     for key, table in members.items():
-        if fits_broadcast(table):
-            joined = joined.join(F.broadcast(table), key, how)
-        else:
+        if key not in small:
             joined = _salted_join(joined, table, _hot_keys(rows, key), F.xxhash64(spread_by), how)
+    for key in small:
+        joined = joined.join(F.broadcast(members[key]), key, how)
     return joined
 
 
+def having_member(rows: DataFrame, keys: DataFrame, spread_by: Column | str) -> DataFrame:
+    """The rows whose key is among the `keys`, a single column, given that nearly all are.
+
+    If the keys are too many to broadcast, the few missing ones still fit, and the rows themselves are not shuffled.
+    """
+    [key] = keys.columns
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    missing = rows.select(key).distinct().join(keys, key, "left_anti").withColumn("_missing", F.lit(True))
+    marked = lookup(rows.dropna(subset=key), {key: materialize(missing)}, spread_by)
+    return marked.where(F.isnull("_missing")).drop("_missing")
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """A bounded superset of the hot keys, from one pass over the key column."""
     frequent = rows.select(key).dropna().stat.freqItems([key], HOT_SHARE)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize
 
+ROWS_PER_SLICE = 8192
+
 
 def _running(
     rows: DataFrame,
@@ -22,7 +24,8 @@ def _running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     # Range bounds come from a sample, so the slices are stored: both passes must see the same ones.
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    slice_number = F.call_function("div", F.monotonically_increasing_id(), F.lit(ROWS_PER_SLICE))
+    sliced = materialize(rows.orderBy(*group, *order).withColumn("_slice", slice_number))
     sliced = sliced.withColumn("_group", F.struct(*group))
     whole_group = Window.partitionBy("_group")
     earlier_slices = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
