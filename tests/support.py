@@ -1,9 +1,7 @@
 """Building small inputs and comparing results."""
 
-import io
 import uuid
 from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -133,9 +131,8 @@ def _order(row: Iterable) -> list:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    """The text that `explain` prints, without going through standard output, which all threads share."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def run_sql(location: str | Path, statement: str) -> pa.Table:

@@ -62,6 +62,7 @@ def test_amounts_agree_with_exact_fractions(spark):
 
 
 def test_each_flag_has_its_own_cause(spark):
+    # The corrupted values and the address are made up for the test.
     causes = [
         ({}, 0),
         ({"total_amount": "18.01"}, 0),

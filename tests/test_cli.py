@@ -29,6 +29,7 @@ def test_one_job_after_the_other(tillhouse, tmp_path):
     assert "2 rows staged, 0 of them flagged" in tillhouse(*settings, "transform", warehouse)
     assert "fact_sales" in tillhouse(*settings, "load", warehouse)
     tillhouse("compact", warehouse)
+    assert "outcome" in tillhouse("replay", warehouse)
     assert "0 staged" in tillhouse(*settings, "resume", warehouse)
     assert "false" not in tillhouse("validate", warehouse)
     assert "vw_net_revenue" in tillhouse("inspect", warehouse)

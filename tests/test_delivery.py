@@ -58,6 +58,15 @@ def test_block_borders_do_not_matter(spark, lines_per_block):
     assert_read_correctly(Delivery.from_lines(lines, "lines", lines_per_block))
 
 
+def test_random_mixtures_of_quotes_and_line_breaks(spark):
+    chance = random.Random(8)
+    quoted = ("q", "m\nn", '""\n""', "\n\n", 'a,""b""\r\n', "", ",\n,")
+    pieces = ["a", " ", ",", ",", "\n", "\n", "\r\n", 'x"y', *(f',"{text}",' for text in quoted)]
+    files = {f"{n}.csv": f"{HEADER}\n" + "".join(chance.choices(pieces, k=chance.randrange(60))) for n in range(300)}
+    delivery = Delivery.from_lines(frame(spark, FEED_LINES, physical_lines(files)), "lines", lines_per_block=2)
+    assert rows_of(delivery.records()) == read_by_python(files)
+
+
 def test_files_are_split_between_tasks(spark, tmp_path, configure, no_broadcasts):
     for name, text in (ACCEPTED | REFUSED | {"readme.txt": "no delivery"}).items():
         (tmp_path / name).write_bytes(text.encode())

@@ -20,7 +20,7 @@ from tillhouse.plans.load import load_dimensions, load_fact, run_load
 from tillhouse.plans.replay import run_replay
 from tillhouse.plans.run import catch_up, load_folder
 from tillhouse.plans.setup import prepare
-from tillhouse.plans.transform import run_transform
+from tillhouse.plans.transform import MAX_LISTED_FILES, run_transform, whole_files
 from tillhouse.quality.constraints import check_tables
 from tillhouse.quality.orphans import mart_orphans
 from tillhouse.quality.validation import validate
@@ -114,6 +114,12 @@ def test_step_by_step_equals_all_at_once(spark, warehouse):
     assert contents(warehouse) == step_by_step
 
 
+def test_a_flood_of_files_is_selected_by_its_range(spark):
+    raw = spark.range(3 * MAX_LISTED_FILES).selectExpr("id", "format_string('%05d.csv', id) AS source_file")
+    assert rows_of(whole_files(raw, raw.where("id IN (3, 5)")), "id") == [(3,), (5,)]
+    assert rows_of(whole_files(raw, raw.where("id % 2 = 1"))) == rows_of(raw.where("id > 0"))
+
+
 def test_changed_settings_reach_old_rows(spark, warehouse):
     prepare(warehouse)
     land(warehouse, raw_frame(spark, in_file("a.csv", record(1, transaction_date="2027-01-02"))))

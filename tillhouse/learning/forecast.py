@@ -40,6 +40,7 @@ def backtest(fact: DataFrame, calendar: DataFrame, horizon_days: int) -> DataFra
     history = daily.where(day < start)
     open_days = days.where(F.col("is_trading_day") & (day >= first) & (day < start))
     chain_lines = open_days.join(history.groupBy(day).agg(F.sum("lines").alias("lines")), "full_date", "left")
+    # One number per calendar day is collected, however many stores and sales there are.
     factor = trend_and_season(chain_lines.select(day, F.zeroifnull("lines")).collect(), start, last)
 
     horizon = F.explode(F.sequence(F.lit(start), F.lit(last))).alias("full_date")

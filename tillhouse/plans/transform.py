@@ -26,6 +26,8 @@ from tillhouse.sources.raw import key_by_content
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse, Written
 
+MAX_LISTED_FILES = 1000
+
 
 @dataclass(frozen=True)
 class TransformReport:
@@ -69,10 +71,14 @@ def transform(warehouse: Warehouse, batch_id: int, settings: Settings, *, rebuil
 def whole_files(raw: DataFrame, new: DataFrame) -> DataFrame:
     """All records of the files that the new ones came in, since an id must be unique within its whole file.
 
-    The file names become a filter that lets the scan skip older data by its Parquet statistics.
+    The file names become a filter that lets the scan skip older data by its Parquet statistics. Too many names are
+    replaced by their range; any older files within it are then cleansed again, which changes nothing.
     """
-    names = [name for [name] in new.select("source_file").distinct().collect()]
-    return raw.where(F.col("source_file").isin(names))
+    file = F.col("source_file")
+    names = [name for [name] in new.select(file).distinct().take(MAX_LISTED_FILES + 1)]
+    if len(names) > MAX_LISTED_FILES:
+        return raw.where(file.between(*new.agg(F.min(file), F.max(file)).first()))
+    return raw.where(file.isin(names))
 
 
 def later_versions(staging: DataFrame, records: DataFrame) -> DataFrame:

@@ -99,6 +99,7 @@ def cashier_audit(spark: SparkSession, location: str) -> DataFrame:
             amount_where(has_status(RETURNED, CANCELED)).alias("reversed_amount"),
         )
     )
+    # The window holds one row per member of a store's staff, not the store's sales.
     staff = Window.partitionBy("store_key")
     lines, reversals = F.col("lines"), F.col("returned_lines") + F.col("canceled_lines")
     rate = share(reversals, lines)
