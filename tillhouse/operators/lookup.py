@@ -45,9 +45,12 @@ def having_member(rows: DataFrame, keys: DataFrame, spread_by: Column | str) ->
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """A bounded superset of the hot keys, from one pass over the key column."""
+    """A bounded superset of the hot keys, from one pass over the key column.
+
+    Which other keys it holds depends on the order of the rows, so it is stored: both sides of a join must see the same.
+    """
     frequent = rows.select(key).dropna().stat.freqItems([key], HOT_SHARE)
-    return frequent.select(F.explode(frequent.columns[0]).alias(key))
+    return materialize(frequent.select(F.explode(frequent.columns[0]).alias(key)))
 
 
 def _salted_join(rows: DataFrame, members: DataFrame, hot_keys: DataFrame, row_hash: Column, how: str) -> DataFrame:
