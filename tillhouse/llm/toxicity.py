@@ -1,9 +1,12 @@
 """Toxic passages, found as maximal scoring segments of word log-odds, and a calibrated score for each document."""
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,38 +14,48 @@ from tillhouse.llm.arrays import sigmoid
 from tillhouse.llm.columns import with_fields
 from tillhouse.llm.examples import labelled_sample
 from tillhouse.llm.segments import ChanceSegments, maximal_segments
-from tillhouse.llm.tasks import broadcast, map_texts
+from tillhouse.llm.tasks import broadcast, map_texts, steps, utf8
 from tillhouse.llm.words import AT_PUNCTUATION, shingle_hashes
 from tillhouse.sources.scratch import materialize
 
 MIN_SCORE = 0.5
-# A word that is too rare to judge takes the log-odds of its first bytes, which its inflections share.
-STEM_BYTES = 4
+# A word that is too rare to judge takes the log-odds of its longest telling stem, which its inflections share.
+STEM_BYTES = (7, 6, 5, 4)
 # Terms with smaller log-odds mark a language or topic rather than abuse.
 MIN_LOG_ODDS = 2.0
-# Longer runs of letters are known by their stem only, which bounds the bytes of a lexicon entry.
-MAX_WORD_BYTES = 64
+# Longer runs of letters are known by their stems only, which bounds the bytes of a lexicon entry.
+MAX_TERM_BYTES = 64
 # Odd factors, each of which puts shingle hashes in another order.
 _ORDERS = np.random.default_rng(0).integers(1 << 63, size=4) | 1
 _VERDICT = "struct<score: double, passages: array<struct<start: bigint, end: bigint, score: double, p_value: double>>>"
 
 
-@dataclass(frozen=True)
 class Lexicon:
-    """The log-odds, toxic against harmless, of telling words and stems, and of all `other` words together."""
+    """The log-odds, toxic against harmless, of telling terms, and of all `other` words together.
+
+    A term is a stem, or a whole word followed by a space.
+    """
 
-    words: dict[bytes, float]
-    stems: dict[bytes, float]
-    other: float
+    def __init__(self, terms: dict[bytes, float], other: float):
+        self.terms, self.other = terms, other
+        self._beginnings = {term[: STEM_BYTES[-1]].rstrip() for term in terms}
+
+    def log_odds(self, word: bytes) -> float:
+        listed = (term for term in (word + b" ", *_stems(word)) if term in self.terms)
+        return self.terms.get(next(listed, None), self.other)
 
     def segments(self, text: bytes) -> tuple[int, list[tuple[int, int, float]]]:
         """The number of words in the text, and its maximal scoring segments."""
-        of_word, of_stem = self.words.get, self.stems.get
-        odds = (of_word(word) or of_stem(word[:STEM_BYTES], self.other) for word in AT_PUNCTUATION.words(text))
+        beginnings, shortest, other = self._beginnings, STEM_BYTES[-1], self.other
+        odds = (self.log_odds(word) if word[:shortest] in beginnings else other for word in AT_PUNCTUATION.words(text))
         scores = np.fromiter(odds, float)
         return len(scores), maximal_segments(scores)
 
 
+def _stems(word: bytes) -> list[bytes]:
+    return [word[:size] for size in STEM_BYTES if size <= len(word)]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Passages with a p-value up to `significance` add their surprise, which a logistic curve turns into a score."""
@@ -78,7 +91,7 @@ def fit_toxicity(
     counted. Unless both labels occur, there are no passages and every text gets the smoothed share of toxic examples.
     """
     examples = _without_near_copies(materialize(labelled_sample(docs, labels, max_examples, seed)))
-    lexicon, *left_out = _lexicons(materialize(_term_counts(examples)), max_terms, prior_words)
+    lexicon, *left_out = _lexicons(materialize(_word_counts(examples)), max_terms, prior_words)
     by_label = broadcast(docs.sparkSession, left_out)
 
     def rescore(texts: list[bytes], own_labels: list[int]) -> list[tuple[int, list[float]]]:
@@ -121,57 +134,64 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(materialize(originals)), "doc_id", "left_semi")
 
 
-def _term_counts(examples: DataFrame) -> DataFrame:
-    """In how many `toxic` and `harmless` examples each word and stem occurs."""
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """In how many `toxic` and `harmless` examples each `word` occurs."""
 
-    def terms(texts: list[bytes]) -> list[list[tuple[bool, list[bytes]]]]:
-        vocabularies = (set(AT_PUNCTUATION.words(text)) for text in texts)
-        return [
-            [
-                (False, [word for word in words if len(word) <= MAX_WORD_BYTES]),
-                (True, list({word[:STEM_BYTES] for word in words})),
-            ]
-            for words in vocabularies
-        ]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, labels in (step for batch in batches for step in steps(*batch.columns)):
+            by_label = Counter(), Counter()
+            for text, label in zip(texts, labels):
+                by_label[label].update(set(AT_PUNCTUATION.words(text)))
+            for label, counts in enumerate(by_label):
+                if counts:
+                    yield pa.record_batch({"word": [*counts], "label": [label] * len(counts), "n": [*counts.values()]})
 
-    kinds = examples.select("label", F.inline(map_texts(terms, "array<struct<is_stem: boolean, terms: array<binary>>>")))
-    occurrences = kinds.select("label", "is_stem", F.explode("terms").alias("term"))
-    counts = F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("harmless")
-    return occurrences.groupBy("is_stem", "term").agg(*counts)
+    counted = examples.select(utf8(), "label").mapInArrow(count, "word binary, label bigint, n bigint")
+    toxic = F.sum(F.col("n") * F.col("label"))
+    return counted.groupBy("word").agg(toxic.alias("toxic"), (F.sum("n") - toxic).alias("harmless"))
 
 
-def _lexicons(counts: DataFrame, max_terms: int, prior_words: float) -> list[Lexicon]:
+def _lexicons(words: DataFrame, max_terms: int, prior_words: float) -> list[Lexicon]:
     """The lexicon, then the ones for scoring a harmless and a toxic example without its own counts."""
-    toxic, harmless = F.col("toxic"), F.col("harmless")
-    totals = counts.where(~F.col("is_stem")).agg(F.sum(toxic), F.sum(harmless), F.count_if(toxic + harmless > 2))
-    all_toxic, all_harmless, testable = totals.first()
-    if not all_toxic or not all_harmless:
-        return [Lexicon({}, {}, 0.0)] * 3
+    word, toxic, harmless = F.col("word"), F.col("toxic"), F.col("harmless")
+    *totals, testable = words.agg(F.sum(toxic), F.sum(harmless), F.count_if(toxic + harmless > 2)).first()
+    if not all(totals):
+        return [Lexicon({}, 0.0)] * 3
+    stems = (F.when(F.length(word) >= size, F.substring(word, 1, size)) for size in STEM_BYTES)
+    terms = materialize(
+        words.withColumn("term", F.explode(F.array(F.concat(word, F.lit(b" ")), *stems)))
+        .where(F.length("term") <= MAX_TERM_BYTES)
+        .groupBy("term")
+        .agg(F.sum(toxic).alias("toxic"), F.sum(harmless).alias("harmless"))
+        .where(toxic > 1)
+    )
 
     def lexicon(toxic: Column, harmless: Column) -> Lexicon:
-        pooled = (toxic + harmless) / (all_toxic + all_harmless)
-        classes = (toxic, all_toxic), (harmless, all_harmless)
-        if_toxic, if_harmless = ((count + prior_words * pooled) / (total + prior_words) for count, total in classes)
-        parts = (F.when(count > 0, count * F.log(F.try_divide(count, total * pooled))) for count, total in classes)
+        pooled = (toxic + harmless) / sum(totals)
+        parts = (count * F.log(count / (total * pooled)) for count, total in zip((toxic, harmless), totals))
         log_likelihood_ratio = sum(F.coalesce(part, F.lit(0)) for part in parts)
-        # The bar rises with the number of terms tried, so that hardly any passes by luck.
-        telling = (log_likelihood_ratio > math.log1p(testable)) & (if_toxic > if_harmless * math.exp(MIN_LOG_ODDS))
-        rows = (
-            counts.where((toxic > 0) & (harmless >= 0) & telling)
-            .orderBy(log_likelihood_ratio.desc(), "is_stem", "term")
-            .limit(max_terms)
-            .select("is_stem", "term", if_toxic.alias("toxic"), if_harmless.alias("harmless"))
-            .collect()
-        )
-        words, stems = (
-            {bytes(row.term): math.log(row.toxic / row.harmless) for row in rows if row.is_stem == kind}
-            for kind in (False, True)
-        )
-        disjoint = [row for row in rows if row.is_stem or bytes(row.term[:STEM_BYTES]) not in stems]
-        rest_toxic, rest_harmless = (max(1 - sum(row[name] for row in disjoint), 1e-9) for name in ("toxic", "harmless"))
-        return Lexicon(words, stems, math.log(rest_toxic / rest_harmless))
-
-    return [lexicon(toxic, harmless), lexicon(toxic, harmless - 1), lexicon(toxic - 1, harmless)]
+        # The bar rises with the number of words tried, so that hardly any passes by luck.
+        telling = terms.where((log_likelihood_ratio > math.log1p(testable)) & (toxic > totals[0] * pooled))
+        rows = telling.orderBy(log_likelihood_ratio.desc(), "term").select("term", toxic, harmless).take(max_terms)
+        return _weigh({bytes(term): np.array(counts) for term, *counts in rows}, np.array(totals), prior_words)
+
+    return [lexicon(toxic, harmless), lexicon(toxic, F.greatest(harmless - 1, F.lit(0))), lexicon(toxic - 1, harmless)]
+
+
+def _weigh(counts: dict[bytes, np.ndarray], totals: np.ndarray, prior_words: float) -> Lexicon:
+    """From toxic and harmless counts. A stem is left out if it is harmless wherever no longer term explains it."""
+
+    def log_odds(own: np.ndarray) -> float:
+        if_toxic, if_harmless = (own + prior_words * own.sum() / totals.sum()) / (totals + prior_words)
+        return math.log(if_toxic / if_harmless)
+
+    unexplained, other, listed = dict(counts), totals + 1, {}
+    for term in sorted(counts, key=len, reverse=True):
+        own = unexplained[term]
+        if log_odds(counts[term]) > MIN_LOG_ODDS and (not own.any() or log_odds(own) > MIN_LOG_ODDS):
+            listed[term], other = log_odds(counts[term]), other - own
+            unexplained |= {stem: unexplained[stem] - own for stem in _stems(term[:-1]) if stem in counts}
+    return Lexicon(listed, log_odds(other))
 
 
 def _evidence(scores: list[float], words: int, chance: ChanceSegments, significance: float) -> float:
