@@ -16,8 +16,8 @@ from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.75
-# A match needs so many of its template's terms, or all if there are fewer. The German word "mit" is no licence.
-MIN_SHARED_TERMS = 3
+# A match needs this share of its template's terms, however rare they are. The German word "mit" is no licence.
+MIN_TERM_SHARE = 0.65
 # SPDX's word for a licence that is there but was not identified.
 UNIDENTIFIED = "NOASSERTION"
 MAX_TEMPLATE_CHARACTERS = 16 << 20
@@ -99,7 +99,7 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]],
         .count()
         .withColumn("idf", unseen_idf - F.log1p(users))
         .withColumn("weight", _tf_idf() / F.sqrt(F.sum(_tf_idf() ** 2).over(whole)))
-        .withColumn("needed", F.least(F.count("*").over(whole), F.lit(MIN_SHARED_TERMS)))
+        .withColumn("needed", F.ceil(F.count("*").over(whole) * MIN_TERM_SHARE))
         .withColumn("reach", F.sqrt(F.sum(F.col("weight") ** 2).over(whole.orderBy(F.length("term"), "term"))))
         .drop("count")
     )
@@ -174,7 +174,8 @@ def _inherited(listed: DataFrame, declared: DataFrame) -> DataFrame:
     licensed = materialize(first_per_key(license_files, ["ancestor"], order))
 
     names = F.array_remove(F.split("directory", "/"), "")
-    lineage = F.transform(F.sequence(F.lit(0), F.size(names)), lambda depth: F.array_join(F.slice(names, 1, depth), "/"))
+    depths = F.sequence(F.lit(0), F.size(names))
+    lineage = F.transform(depths, lambda depth: F.array_join(F.slice(names, 1, depth), "/"))
     directories = listed.select("directory").dropna().distinct()
     ancestors = directories.select("directory", F.posexplode(lineage).alias("depth", "ancestor"))
     offers = lookup(ancestors, {"ancestor": licensed}, spread_by="directory", how="inner")
