@@ -54,15 +54,18 @@ class PassageRules:
     long_seed_words: int = 20
 
     def __post_init__(self):
-        if not 0 < self.seed_words <= self.run_words or not 2 * self.seed_words <= self.long_seed_words <= self.min_words:
-            raise ValueError("seeds must fit their runs, and a long seed must be worth two short ones")
+        if not 0 < self.seed_words <= self.run_words:
+            raise ValueError("a short seed must fit its run")
+        if not 2 * self.seed_words <= self.long_seed_words <= self.min_words:
+            raise ValueError("a long seed must fit a passage and be worth two short ones")
 
 
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """One row per passage that a document repeats from one with a smaller id, its source.
 
     The columns are `doc_id`, `start`, `end`, `source_doc_id`, `source_start`, `source_end`, `edits` and `identity`.
-    Places count words between white space from 0, and A to Z are lower-cased. Passages of a document may overlap.
+    Places count words between white space from 0, and A to Z are lower-cased. Passages of a document may overlap, but
+    none lies inside another from the same source.
 
     Each occurrence of a seed is joined with the first one in the corpus, so a passage in n documents gives n - 1 rows,
     never all pairs. The matches of two documents are chained, and chains worth two seeds are aligned on the words
@@ -79,7 +82,10 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     chained = _map_rows(ordered, lambda batches: _chain(batches, rules), _CHAIN)
     chained = materialize(chained.withColumn("chain", F.monotonically_increasing_id()))
     with_words = chained.join(_words_around(chained, texts, rules.min_words), "chain")
-    return _map_rows(with_words, lambda batches: _align(batches, rules), _PASSAGE)
+    passages = _map_rows(with_words, lambda batches: _align(batches, rules), _PASSAGE)
+    same_source = Window.partitionBy("doc_id", "source_doc_id").orderBy("start", F.desc("end"), "edits", "source_start")
+    covered = F.max("end").over(same_source.rowsBetween(Window.unboundedPreceding, -1))
+    return passages.withColumn("covered", F.coalesce(covered, F.lit(0))).where("end > covered").drop("covered")
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -137,16 +143,20 @@ def _shared_seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _seeds(texts: list[bytes], doc_ids: list[int], rules: PassageRules) -> pd.DataFrame:
-    """The lowest bit of a seed tells whether it is a long one."""
+    """The lowest bit of a seed tells whether it is a long one.
+
+    A seed that recurs in its document leads to the source's first use of it. So it is also sent combined with its
+    distance from its own first use, which follows a copy of repetitive text along the true diagonal.
+    """
     words, bounds = AT_SPACES.encode(texts)
     short_places, short = minimizers(words, bounds, rules.seed_words, rules.run_words)
     long_places, long = minimizers(words, bounds, rules.long_seed_words, rules.min_words)
     places, seeds = np.concatenate([short_places, long_places]), np.concatenate([short & ~1, long | 1])
     text = np.searchsorted(bounds, places, side="right") - 1
-    starts = places - bounds[text]
-    stretch = places - starts % STUTTER_WORDS
-    found = pd.DataFrame({"seed": seeds, "doc_id": np.array(doc_ids, np.int64)[text], "start": starts})
-    return found[~pd.Index(seeds ^ stretch).duplicated()]
+    distance = places - pd.Series(places).groupby(seeds + 2 * text, sort=False).transform("min").to_numpy()
+    is_used = ~pd.Index(seeds + 2 * (places - distance % STUTTER_WORDS)).duplicated()
+    found = pd.DataFrame({"seed": seeds, "doc_id": np.array(doc_ids, np.int64)[text], "start": places - bounds[text]})
+    return pd.concat([found[is_used], found.assign(seed=seeds + 2 * distance)[is_used & (distance > 0)]])
 
 
 def _anchors(shared: DataFrame, rules: PassageRules) -> DataFrame:
@@ -214,7 +224,8 @@ def _passages(chain: dict, rules: PassageRules) -> Iterator[tuple]:
     sides = [[page for page in chain["excerpts"] if page["side"] == side] for side in (0, 1)]
     text, source = (memoryview(b"".join(page["words"] for page in pages)).cast("I") for pages in sides)
     top, source_top = (pages[0]["number"] * PAGE_WORDS for pages in sides)
-    matches = [Match(each["start"] - top, each["source_start"] - source_top, each["words"]) for each in chain["matches"]]
+    places = (match.values() for match in chain["matches"])
+    matches = [Match(start - top, source_start - source_top, words) for start, source_start, words in places]
     for found in align(matches, text, source, rules.min_identity):
         if found.end - found.start >= rules.min_words:
             here = chain["doc_id"], top + found.start, top + found.end
