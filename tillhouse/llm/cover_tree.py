@@ -22,7 +22,7 @@ ROWS_AT_ONCE = 64
 
 
 def arrange(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Build a cover tree: the depth-first order of the vectors, and in that order the level where each becomes a centre.
+    """Build a cover tree: the vectors' depth-first order, and in that order the level where each becomes a centre.
 
     Every node takes as children, greedily, centres that are more than the next radius apart and cover it within that
     radius. A node's own centre is its first child, so levels are nested and a node is a run that starts at its centre.

@@ -94,7 +94,7 @@ def _smoothed_total(tokens: int, vocabulary: int) -> float:
 
 
 def _count(docs: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """`key` and `count` over all texts. Each batch is reduced before Spark sees it, and each task before the shuffle."""
+    """`key` and `count` over all texts. Each task reduces its own before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,5 +115,5 @@ def _partial_scores(tree: SuffixTree, texts: list[bytes]) -> list[tuple]:
     frequent, rare = predicted & (rows >= 0), np.flatnonzero(predicted & (rows < 0))
     log_counts = np.zeros(len(tokens))
     log_counts[frequent] = np.log10(tree.levels[0].counts[rows[frequent]] + PSEUDO_COUNT)
-    sums = (np.add.reduceat(values, bounds[:-1]) for values in (predicted.astype(int), depth, log_counts, np.log10(lift)))
-    return list(zip(*sums, np.split(tokens[rare], np.searchsorted(rare, bounds[1:-1]))))
+    sums = (np.add.reduceat(values, bounds[:-1]) for values in (depth, log_counts, np.log10(lift)))
+    return list(zip(np.diff(bounds) - 1, *sums, np.split(tokens[rare], np.searchsorted(rare, bounds[1:-1]))))

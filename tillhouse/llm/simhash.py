@@ -23,7 +23,7 @@ MAX_BUCKET = 512
 SHINGLES_AT_ONCE = (1 << 16) - 1
 # Any three of a fingerprint's 16 hexadecimal digits lie in one of the 140 quadruples whose places XOR to zero.
 _QUADRUPLES = [(a, b, c, d) for a, b, c, d in combinations(range(16), 4) if a ^ b ^ c ^ d == 0]
-_BLANKING_MASKS = (~np.array([sum(15 << 4 * place for place in four) for four in _QUADRUPLES], np.uint64)).view(np.int64)
+_BLANKING_MASKS = ~np.bitwise_or.reduce(15 << 4 * np.array(_QUADRUPLES, np.int64), axis=1)
 
 
 def fingerprint(text: Column | str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
