@@ -16,6 +16,7 @@ from tillhouse.plans.load import run_load
 from tillhouse.plans.setup import prepare
 from tillhouse.plans.transform import run_transform
 from tillhouse.schema import FACT_SALES, RAW_REJECTS, SALES_CLEAN, SALES_RAW
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.streaming import loads, monitors
 from tillhouse.streaming.inbox import backfill, drain, read_inbox, waves_of_whole_files
 
@@ -39,8 +40,8 @@ def deliver(spark, tmp_path, warehouse, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
             patch.setattr(loads, "each_batch", dying)
             patch.setattr(monitors, "each_batch", dying)
-            drain(spark, stream(Warehouse(spark, warehouse.location), read_inbox(spark, str(inbox), table)))
-        drain(spark, stream(Warehouse(spark, warehouse.location), read_inbox(spark, str(inbox), table)))
+            drain(stream(Warehouse(spark, warehouse.location), read_inbox(spark, str(inbox), table)))
+        drain(stream(Warehouse(spark, warehouse.location), read_inbox(spark, str(inbox), table)))
         return Warehouse(spark, warehouse.location)
 
     return run
@@ -66,6 +67,13 @@ def test_neither_a_stale_copy_nor_a_late_file_undoes_a_correction(deliver):
     assert rows_of(stored.read(RAW_REJECTS), "transaction_id") == [(sale_id(2),)]
 
 
+def test_micro_batches_leave_nothing_in_scratch_space(spark, deliver):
+    scratch = Path(scratch_folder(spark).removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    assert deliver(loads.staging_stream, SALES_RAW, in_file("a.csv", record(1))).read(SALES_CLEAN).count() == 1
+    assert set(scratch.iterdir()) == before
+
+
 def test_sales_wait_for_their_members_until_the_next_load(spark, warehouse, deliver):
     prepare(warehouse)
     stored = deliver(loads.fact_stream, SALES_CLEAN, [staged_sale(1)])

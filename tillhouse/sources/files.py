@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can read: local, HDFS or an object store."""
 
+from collections.abc import Callable
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
@@ -47,12 +48,19 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a new folder that is removed again when the application ends."""
+    def make_temporary_folder(self, path: str) -> Callable[[], None]:
+        """Create a new folder that is removed when the application ends, or earlier by the function returned."""
         if self.exists(path):
             raise FileExistsError(path)
-        self.make_folder(path)
-        self._fs.deleteOnExit(self._path(path))
+        made = self._path(path)
+        self._fs.mkdirs(made)
+        self._fs.deleteOnExit(made)
+
+        def remove() -> None:
+            self._fs.delete(made, True)
+            self._fs.cancelDeleteOnExit(made)
+
+        return remove
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import FileSystem
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -19,14 +24,28 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def unused_shared_path(spark: SparkSession, prefix: str) -> str:
+    """A new name in the checkpoint folder."""
+    return f"{_checkpoint_folder(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts until the application ends."""
-    parent = _checkpoint_folder(spark)
-    folder = f"{parent.rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
-    FileSystem(spark, parent).make_temporary_folder(folder)
+    """A new, empty folder that lasts until the enclosing `scratch_scope` or, without one, the application ends."""
+    folder = unused_shared_path(spark, "tillhouse")
+    remove = FileSystem(spark, folder).make_temporary_folder(folder)
+    if scope := _SCOPE.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends. Nothing read from them may outlive it."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from Parquet.
 

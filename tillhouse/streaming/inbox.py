@@ -3,12 +3,11 @@
 A delivery is written elsewhere and then renamed into the inbox, so that a micro-batch never sees part of one.
 """
 
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.schema import Table
 from tillhouse.sources.files import FileSystem
@@ -17,33 +16,26 @@ from tillhouse.sources.scratch import scratch_folder
 BACKFILL_WAVES = 3
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_ONE_START_AT_A_TIME = threading.Lock()
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
-    """The rows that arrive in the inbox as a stream, with the table's declared schema."""
-    return spark.readStream.schema(table.ddl).option("recursiveFileLookup", "true").parquet(inbox)
+def read_inbox(spark: SparkSession, inbox: str, table: Table, state_partitions: int | None = None) -> DataFrame:
+    """The rows that arrive in the inbox as a stream, with the table's declared schema.
 
+    Every state partition costs each micro-batch several files, and Spark takes their number from the shuffle
+    partitions. A stream that needs only a few `state_partitions` therefore gets a copy of the session to itself.
+    """
+    if state_partitions:
+        settings, spark = spark.conf, spark.newSession()
+        for name, value in settings.getAll.items():
+            if settings.isModifiable(name):
+                spark.conf.set(name, value)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(settings.get(_SHUFFLE_PARTITIONS)), state_partitions))
+    return spark.readStream.schema(table.ddl).option("recursiveFileLookup", "true").parquet(inbox)
 
-def start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:
-    """Start a stream, optionally with few state partitions, each of which costs every micro-batch several files.
 
-    Spark takes their number from the session's shuffle partitions, at the moment when the stream first starts.
-    """
-    if not state_partitions:
-        return writer.start()
-    with _ONE_START_AT_A_TIME:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), state_partitions))
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
-
-
-def drain(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> None:
+def drain(writer: DataStreamWriter) -> None:
     """Resume a stream from its checkpoint, process all that has arrived, and stop."""
-    start(spark, writer.trigger(availableNow=True), state_partitions).awaitTermination()
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def backfill(
@@ -60,10 +52,10 @@ def backfill(
     outbox, inbox = f"{folder}/outbox", f"{folder}/inbox"
     rows.withColumn("wave", F.format_string("%06d", wave)).write.partitionBy("wave").parquet(outbox)
     files.make_folder(inbox)
-    writer = stream(read_inbox(spark, inbox, table))
+    writer = stream(read_inbox(spark, inbox, table, state_partitions))
     for number, delivery in enumerate(files.entries(outbox)):
         files.rename(delivery, f"{inbox}/{number}")
-        drain(spark, writer, state_partitions)
+        drain(writer)
 
 
 def waves_in_any_order(*key: str, waves: int = BACKFILL_WAVES) -> Column:

@@ -18,17 +18,22 @@ from tillhouse.schema import DELIVERED_FIELDS, FACT_SALES, RAW_REJECTS, SALES_CL
 from tillhouse.session import side_by_side
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.raw import land
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
 
 def each_batch(
     warehouse: Warehouse, name: str, rows: DataFrame, store: Callable[[DataFrame], object]
 ) -> DataStreamWriter:
-    """A writer that passes each micro-batch to `store` and keeps its checkpoint with the warehouse."""
+    """A writer that passes each micro-batch to `store` and keeps its checkpoint with the warehouse.
+
+    Whatever a micro-batch puts into scratch space is removed when it ends.
+    """
 
     def store_in_latest(batch: DataFrame, _batch_number: int) -> None:
         warehouse.refresh()
-        store(batch)
+        with scratch_scope():
+            store(batch)
 
     writer = rows.writeStream.option("checkpointLocation", f"{warehouse.location}/checkpoints/{name}")
     return writer.foreachBatch(store_in_latest)

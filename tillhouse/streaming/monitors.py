@@ -18,7 +18,7 @@ from tillhouse.schema import MONEY_TOTAL, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.loads import each_batch
 
-# Enough for state that grows with the calendar and not with the sales; pass it to `inbox.start`.
+# Enough for state that grows with the calendar and not with the sales; pass it to `read_inbox`.
 STATE_PARTITIONS = 8
 
 DAILY_REVENUE = Table(
