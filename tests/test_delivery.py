@@ -10,7 +10,9 @@ from tests.awkward import awkward_records, csv_text, physical_lines
 from tests.support import frame, record, rows_of
 from tillhouse.schema import DELIVERED_FIELDS, FEED_LINES
 from tillhouse.sources import csv_records
+from tillhouse.sources import delivery as deliveries
 from tillhouse.sources.delivery import Delivery
+from tillhouse.sources.scratch import materialize
 
 HEADER = ",".join(DELIVERED_FIELDS)
 RECORDS = awkward_records(random.Random(6), 120)
@@ -74,16 +76,31 @@ def test_files_are_split_between_tasks(spark, tmp_path, configure, no_broadcasts
     assert_read_correctly(Delivery.from_folder(spark, tmp_path))
 
 
-def test_a_quote_that_is_never_closed_refuses_its_file(spark, monkeypatch):
-    monkeypatch.setattr(csv_records, "MAX_FIELD_BYTES", 1000)
+@pytest.mark.parametrize("lines_per_block", [2, 10_000])
+def test_a_quote_that_is_never_closed_refuses_its_file(spark, lines_per_block):
     sales = csv_text([record(number) for number in range(20)])
-    files = {"broken.csv": sales.replace("Teapot", '"Teapot', 1), "sound.csv": sales}
-    delivery = Delivery.from_lines(frame(spark, FEED_LINES, physical_lines(files)), "lines", lines_per_block=2)
+    files = {"broken.csv": sales.replace("Teapot", '"Teapot', 1), "header.csv": f'"{sales}', "sound.csv": sales}
+    delivery = Delivery.from_lines(frame(spark, FEED_LINES, physical_lines(files)), "lines", lines_per_block)
     verdicts = rows_of(delivery.files(), "source_file", "verdict")
-    assert verdicts == [("broken.csv", "UNCLOSED_QUOTE"), ("sound.csv", "OK")]
+    assert verdicts == [("broken.csv", "UNCLOSED_QUOTE"), ("header.csv", "UNCLOSED_QUOTE"), ("sound.csv", "OK")]
     assert delivery.records().count() == 20
 
 
+def test_a_closed_field_is_read_at_any_size(spark, tmp_path):
+    name = ("x" * 9_999 + "\n") * 7_000
+    (tmp_path / "export.csv").write_text(csv_text([record(1, product_name=name), record(2)]))
+    lengths = Delivery.from_folder(spark, tmp_path).records().selectExpr("source_line_no", "length(product_name)")
+    assert rows_of(lengths) == [(2, 70_000_000), (3, len("Teapot"))]
+
+
+def test_judging_the_files_stores_none_of_their_text(spark, monkeypatch):
+    stored = []
+    for module in (csv_records, deliveries):
+        monkeypatch.setattr(module, "materialize", lambda rows: stored.extend(rows.columns) or materialize(rows))
+    Delivery.from_lines(frame(spark, FEED_LINES, physical_lines(ACCEPTED)), "lines").files()
+    assert "record_no" in stored and "text" not in stored
+
+
 def test_a_single_file_with_a_byte_order_mark(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text(csv_text([record(1)]), encoding="utf-8-sig")

@@ -3,7 +3,8 @@
 A quoted field may hold line breaks, so whether a line starts a record depends on all lines before it. Spark's
 multi-line CSV reader therefore gives each file to one task, and it does not number records. Here each block of
 lines is examined for both cases, that it begins outside quotes and that it begins inside. A pass over one summary
-row per block then tells every block which case holds and how many records precede it.
+row per block then tells every block which case holds and how many records precede it. Only a few flags per line are
+shuffled for this, never its text.
 """
 
 from collections.abc import Sequence
@@ -14,34 +15,61 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import SPACE, fits
 from tillhouse.sources.scratch import materialize
 
-# A quoted field that runs on for longer is taken for a quote that was never closed.
-MAX_FIELD_BYTES = 64 << 20
-
 _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 # A quote is special only at the start of a field, so an inch mark in an unquoted name swallows nothing.
 _FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _ENDS_INSIDE_QUOTES = f'(?:{_FIELD},)*+"{_QUOTED_TEXT}'
 _BLANK_FIELD = f'(?:"{SPACE}*+")?+{SPACE}*+'
-_BLANK_RECORD = f"{_BLANK_FIELD}(?:,{_BLANK_FIELD})*+"
+_BLANK_LINE = f'(?:{_BLANK_FIELD},)*+(?:{_BLANK_FIELD}|"{SPACE}*+)'
 
 _BLOCK = ["source_file", "block"]
+_LINE = [*_BLOCK, "position"]
+
+
+def outline(lines: DataFrame) -> DataFrame:
+    """For each line, its `record_no` and whether it `has_content`, `is_fragment` of a longer record and `stays_open`.
+
+    `lines` has `source_file`, `text`, and the order within the file as `block` and `position`. A file has a quote that
+    is never closed exactly if its last line stays open.
+    """
+    text = F.col("text")
+    has_quote, continued = text.contains('"'), F.concat(F.lit('"'), text)
+    each_line = lines.select(
+        *_LINE,
+        (has_quote & fits(text, _ENDS_INSIDE_QUOTES)).alias("from_outside"),
+        (~has_quote | fits(continued, _ENDS_INSIDE_QUOTES)).alias("from_inside"),
+        fits(text, _BLANK_LINE).alias("blank_from_outside"),
+        fits(continued, _BLANK_LINE).alias("blank_from_inside"),
+    )
+    within_block = materialize(_chain_quote_states(each_line, _BLOCK, "position"))
+    in_block = Window.partitionBy(*_BLOCK).orderBy("position")
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    stays_open = F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
+    was_open = F.coalesce(F.lag(stays_open).over(in_block), "starts_inside")
+    return within_block.join(_block_starts(within_block), _BLOCK).select(
+        *_LINE,
+        (F.col("records_before") + F.count_if(~stays_open).over(earlier) + 1).alias("record_no"),
+        (~F.when(was_open, F.col("blank_from_inside")).otherwise(F.col("blank_from_outside"))).alias("has_content"),
+        (stays_open | was_open).alias("is_fragment"),
+        stays_open.alias("stays_open"),
+    )
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """`source_file`, `record_no`, `text`, `is_blank` and `is_runaway` of every record, however many lines it spans.
+def assemble_records(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`source_file`, `record_no`, `text` and `has_content` of the records whose lines are `wanted` from an outline.
 
-    `lines` has `source_file`, `text`, and the order within the file as `block` and `position`. Only the few lines
-    of spanning records are shuffled a second time. A runaway record could be the whole rest of a file, so it is
-    marked instead of being put together.
+    Only the few lines of spanning records are gathered, so no record that never ends may be among the wanted ones.
     """
-    is_blank = fits(F.col("text"), _BLANK_RECORD)
-    numbered = materialize(_number_records(lines).withColumn("is_blank", is_blank))
-    pieces = F.collect_list(F.when(~F.col("is_runaway"), F.struct("block", "position", "text")))
-    text = F.array_join(F.sort_array(pieces)["text"], "\n")
-    spanning = numbered.where("is_fragment").groupBy("source_file", "record_no")
-    rejoined = spanning.agg(text.alias("text"), F.bool_or("is_runaway").alias("is_runaway"))
-    rejoined = rejoined.withColumn("is_blank", is_blank)
-    return numbered.where("NOT is_fragment").select(*rejoined.columns).union(rejoined)
+    text = F.col("text")
+    without_return = F.when(~F.col("stays_open") & text.endswith("\r"), F.left(text, F.length(text) - 1))
+
+    def with_text(some: DataFrame) -> DataFrame:
+        return some.join(lines, _LINE).withColumn("text", without_return.otherwise(text))
+
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("block", "position", "text")))["text"], "\n")
+    spanning = with_text(wanted.where("is_fragment")).groupBy("source_file", "record_no")
+    rejoined = spanning.agg(whole.alias("text"), F.bool_or("has_content").alias("has_content"))
+    return with_text(wanted.where("NOT is_fragment")).select(*rejoined.columns).union(rejoined)
 
 
 def split_fields(record: Column) -> Column:
@@ -55,49 +83,21 @@ def unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _number_records(lines: DataFrame) -> DataFrame:
-    text = F.col("text")
-    has_quote = text.contains('"')
-    each_line = lines.withColumns(
-        {
-            "bytes": F.octet_length(text),
-            "from_outside": has_quote & fits(text, _ENDS_INSIDE_QUOTES),
-            "from_inside": ~has_quote | fits(F.concat(F.lit('"'), text), _ENDS_INSIDE_QUOTES),
-        }
-    )
-    within_block = _chain_quote_states(each_line, _BLOCK, "position")
-    in_block = Window.partitionBy(*_BLOCK).orderBy("position")
-    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    stays_open = F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
-    ends_with_return = ~stays_open & text.endswith("\r")
-    return within_block.join(_block_starts(within_block), _BLOCK).select(
-        *_BLOCK,
-        "position",
-        "is_runaway",
-        (F.col("records_before") + F.count_if(~stays_open).over(earlier) + 1).alias("record_no"),
-        (stays_open | F.coalesce(F.lag(stays_open).over(in_block), "starts_inside")).alias("is_fragment"),
-        F.when(ends_with_return, F.left(text, F.length(text) - 1)).otherwise(text).alias("text"),
-    )
-
-
 def _block_starts(within_block: DataFrame) -> DataFrame:
-    """For each block, whether it starts inside quotes, how many records end before it, and if it is a runaway."""
+    """For each block, whether it starts inside quotes and how many records end before it."""
     blocks = within_block.groupBy(*_BLOCK).agg(
         F.max_by("from_outside", "position").alias("from_outside"),
         F.max_by("from_inside", "position").alias("from_inside"),
         F.count_if(~F.col("from_outside")).alias("records_from_outside"),
         F.count_if(~F.col("from_inside")).alias("records_from_inside"),
-        F.sum("bytes").alias("bytes"),
     )
     in_file = Window.partitionBy("source_file").orderBy("block")
     records = F.when(F.col("starts_inside"), F.col("records_from_inside")).otherwise(F.col("records_from_outside"))
-    same_record = Window.partitionBy("source_file", "records_before")
-    is_runaway = (records == 0) & (F.sum(F.when(records == 0, F.col("bytes"))).over(same_record) > MAX_FIELD_BYTES)
     return (
         _chain_quote_states(blocks, ["source_file"], "block")
         .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file))
         .withColumn("records_before", F.sum(records).over(in_file) - records)
-        .select(*_BLOCK, "starts_inside", "records_before", is_runaway.alias("is_runaway"))
+        .select(*_BLOCK, "starts_inside", "records_before")
     )
 
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import strip
 from tillhouse.operators.lookup import lookup
 from tillhouse.schema import DELIVERED_FIELDS, FEED_LINES
-from tillhouse.sources.csv_records import assemble_records, split_fields, unquote
+from tillhouse.sources.csv_records import assemble_records, outline, split_fields, unquote
 from tillhouse.sources.files import FileSystem, base_name
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 FILE_PATTERN = "*.csv"
 LINES_PER_BLOCK = 4096
+UNCLOSED_QUOTE = "UNCLOSED_QUOTE"
 
 
 class Delivery:
@@ -43,7 +44,8 @@ class Delivery:
         # Spark's readers pass over files without bytes, but an empty delivery has to be noticed.
         if empty := [(name, 0, 0, "") for name in names if sizes[name] == 0]:
             lines = lines.union(spark.createDataFrame(empty, lines.schema))
-        return cls(base_name(folder), lines)
+        # Another scan might split the files elsewhere, so the positions are fixed by storing them.
+        return cls(base_name(folder), materialize(lines))
 
     @classmethod
     def from_lines(cls, lines: DataFrame, name: str, lines_per_block: int = LINES_PER_BLOCK) -> "Delivery":
@@ -59,7 +61,9 @@ class Delivery:
     def records(self) -> DataFrame:
         """Lineage and the declared text fields of each record that is not blank. Empty and absent fields are null."""
         positions = self._headers.where("accepted").select("source_file", "positions")
-        data = self._records.where(_holds_data())
+        unclosed = self._headers.where(F.col("verdict") == UNCLOSED_QUOTE)
+        wanted = self._outline.where(F.col("record_no") > 1).join(unclosed, "source_file", "left_anti")
+        data = assemble_records(self._lines, wanted).where("has_content")
         split = lookup(data, {"source_file": positions}, spread_by="record_no", how="inner").withColumn(
             "fields", split_fields(F.col("text"))
         )
@@ -75,20 +79,18 @@ class Delivery:
         )
 
     @cached_property
-    def _records(self) -> DataFrame:
-        return assemble_records(self._lines)
+    def _outline(self) -> DataFrame:
+        return materialize(outline(self._lines))
 
     @cached_property
     def _headers(self) -> DataFrame:
         """The columns of `files`, and where in the file's records each declared field stands."""
-        headers = self._records.where(F.col("record_no") == 1)
-        sizes = self._records.groupBy("source_file").agg(
-            F.max("record_no").alias("last_record_no"),
-            F.count_if(_holds_data()).alias("records"),
-            F.bool_or("is_runaway").alias("has_runaway"),
-        )
+        sizes = materialize(_file_sizes(self._outline))
+        endless = sizes.where(F.col("ends_open") & (F.col("last_record_no") == 1))
+        header_lines = self._outline.where(F.col("record_no") == 1).join(endless, "source_file", "left_anti")
+        headers = assemble_records(self._lines, materialize(header_lines))
         header_names = F.transform(split_fields(F.col("text")), lambda name: strip(unquote(name)))
-        files = headers.join(sizes, "source_file").withColumn("names", header_names)
+        files = sizes.join(headers, "source_file", "left").withColumn("names", header_names)
 
         names, declared = F.col("names"), F.lit(list(DELIVERED_FIELDS))
         missing = F.array_except(declared, names)
@@ -96,7 +98,7 @@ class Delivery:
         is_empty = (F.col("text") == "") & (F.col("last_record_no") == 1)
         verdict = (
             F.when(is_empty, "EMPTY_FILE")
-            .when(F.col("has_runaway"), "UNCLOSED_QUOTE")
+            .when(F.col("ends_open"), UNCLOSED_QUOTE)
             .when(F.size(missing) > 0, "MISSING_COLUMNS")
             .when(F.col("records") > 0, "OK")
             .otherwise("NO_DATA_ROWS")
@@ -109,14 +111,21 @@ class Delivery:
                 (verdict == "OK").alias("accepted"),
                 F.when(~is_empty, F.array_join(missing, ",")).alias("missing_columns"),
                 F.when(~is_empty, F.array_join(unexpected, ",")).alias("unexpected_columns"),
-                F.coalesce("records", F.lit(0)).alias("records"),
+                "records",
                 last_position.cast("array<int>").alias("positions"),
             )
         )
 
 
-def _holds_data() -> Column:
-    return (F.col("record_no") > 1) & ~F.col("is_blank")
+def _file_sizes(lines: DataFrame) -> DataFrame:
+    """From an outline, each file's `last_record_no`, its `records` with data, and whether it `ends_open`."""
+    holds_data = (F.col("record_no") > 1) & F.col("has_content")
+    spanning = F.count_distinct(F.when(holds_data & F.col("is_fragment"), F.col("record_no")))
+    return lines.groupBy("source_file").agg(
+        F.max("record_no").alias("last_record_no"),
+        (F.count_if(holds_data & ~F.col("is_fragment")) + spanning).alias("records"),
+        (F.count_if(~F.col("stays_open")) < F.max("record_no")).alias("ends_open"),
+    )
 
 
 def waiting_delivery(warehouse: Warehouse) -> Delivery:
