@@ -77,10 +77,14 @@ def test_amounts(check):
         "0.0000005": "0.000001",
         "-0.0000005": "-0.000001",
         "1e-400": "0",
+        "1e-10000": "0",
+        "1e-99999999999999999999": "0",
+        "0e50": "0",
+        "0." + "0" * 10_000 + "25e10001": "2.5",
         "999999999999.999999": "999999999999.999999",
     }
     malformed = ("1,2,3", "1.2.3", "10%", "NaN", "Infinity", "eur 5", "1 000", "\N{ARABIC-INDIC DIGIT THREE}", ".")
-    unreadable = (*malformed, "1e12", "1e999999999", "", None)
+    unreadable = (*malformed, "1e12", "1e999999999", "1e2147483647", "", None)
     check(numbers.parse_amount, {key: Decimal(value) for key, value in readable.items()} | dict.fromkeys(unreadable))
 
 
@@ -90,6 +94,12 @@ def test_integers_are_cut_toward_zero(check):
     check(partial(numbers.parse_integer, kind="int"), {"2147483647.9": 2**31 - 1, "2147483648": None})
 
 
+def test_integers_with_an_exponent_are_never_rounded_up(check):
+    nines = "9" * 25
+    examples = {f"0.{nines}e0": 0, f"-{nines}e-24": -9, f"{nines}.{nines}e-23": 99, f"0.000{nines}e21": 10**18 - 1}
+    check(numbers.parse_integer, examples | {"0e50": 0, "5e-10000": 0, f"9.223372036854775807{nines}e18": 2**63 - 1})
+
+
 def test_switches(check):
     check(numbers.parse_switch, {" JA\t": True, "1": True, "Nein": False, "f": False, "yes no": None, "": None})
 

@@ -8,8 +8,13 @@ from tillhouse.functions.text import SPACE, fits, strip, whole
 # Two of these multiply within Spark's 38 digits, so products of parsed amounts are exact.
 AMOUNT = "decimal(18,6)"
 
-# Exponents stop at four digits: scaling '1e-999999999' to a decimal would occupy a task for hours.
-NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?"
+NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_WITHOUT_EXPONENT = r"[+-]?[0-9]++(?:\.[0-9]++)?"
+# What is zero in any decimal: zero itself, and numbers whose negative exponent far outweighs their length.
+_OUTWEIGHED = (f"[0-9.]{{1,{10**digits // 2}}}+[eE]-0*+[0-9]{{{digits + 1},}}" for digits in range(2, 10))
+_NEGLIGIBLE = whole(f" *+[+-]?(?:[0.]++[eE].*|{'|'.join(_OUTWEIGHED)}) *+")
+# Each digit after the 19 significant ones that a bigint can have, and what stands between it and the one before.
+_SURPLUS_DIGIT = r"(?<before>\A[+-]?[0.]*+(?:[0-9]\.?+){19}|\G(?!\A)\.?+)[0-9]"
 
 # The English and German words for the two positions of a switch.
 YES_WORDS = ("true", "t", "yes", "y", "1", "ja")
@@ -27,15 +32,22 @@ def _standard_notation(text: Column) -> Column:
     return F.when(text.rlike("[0-9]"), F.regexp_extract(pointed, whole(NUMBER), 0))
 
 
+def _as_decimal(number: Column, kind: str) -> Column:
+    """The cast refuses huge numbers at once, but would spend hours scaling '1e-999999999', so that is settled first."""
+    return F.regexp_replace(number, _NEGLIGIBLE, "0").try_cast(kind)
+
+
 def parse_amount(text: Column) -> Column:
     """A number in German or English notation, with or without a euro mark, rounded half up to six places."""
-    return F.when(fits(text, NUMBER), text).otherwise(_standard_notation(text)).try_cast(AMOUNT)
+    general = _as_decimal(_standard_notation(text), AMOUNT)
+    return F.when(fits(text, _WITHOUT_EXPONENT), text.try_cast(AMOUNT)).otherwise(general)
 
 
 def parse_integer(text: Column, kind: str = "bigint") -> Column:
     """A number in the notations of `parse_amount`, cut toward zero, so that '7', '007' and '7.0' agree."""
-    without_fraction = F.regexp_replace(_standard_notation(text), r"\.[0-9]*+\z", ".0")
-    general = without_fraction.try_cast("decimal(38,19)").try_cast("bigint")
+    # With the surplus digits set to zero, the decimal has nothing to round up.
+    shortened = F.regexp_replace(_standard_notation(text), _SURPLUS_DIGIT, "${before}0")
+    general = _as_decimal(shortened, "decimal(38,19)").try_cast("bigint")
     return F.when(fits(text, "[0-9]{1,18}"), text.cast("bigint")).otherwise(general).try_cast(kind)
 
 
@@ -50,4 +62,5 @@ def parse_switch(text: Column) -> Column:
 
 def strict_number(text: Column, kind: str = "double") -> Column:
     """The value of text that is a number as it stands, outer spaces aside; no notation is translated."""
-    return F.when(fits(text, f" *+{NUMBER} *+"), text).try_cast(kind)
+    number = F.when(fits(text, f" *+{NUMBER} *+"), text)
+    return number.try_cast(kind) if kind == "double" else _as_decimal(number, kind)
