@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.keys import absent_from, fresh_key, highest
+from tillhouse.operators.keys import absent_from, fresh_key, highest, narrowed_to
 from tillhouse.operators.lookup import having_member, lookup
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.operators.running import running_min, running_sum, with_middle
@@ -85,6 +85,12 @@ def test_few_rows_are_checked_against_many_stored_keys_by_broadcast(spark):
     assert rows_of(new) == [(1000,), (1001,)]
 
 
+def test_stored_keys_are_filtered_without_a_shuffle_even_by_many_new_ones(spark, no_broadcasts):
+    narrowed = narrowed_to(spark.range(1_000_000), spark.range(0, 1_000_000, 20).selectExpr("int(id)"))
+    assert narrowed.where("id % 20 = 0").count() == 50_000 and narrowed.count() < 50_500
+    assert "SortMergeJoin" not in plan_of(narrowed)
+
+
 def test_fresh_keys_are_unique_and_rise_across_partitions(spark, fixed_partitions):
     rows = spark.range(5000).select(F.xxhash64("id").alias("id")).orderBy("id")
     keys = [key for _, key in rows_of(rows.withColumn("key", fresh_key(highest(spark.range(100), "id"))))]

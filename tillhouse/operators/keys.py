@@ -7,15 +7,36 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.sizing import fits_broadcast
 
+# The 64-bit words of a Bloom filter. With ten million keys in it, about one other key in a hundred passes.
+FILTER_WORDS = 1 << 21
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the keys, and maybe a few others, found without shuffling the rows.
+
+    Keys that are too many to broadcast are replaced by a Bloom filter of bounded size. This goes before a join, so
+    that a large stored table is only scanned when a delivery meets it.
+    """
+    if fits_broadcast(rows):
+        return rows
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(digest, shift).bitwiseAND(63).cast("int"))
+        for shift in (40, 46, 52)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored yet. For a few rows, the stored keys are scanned but not shuffled."""
-    key = list(key)
-    known = stored.select(*key)
-    if fits_broadcast(rows) and not fits_broadcast(known):
-        known = known.join(F.broadcast(rows.select(*key)), key, "left_semi")
+    """The rows whose key is not stored yet. The stored keys are scanned, but only those that may match are shuffled."""
+    known = narrowed_to(stored.select(*key), rows.select(*key))
     # A stored key may repeat without bound, and Spark underrates the size of a hash column enough to broadcast it.
-    return rows.join(known.distinct().hint("merge"), key, "left_anti")
+    return rows.join(known.distinct().hint("merge"), list(key), "left_anti")
 
 
 def highest(rows: DataFrame, key: str) -> Column:

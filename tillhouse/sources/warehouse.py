@@ -15,6 +15,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.keys import narrowed_to
 from tillhouse.operators.reshape import count_rows
 from tillhouse.schema import Table
 from tillhouse.sources.files import FileSystem, base_name, path_of_uri
@@ -143,7 +144,7 @@ class Warehouse:
         """Find the files that hold any of the keys. Only key columns are scanned, and one row per file returns."""
         if not self.paths(table):
             return Overlap()
-        stored = self.read(table).select(*keys.columns, "_metadata.file_path")
+        stored = narrowed_to(self.read(table).select(*keys.columns, "_metadata.file_path"), keys)
         hits = stored.join(keys, keys.columns, "left_semi").groupBy("file_path").count().collect()
         return Overlap([path_of_uri(uri) for uri, _ in hits], sum(count for _, count in hits))
 
