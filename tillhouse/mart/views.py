@@ -13,6 +13,7 @@ from tillhouse.mart.dates import calendar_of, date_keys_of, dated
 from tillhouse.operators.lookup import having_member, lookup
 from tillhouse.operators.reshape import rows_of
 from tillhouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE, DIM_SUPPLIER, FACT_SALES, UNKNOWN, Table
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 ENRICHED_COLUMNS = (
@@ -33,11 +34,17 @@ _VIEW_NAMES = {"is_placeholder": "store_is_placeholder", "base_price": "product_
 _SCORECARD_NAMES = {Flag.NEGATIVE_QTY_COMPLETED.label: "negative_qty_on_completed"}
 
 
-def enriched(warehouse: Warehouse, columns: Sequence[str] = ENRICHED_COLUMNS, where: Column | None = None) -> DataFrame:
+def enriched(
+    warehouse: Warehouse,
+    columns: Sequence[str] = ENRICHED_COLUMNS,
+    where: Column | None = None,
+    joined_later: Table | None = None,
+) -> DataFrame:
     """The sales whose keys all resolve, with the attributes of their members.
 
     Each dimension is cut down to `columns` before its size decides how it is joined, and one that contributes no
-    column is only checked for its keys. `where` filters the fact.
+    column is only checked for its keys. `where` filters the fact. A report that first sums the sales by the key of a
+    large dimension names it in `joined_later`, and must then join it to those sums.
     """
 
     def members(table: Table, *keys: str) -> DataFrame:
@@ -46,13 +53,11 @@ def enriched(warehouse: Warehouse, columns: Sequence[str] = ENRICHED_COLUMNS, wh
 
     fact = warehouse.read(FACT_SALES)
     sales = fact if where is None else fact.where(where)
-    stores, customers = members(DIM_STORE, "store_key"), members(DIM_CUSTOMER, "customer_key")
-    products, suppliers = members(DIM_PRODUCT, "product_key", "supplier_key"), members(DIM_SUPPLIER, "supplier_key")
-    if _has_attributes(suppliers):
-        sales = _resolved(_resolved(sales, customers, products, stores), suppliers)
-    else:
-        supplied = having_member(products, suppliers, spread_by="product_key").drop("supplier_key")
-        sales = _resolved(sales, customers, supplied, stores)
+    dimensions = {DIM_CUSTOMER: members(DIM_CUSTOMER, "customer_key"), DIM_STORE: members(DIM_STORE, "store_key")}
+    if joined_later is not DIM_PRODUCT:
+        products, suppliers = members(DIM_PRODUCT, "product_key", "supplier_key"), members(DIM_SUPPLIER, "supplier_key")
+        dimensions[DIM_PRODUCT] = _supplied(products, suppliers)
+    sales = _resolved(sales, *(rows for table, rows in dimensions.items() if table is not joined_later))
     needs_calendar = any(name in DIM_DATE.columns for name in columns)
     derived = {
         "hour_of_day": hour_of(F.col("transaction_time")),
@@ -68,6 +73,16 @@ def _has_attributes(dimension: DataFrame) -> bool:
     return len(dimension.columns) > 1
 
 
+def _supplied(products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The products that have a supplier, with its attributes, so that the fact meets both in one join."""
+    if not _has_attributes(suppliers):
+        supplied = having_member(products, suppliers, spread_by="product_key")
+    else:
+        # Stored, because Spark's estimate for the result of a join is too high to ever allow a broadcast.
+        supplied = materialize(lookup(products, {"supplier_key": suppliers}, spread_by="product_key", how="inner"))
+    return supplied.select(*products.columns, *suppliers.columns[1:]).drop("supplier_key")
+
+
 def _resolved(sales: DataFrame, *dimensions: DataFrame) -> DataFrame:
     """The inner join with dimensions whose first column is their key."""
     for keys in filterfalse(_has_attributes, dimensions):

@@ -7,7 +7,7 @@ from tillhouse.functions.measures import money_per, money_total, total
 from tillhouse.functions.rules import is_net_revenue
 from tillhouse.functions.temporal import month_of
 from tillhouse.mart.dates import dated, days_of
-from tillhouse.mart.views import net_revenue
+from tillhouse.mart.views import enriched
 from tillhouse.schema import DIM_CUSTOMER, FACT_SALES, MONEY, MONEY_TOTAL, UNKNOWN
 from tillhouse.sources.warehouse import Warehouse
 
@@ -24,14 +24,22 @@ def known_customer_sales(warehouse: Warehouse) -> DataFrame:
 
 def loyalty_vs_walk_in(spark: SparkSession, location: str) -> DataFrame:
     """Net revenue and average line value of each loyalty tier and of walk-in shoppers."""
-    segment = F.when(F.col("is_walk_in"), WALK_IN_SEGMENT).otherwise(F.col("loyalty_status"))
+    warehouse = Warehouse(spark, location)
+    segment = F.when(F.col("customer_key") == UNKNOWN, WALK_IN_SEGMENT).otherwise(F.col("loyalty_status"))
     return (
-        net_revenue(Warehouse(spark, location), ["is_walk_in", "loyalty_status", "total_amount"])
+        enriched(warehouse, ["customer_key", "total_amount"], where=is_net_revenue(), joined_later=DIM_CUSTOMER)
+        .groupBy("customer_key")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("total_amount").alias("revenue"),
+            F.count("total_amount").alias("priced"),
+        )
+        .join(warehouse.read(DIM_CUSTOMER), "customer_key")
         .groupBy(segment.alias("customer_segment"))
         .agg(
-            F.count("*").alias("line_items"),
-            F.sum("total_amount").cast(MONEY_TOTAL).alias("total_revenue"),
-            F.count("total_amount").alias("priced_lines"),
+            F.sum("lines").alias("line_items"),
+            F.sum("revenue").cast(MONEY_TOTAL).alias("total_revenue"),
+            F.sum("priced").alias("priced_lines"),
         )
         .withColumn("avg_line_item_spend", money_per("total_revenue", "priced_lines", MONEY))
         .drop("priced_lines")

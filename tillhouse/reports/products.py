@@ -7,6 +7,7 @@ from tillhouse.cleansing.fields import NO_DEPARTMENT
 from tillhouse.functions.measures import amount_where, money_total, percent, total
 from tillhouse.functions.rules import COMPLETED, RETURNED, has_status, is_net_revenue
 from tillhouse.mart.views import enriched
+from tillhouse.operators.lookup import having_member
 from tillhouse.operators.ranking import top_per_key
 from tillhouse.schema import DIM_PRODUCT, DIM_STORE, DIM_SUPPLIER, FACT_SALES, UNKNOWN
 from tillhouse.sources.warehouse import Warehouse
@@ -16,14 +17,19 @@ HIERARCHY = ("department", "category", "subcategory")
 
 def return_rate_by_category(spark: SparkSession, location: str) -> DataFrame:
     """Completed and returned lines per product category, and returns as a percentage of all its lines."""
+    warehouse = Warehouse(spark, location)
+    suppliers = warehouse.read(DIM_SUPPLIER).select("supplier_key")
     return (
-        enriched(Warehouse(spark, location), ["category", "transaction_status"])
-        .groupBy("category")
+        enriched(warehouse, ["product_key", "transaction_status"], joined_later=DIM_PRODUCT)
+        .groupBy("product_key")
         .agg(
             F.count_if(has_status(COMPLETED)).alias("completed_lines"),
             F.count_if(has_status(RETURNED)).alias("returned_lines"),
             F.count("*").alias("lines"),
         )
+        .join(having_member(warehouse.read(DIM_PRODUCT), suppliers, spread_by="product_key"), "product_key")
+        .groupBy("category")
+        .agg(*(F.sum(name).alias(name) for name in ("completed_lines", "returned_lines", "lines")))
         .withColumn("return_rate_pct", percent("returned_lines", "lines"))
         .drop("lines")
         .orderBy(F.desc("return_rate_pct"))
