@@ -1,19 +1,28 @@
 """What comparing rows does not show: their order, the plans behind them, and the written profile."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import plan_of, rows_of, run_sql
-from tillhouse.mart.queries import dq_summary, inspect_catalog, net_revenue_lines
+from tests.support import in_file, plan_of, raw_frame, record, rows_of, run_sql
+from tillhouse.mart.queries import dq_summary, inspect_catalog, net_revenue_lines, sales_enriched
 from tillhouse.plans.queries import recent_batches
-from tillhouse.profiling.queries import profile_report, profile_time_span
-from tillhouse.profiling.report import REPORT_FILE, SECTIONS
+from tillhouse.profiling import report as reports
+from tillhouse.profiling.queries import (
+    approx_profile_cardinality,
+    approx_profile_quantiles,
+    profile_report,
+    profile_time_span,
+)
+from tillhouse.profiling.report import INLINE_ROWS, REPORT_FILE, SECTIONS, Scans, write_report
 from tillhouse.quality.queries import staging_flag_summary, unknown_member_usage
 from tillhouse.reports.customers import loyalty_vs_walk_in
 from tillhouse.reports.products import return_rate_by_category
 from tillhouse.reports.stores import revenue_by_store
+from tillhouse.sources.raw import raw_records
+from tillhouse.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -56,6 +65,25 @@ def test_large_dimensions_change_no_result(spark, sample, configure, query):
     assert rows_of(query(spark, sample)) == expected
 
 
+@pytest.mark.parametrize(
+    ("query", "key"), [(loyalty_vs_walk_in, "customer_key"), (return_rate_by_category, "product_key")]
+)
+def test_sales_are_summed_before_they_meet_a_large_dimension(spark, sample, configure, query, key):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1000)
+    plan = plan_of(query(spark, sample))
+    assert re.search(rf"Keys \[1\]: \[{key}#\d+L\]\nFunctions \[3\]: \[partial_count", plan)
+    assert "_salt" not in plan
+
+
+def test_the_view_reads_the_fact_once_even_if_nothing_is_broadcast(spark, sample, no_broadcasts):
+    assert plan_of(sales_enriched(spark, sample)).count("fact_sales.parquet") == 1
+
+
+@pytest.mark.parametrize("query", [approx_profile_cardinality, approx_profile_quantiles])
+def test_sketches_are_drawn_by_as_many_tasks_as_the_scan_has(spark, sample, query):
+    assert "Coalesce" not in plan_of(query(spark, sample))
+
+
 def test_everything_in_the_catalog_can_be_queried_by_name(spark, sample):
     for _, name, kind, rows in inspect_catalog(spark, sample).collect():
         found = spark.table(name).count()
@@ -73,3 +101,23 @@ def test_the_profile_report_is_complete_and_impersonal(spark, sample, tmp_path:
     assert [value for value in personal.drop_null().to_pylist() if len(value) > 4 and value in written] == []
     with pytest.raises(FileExistsError):
         profile_report(spark, sample, str(tmp_path))
+
+
+def test_the_profile_report_scans_the_records_six_times(spark, sample, monkeypatch):
+    plans = []
+    monkeypatch.setattr(reports, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    scans = Scans.of(raw_records(spark, sample))
+    plans += [plan_of(section.profile(scans)) for section in SECTIONS.values()]
+    assert "".join(plans).count("sales_raw.parquet") == 6
+
+
+def test_long_sections_and_long_values_are_written_whole(spark, tmp_path: Path):
+    def sale(number: int) -> dict:
+        return record(number, transaction_date="13/03/2026", payment_method=f"{number % 70} " + "x" * 300)
+
+    files = [in_file(f"{number:05}.csv", sale(number)) for number in range(INLINE_ROWS)]
+    write_report(raw_frame(spark, *files), tmp_path)
+    report = (tmp_path / REPORT_FILE).read_text()
+    assert all(f"| {number} {'x' * 300} |" in report for number in range(70)) and "`date_order.md/`" in report
+    lines = "".join(part.read_text() for part in sorted((tmp_path / "date_order.md").glob("part-*"))).splitlines()
+    assert len(lines) == INLINE_ROWS + 1 and lines[-1] == "| 00999.csv | slash | 1 | 13 | 3 | day-first |"

@@ -34,8 +34,3 @@ def clustered(rows: DataFrame, by: str, source: DataFrame) -> DataFrame:
     if estimated_bytes(source) < CLUSTER_FROM_BYTES:
         return rows
     return rows.hint("rebalance", by).sortWithinPartitions(by)
-
-
-def one_task_per_core(rows: DataFrame) -> DataFrame:
-    """Merge partitions without a shuffle, so that the number of partial sketches does not grow with the input."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)

@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import total
 from tillhouse.functions.numbers import strict_number
 from tillhouse.functions.privacy import has_one_at_sign
-from tillhouse.profiling.dependencies import pair_frequencies
-from tillhouse.profiling.values import frequencies
+from tillhouse.profiling.values import of_fields
 
 _PERSONAL_FIELDS = {"name": "customer_name", "email": "customer_email", "loyalty": "customer_loyalty_status"}
+CUSTOMER_FIELDS = ("customer_id", "customer_name", "customer_email")
+CUSTOMER_PAIRS = tuple(("customer_id", field) for field in _PERSONAL_FIELDS.values())
 
 
-def customer_summary(records: DataFrame) -> DataFrame:
-    """One row: the range of ids, the numbers of names and addresses, and the ids that have several of them."""
+def customer_summary(distinct_values: DataFrame, variants: DataFrame) -> DataFrame:
+    """One row: the range of ids, the numbers of names and addresses, and the ids that have several of them.
+
+    It takes the `frequencies` of the `CUSTOMER_FIELDS` and the `pair_frequencies` of the `CUSTOMER_PAIRS`.
+    """
 
     def value_of(field: str) -> Column:
         return F.when(F.col("column_name") == field, F.col("value"))
@@ -22,7 +26,7 @@ def customer_summary(records: DataFrame) -> DataFrame:
     number = strict_number(value_of("customer_id"))
     # Doubles cannot tell ids beyond 2**53 apart, and decimals cannot hold every number, so both are compared.
     exact = F.coalesce(strict_number(value_of("customer_id"), "decimal(38,12)"), F.lit(0))
-    overall = frequencies(records, ["customer_id", "customer_name", "customer_email"]).agg(
+    overall = of_fields(distinct_values, CUSTOMER_FIELDS).agg(
         total(F.when(number.isNotNull(), rows)).alias("rows_with_id"),
         F.min(number).alias("min_id"),
         F.max(number).alias("max_id"),
@@ -31,13 +35,12 @@ def customer_summary(records: DataFrame) -> DataFrame:
         F.count(value_of("customer_email")).alias("distinct_emails"),
         total(F.when(~has_one_at_sign(value_of("customer_email")), rows)).alias("malformed_emails"),
     )
-    conflicts = _conflicts(records).select(F.struct("*")).scalar()
+    conflicts = _conflicts(variants).select(F.struct("*")).scalar()
     return overall.withColumn("conflicts", conflicts).select(*overall.columns, "conflicts.*")
 
 
-def _conflicts(records: DataFrame) -> DataFrame:
-    pairs = [("customer_id", field) for field in _PERSONAL_FIELDS.values()]
-    per_id = pair_frequencies(records, pairs).groupBy("pair", "key_value").count()
+def _conflicts(variants: DataFrame) -> DataFrame:
+    per_id = variants.groupBy("pair", "key_value").count()
     variants = {name: F.when(F.col("pair") == index, F.col("count")) for index, name in enumerate(_PERSONAL_FIELDS)}
     return per_id.agg(
         *(F.coalesce(F.max(count), F.lit(0)).alias(f"max_{name}_variants") for name, count in variants.items()),
@@ -45,9 +48,10 @@ def _conflicts(records: DataFrame) -> DataFrame:
     )
 
 
-def email_domains(records: DataFrame) -> DataFrame:
+def email_domains(cells: DataFrame) -> DataFrame:
     """Records per domain. Malformed addresses share one row, since any part of them could be a name."""
-    address = F.col("customer_email")
+    address = F.col("value")
     domain = F.when(has_one_at_sign(address), F.lower(F.substring_index(address, "@", -1)))
-    counts = records.where(address != "").groupBy(domain.alias("domain")).agg(F.count("*").alias("row_count"))
+    addresses = of_fields(cells, ["customer_email"]).dropna(subset="value")
+    counts = addresses.groupBy(domain.alias("domain")).agg(F.sum("row_count").alias("row_count"))
     return counts.select("domain", F.isnotnull("domain").alias("well_formed"), "row_count")

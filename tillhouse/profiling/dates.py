@@ -7,6 +7,7 @@ from tillhouse.functions.temporal import DATE_LAYOUTS, month_of, parse_date
 from tillhouse.functions.text import fits
 from tillhouse.operators.ranking import with_examples
 from tillhouse.operators.reshape import for_each_label
+from tillhouse.profiling.values import of_fields
 from tillhouse.schema import LINEAGE
 
 _DASHED = "[0-9]{2}-[0-9]{2}-[0-9]{4}"
@@ -26,17 +27,16 @@ _AGREED_LAYOUTS = tuple(layout for layout in DATE_LAYOUTS if "." not in layout)
 _LAST_MONTH = 12
 
 
-def date_shapes(records: DataFrame, examples: int = 3) -> DataFrame:
+def date_shapes(records: DataFrame, cells: DataFrame, examples: int = 3) -> DataFrame:
     """Records per shape of date, with the first values of each. The shape 'other' is listed even without records."""
-    text = F.col("transaction_date")
-    known_shapes = (F.when(fits(text, pattern), name) for name, pattern in DATE_SHAPES.items())
-    shape = F.coalesce(*known_shapes, F.lit(OTHER_SHAPE))
-    dates = records.select(*LINEAGE, shape.alias("pattern"), text.alias("value"))
-    counts = dates.groupBy("pattern").agg(F.count("*").alias("row_count"))
+    known_shapes = (F.when(fits(F.col("value"), pattern), name) for name, pattern in DATE_SHAPES.items())
+    shape = F.coalesce(*known_shapes, F.lit(OTHER_SHAPE)).alias("pattern")
+    counts = of_fields(cells, ["transaction_date"]).groupBy(shape).agg(F.sum("row_count").alias("row_count"))
     listed = for_each_label(counts, "pattern", [*DATE_SHAPES, OTHER_SHAPE]).where(
         (F.col("row_count") > 0) | (F.col("pattern") == OTHER_SHAPE)
     )
-    return with_examples(listed, dates.where(F.col("value") != ""), "pattern", LINEAGE, examples)
+    dates = records.select(*LINEAGE, F.col("transaction_date").alias("value")).where(F.col("value") != "")
+    return with_examples(listed, dates.select("*", shape), "pattern", LINEAGE, examples)
 
 
 def day_month_order(records: DataFrame) -> DataFrame:
@@ -63,12 +63,12 @@ def day_month_order(records: DataFrame) -> DataFrame:
     )
 
 
-def time_span(records: DataFrame) -> DataFrame:
+def time_span(distinct_values: DataFrame) -> DataFrame:
     """Records, first and last day per month, in calendar order. Unreadable dates come last, under a null month."""
-    spellings = records.groupBy("transaction_date").count()
-    days = spellings.withColumn("day", parse_date(F.col("transaction_date"), _AGREED_LAYOUTS, padded=False))
+    spellings = of_fields(distinct_values, ["transaction_date"])
+    days = spellings.withColumn("day", parse_date(F.col("value"), _AGREED_LAYOUTS, padded=False))
     return (
         days.groupBy(month_of(F.col("day")).alias("month"))
-        .agg(F.sum("count").alias("row_count"), F.min("day").alias("earliest"), F.max("day").alias("latest"))
+        .agg(F.sum("row_count").alias("row_count"), F.min("day").alias("earliest"), F.max("day").alias("latest"))
         .orderBy(F.asc_nulls_last("month"))
     )

@@ -56,13 +56,16 @@ def _pair_names(pairs: Sequence[Pair]) -> list[Column]:
     return [keys.alias("key_column"), attributes.alias("attribute")]
 
 
-def check_dependencies(records: DataFrame, pairs: Sequence[Pair] = EXPECTED_PAIRS) -> DataFrame:
-    """For each pair, how many keys have several values, and whether these differ by more than case and padding."""
-    per_key = (
-        pair_frequencies(spread_records(records), pairs)
-        .groupBy("pair", "key_value")
-        .agg(F.count("*").alias("variants"), _has_aliases().alias("has_aliases"))
-    )
+def of_pairs(variants: DataFrame, counted: Sequence[Pair], wanted: Sequence[Pair]) -> DataFrame:
+    """The `pair_frequencies` of some of the pairs that have been counted."""
+    numbers = F.lit([wanted.index(pair) if pair in wanted else -1 for pair in counted])
+    return variants.withColumn("pair", numbers[F.col("pair")]).where(F.col("pair") >= 0)
+
+
+def check_dependencies(variants: DataFrame, pairs: Sequence[Pair] = EXPECTED_PAIRS) -> DataFrame:
+    """From `pair_frequencies`, how many keys have several values, and if these differ beyond case and padding."""
+    measures = F.count("*").alias("variants"), _has_aliases().alias("has_aliases")
+    per_key = variants.groupBy("pair", "key_value").agg(*measures)
     per_pair = per_key.groupBy("pair").agg(
         F.max("variants").alias("max_variants"),
         F.count_if(F.col("variants") > 1).alias("keys_affected"),
@@ -75,10 +78,9 @@ def check_dependencies(records: DataFrame, pairs: Sequence[Pair] = EXPECTED_PAIR
     )
 
 
-def alias_variants(records: DataFrame, pairs: Sequence[Pair] = EXPECTED_PAIRS) -> DataFrame:
-    """All competing values, with their counts, of each key whose values differ by more than case and padding."""
-    subject = F.concat_ws(":", "pair", "key_value")
-    variants = materialize(pair_frequencies(spread_records(records), pairs)).withColumn("subject", subject)
+def alias_variants(variants: DataFrame, pairs: Sequence[Pair] = EXPECTED_PAIRS) -> DataFrame:
+    """From stored `pair_frequencies`, all values of each key whose values differ by more than case and padding."""
+    variants = variants.withColumn("subject", F.concat_ws(":", "pair", "key_value"))
     conflicts = variants.groupBy("subject").agg(_has_aliases().alias("has_aliases")).where("has_aliases")
     conflicting = lookup(variants, {"subject": conflicts}, spread_by="variant", how="inner")
     return conflicting.select(*_pair_names(pairs), "key_value", "variant", "row_count")

@@ -9,24 +9,29 @@ from tillhouse.functions.identity import INVOICE_SHAPE, UUID_SHAPE, content_hash
 from tillhouse.functions.measures import share, total
 from tillhouse.functions.text import empty_to_null, fits
 from tillhouse.operators.ranking import with_examples
-from tillhouse.operators.reshape import rows_of
-from tillhouse.profiling.values import frequencies
+from tillhouse.operators.reshape import for_each_label, rows_of
+from tillhouse.profiling.values import of_fields
 
 KEY_SHAPES = {"transaction_id": UUID_SHAPE, "invoice_number": INVOICE_SHAPE}
+KEY_FIELDS = ("content", *KEY_SHAPES)
 
 # What all lines of one basket would have in common.
 BASKET_FIELDS = ("transaction_date", "store_id", "customer_id", "payment_method", "sales_staff_id")
 
 
-def candidate_keys(records: DataFrame) -> DataFrame:
-    """One row that says how far whole records, transaction ids and invoice numbers are from being unique."""
-    keys = records.select(content_hash().alias("content"), "transaction_id", "invoice_number")
+def with_content(records: DataFrame) -> DataFrame:
+    """Add the hash of the whole record, so that it can be counted like a field."""
+    return records.withColumn("content", content_hash())
+
+
+def candidate_keys(distinct_values: DataFrame) -> DataFrame:
+    """One row that says how far the `KEY_FIELDS` are from being unique, from their `frequencies`."""
 
     def of(name: str) -> Column:
         return F.col("column_name") == name
 
     all_rows, is_value = total(F.when(of("content"), F.col("row_count"))), F.isnotnull("value")
-    return frequencies(keys, keys.columns).agg(
+    return of_fields(distinct_values, KEY_FIELDS).agg(
         all_rows.alias("total_rows"),
         (all_rows - F.count_if(of("content"))).alias("duplicate_rows"),
         F.count_if(of("transaction_id") & is_value).alias("distinct_transaction_ids"),
@@ -46,18 +51,18 @@ def invoice_conflicts(records: DataFrame) -> DataFrame:
     return repeated.agg(rows_of("attribute", counts)).withColumn("conflict_share", conflict_share)
 
 
-def shape_check(records: DataFrame, shapes: Mapping[str, str], examples: int) -> DataFrame:
+def shape_check(cells: DataFrame, shapes: Mapping[str, str], examples: int) -> DataFrame:
     """Per field, the records that fit its pattern and those that do not, with the smallest distinct misfits."""
-    fitting = {name: fits(F.col(name), pattern) for name, pattern in shapes.items()}
-    counts = {
-        name: {"matching": F.count_if(fit), "not_matching": F.count("*") - F.count_if(fit)}
-        for name, fit in fitting.items()
-    }
-    misfits = records.select(*(F.when(~fit, F.col(name)).alias(name) for name, fit in fitting.items()))
-    distinct_misfits = frequencies(misfits, misfits.columns).dropna(subset="value")
-    summary = records.agg(rows_of("column_name", counts))
-    return with_examples(summary, distinct_misfits, "column_name", ["value"], examples)
-
-
-def key_formats(records: DataFrame) -> DataFrame:
-    return shape_check(records, KEY_SHAPES, examples=3)
+    tests = (F.when(F.col("column_name") == name, fits(F.col("value"), pattern)) for name, pattern in shapes.items())
+    tested = of_fields(cells, shapes).withColumn("fits", F.coalesce(*tests, F.lit(False)))
+    counts = tested.groupBy("column_name").agg(
+        total(F.when(F.col("fits"), F.col("row_count"))).alias("matching"),
+        total(F.when(~F.col("fits"), F.col("row_count"))).alias("not_matching"),
+    )
+    misfits = tested.where("NOT fits").select("column_name", "value").dropna().distinct()
+    summary = for_each_label(counts, "column_name", list(shapes))
+    return with_examples(summary, misfits, "column_name", ["value"], examples)
+
+
+def key_formats(cells: DataFrame) -> DataFrame:
+    return shape_check(cells, KEY_SHAPES, examples=3)

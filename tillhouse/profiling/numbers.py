@@ -1,23 +1,22 @@
 """What stands in the numeric fields: notation, gaps, ranges, implausible values and arithmetic that does not add up."""
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.exact import constant, exact, is_within, minus, rounded, times
 from tillhouse.functions.measures import share, total
 from tillhouse.functions.numbers import strict_number
-from tillhouse.functions.text import empty_to_null, title_case
+from tillhouse.functions.text import empty_to_null, fits, title_case
 from tillhouse.operators.reshape import for_each_label, rows_of, stack
 from tillhouse.operators.running import with_middle
-from tillhouse.operators.sizing import one_task_per_core
 from tillhouse.profiling.keys import shape_check
-from tillhouse.profiling.values import frequencies
+from tillhouse.profiling.values import of_fields
 from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sources.raw import spread_records
 
 AMOUNT_FIELDS = ("quantity", "unit_price", "base_price", "discount_rate", "total_amount", "tax_amount")
 # Any one of these can be derived from the other two.
@@ -34,31 +33,47 @@ PERCENTILES = (1, 25, 50, 75, 99)
 PERCENTILE_ACCURACY = 5_000
 
 # The widest decimal of which Spark multiplies two without rounding, split evenly at the point.
-_EXACT = "decimal(18,9)"
+_NARROW = "decimal(18,9)"
+_FITS_NARROW = r"-?[0-9]{1,9}(?:\.[0-9]{1,9})?"
+_IDENTITIES = ("price", "total", "tax")
 
 
-def notation(records: DataFrame, examples: int = 5) -> DataFrame:
+def notation(cells: DataFrame, examples: int = 5) -> DataFrame:
     """How many values are plain numbers, and what else is found."""
-    shapes = shape_check(records, dict.fromkeys(DERIVABLE_FIELDS, PLAIN_NUMBER), examples)
+    shapes = shape_check(cells, dict.fromkeys(DERIVABLE_FIELDS, PLAIN_NUMBER), examples)
     return shapes.withColumnsRenamed({"matching": "plain_rows", "not_matching": "other_rows"})
 
 
-def gap_overlap(records: DataFrame) -> DataFrame:
-    """Whether any record has more than one gap among quantity, price and total, so that it cannot be filled."""
-    gaps = reduce(operator.add, (F.col(name).eqNullSafe(GAP_TOKEN).cast("int") for name in DERIVABLE_FIELDS))
+def tally_outcomes(records: DataFrame, *tests: Column) -> DataFrame:
+    """`row_count` per delivered status and combination of test outcomes. One such table can serve several profiles."""
+    return records.groupBy("transaction_status", *tests).agg(F.count("*").alias("row_count"))
+
+
+def _rows_where(condition: Column) -> Column:
+    return total(F.when(condition, F.col("row_count")))
+
+
+def gap_test() -> Column:
+    gaps = (F.col(name).eqNullSafe(GAP_TOKEN).cast("int") for name in DERIVABLE_FIELDS)
+    return reduce(operator.add, gaps).alias("gaps")
+
+
+def gap_overlap(outcomes: DataFrame) -> DataFrame:
+    """From the `gap_test`, whether a record lacks two of quantity, price and total, so that it cannot be filled."""
+    gaps = F.col("gaps")
     most = F.coalesce(F.max(gaps), F.lit(0))
-    return records.agg(
-        F.count_if(gaps >= 1).alias("rows_with_na"),
-        F.count_if(gaps >= 2).alias("rows_with_several"),
+    return outcomes.agg(
+        _rows_where(gaps >= 1).alias("rows_with_na"),
+        _rows_where(gaps >= 2).alias("rows_with_several"),
         most.alias("max_na_per_row"),
         (most <= 1).alias("all_derivable"),
     )
 
 
-def ranges(records: DataFrame, fields: Sequence[str] = AMOUNT_FIELDS) -> DataFrame:
-    """Minimum, exact median and maximum per field, and the number of records without a number."""
+def ranges(distinct_values: DataFrame, fields: Sequence[str] = AMOUNT_FIELDS) -> DataFrame:
+    """Minimum, exact median and maximum per field and the records without a number, from their `frequencies`."""
     numbers = (
-        frequencies(records, fields)
+        of_fields(distinct_values, fields)
         .groupBy("column_name", strict_number(F.col("value")).alias("number"))
         .agg(F.sum("row_count").alias("row_count"))
     )
@@ -85,68 +100,74 @@ def estimated_percentiles(
         for name in fields
     }
     return (
-        one_task_per_core(records)
-        .select(*(strict_number(F.col(name)).alias(name) for name in fields))
+        records.select(*(strict_number(F.col(name)).alias(name) for name in fields))
         .agg(rows_of("column_name", summaries))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("index", "percentile"))
         .select("column_name", "percentile", "numbers", F.get("estimates", "index").alias("approx_value"))
     )
 
 
-def implausible_values(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Counts of implausible quantities, discounts and prices, by status and overall."""
+def plausibility_tests(settings: Settings = DEFAULTS) -> Column:
     fields = ("quantity", "discount_rate", "unit_price", "base_price")
-    quantity, rate, price, list_price = map(F.col, fields)
-    numbers = records.withColumns({name: strict_number(F.col(name)) for name in fields})
-    return _by_status_and_overall(
-        numbers,
-        {
-            "row_count": F.count("*"),
-            "negative_quantity": F.count_if(quantity < 0),
-            "large_quantity": F.count_if(quantity > settings.quantity_outlier_threshold),
-            "discount_out_of_range": F.count_if(~rate.between(0, 1)),
-            "unit_price_not_positive": F.count_if(price <= 0),
-            "base_price_not_positive": F.count_if(list_price <= 0),
-        },
-    )
+    quantity, rate, price, list_price = (strict_number(F.col(name)) for name in fields)
+    return F.struct(
+        (quantity < 0).alias("negative_quantity"),
+        (quantity > settings.quantity_outlier_threshold).alias("large_quantity"),
+        (~rate.between(0, 1)).alias("discount_out_of_range"),
+        (price <= 0).alias("unit_price_not_positive"),
+        (list_price <= 0).alias("base_price_not_positive"),
+    ).alias("implausible")
 
 
-def identities(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """How often price, total and tax agree with the fields they follow from, by status and overall.
+def implausible_values(outcomes: DataFrame) -> DataFrame:
+    """From the `plausibility_tests`, counts of implausible quantities, discounts and prices, by status and overall."""
+    names = outcomes.schema["implausible"].dataType.names
+    counts = (_rows_where(F.col("implausible")[name]).alias(name) for name in names)
+    return _by_status_and_overall(outcomes, total("row_count").alias("row_count"), *counts)
 
-    The arithmetic is exact to nine places. Only numbers of a billion or more are compared as doubles.
-    """
 
-    def tests(number: Callable[[str], Column]) -> dict[str, Column]:
-        discounted = F.bround(number("base_price") * (1 - number("discount_rate")), 2)
-        line_total = F.bround(number("quantity") * number("unit_price"), 2)
-        return {
-            "price": F.abs(number("unit_price") - discounted) <= PRODUCT_TOLERANCE,
-            "total": F.abs(number("total_amount") - line_total) <= PRODUCT_TOLERANCE,
-            "tax": F.abs(number("tax_amount") - number("total_amount") * settings.tax_rate) <= TAX_TOLERANCE,
-        }
-
-    exact, wide = tests(lambda name: F.col(f"exact_{name}")), tests(lambda name: strict_number(F.col(name)))
-    outcomes = (
-        spread_records(records)
-        .withColumns({f"exact_{name}": strict_number(F.col(name), _EXACT) for name in AMOUNT_FIELDS})
-        .select("transaction_status", *(F.coalesce(exact[name], wide[name]).alias(name) for name in exact))
+def identity_tests(settings: Settings = DEFAULTS) -> list[Column]:
+    """Whether price, total and tax agree with the fields they follow from; null unless all of these are numbers.
+
+    The arithmetic is exact for every number. Decimals only speed it up where they hold all values without loss.
+    """
+    quantity, price, list_price, rate, line_total, tax = (F.col(name).try_cast(_NARROW) for name in AMOUNT_FIELDS)
+    fast = (
+        F.abs(price - F.bround(list_price * (1 - rate), 2)) <= PRODUCT_TOLERANCE,
+        F.abs(line_total - F.bround(quantity * price, 2)) <= PRODUCT_TOLERANCE,
+        F.abs(tax - line_total * settings.tax_rate) <= TAX_TOLERANCE,
     )
-    counts = {f"{name}_testable": F.count(name) for name in exact}
-    counts |= {f"{name}_holds": F.count_if(name) for name in exact}
-    per_identity = {name: {"testable": F.col(f"{name}_testable"), "holds": F.col(f"{name}_holds")} for name in exact}
+    quantity, price, list_price, rate, line_total, tax = (exact(F.col(name)) for name in AMOUNT_FIELDS)
+    one, tax_rate, cents, tax_cents = map(constant, (Decimal(1), settings.tax_rate, PRODUCT_TOLERANCE, TAX_TOLERANCE))
+    general = (
+        is_within(minus(price, rounded(times(list_price, minus(one, rate)), 2)), cents),
+        is_within(minus(line_total, rounded(times(quantity, price), 2)), cents),
+        is_within(minus(tax, times(line_total, tax_rate)), tax_cents),
+    )
+    inputs = (("unit_price", "base_price", "discount_rate"), DERIVABLE_FIELDS, ("tax_amount", "total_amount"))
+
+    def test(name: str, fields: Sequence[str], fast: Column, general: Column) -> Column:
+        all_narrow = reduce(operator.and_, (fits(F.col(field), _FITS_NARROW) for field in fields))
+        all_numbers = reduce(operator.and_, (strict_number(F.col(field)).isNotNull() for field in fields))
+        return F.when(all_narrow, fast).when(all_numbers, general).alias(name)
+
+    return list(map(test, _IDENTITIES, inputs, fast, general))
+
+
+def identities(outcomes: DataFrame) -> DataFrame:
+    """From the `identity_tests`, how often each identity holds, by status and overall."""
+    counts = {
+        name: {"testable": _rows_where(F.isnotnull(name)), "holds": _rows_where(F.col(name))} for name in _IDENTITIES
+    }
     return (
-        _by_status_and_overall(outcomes, counts)
-        .select("is_total", "status", rows_of("identity", per_identity))
+        _by_status_and_overall(outcomes, rows_of("identity", counts))
         .select("identity", "is_total", "status", "testable", "holds")
         .withColumns({"mismatches": F.col("testable") - F.col("holds"), "share": share("holds", "testable")})
     )
 
 
-def _by_status_and_overall(records: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
-    """The counts per status in title case, and over all records where `is_total` is true."""
-    spellings = records.groupBy("transaction_status").agg(*(count.alias(name) for name, count in counts.items()))
-    sums = [total(name).alias(name) for name in counts]
+def _by_status_and_overall(outcomes: DataFrame, *sums: Column) -> DataFrame:
+    """The sums per status in title case, and over all records where `is_total` is true."""
     status = title_case(empty_to_null(F.col("transaction_status"))).alias("status")
-    by_status = spellings.groupBy(F.lit(False).alias("is_total"), status).agg(*sums)
-    return stack([by_status, spellings.agg(F.lit(True).alias("is_total"), *sums)])
+    by_status = outcomes.groupBy(F.lit(False).alias("is_total"), status).agg(*sums)
+    return stack([by_status, outcomes.agg(F.lit(True).alias("is_total"), *sums)])

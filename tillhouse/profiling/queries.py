@@ -1,26 +1,45 @@
 """Entry points that profile a warehouse's raw layer. Each takes a session and a warehouse location."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.profiling import conflicts, customers, dates, dependencies, keys, numbers, values
-from tillhouse.profiling.report import write_report
-from tillhouse.sources.raw import raw_records
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.profiling import conflicts, customers, dates, dependencies, drift, keys, numbers, values
+from tillhouse.profiling.report import REPORT_FILE, write_report
+from tillhouse.schema import DELIVERED_FIELDS
+from tillhouse.sources.delivery import waiting_delivery
+from tillhouse.sources.raw import raw_records, spread_records
+from tillhouse.sources.scratch import materialize, unused_shared_path
+from tillhouse.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+
+def _frequencies(spark: SparkSession, location: str, fields: Sequence[str]) -> DataFrame:
+    return values.frequencies(raw_records(spark, location), fields)
+
+
+def _expected_pairs(spark: SparkSession, location: str) -> DataFrame:
+    return dependencies.pair_frequencies(spread_records(raw_records(spark, location)), dependencies.EXPECTED_PAIRS)
 
 
 def profile_report(spark: SparkSession, location: str, report_folder: str | None = None) -> DataFrame:
-    """Write the full findings report, by default to scratch space, and return its headline figures."""
-    return write_report(raw_records(spark, location), report_folder or scratch_folder(spark))
+    """Write the full findings report, by default to a new folder in shared storage, and return its headline figures."""
+    if not report_folder:
+        report_folder = unused_shared_path(spark, "profile")
+        log.warning("no report folder was given; writing to %s/%s", report_folder, REPORT_FILE)
+    return write_report(raw_records(spark, location), report_folder)
 
 
 def profile_columns(spark: SparkSession, location: str) -> DataFrame:
     """Count the nulls and the distinct values of every delivered field."""
-    return values.completeness(raw_records(spark, location))
+    return values.completeness(values.frequencies(spread_records(raw_records(spark, location)), DELIVERED_FIELDS))
 
 
 def profile_candidate_keys(spark: SparkSession, location: str) -> DataFrame:
     """Test whether whole records, transaction ids or invoice numbers are unique."""
-    return keys.candidate_keys(raw_records(spark, location))
+    return keys.candidate_keys(values.frequencies(keys.with_content(raw_records(spark, location)), keys.KEY_FIELDS))
 
 
 def profile_invoice_conflicts(spark: SparkSession, location: str) -> DataFrame:
@@ -30,17 +49,17 @@ def profile_invoice_conflicts(spark: SparkSession, location: str) -> DataFrame:
 
 def profile_key_formats(spark: SparkSession, location: str) -> DataFrame:
     """Count the transaction ids and invoice numbers that lack their expected shape, with examples."""
-    return keys.key_formats(raw_records(spark, location))
+    return keys.key_formats(values.cells(raw_records(spark, location), list(keys.KEY_SHAPES)))
 
 
 def profile_dependencies(spark: SparkSession, location: str) -> DataFrame:
     """Check that each id determines its attributes, telling case drift from real aliases."""
-    return dependencies.check_dependencies(raw_records(spark, location))
+    return dependencies.check_dependencies(_expected_pairs(spark, location))
 
 
 def profile_alias_variants(spark: SparkSession, location: str) -> DataFrame:
     """List the competing values of every id whose attribute is in real conflict."""
-    return dependencies.alias_variants(raw_records(spark, location))
+    return dependencies.alias_variants(materialize(_expected_pairs(spark, location)))
 
 
 def discover_dependencies(spark: SparkSession, location: str) -> DataFrame:
@@ -50,7 +69,7 @@ def discover_dependencies(spark: SparkSession, location: str) -> DataFrame:
 
 def profile_date_formats(spark: SparkSession, location: str) -> DataFrame:
     """Count the dates in each layout, with examples."""
-    return dates.date_shapes(raw_records(spark, location))
+    return dates.date_shapes(raw_records(spark, location), _frequencies(spark, location, ["transaction_date"]))
 
 
 def profile_date_order(spark: SparkSession, location: str) -> DataFrame:
@@ -60,52 +79,55 @@ def profile_date_order(spark: SparkSession, location: str) -> DataFrame:
 
 def profile_time_span(spark: SparkSession, location: str) -> DataFrame:
     """Count the records per month, and those whose date cannot be read."""
-    return dates.time_span(raw_records(spark, location))
+    return dates.time_span(_frequencies(spark, location, ["transaction_date"]))
 
 
 def profile_categorical_drift(spark: SparkSession, location: str) -> DataFrame:
     """Find the categorical fields whose values differ only by case or padding."""
-    return values.case_drift(raw_records(spark, location))
+    return values.case_drift(_frequencies(spark, location, values.CATEGORICAL_FIELDS))
 
 
 def profile_value_counts(spark: SparkSession, location: str) -> DataFrame:
     """List every spelling of status, store type and payment method with its frequency."""
-    return values.spellings(raw_records(spark, location))
+    return values.spellings(_frequencies(spark, location, values.LABEL_FIELDS))
 
 
 def profile_numeric_text(spark: SparkSession, location: str) -> DataFrame:
     """Show what stands in the numeric fields that is not a plain number."""
-    return numbers.notation(raw_records(spark, location))
+    return numbers.notation(values.cells(raw_records(spark, location), numbers.DERIVABLE_FIELDS))
 
 
 def profile_na_overlap(spark: SparkSession, location: str) -> DataFrame:
     """Check whether gaps in quantity, price and total fall in the same records."""
-    return numbers.gap_overlap(raw_records(spark, location))
+    return numbers.gap_overlap(numbers.tally_outcomes(raw_records(spark, location), numbers.gap_test()))
 
 
 def profile_ranges(spark: SparkSession, location: str) -> DataFrame:
     """Find the minimum, exact median and maximum of each amount field."""
-    return numbers.ranges(raw_records(spark, location))
+    return numbers.ranges(_frequencies(spark, location, numbers.AMOUNT_FIELDS))
 
 
 def profile_outliers(spark: SparkSession, location: str) -> DataFrame:
     """Count implausible quantities, discounts and prices, overall and by status."""
-    return numbers.implausible_values(raw_records(spark, location))
+    outcomes = numbers.tally_outcomes(raw_records(spark, location), numbers.plausibility_tests())
+    return numbers.implausible_values(materialize(outcomes))
 
 
 def profile_identities(spark: SparkSession, location: str) -> DataFrame:
     """Test whether delivered price, total and tax agree with each other, overall and by status."""
-    return numbers.identities(raw_records(spark, location))
+    outcomes = numbers.tally_outcomes(raw_records(spark, location), *numbers.identity_tests())
+    return numbers.identities(materialize(outcomes))
 
 
 def profile_customers(spark: SparkSession, location: str) -> DataFrame:
     """Summarise the customer fields and their conflicts without showing a personal value."""
-    return customers.customer_summary(raw_records(spark, location))
+    variants = dependencies.pair_frequencies(raw_records(spark, location), customers.CUSTOMER_PAIRS)
+    return customers.customer_summary(_frequencies(spark, location, customers.CUSTOMER_FIELDS), variants)
 
 
 def profile_email_domains(spark: SparkSession, location: str) -> DataFrame:
     """Count the records per e-mail domain, and the malformed addresses without revealing them."""
-    return customers.email_domains(raw_records(spark, location))
+    return customers.email_domains(values.cells(raw_records(spark, location), ["customer_email"]))
 
 
 def approx_profile_cardinality(spark: SparkSession, location: str) -> DataFrame:
@@ -126,3 +148,8 @@ def profile_missing_together(spark: SparkSession, location: str) -> DataFrame:
 def profile_field_conflicts(spark: SparkSession, location: str) -> DataFrame:
     """Count the records whose customer, promotion and discount fields do not go together."""
     return conflicts.field_conflicts(raw_records(spark, location))
+
+
+def compare_delivery_to_history(spark: SparkSession, location: str) -> DataFrame:
+    """Measure how far each field of each waiting file departs from the raw layer, to catch a source that changed."""
+    return drift.field_drift(waiting_delivery(Warehouse(spark, location)).records(), raw_records(spark, location))

@@ -4,22 +4,58 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from os import PathLike
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
+from tillhouse.functions.text import strip
 from tillhouse.operators.reshape import for_each_label, rows_of, stack
 from tillhouse.profiling import customers, dates, dependencies, keys, numbers, values
+from tillhouse.profiling.customers import CUSTOMER_PAIRS
+from tillhouse.profiling.dependencies import EXPECTED_PAIRS, Pair
+from tillhouse.schema import DELIVERED_FIELDS
 from tillhouse.session import side_by_side
 from tillhouse.sources.files import FileSystem
+from tillhouse.sources.raw import spread_records
+from tillhouse.sources.scratch import materialize, scratch_scope
 
 REPORT_FILE = "findings.md"
-ROWS_SHOWN = 50
-CELL_WIDTH = 120
+# A longer section is written by the executors, to Markdown files of its own to which the report points.
+INLINE_ROWS = 1000
 
 # Staff names are personal data too, so their competing spellings are counted but not listed.
-_IMPERSONAL_PAIRS = [pair for pair in dependencies.EXPECTED_PAIRS if "sales_staff_name" not in pair]
+_IMPERSONAL_PAIRS = [pair for pair in EXPECTED_PAIRS if "sales_staff_name" not in pair]
+_COUNTED_PAIRS = list(dict.fromkeys([*EXPECTED_PAIRS, *CUSTOMER_PAIRS]))
+
+
+class Scans(NamedTuple):
+    """The records, and three stored summaries of them from which all but three sections are derived."""
+
+    records: DataFrame
+    values: DataFrame
+    pairs: DataFrame
+    outcomes: DataFrame
+
+    @classmethod
+    def of(cls, records: DataFrame) -> "Scans":
+        spread = spread_records(records)
+
+        def outcomes() -> DataFrame:
+            tests = numbers.gap_test(), numbers.plausibility_tests(), *numbers.identity_tests()
+            return materialize(numbers.tally_outcomes(records, *tests))
+
+        summaries = side_by_side(
+            records.sparkSession,
+            lambda: materialize(values.frequencies(keys.with_content(spread), ["content", *DELIVERED_FIELDS])),
+            lambda: materialize(dependencies.pair_frequencies(spread, _COUNTED_PAIRS)),
+            outcomes,
+        )
+        return cls(records, *summaries)
+
+    def variants(self, pairs: Sequence[Pair]) -> DataFrame:
+        return dependencies.of_pairs(self.pairs, _COUNTED_PAIRS, pairs)
 
 
 @dataclass(frozen=True)
@@ -27,33 +63,61 @@ class Section:
     """A profile with its heading, and the SQL expressions by which its rows are sorted for reading."""
 
     heading: str
-    profile: Callable[[DataFrame], DataFrame]
+    profile: Callable[[Scans], DataFrame]
     order: Sequence[str] = ()
 
 
 SECTIONS = {
-    "columns": Section("Shape, completeness and cardinality", values.completeness, ["-null_rows", "column_name"]),
-    "candidate_keys": Section("Candidate keys", keys.candidate_keys),
-    "invoice_conflicts": Section("Keys: is an invoice a basket?", keys.invoice_conflicts, ["attribute"]),
-    "key_formats": Section("Key formats", keys.key_formats, ["column_name"]),
-    "dependencies": Section("Dependencies", dependencies.check_dependencies, ["key_column", "attribute"]),
+    "columns": Section(
+        "Shape, completeness and cardinality",
+        lambda scans: values.completeness(scans.values),
+        ["-null_rows", "column_name"],
+    ),
+    "candidate_keys": Section("Candidate keys", lambda scans: keys.candidate_keys(scans.values)),
+    "invoice_conflicts": Section(
+        "Keys: is an invoice a basket?", lambda scans: keys.invoice_conflicts(scans.records), ["attribute"]
+    ),
+    "key_formats": Section("Key formats", lambda scans: keys.key_formats(scans.values), ["column_name"]),
+    "dependencies": Section(
+        "Dependencies",
+        lambda scans: dependencies.check_dependencies(scans.variants(EXPECTED_PAIRS)),
+        ["key_column", "attribute"],
+    ),
     "alias_variants": Section(
         "Dependencies: competing values",
-        partial(dependencies.alias_variants, pairs=_IMPERSONAL_PAIRS),
+        lambda scans: dependencies.alias_variants(scans.variants(_IMPERSONAL_PAIRS), _IMPERSONAL_PAIRS),
         ["-row_count", "attribute", "key_value", "variant"],
     ),
-    "date_formats": Section("Dates: formats", dates.date_shapes, ["-row_count"]),
-    "date_order": Section("Dates: day or month first", dates.day_month_order, ["source_file", "separator"]),
-    "time_span": Section("Time span", dates.time_span, ["month"]),
-    "categorical_drift": Section("Categories: case drift", values.case_drift, ["column_name"]),
-    "value_counts": Section("Categories: spellings", values.spellings, ["-row_count", "column_name", "value"]),
-    "numeric_text": Section("Numbers: notation", numbers.notation, ["column_name"]),
-    "na_overlap": Section("Numbers: gaps", numbers.gap_overlap),
-    "ranges": Section("Numbers: ranges", numbers.ranges, ["column_name"]),
-    "outliers": Section("Numbers: implausible values", numbers.implausible_values, ["-row_count", "status"]),
-    "identities": Section("Arithmetic", numbers.identities, ["NOT is_total", "-testable", "identity"]),
-    "customers": Section("Customers", customers.customer_summary),
-    "email_domains": Section("Customers: e-mail domains", customers.email_domains, ["-row_count", "domain"]),
+    "date_formats": Section(
+        "Dates: formats", lambda scans: dates.date_shapes(scans.records, scans.values), ["-row_count"]
+    ),
+    "date_order": Section(
+        "Dates: day or month first", lambda scans: dates.day_month_order(scans.records), ["source_file", "separator"]
+    ),
+    "time_span": Section("Time span", lambda scans: dates.time_span(scans.values), ["month"]),
+    "categorical_drift": Section(
+        "Categories: case drift", lambda scans: values.case_drift(scans.values), ["column_name"]
+    ),
+    "value_counts": Section(
+        "Categories: spellings", lambda scans: values.spellings(scans.values), ["-row_count", "column_name", "value"]
+    ),
+    "numeric_text": Section("Numbers: notation", lambda scans: numbers.notation(scans.values), ["column_name"]),
+    "na_overlap": Section("Numbers: gaps", lambda scans: numbers.gap_overlap(scans.outcomes)),
+    "ranges": Section("Numbers: ranges", lambda scans: numbers.ranges(scans.values), ["column_name"]),
+    "outliers": Section(
+        "Numbers: implausible values",
+        lambda scans: numbers.implausible_values(scans.outcomes),
+        ["-row_count", "status"],
+    ),
+    "identities": Section(
+        "Arithmetic", lambda scans: numbers.identities(scans.outcomes), ["NOT is_total", "-testable", "identity"]
+    ),
+    "customers": Section(
+        "Customers", lambda scans: customers.customer_summary(scans.values, scans.variants(CUSTOMER_PAIRS))
+    ),
+    "email_domains": Section(
+        "Customers: e-mail domains", lambda scans: customers.email_domains(scans.values), ["-row_count", "domain"]
+    ),
 }
 
 # Each headline figure is the sum of an expression over one stored section, so it cannot disagree with the report.
@@ -72,29 +136,31 @@ HEADLINES = {
 }
 
 
+@scratch_scope()
 def write_report(records: DataFrame, folder: str | PathLike) -> DataFrame:
     """Profile delivered records into a new or empty folder, and return the headline figures.
 
-    The report shows the start of long sections; the tables beside it are complete. No customer name or e-mail
-    address is written anywhere.
+    The records are scanned six times for the 18 sections, each of which is written whole, as Markdown and as Parquet.
+    No customer name or e-mail address is written anywhere.
     """
     spark, folder = records.sparkSession, str(folder)
     files = FileSystem(spark, folder)
     if files.entries(folder):
         raise FileExistsError(f"{folder} is not empty")
+    scans = Scans.of(records)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     def run(name: str, section: Section) -> tuple[DataFrame, str]:
-        table = store(name, section.profile(records))
-        return table, _render(name, section.heading, table, section.order)
+        table = store(name, section.profile(scans))
+        return table, _render(folder, name, section.heading, table, section.order)
 
     tables, texts = zip(*side_by_side(spark, *(partial(run, *entry) for entry in SECTIONS.items())))
     headlines = store("headlines", _headlines(dict(zip(SECTIONS, tables))))
-    parts = ["# Profile of the delivery", _render("headlines", "Headline figures", headlines, ["metric"]), *texts]
-    files.write_text(f"{folder}/{REPORT_FILE}", "\n\n".join(parts) + "\n")
+    summary = _render(folder, "headlines", "Headline figures", headlines, ["metric"])
+    files.write_text(f"{folder}/{REPORT_FILE}", "\n\n".join(["# Profile of the delivery", summary, *texts]) + "\n")
     return headlines
 
 
@@ -109,20 +175,21 @@ def _headlines(tables: Mapping[str, DataFrame]) -> DataFrame:
     return for_each_label(sums, "metric", [metric for metrics in HEADLINES.values() for metric in metrics])
 
 
-def _render(name: str, heading: str, table: DataFrame, order: Sequence[str]) -> str:
-    rows = (table.orderBy(*map(F.expr, order)) if order else table).take(ROWS_SHOWN + 1)
-    lines = [table.columns, ["---"] * len(table.columns), *(map(_cell, row) for row in rows[:ROWS_SHOWN])]
-    text = f"## {heading}\n\n" + "\n".join(f"| {' | '.join(cells)} |" for cells in lines)
-    return text + (f"\n\nThe first {ROWS_SHOWN} rows; all are in `{name}/`." if len(rows) > ROWS_SHOWN else "")
-
-
-def _cell(value: object) -> str:
-    if value is None:
-        return ""
-    if isinstance(value, float):
-        return f"{value:.10g}"
-    text = str(value)
-    if text != text.strip() or not text.isprintable():
-        text = repr(text)
-    shortened = text if len(text) <= CELL_WIDTH else f"{text[:CELL_WIDTH]}…"
-    return shortened.replace("|", r"\|")
+def _render(folder: str, name: str, heading: str, table: DataFrame, order: Sequence[str]) -> str:
+    """The section's part of the report."""
+    header = "\n".join(f"| {' | '.join(cells)} |" for cells in (table.columns, ["---"] * len(table.columns)))
+    line = F.format_string("| %s |", F.concat_ws(" | ", *(_cell(*column) for column in table.dtypes)))
+    lines = (table.orderBy(*map(F.expr, order)) if order else table).select(line)
+    first = [text for [text] in lines.take(INLINE_ROWS + 1)]
+    if len(first) <= INLINE_ROWS:
+        return "\n".join([f"## {heading}\n", header, *first])
+    lines.write.text(f"{folder}/{name}.md")
+    return f"## {heading}\n\n{header}\n\nAll {table.count():,} rows are in `{name}.md/`, in the order of its files."
+
+
+def _cell(name: str, kind: str) -> Column:
+    """Text with padding or invisible characters is quoted, since these are often the finding."""
+    text = (F.round(name, 6) if kind == "double" else F.col(name)).cast("string")
+    quoted = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    is_plain = (text == strip(text)) & ~text.rlike(r"\p{C}")
+    return F.coalesce(F.replace(F.when(is_plain, text).when(~is_plain, quoted), F.lit("|"), F.lit(r"\|")), F.lit(""))

@@ -20,6 +20,7 @@ from tillhouse.profiling.keys import BASKET_FIELDS
 from tillhouse.profiling.numbers import AMOUNT_FIELDS, DERIVABLE_FIELDS
 from tillhouse.profiling.values import CATEGORICAL_FIELDS, LABEL_FIELDS
 from tillhouse.schema import DELIVERED_FIELDS
+from tillhouse.sources.sql import CSV_READ_RECORDS
 
 _DELIVERED = "(SELECT source_file, source_line_no, {} FROM sales_raw)".format(
     ", ".join(f"nullif({name}, '') AS {name}" for name in DELIVERED_FIELDS)
@@ -248,3 +249,41 @@ UNION ALL SELECT 'total_mismatches', mismatches FROM ({PROFILE_IDENTITIES}) WHER
 UNION ALL SELECT 'distinct_ids', distinct_ids FROM customers
 UNION ALL SELECT 'malformed_emails', malformed_emails FROM customers
 """
+
+
+def _distance(trait: str) -> str:
+    """Half the summed differences of the shares; what only the baseline has is the rest of its shares."""
+    return f"""
+    SELECT source_file, own.column_name,
+        (sum(abs(own.part - coalesce(usual.part, 0))) + 1 - coalesce(sum(usual.part), 0)) / 2 AS distance,
+        {total("if(usual.part IS NULL AND own.trait IS NOT NULL, own.n, 0)")} AS unseen
+    FROM (
+        SELECT source_file, column_name, {trait} AS trait, count(*) AS n,
+            n / sum(n) OVER (PARTITION BY source_file, column_name) AS part
+        FROM arrived GROUP BY 1, 2, 3
+    ) own LEFT JOIN (
+        SELECT column_name, {trait} AS trait, count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS part
+        FROM baseline GROUP BY 1, 2
+    ) usual ON own.column_name = usual.column_name AND own.trait IS NOT DISTINCT FROM usual.trait GROUP BY ALL
+    """
+
+
+def _cells(records: str) -> str:
+    names = list(DELIVERED_FIELDS)
+    return f"SELECT source_file, unnest({names}) AS column_name, unnest([{FIELDS}]) AS v FROM {records}"
+
+
+COMPARE_DELIVERY_TO_HISTORY = f"""
+WITH arrived AS MATERIALIZED ({_cells(f"({CSV_READ_RECORDS})")}), baseline AS MATERIALIZED ({_cells(_DELIVERED)}),
+    by_value AS ({_distance("v")}),
+    by_layout AS ({_distance(r"regexp_replace(regexp_replace(v, '[0-9]', '9', 'g'), '\pL+', 'a', 'g')")})
+SELECT source_file, column_name, records, null_share, baseline_null_share, by_value.unseen AS unseen_rows,
+    if(baseline_null_share IS NULL, NULL, by_value.distance) AS value_distance,
+    if(baseline_null_share IS NULL, NULL, by_layout.distance) AS layout_distance
+FROM (
+    SELECT source_file, column_name, count(*) AS records, avg((v IS NULL)::INT) AS null_share FROM arrived GROUP BY ALL
+) LEFT JOIN (
+    SELECT column_name, avg((v IS NULL)::INT) AS baseline_null_share FROM baseline GROUP BY ALL
+) USING (column_name)
+JOIN by_value USING (source_file, column_name) JOIN by_layout USING (source_file, column_name)
+"""

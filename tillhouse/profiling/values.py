@@ -1,6 +1,9 @@
-"""Frequency tables of delivered fields, and the profiles that follow from them directly."""
+"""Frequency tables of delivered fields, and the profiles that follow from them directly.
 
-from collections.abc import Sequence
+A table of `column_name`, `value` and `row_count` is all that most profiles need, so one scan can serve many of them.
+"""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +11,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import share, total
 from tillhouse.functions.text import empty_to_null, fold, has_value
 from tillhouse.operators.reshape import for_each_label, name_at, rows_of
-from tillhouse.operators.sizing import one_task_per_core
 from tillhouse.schema import DELIVERED_FIELDS
 from tillhouse.sources.raw import spread_records
 
@@ -29,19 +31,31 @@ LABEL_FIELDS = ("transaction_status", "store_type", "payment_method")
 
 # 2**14 registers give a standard error of 0.8%.
 SKETCH_PRECISION = 14
+# The sketches of all tasks are merged in so many groups first, so that no task has to merge them all.
+SKETCH_GROUPS = 256
+
+
+def cells(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Like `frequencies`, but with a row per occurrence and no shuffle, for profiles that only sum `row_count`."""
+    values = {name: {"value": empty_to_null(F.col(name)), "row_count": F.lit(1).cast("bigint")} for name in fields}
+    return records.select(rows_of("column_name", values))
 
 
 def frequencies(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """`row_count` per `column_name` and distinct `value`, null included, for all the fields in one scan."""
-    cells = records.select(F.posexplode(F.array(*fields)).alias("field_no", "text"))
-    counts = cells.groupBy("field_no", empty_to_null(F.col("text")).alias("value")).agg(F.count("*").alias("row_count"))
+    texts = records.select(F.posexplode(F.array(*fields)).alias("field_no", "text"))
+    counts = texts.groupBy("field_no", empty_to_null(F.col("text")).alias("value")).agg(F.count("*").alias("row_count"))
     return counts.select(name_at(fields, "field_no").alias("column_name"), "value", "row_count")
 
 
-def completeness(records: DataFrame, fields: Sequence[str] = DELIVERED_FIELDS) -> DataFrame:
-    """Nulls and the exact number of distinct values per field."""
+def of_fields(counts: DataFrame, fields: Iterable[str]) -> DataFrame:
+    return counts.where(F.col("column_name").isin(*fields))
+
+
+def completeness(distinct_values: DataFrame, fields: Sequence[str] = DELIVERED_FIELDS) -> DataFrame:
+    """Nulls and the exact number of distinct values per field, from their `frequencies`."""
     counts = (
-        frequencies(spread_records(records), fields)
+        of_fields(distinct_values, fields)
         .groupBy("column_name")
         .agg(
             F.sum("row_count").alias("total_rows"),
@@ -60,19 +74,21 @@ def completeness(records: DataFrame, fields: Sequence[str] = DELIVERED_FIELDS) -
 
 def estimated_cardinality(records: DataFrame, fields: Sequence[str] = DELIVERED_FIELDS) -> DataFrame:
     """Distinct values per field from HyperLogLog sketches. Only the sketches are shuffled, never a value."""
-
-    def measures(name: str) -> dict[str, Column]:
-        value = empty_to_null(F.col(name))
-        sketch = F.hll_sketch_agg(value, SKETCH_PRECISION)
-        return {"non_null_rows": F.count(value), "approx_distinct": F.hll_sketch_estimate(sketch)}
-
-    return one_task_per_core(records).agg(rows_of("column_name", {name: measures(name) for name in fields}))
-
-
-def case_drift(records: DataFrame, fields: Sequence[str] = CATEGORICAL_FIELDS) -> DataFrame:
-    """Whether a field has values that differ only by case or padding."""
+    values = {name: empty_to_null(F.col(name)) for name in fields}
+    sketches = (F.hll_sketch_agg(value, SKETCH_PRECISION).alias(name) for name, value in values.items())
+    counts = (F.count(value).alias(f"{name}_rows") for name, value in values.items())
+    merged = {
+        name: {"non_null_rows": total(f"{name}_rows"), "approx_distinct": F.hll_sketch_estimate(F.hll_union_agg(name))}
+        for name in fields
+    }
+    groups = records.groupBy(F.spark_partition_id() % SKETCH_GROUPS).agg(*sketches, *counts)
+    return groups.agg(rows_of("column_name", merged))
+
+
+def case_drift(distinct_values: DataFrame, fields: Sequence[str] = CATEGORICAL_FIELDS) -> DataFrame:
+    """Whether a field has values that differ only by case or padding, from their `frequencies`."""
     counts = (
-        frequencies(records, fields)
+        of_fields(distinct_values, fields)
         .groupBy("column_name")
         .agg(F.count("value").alias("distinct_raw"), F.count_distinct(fold(F.col("value"))).alias("distinct_folded"))
     )
@@ -80,9 +96,9 @@ def case_drift(records: DataFrame, fields: Sequence[str] = CATEGORICAL_FIELDS) -
     return for_each_label(counts, "column_name", fields).withColumn("has_drift", has_drift)
 
 
-def spellings(records: DataFrame, fields: Sequence[str] = LABEL_FIELDS) -> DataFrame:
-    """Every delivered spelling of each field, most frequent first."""
-    return frequencies(records, fields).orderBy("column_name", F.desc("row_count"))
+def spellings(distinct_values: DataFrame, fields: Sequence[str] = LABEL_FIELDS) -> DataFrame:
+    """Every delivered spelling of each field, most frequent first, from their `frequencies`."""
+    return of_fields(distinct_values, fields).orderBy("column_name", F.desc("row_count"))
 
 
 def missing_together(records: DataFrame, fields: Sequence[str] = DELIVERED_FIELDS) -> DataFrame:
