@@ -45,6 +45,7 @@ CASES: dict[Callable, tuple[str, list[str]]] = {
         if callable(query) and hasattr(sql, name.upper())
     },
     plans.extract_batch_ledger: (plans_sql.EXTRACTED_FILES, ["batch_id"]),
+    plans.warehouse_refused_delivery: (plans_sql.REPEATED_RUNS, ["batch_id"]),
     plans.quarantine_records: (plans_sql.QUARANTINED, ["reason_detail", "payload"]),
     plans.upsert_dim_supplier: (plans_sql.MERGED_SUPPLIERS, ["supplier_key"]),
     plans.upsert_dim_product: (plans_sql.MERGED_PRODUCTS, ["product_key", "supplier_key"]),

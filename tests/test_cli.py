@@ -1,5 +1,6 @@
 """The command line, step by step."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import csv_text
@@ -23,19 +24,28 @@ def test_one_job_after_the_other(tillhouse, tmp_path):
     salt.write_text("pepper\n")
     settings = ("--outlier-threshold", 50, "--salt-file", salt)
 
-    tillhouse("init", warehouse)
+    tillhouse(*settings, "init", warehouse)
     assert "sales_raw is empty" in tillhouse("transform", warehouse, status=1)
     assert "succeeded" in tillhouse("extract", export, warehouse)
-    assert "2 rows staged, 0 of them flagged" in tillhouse(*settings, "transform", warehouse)
-    assert "fact_sales" in tillhouse(*settings, "load", warehouse)
+    summary = tillhouse("transform", warehouse, "--batch", 77)
+    assert "2 rows staged, 0 of them flagged" in summary and "pct_of_staging" in summary
+    summary = tillhouse("load", warehouse)
+    assert "fact_sales" in summary and "unknown_rows" in summary
     tillhouse("compact", warehouse)
     assert "outcome" in tillhouse("replay", warehouse)
-    assert "0 staged" in tillhouse(*settings, "resume", warehouse)
+    assert "0 staged" in tillhouse("resume", warehouse)
     assert "false" not in tillhouse("validate", warehouse)
     assert "vw_net_revenue" in tillhouse("inspect", warehouse)
     assert "export.csv" not in tillhouse("batches", warehouse, "--limit", 1)
     answer = tillhouse("sql", warehouse, "SELECT customer_name, sum(total_amount) FROM vw_net_revenue GROUP BY 1")
     assert "CUST-" in answer and "288.00" in answer
+    assert "only showing top 3" in tillhouse("sql", warehouse, "SELECT * FROM dim_date", "--limit", 3)
+    tillhouse("sql", warehouse, "SELECT batch_id FROM fact_sales, dim_date", "--output", tmp_path / "answer")
+    assert pq.read_table(tmp_path / "answer")["batch_id"].to_pylist() == [77] * 2 * 1097
+
+    salt.unlink()
+    assert "salt is needed" in tillhouse("resume", warehouse, status=1)
+    assert "2 rows staged" in tillhouse("--reveal-names", "transform", warehouse)
 
 
 def test_a_refused_file_fails_the_command(tillhouse, tmp_path):

@@ -1,26 +1,32 @@
 """The jobs as a team runs them: again and again on one warehouse, and sometimes failing."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables, csv_text, physical_lines
 from tests.support import frame, in_file, raw_frame, record, rows_of, sale_id, write_tables
 from tillhouse import Settings, Warehouse
+from tillhouse.cleansing import quarantine, staging
 from tillhouse.mart.dates import build_calendar, easter_sunday, public_holidays
 from tillhouse.mart.dimensions import ALL_DIMENSIONS, CUSTOMER
+from tillhouse.mart.views import enriched
 from tillhouse.operators import sizing
 from tillhouse.plans import extract, load
 from tillhouse.plans.extract import run_extract
 from tillhouse.plans.ledger import open_batch
 from tillhouse.plans.load import load_dimensions, load_fact, run_load
+from tillhouse.plans.repair import KEY_REPAIRS, run_repair
 from tillhouse.plans.replay import run_replay
-from tillhouse.plans.run import catch_up, load_folder
+from tillhouse.plans.run import RefusedDeliveryError, catch_up, load_delivery, load_folder
 from tillhouse.plans.setup import prepare
-from tillhouse.plans.transform import MAX_LISTED_FILES, run_transform, whole_files
+from tillhouse.plans.stored_settings import stop_pseudonymizing, stored_settings
+from tillhouse.plans.transform import run_transform
 from tillhouse.quality.constraints import check_tables
 from tillhouse.quality.orphans import mart_orphans
 from tillhouse.quality.validation import validate
@@ -38,6 +44,7 @@ from tillhouse.schema import (
     SALES_RAW,
     WAREHOUSE_TABLES,
 )
+from tillhouse.settings import SettingsError
 from tillhouse.sources.delivery import Delivery
 from tillhouse.sources.raw import land
 from tillhouse.sources.warehouse import EmptyLayerError
@@ -114,10 +121,62 @@ def test_step_by_step_equals_all_at_once(spark, warehouse):
     assert contents(warehouse) == step_by_step
 
 
-def test_a_flood_of_files_is_selected_by_its_range(spark):
-    raw = spark.range(3 * MAX_LISTED_FILES).selectExpr("id", "format_string('%05d.csv', id) AS source_file")
-    assert rows_of(whole_files(raw, raw.where("id IN (3, 5)")), "id") == [(3,), (5,)]
-    assert rows_of(whole_files(raw, raw.where("id % 2 = 1"))) == rows_of(raw.where("id > 0"))
+def test_a_flood_of_files_stages_no_old_row_again(spark, warehouse):
+    def deliver(numbers: range, batch_id: int) -> int:
+        land(warehouse, raw_frame(spark, *(in_file(f"{number:05}.csv", record(number)) for number in numbers)))
+        return run_transform(warehouse, batch_id=batch_id).staged
+
+    warehouse.create(SALES_RAW)
+    assert (deliver(range(1, 20, 2), 7), deliver(range(0, 2002, 2), 8), deliver(range(0), 9)) == (10, 1001, 0)
+    assert rows_of(warehouse.read(SALES_CLEAN).groupBy("batch_id").count()) == [(7, 10), (8, 1001)]
+
+
+def test_a_small_load_merges_only_its_members_and_equals_a_rebuild(spark, warehouse, no_broadcasts):
+    def deliver(name: str, *records: dict) -> dict[str, tuple]:
+        land(warehouse, raw_frame(spark, in_file(name, *records)))
+        run_transform(warehouse)
+        return {row[0]: row[1:] for row in rows_of(run_load(warehouse), "table_name", "rows_inserted", "rows_updated")}
+
+    warehouse.create(SALES_RAW)
+    others = [record(number, customer_id=str(number), product_id=str(number)) for number in range(100, 120)]
+    deliver("a.csv", record(1), record(2, customer_loyalty_status="Silber"), *others)
+    # The sale that made customer 30 a gold member turns out to be somebody else's.
+    merged = deliver("b.csv", record(1, customer_id="31"))
+    assert (merged["dim_customer"], merged["dim_product"], merged["fact_sales"]) == ((1, 1), (0, 1), (0, 1))
+    assert rows_of(warehouse.read(DIM_CUSTOMER), "customer_id", "loyalty_status")[1:3] == [(30, "Silber"), (31, "Gold")]
+    step_by_step = contents(warehouse)
+    run_load(warehouse, rebuild=True)
+    assert contents(warehouse) == step_by_step
+
+
+def test_delivered_ids_of_minus_one_rename_no_unknown_member(spark, warehouse):
+    impostor = record(1, customer_id="-1", supplier_id="-1", store_id="-1")
+    walk_in = record(2, customer_id=None, product_id="41", supplier_id=None, store_id="-1")
+    load_delivery(warehouse, delivery_of(spark, {"a.csv": csv_text([impostor, walk_in])}))
+    shown = enriched(warehouse, ["customer_name", "loyalty_status", "supplier_name", "store_name"])
+    assert rows_of(shown) == [("Walk-in", "Unknown", "Unknown", "Unknown")] * 2
+
+
+def test_a_run_of_only_refused_files_fails_in_the_ledger(spark, warehouse):
+    with pytest.raises(RefusedDeliveryError):
+        load_delivery(warehouse, delivery_of(spark, {"a.csv": "", "b.csv": "only,this\n1,2"}))
+    ledger = rows_of(warehouse.read(LOAD_BATCH), "status", "rows_extracted")
+    assert ledger == [("failed: every file was refused: a.csv, b.csv", None)]
+
+
+def test_settings_hold_until_others_are_given_and_pseudonyms_until_they_are_stopped(spark, warehouse):
+    # The salt is made up for the test.
+    private = Settings(quantity_outlier_threshold=1, pseudonymize_customers=True, pseudonym_salt="pepper")
+    warehouse.replace(SALES_RAW, raw_frame(spark, in_file("a.csv", record(1))))
+    run_transform(warehouse, private)
+    assert stored_settings(Warehouse(spark, warehouse.location)) == replace(private, pseudonym_salt=None)
+    for forgetful in (None, Settings()):
+        with pytest.raises(SettingsError):
+            run_transform(warehouse, forgetful)
+    assert rows_of(warehouse.read(SALES_CLEAN).selectExpr("left(customer_name, 5)")) == [("CUST-",)]
+    stop_pseudonymizing(warehouse)
+    run_transform(warehouse)
+    assert rows_of(warehouse.read(SALES_CLEAN), "customer_name", "dq_flags") == [("Ada Testperson", 2)]
 
 
 def test_changed_settings_reach_old_rows(spark, warehouse):
@@ -164,10 +223,10 @@ def test_keys_stay_and_new_ones_rise_above_all_in_use(taken_over, configure, mon
 def test_dimensions_are_published_together(taken_over, monkeypatch):
     real = load.load_dimension
 
-    def fail_on_customers(warehouse, dimension):
+    def fail_on_customers(warehouse, dimension, *more):
         if dimension is CUSTOMER:
             raise OSError("disk full")
-        return real(warehouse, dimension)
+        return real(warehouse, dimension, *more)
 
     before = contents(taken_over)
     monkeypatch.setattr(load, "load_dimension", fail_on_customers)
@@ -228,6 +287,37 @@ def test_replayed_records_reach_staging_without_undoing_corrections(spark, wareh
     assert rows_of(warehouse.read(SALES_CLEAN), "total_amount") == [(Decimal(18),), (Decimal(27),)]
 
 
+def test_a_replay_brings_a_record_that_is_in_raw_already_into_the_fact(spark, warehouse, monkeypatch):
+    warehouse.create(SALES_RAW)
+    land(warehouse, raw_frame(spark, in_file("a.csv", record(1), record(2), record(3, store_id="9"))))
+    with monkeypatch.context() as stricter_rule:
+        for module in (quarantine, staging):
+            stricter_rule.setattr(module, "defect", lambda: F.when(F.col("store_id") == 9, "CLOSED_STORE"))
+        catch_up(warehouse)
+    assert rows_of(run_replay(warehouse), "outcome") == [("RECOVERED",)]
+    catch_up(Warehouse(spark, warehouse.location))
+    warehouse.refresh()
+    assert rows_of(warehouse.read(FACT_SALES), "batch_id") == [(1,), (1,), (2,)]
+    loaded = contents(warehouse)
+    assert run_replay(warehouse).isEmpty() and catch_up(warehouse).rows_staged == 0
+    assert contents(warehouse) == loaded
+
+
+def test_a_repair_shows_every_sale_and_keeps_the_replaced_keys(taken_over):
+    orphan_rows = sum(rows for [rows] in rows_of(mart_orphans(taken_over), "orphan_rows"))
+    assert run_repair(taken_over).count() == orphan_rows > 0
+    assert ("fact_sales", "store_key", 7) in rows_of(taken_over.read(KEY_REPAIRS).drop("row_key", "repaired_at"))
+    assert enriched(taken_over).count() == taken_over.read(FACT_SALES).count()
+    version = taken_over.version
+    assert run_repair(taken_over).isEmpty() and taken_over.version == version
+
+
+def test_repeats_are_counted_in_a_raw_layer_without_hashes(spark, warehouse):
+    warehouse.replace(SALES_RAW, raw_frame(spark, in_file("a.csv", record(1), record(2), record(1))))
+    failed = rows_of(check_tables(warehouse, [SALES_RAW]).where("NOT passed"), "check_name", "observed")
+    assert failed == [("sales_raw.row_hash_not_null", 3), ("sales_raw.row_hash_unique", 1)]
+
+
 def test_broken_constraints_are_counted(spark, warehouse):
     stores = [{"store_key": 1, "store_id": number, "is_placeholder": False} for number in range(3)]
     warehouse.replace(DIM_STORE, frame(spark, DIM_STORE, stores))

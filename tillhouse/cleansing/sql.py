@@ -149,6 +149,9 @@ def _padded_salt(pad: int) -> str:
     return f"unhex('{bytes(byte ^ pad for byte in block).hex()}')"
 
 
+PSEUDONYM = f"""'CUST-' || sha256({_padded_salt(0x5C)}
+    || unhex(sha256({_padded_salt(0x36)} || encode(lower(customer_name)))))[:16]"""
+
 CLEAN_TEXT_FIELDS = f"""
 SELECT source_file, source_line_no, transaction_id, invoice_number, store_name, store_location, district_name,
     postal_code, customer_name, product_name, category, subcategory, brand, department, supplier_name,
@@ -183,8 +186,6 @@ WHERE transaction_id IS NOT NULL AND transaction_date IS NOT NULL AND product_id
 
 PROTECT_CUSTOMER_DATA = f"""
 SELECT source_file, source_line_no,
-    'CUST-' || sha256({_padded_salt(0x5C)}
-        || unhex(sha256({_padded_salt(0x36)} || encode(lower(customer_name)))))[:16] AS customer_pseudonym,
-    email_domain, email_parseable
+    {PSEUDONYM} AS customer_pseudonym, email_domain, email_parseable
 FROM ({typed()})
 """

@@ -3,9 +3,10 @@
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
-from inspect import signature
+from inspect import Parameter, signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,35 +16,40 @@ from tillhouse.plans.extract import run_extract
 from tillhouse.plans.ledger import latest_batches
 from tillhouse.plans.load import run_load
 from tillhouse.plans.replay import run_replay
-from tillhouse.plans.run import catch_up, load_folder
+from tillhouse.plans.run import RefusedDeliveryError, catch_up, load_delivery
 from tillhouse.plans.setup import prepare
+from tillhouse.plans.stored_settings import read_salt, settings_in_force, stop_pseudonymizing, stored_settings
 from tillhouse.plans.transform import run_transform
 from tillhouse.profiling.report import write_report
+from tillhouse.quality.flags import occurring_flags
+from tillhouse.quality.unknown_members import unknown_usage
 from tillhouse.quality.validation import ERROR, validate
-from tillhouse.schema import LOAD_BATCH, WAREHOUSE_TABLES
+from tillhouse.schema import FACT_SALES, LOAD_BATCH, SALES_CLEAN, WAREHOUSE_TABLES
 from tillhouse.session import build_session
-from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.settings import Settings, SettingsError
 from tillhouse.sources.delivery import Delivery
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import EmptyLayerError, MissingTableError, Warehouse
 
-ROWS_SHOWN = 100
+_REFUSALS = EmptyLayerError, MissingTableError, RefusedDeliveryError, SettingsError, FileNotFoundError, FileExistsError
 
 
 class Commands:
     """One method per command. A method returns true if it found something that needs attention."""
 
-    def __init__(self, spark: SparkSession, settings: Settings):
+    def __init__(self, spark: SparkSession, changed_settings: Mapping[str, object], reveal_names: bool):
         self._spark = spark
-        self._settings = settings
+        self._changed_settings = changed_settings
+        self._reveal_names = reveal_names
 
     def init(self, warehouse: str) -> None:
         """create the layers, the calendar and the Unknown members"""
-        prepare(self._open(warehouse), self._settings)
+        prepare(*self._configure(warehouse))
 
     def run(self, source: str, warehouse: str) -> bool:
         """take CSV files through all layers"""
-        report = load_folder(self._spark, source, warehouse, self._settings)
+        opened, settings = self._configure(warehouse)
+        report = load_delivery(opened, Delivery.from_folder(self._spark, source), settings)
         print(report)
         return bool(report.refused_files)
 
@@ -52,18 +58,21 @@ class Commands:
         files = run_extract(self._open(warehouse), Delivery.from_folder(self._spark, source)).files
         return not _show(files).dropna(subset="failure").isEmpty()
 
-    def transform(self, warehouse: str, rebuild: bool) -> None:
+    def transform(self, warehouse: str, rebuild: bool, batch: int | None) -> None:
         """cleanse the raw layer into staging and the quarantine"""
-        report = run_transform(self._open(warehouse), self._settings, rebuild=rebuild)
-        print(f"{report.staged:,} rows staged, {report.flagged:,} of them flagged; {report.quarantined:,} quarantined")
+        opened, settings = self._configure(warehouse)
+        print(run_transform(opened, settings, rebuild=rebuild, batch_id=batch))
+        _show(occurring_flags(opened.read(SALES_CLEAN)))
 
     def load(self, warehouse: str, rebuild: bool) -> None:
         """upsert staging into the dimensions and the fact"""
-        _show(run_load(self._open(warehouse), self._settings, rebuild=rebuild))
+        opened, settings = self._configure(warehouse)
+        _show(run_load(opened, settings, rebuild=rebuild))
+        _show(unknown_usage(opened.read(FACT_SALES)))
 
     def resume(self, warehouse: str, rebuild: bool) -> None:
         """transform and load whatever the raw layer holds, as after a failure"""
-        print(catch_up(self._open(warehouse), self._settings, rebuild=rebuild))
+        print(catch_up(*self._configure(warehouse), rebuild=rebuild))
 
     def replay(self, warehouse: str) -> None:
         """recover the quarantined records that pass today's rules"""
@@ -71,7 +80,7 @@ class Commands:
 
     def validate(self, warehouse: str) -> bool:
         """check the mart and keep the results as history"""
-        results = _show(validate(self._open(warehouse), self._settings))
+        results = _show(validate(*self._configure(warehouse)))
         return not results.where(~results.passed & (results.severity == ERROR)).isEmpty()
 
     def profile(self, source: str, report: str) -> None:
@@ -88,17 +97,28 @@ class Commands:
         """list the tables and views with their row counts"""
         _show(catalog.contents(self._open(warehouse)))
 
-    def batches(self, warehouse: str, limit: int) -> None:
+    def batches(self, warehouse: str, limit: int = 10) -> None:
         """show the latest ledger batches"""
-        _show(latest_batches(self._open(warehouse).read(LOAD_BATCH), limit), limit)
+        _show(latest_batches(self._open(warehouse).read(LOAD_BATCH), limit))
 
-    def sql(self, warehouse: str, statement: str) -> None:
+    def sql(self, warehouse: str, statement: str, limit: int = 100, output: str | None = None) -> None:
         """run Spark SQL on the tables and views"""
         catalog.register(self._open(warehouse))
-        _show(self._spark.sql(statement))
+        result = self._spark.sql(statement)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(limit, truncate=False)
 
     def _open(self, location: str) -> Warehouse:
-        return Warehouse(self._spark, location)
+        return self._configure(location)[0]
+
+    def _configure(self, location: str) -> tuple[Warehouse, Settings]:
+        """The warehouse and its stored settings, into which those on the command line are merged for good."""
+        warehouse = Warehouse(self._spark, location)
+        if self._reveal_names:
+            stop_pseudonymizing(warehouse)
+        return warehouse, settings_in_force(warehouse, replace(stored_settings(warehouse), **self._changed_settings))
 
 
 # How each parameter of a command is given on the command line.
@@ -108,50 +128,60 @@ _ARGUMENTS = {
     "report": ("report", {"help": "a new or empty folder for the report"}),
     "statement": ("statement", {"help": "one SQL query"}),
     "rebuild": ("--rebuild", {"action": "store_true", "help": "process all rows, not only those that are new"}),
-    "limit": ("--limit", {"type": int, "default": 10}),
+    "batch": ("--batch", {"type": int, "metavar": "ID", "help": "tag the rows with this batch id"}),
+    "limit": ("--limit", {"type": int, "metavar": "ROWS", "help": "how many rows to show (default: %(default)s)"}),
+    "output": ("--output", {"metavar": "FOLDER", "help": "write the whole result to this new folder as Parquet"}),
 }
 
 
-def _show(rows: DataFrame, limit: int = ROWS_SHOWN) -> DataFrame:
-    rows.show(limit, truncate=False)
-    return rows
+def _show(summary: DataFrame) -> DataFrame:
+    """Print all rows of a job's summary."""
+    summary.show(summary.count(), truncate=False)
+    return summary
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A store chain's sales warehouse on Spark.")
-    parser.add_argument("--outlier-threshold", type=int, default=DEFAULTS.quantity_outlier_threshold, metavar="UNITS")
-    parser.add_argument("--salt-file", type=Path, help="replace customer names by pseudonyms keyed with its text")
-    parser.add_argument("--calendar-start", type=date.fromisoformat, default=DEFAULTS.calendar_start, metavar="DAY")
-    parser.add_argument("--calendar-end", type=date.fromisoformat, default=DEFAULTS.calendar_end, metavar="DAY")
+    settings = parser.add_argument_group("settings", "They are stored with the warehouse and hold for later commands.")
+    settings.add_argument("--outlier-threshold", type=int, metavar="UNITS")
+    settings.add_argument("--calendar-start", type=date.fromisoformat, metavar="DAY")
+    settings.add_argument("--calendar-end", type=date.fromisoformat, metavar="DAY")
+    names = settings.add_mutually_exclusive_group()
+    names.add_argument("--salt-file", type=Path, help="replace customer names by pseudonyms keyed with its text")
+    names.add_argument("--reveal-names", action="store_true", help="give up the pseudonyms and use real names again")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, method in vars(Commands).items():
         if not name.startswith("_"):
             command = commands.add_parser(name, help=method.__doc__)
-            for flag, options in map(_ARGUMENTS.get, _parameters(name)):
-                command.add_argument(flag, **options)
+            for parameter in _parameters(name):
+                flag, options = _ARGUMENTS[parameter.name]
+                default = {} if parameter.default is parameter.empty else {"default": parameter.default}
+                command.add_argument(flag, **options, **default)
     return parser
 
 
-def _parameters(command: str) -> list[str]:
-    return list(signature(getattr(Commands, command)).parameters)[1:]
+def _parameters(command: str) -> list[Parameter]:
+    return list(signature(getattr(Commands, command)).parameters.values())[1:]
 
 
-def _settings(given: argparse.Namespace) -> Settings:
-    return Settings(
-        quantity_outlier_threshold=given.outlier_threshold,
-        pseudonymize_customers=bool(given.salt_file),
-        pseudonym_salt=given.salt_file.read_text().strip() if given.salt_file else DEFAULTS.pseudonym_salt,
-        calendar_start=given.calendar_start,
-        calendar_end=given.calendar_end,
-    )
+def _changed_settings(given: argparse.Namespace) -> dict[str, object]:
+    settings = {
+        "quantity_outlier_threshold": given.outlier_threshold,
+        "calendar_start": given.calendar_start,
+        "calendar_end": given.calendar_end,
+    }
+    if given.salt_file:
+        salt_file = str(given.salt_file.resolve())
+        settings |= {"pseudonymize_customers": True, "salt_file": salt_file, "pseudonym_salt": read_salt(salt_file)}
+    return {name: value for name, value in settings.items() if value is not None}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
-        command = getattr(Commands(build_session(), _settings(given)), given.command)
-        return int(bool(command(*(getattr(given, name) for name in _parameters(given.command)))))
-    except (EmptyLayerError, MissingTableError, FileNotFoundError, FileExistsError) as problem:
+        command = getattr(Commands(build_session(), _changed_settings(given), given.reveal_names), given.command)
+        return int(bool(command(*(getattr(given, parameter.name) for parameter in _parameters(given.command)))))
+    except _REFUSALS as problem:
         print(f"tillhouse: {problem}", file=sys.stderr)
         return 1

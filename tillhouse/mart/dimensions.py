@@ -5,14 +5,15 @@ from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cleansing.fields import NO_DEPARTMENT
 from tillhouse.functions.rules import Flag, has_flag
-from tillhouse.operators.keys import fresh_key
+from tillhouse.operators.keys import absent_from, fresh_key, narrowed_to
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import first_per_key
+from tillhouse.operators.reshape import stack
 from tillhouse.schema import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, DIM_SUPPLIER, FACT_SALES, SALES_CLEAN, UNKNOWN, Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -69,15 +70,18 @@ FACT_DIMENSIONS = (STORE, PRODUCT, CUSTOMER)
 ALL_DIMENSIONS = (SUPPLIER, *FACT_DIMENSIONS)
 
 
-def staged_members(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    """One row of id and attributes for each member of the dimension that staging names."""
+def staged_members(warehouse: Warehouse, dimension: Dimension, ids: DataFrame | None = None) -> DataFrame:
+    """One row of id and attributes for each member of the dimension that staging names, or for those among `ids`."""
     extract = {
         SUPPLIER: _suppliers,
         PRODUCT: lambda staged: _products(staged, warehouse.read(DIM_SUPPLIER)),
         STORE: _stores,
         CUSTOMER: _customers,
     }
-    return extract[dimension](warehouse.read(SALES_CLEAN))
+    staging = warehouse.read(SALES_CLEAN)
+    if ids is None:
+        return extract[dimension](staging)
+    return extract[dimension](narrowed_to(staging, ids)).join(ids, dimension.id, "left_semi")
 
 
 def _best_rows(staged: DataFrame, id_column: str, *preferred: str) -> DataFrame:
@@ -121,18 +125,19 @@ def _customers(staged: DataFrame) -> DataFrame:
     return customers.select(CUSTOMER.id, *CUSTOMER.attributes).fillna(defaults)
 
 
-def merge_members(dimension: Dimension, stored: DataFrame, incoming: DataFrame, highest_key: Column) -> DataFrame:
-    """The dimension after the upsert, with `is_new` and `is_updated`. New members get keys that rise with the id."""
-    is_staged, is_stored = F.col("staged").isNotNull(), F.col(dimension.key).isNotNull()
+def merge_members(dimension: Dimension, stored: DataFrame, incoming: DataFrame, highest_key: int) -> DataFrame:
+    """The stored members with the incoming values, and the new ones, told apart by `is_new` and `is_updated`.
+
+    Only the new members are sorted, to get keys that rise with the id. The Unknown member stands for every walk-in and
+    every missing supplier, so a delivered id of -1 does not rename it. Only a product with that id is taken as real.
+    """
+    is_staged = F.col("staged").isNotNull()
+    takes_values = is_staged if dimension is PRODUCT else is_staged & (F.col(dimension.id) != UNKNOWN)
     updates = incoming.select(dimension.id, F.struct(*dimension.attributes).alias("staged"))
     overwritten = {
-        name: F.when(is_staged, F.col("staged")[name]).otherwise(F.col(name)) for name in dimension.attributes
+        name: F.when(takes_values, F.col("staged")[name]).otherwise(F.col(name)) for name in dimension.attributes
     }
-    initial = {name: F.when(is_stored, F.col(name)).otherwise(value) for name, value in dimension.set_on_insert.items()}
-    return (
-        stored.join(updates, dimension.id, "full")
-        .withColumns({**overwritten, **initial, "is_new": ~is_stored, "is_updated": is_staged & is_stored})
-        .drop("staged")
-        .orderBy(dimension.id)
-        .withColumn(dimension.key, F.coalesce(dimension.key, fresh_key(highest_key)))
-    )
+    old = stored.join(updates, dimension.id, "left").withColumns(overwritten | {"is_updated": is_staged})
+    initial = {name: F.lit(value) for name, value in {**dimension.set_on_insert, "is_new": True}.items()}
+    new = absent_from(incoming, stored, [dimension.id]).orderBy(dimension.id)
+    return stack([old.drop("staged"), new.withColumns(initial | {dimension.key: fresh_key(highest_key)})])

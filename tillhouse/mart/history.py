@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.rules import is_net_revenue
 from tillhouse.mart.dimensions import BEGINNING_OF_TIME, END_OF_TIME, NO_TIER
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import first_per_key
-from tillhouse.schema import Table
+from tillhouse.schema import MONEY, UNKNOWN, Table
 
 CUSTOMER_HISTORY = Table(
     "dim_customer_history",
@@ -19,6 +21,19 @@ CUSTOMER_HISTORY = Table(
         "is_current": "boolean",
     },
 )
+SALES_BY_VERSION = Table(
+    "sales_by_customer_version",
+    "mart",
+    {
+        "transaction_id": "string",
+        "sale_date": "date",
+        "customer_id": "bigint",
+        "version": "int",
+        "tier_at_sale": "string",
+        "current_tier": "string",
+        "net_amount": MONEY,
+    },
+)
 
 
 def tier_history(customers: DataFrame, staged: DataFrame) -> DataFrame:
@@ -52,3 +67,34 @@ def tier_history(customers: DataFrame, staged: DataFrame) -> DataFrame:
             next_change.isNull().alias("is_current"),
         )
     )
+
+
+def all_sales(staged: DataFrame, fact: DataFrame, customers: DataFrame, days: DataFrame) -> DataFrame:
+    """Day, customer id and net amount of every sale, staged or loaded. A staged row stands for the fact's."""
+    net_amount = F.when(is_net_revenue(), F.col("total_amount")).alias("net_amount")
+    waiting = staged.fillna({"customer_id": UNKNOWN}).withColumnRenamed("transaction_date", "sale_date")
+    ids = {"customer_key": customers.select("customer_key", "customer_id")}
+    loaded = (
+        lookup(fact, ids, spread_by="sale_key")
+        .join(staged.select("transaction_id"), "transaction_id", "left_anti")
+        .join(F.broadcast(days.withColumnRenamed("full_date", "sale_date")), "date_key", "left")
+    )
+    columns = ("transaction_id", "sale_date", "customer_id", net_amount)
+    return waiting.select(*columns).union(loaded.select(*columns))
+
+
+def with_customer_version(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the `version` and `tier_at_sale` valid on each `sale_date`, and the customer's `current_tier`.
+
+    A customer's versions, at most one per day, travel as one array. So this is a plain lookup, not a range join that
+    would multiply the sales.
+    """
+    versions = F.sort_array(F.collect_list(F.struct("version", "loyalty_status", "valid_from", "valid_to")))
+    per_customer = history.groupBy("customer_id").agg(versions.alias("versions"))
+    valid = F.get(F.filter("versions", lambda each: F.col("sale_date").between(each.valid_from, each.valid_to)), 0)
+    return lookup(sales, {"customer_id": per_customer}, spread_by="transaction_id").select(
+        *sales.columns,
+        valid["version"].alias("version"),
+        valid["loyalty_status"].alias("tier_at_sale"),
+        F.element_at("versions", -1)["loyalty_status"].alias("current_tier"),
+    )

@@ -1,5 +1,10 @@
-"""The load job: from staging to the dimensions and the fact."""
+"""The load job: from staging to the dimensions and the fact.
 
+After the first load, only the sales staged since and the members that they concern are merged. Stored tables are then
+scanned for their keys but not shuffled, and only the files that hold one of these keys are written again.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -8,16 +13,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.mart import dimensions
 from tillhouse.mart.dates import days_of
-from tillhouse.mart.dimensions import CUSTOMER, FACT_DIMENSIONS, PRODUCT, STORE, SUPPLIER, Dimension
+from tillhouse.mart.dimensions import ALL_DIMENSIONS, CUSTOMER, FACT_DIMENSIONS, PRODUCT, STORE, SUPPLIER, Dimension
 from tillhouse.mart.fact import fact_rows
-from tillhouse.operators.keys import highest
+from tillhouse.operators.keys import highest, narrowed_to
+from tillhouse.operators.reshape import stack
 from tillhouse.plans.setup import prepare
+from tillhouse.plans.stored_settings import settings_in_force
 from tillhouse.schema import DIM_DATE, FACT_SALES, MART_TABLES, SALES_CLEAN, Table
 from tillhouse.session import side_by_side
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.literals import literal_rows
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Warehouse, Written
 
+# Stores and suppliers are so few that each task reduces its share of staging to a handful of rows.
+_GROWING = (PRODUCT, CUSTOMER)
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -27,12 +38,13 @@ class MergeCounts:
     rows_updated: int = 0
 
 
-def run_load(warehouse: Warehouse, settings: Settings = DEFAULTS, *, rebuild: bool = False) -> DataFrame:
+def run_load(warehouse: Warehouse, settings: Settings | None = None, *, rebuild: bool = False) -> DataFrame:
     """Load staging into the mart, and return each table's merge counts between its stored rows before and after."""
     warehouse.require_rows(SALES_CLEAN)
+    settings = settings_in_force(warehouse, settings)
     prepare(warehouse, settings)
     before = warehouse.row_counts(MART_TABLES).withColumnRenamed("row_count", "rows_before")
-    counts = load_dimensions(warehouse)
+    counts = load_dimensions(warehouse, settings, rebuild=rebuild)
     fact = load_fact(warehouse, settings, rebuild=rebuild)
     counts |= {FACT_SALES: MergeCounts(fact.inserted, fact.updated), DIM_DATE: MergeCounts()}
     merges = literal_rows(
@@ -44,39 +56,73 @@ def run_load(warehouse: Warehouse, settings: Settings = DEFAULTS, *, rebuild: bo
     return before.join(merges, "table_name").join(after, "table_name")
 
 
-def load_dimensions(warehouse: Warehouse) -> dict[Table, MergeCounts]:
+@scratch_scope()
+def load_dimensions(
+    warehouse: Warehouse, settings: Settings = DEFAULTS, *, rebuild: bool = False
+) -> dict[Table, MergeCounts]:
     """Upsert all four dimensions, suppliers before products, and publish them together or not at all."""
+    changes = None if rebuild else warehouse.written_since(SALES_CLEAN, settings.calendar)
+    ids = {} if changes is None else _members_concerned(warehouse, warehouse.read(SALES_CLEAN, changes))
+    keys = highest_keys(warehouse, ALL_DIMENSIONS)
     with warehouse.transaction() as draft:
+
+        def load_in_order(*chain: Dimension) -> dict[Table, MergeCounts]:
+            return {each.table: load_dimension(draft, each, keys[each], ids.get(each)) for each in chain}
+
         chains = ((SUPPLIER, PRODUCT), (STORE,), (CUSTOMER,))
-        counts = side_by_side(warehouse.spark, *(partial(_load_in_order, draft, chain) for chain in chains))
+        counts = side_by_side(warehouse.spark, *(partial(load_in_order, *chain) for chain in chains))
     return {table: merged for chain in counts for table, merged in chain.items()}
 
 
-def load_dimension(warehouse: Warehouse, dimension: Dimension) -> MergeCounts:
-    """Upsert one dimension from staging."""
-    stored = warehouse.read(dimension.table)
-    # New keys also pass the orphans that refer to the dimension, which would otherwise gain a member by accident.
-    keys_in_use = stored.select(dimension.key)
-    if dimension.referrer in warehouse:
-        keys_in_use = keys_in_use.union(warehouse.read(dimension.referrer).select(dimension.key))
-    incoming = dimensions.staged_members(warehouse, dimension)
-    merged = dimensions.merge_members(dimension, stored, incoming, highest(keys_in_use, dimension.key))
+def highest_keys(warehouse: Warehouse, wanted: Sequence[Dimension]) -> dict[Dimension, int]:
+    """Each dimension's greatest key, from one scan. Orphans count, or they would gain a new member by accident."""
+    tables = dict.fromkeys(table for each in wanted for table in (each.table, each.referrer) if table in warehouse)
+    keys = [each.key for each in wanted]
+    in_use = stack(warehouse.read(table).select(*(key for key in keys if key in table.columns)) for table in tables)
+    return dict(zip(wanted, in_use.agg(*(F.greatest(F.max(key), F.lit(0)) for key in keys)).first()))
+
+
+def load_dimension(
+    warehouse: Warehouse, dimension: Dimension, highest_key: int, ids: DataFrame | None = None
+) -> MergeCounts:
+    """Upsert the members that staging names, or those among `ids`, into one dimension."""
+    incoming = materialize(dimensions.staged_members(warehouse, dimension, ids))
+    files = warehouse.overlap(dimension.table, incoming.select(dimension.id)).files
+    merged = dimensions.merge_members(dimension, warehouse.read(dimension.table, files), incoming, highest_key)
     counter = Observation()
     counts = (F.count_if("is_new").alias("rows_inserted"), F.count_if("is_updated").alias("rows_updated"))
-    warehouse.replace(dimension.table, merged.observe(counter, *counts))
+    warehouse.append(dimension.table, merged.observe(counter, *counts), instead_of=files)
     return MergeCounts(**counter.get)
 
 
+def _members_concerned(warehouse: Warehouse, changed: DataFrame) -> Mapping[Dimension, DataFrame]:
+    """The ids that the changed sales name, and those that they named before they were corrected."""
+
+    def having(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return narrowed_to(rows, keys).join(keys.distinct(), keys.columns, "left_semi")
+
+    corrected = having(warehouse.read(FACT_SALES), changed.select("transaction_id"))
+    former_keys = materialize(corrected.select(*(each.key for each in _GROWING)))
+
+    def ids_of(dimension: Dimension) -> DataFrame:
+        former = having(warehouse.read(dimension.table), former_keys.select(dimension.key))
+        return materialize(former.select(dimension.id).union(changed.select(dimension.id)).distinct())
+
+    return dict(zip(_GROWING, side_by_side(warehouse.spark, *(partial(ids_of, each) for each in _GROWING))))
+
+
+@scratch_scope()
 def load_fact(warehouse: Warehouse, settings: Settings = DEFAULTS, *, rebuild: bool = False) -> Written:
     """Upsert the sales staged since the last load, or all of them the first time, into the fact."""
-    changes = None if rebuild else warehouse.written_since(SALES_CLEAN, settings.fingerprint)
+    changes = None if rebuild else warehouse.written_since(SALES_CLEAN, settings.calendar)
     staged = warehouse.read(SALES_CLEAN, changes)
     if changes and not set(changes) <= set(warehouse.paths(SALES_CLEAN)):
         # Some of these rows have been corrected again since, so only their ids are still good.
-        staged = warehouse.read(SALES_CLEAN).join(staged.select("transaction_id"), "transaction_id", "left_semi")
+        ids = staged.select("transaction_id")
+        staged = narrowed_to(warehouse.read(SALES_CLEAN), ids).join(ids, "transaction_id", "left_semi")
     with warehouse.transaction() as draft:
         written = upsert_fact(draft, staged)
-        draft.set_bookmark(SALES_CLEAN, settings.fingerprint)
+        draft.set_bookmark(SALES_CLEAN, settings.calendar)
     return written
 
 
@@ -92,7 +138,3 @@ def upsert_fact(warehouse: Warehouse, staged: DataFrame) -> Written:
         highest_key=highest(warehouse.read(FACT_SALES), "sale_key"),
     )
     return warehouse.upsert(FACT_SALES, rows, ["transaction_id"], overlap)
-
-
-def _load_in_order(warehouse: Warehouse, chain: tuple[Dimension, ...]) -> dict[Table, MergeCounts]:
-    return {dimension.table: load_dimension(warehouse, dimension) for dimension in chain}

@@ -3,25 +3,34 @@
 The job really runs, but on a branch that shares the files of the tables it needs, so the warehouse stays as it is.
 """
 
+from contextlib import suppress
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.cleansing.staging import cleanse
 from tillhouse.functions.measures import amount_where
 from tillhouse.functions.rules import is_net_revenue
-from tillhouse.mart.dates import extend_calendar
+from tillhouse.mart import history
+from tillhouse.mart.dates import days_of, extend_calendar
 from tillhouse.mart.dimensions import CUSTOMER, FACT_DIMENSIONS, PRODUCT, STORE, SUPPLIER, Dimension
-from tillhouse.mart.history import CUSTOMER_HISTORY, tier_history
+from tillhouse.mart.history import CUSTOMER_HISTORY, SALES_BY_VERSION
 from tillhouse.mart.views import enriched
 from tillhouse.operators.keys import highest
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.reshape import stack
 from tillhouse.plans.drill import recovery_drill
 from tillhouse.plans.extract import run_extract
 from tillhouse.plans.ledger import latest_batches, open_batch
-from tillhouse.plans.load import load_dimension, load_dimensions, load_fact, run_load
+from tillhouse.plans.load import highest_keys, load_dimension, load_dimensions, load_fact, run_load
+from tillhouse.plans.repair import run_repair
 from tillhouse.plans.replay import run_replay
-from tillhouse.plans.run import load_delivery
+from tillhouse.plans.run import RefusedDeliveryError, load_delivery
+from tillhouse.plans.setup import prepare
 from tillhouse.plans.transform import run_transform, store_rejects
 from tillhouse.schema import (
+    DELIVERED_FIELDS,
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
@@ -35,11 +44,13 @@ from tillhouse.schema import (
     RAW_REJECTS,
     SALES_CLEAN,
     SALES_RAW,
+    UNKNOWN,
     Table,
 )
 from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sources.delivery import waiting_delivery
-from tillhouse.sources.raw import key_by_content
+from tillhouse.sources.delivery import Delivery, waiting_delivery
+from tillhouse.sources.literals import literal_rows
+from tillhouse.sources.raw import key_by_content, land
 from tillhouse.sources.warehouse import Warehouse
 
 _LOADED_SALE = (
@@ -81,6 +92,37 @@ def warehouse_restart(spark: SparkSession, location: str, settings: Settings = D
     return recovery_drill(_trial(spark, location, SALES_RAW, HOLIDAYS), settings)
 
 
+def warehouse_refused_delivery(spark: SparkSession, location: str) -> DataFrame:
+    """Load all waiting files, then only the refused ones, then only the accepted ones, and show the ledger's verdicts.
+
+    A load that gets nothing usable fails, one that only gets nothing new succeeds, and neither changes a table.
+    """
+    warehouse = _trial(spark, location, FEED_LINES, HOLIDAYS, LOAD_BATCH)
+    everything = waiting_delivery(warehouse)
+    files, runs = everything.files(), []
+    for run_no, chosen in enumerate([files, files.where("NOT accepted"), files.where("accepted")], start=1):
+        if chosen.isEmpty():
+            continue
+        lines = lookup(warehouse.read(FEED_LINES), {"source_file": chosen.select("source_file")}, "line_no", "inner")
+        with suppress(RefusedDeliveryError):
+            load_delivery(warehouse, everything if chosen is files else Delivery.from_lines(lines, everything.name))
+        fact = warehouse.read(FACT_SALES)
+        runs.append(
+            {
+                "run_no": run_no,
+                **warehouse.read(LOAD_BATCH).orderBy(F.desc("batch_id")).first().asDict(),
+                "files_refused": chosen.where("NOT accepted").count(),
+                "raw_rows": warehouse.read(SALES_RAW).count(),
+                "quarantine_rows": warehouse.read(RAW_REJECTS).count(),
+                "fact_rows": fact.count(),
+                "walk_in_rows": fact.where(F.col(CUSTOMER.key) == UNKNOWN).count(),
+            }
+        )
+    counts = ("files_refused", "rows_extracted", "raw_rows", "quarantine_rows", "fact_rows", "walk_in_rows")
+    columns = {"run_no": "int", "batch_id": "bigint", "status": "string"} | dict.fromkeys(counts, "bigint")
+    return literal_rows(spark, columns, runs).withColumn("status", F.substring_index("status", ":", 1))
+
+
 def extract_to_raw(spark: SparkSession, location: str) -> DataFrame:
     """Land the waiting CSV files, and return the records that the raw layer did not hold yet."""
     warehouse = _trial(spark, location, FEED_LINES, SALES_RAW)
@@ -100,6 +142,52 @@ def transform_to_staging(spark: SparkSession, location: str, settings: Settings
     return warehouse.read(SALES_CLEAN).drop("batch_id", *LINEAGE)
 
 
+def transform_new_files_only(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Transform the raw layer without its newest file and then with it, and say what that did to each staged row."""
+    source = Warehouse(spark, location)
+    records, warehouse = source.read(SALES_RAW), source.branch([])
+    is_delivery = F.col("source_file") == records.agg(F.max("source_file")).first()[0]
+    warehouse.create(SALES_RAW, SALES_CLEAN)
+
+    def deliver(some: DataFrame, batch_id: int) -> DataFrame:
+        if land(warehouse, some).rows:
+            run_transform(warehouse, settings, batch_id=batch_id)
+        return warehouse.read(SALES_CLEAN)
+
+    before = deliver(records.where(~is_delivery), batch_id=1).select("transaction_id", F.lit(True).alias("was_staged"))
+    after = deliver(records.where(is_delivery), batch_id=2).join(before, "transaction_id", "left")
+    action = (
+        F.when(F.isnull("was_staged"), "inserted")
+        .when(is_delivery, "corrected")
+        .when(F.col("batch_id") == 2, "renamed")
+        .otherwise("kept")
+    )
+    return after.select(*SALES_CLEAN.columns_except("batch_id", *LINEAGE), "batch_id", action.alias("merge_action"))
+
+
+def transform_pseudonymized(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Transform with pseudonyms on, and show the customers as staging, their dimension and a replay would hold them."""
+    settings, warehouse = replace(settings, pseudonymize_customers=True), _trial(spark, location, SALES_RAW)
+    prepare(warehouse, settings)
+    run_transform(warehouse, settings)
+    payloads = warehouse.read(RAW_REJECTS).select(
+        *LINEAGE, "row_hash", "reason_code", F.json_tuple("payload", *DELIVERED_FIELDS).alias(*DELIVERED_FIELDS)
+    )
+    rejected = cleanse(payloads, settings).join(payloads.select(*LINEAGE, "row_hash", "reason_code"), list(LINEAGE))
+
+    def listed(name: str, rows: DataFrame, row_id: str, *more: str) -> DataFrame:
+        identity = F.lit(name).alias("table_name"), F.col(row_id).cast("string").alias("row_id")
+        return rows.select(*identity, CUSTOMER.id, *CUSTOMER.attributes, *more)
+
+    return stack(
+        [
+            listed("staging", warehouse.read(SALES_CLEAN), "transaction_id", "total_amount", "dq_flags"),
+            listed(DIM_CUSTOMER.name, _upserted(warehouse, CUSTOMER), CUSTOMER.id),
+            listed("quarantine", rejected, "row_hash", "reason_code"),
+        ]
+    )
+
+
 def upsert_staging(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the transformed raw layer into staging, and say of each row whether it was inserted, updated or kept."""
     warehouse = _trial(spark, location, SALES_RAW, SALES_CLEAN)
@@ -175,9 +263,34 @@ def upsert_fact_sales(spark: SparkSession, location: str) -> DataFrame:
 
 def customer_history_scd2(spark: SparkSession, location: str) -> DataFrame:
     """Version the customers' loyalty tiers over time, as seen in the staged sales."""
-    warehouse = _trial(spark, location, SALES_CLEAN, DIM_CUSTOMER)
-    warehouse.replace(CUSTOMER_HISTORY, tier_history(warehouse.read(DIM_CUSTOMER), warehouse.read(SALES_CLEAN)))
-    return warehouse.read(CUSTOMER_HISTORY)
+    return _stored_history(_trial(spark, location, SALES_CLEAN, DIM_CUSTOMER))
+
+
+def link_sales_to_customer_history(spark: SparkSession, location: str) -> DataFrame:
+    """Link every sale to the customer version valid on its day, so that revenue counts for the tier held then."""
+    warehouse = _trial(spark, location, SALES_CLEAN, FACT_SALES, DIM_CUSTOMER)
+    sales = history.all_sales(*map(warehouse.read, (SALES_CLEAN, FACT_SALES, DIM_CUSTOMER)), days_of(warehouse))
+    warehouse.replace(SALES_BY_VERSION, history.with_customer_version(sales, _stored_history(warehouse)))
+    return warehouse.read(SALES_BY_VERSION)
+
+
+def repair_orphan_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Point keys that name no member at the Unknown member, and show which sales the serving views had lost."""
+    warehouse = _trial(spark, location, *DIMENSIONS, FACT_SALES)
+    repairs = run_repair(warehouse).groupBy("table_name", "row_key").agg(F.collect_set("column_name").alias("columns"))
+
+    def repairs_of(table: Table, key: str, name: str) -> DataFrame:
+        return repairs.where(F.col("table_name") == table.name).drop("table_name").toDF(key, name)
+
+    products = warehouse.read(DIM_PRODUCT).select(PRODUCT.key, SUPPLIER.key)
+    products = products.join(repairs_of(DIM_PRODUCT, PRODUCT.key, "of_product"), PRODUCT.key, "left")
+    members = {"sale_key": repairs_of(FACT_SALES, "sale_key", "own"), PRODUCT.key: products}
+    keys = ("date_key", "store_key", "product_key", "customer_key")
+    return lookup(warehouse.read(FACT_SALES), members, spread_by="sale_key").select(
+        *("sale_key", "transaction_id", *keys, SUPPLIER.key, "total_amount", "dq_flags", "batch_id"),
+        F.concat_ws(",", *(F.when(F.array_contains("own", key), key) for key in keys)).alias("repaired_keys"),
+        F.coalesce("own", "of_product").isNotNull().alias("was_hidden"),
+    )
 
 
 def recent_batches(spark: SparkSession, location: str, limit: int = 10) -> DataFrame:
@@ -185,9 +298,15 @@ def recent_batches(spark: SparkSession, location: str, limit: int = 10) -> DataF
     return latest_batches(Warehouse(spark, location).read(LOAD_BATCH), limit)
 
 
+def _stored_history(warehouse: Warehouse) -> DataFrame:
+    warehouse.replace(CUSTOMER_HISTORY, history.tier_history(warehouse.read(DIM_CUSTOMER), warehouse.read(SALES_CLEAN)))
+    return warehouse.read(CUSTOMER_HISTORY)
+
+
 def _upserted(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    is_new = F.col(dimension.key) > highest(warehouse.read(dimension.table), dimension.key)
-    load_dimension(warehouse, dimension)
+    highest_key = highest_keys(warehouse, [dimension])[dimension]
+    load_dimension(warehouse, dimension, highest_key)
+    is_new = F.col(dimension.key) > highest_key
     others = dimension.table.columns_except(dimension.id)
     return warehouse.read(dimension.table).select(dimension.id, *others, is_new.alias("is_new"))
 

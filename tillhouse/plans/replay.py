@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cleansing.quarantine import DUPLICATE_KEY, RECOVERED, record_identity, reexamine
+from tillhouse.functions.identity import content_hash
 from tillhouse.operators.lookup import lookup
-from tillhouse.schema import RAW_REJECTS, SALES_RAW
+from tillhouse.schema import RAW_RECOVERED, RAW_REJECTS, SALES_RAW
 from tillhouse.session import side_by_side
 from tillhouse.sources.raw import land
 from tillhouse.sources.scratch import materialize
@@ -18,8 +19,9 @@ UNKNOWN_ORIGIN = "(quarantine)"
 
 
 def run_replay(warehouse: Warehouse) -> DataFrame:
-    """Move the records that now pass into the raw layer for the next load, and return every record's outcome.
+    """Hand the records that now pass to the next transform, and return every record's outcome.
 
+    Most of them are in the raw layer already, so they are listed for the transform in the step that releases them.
     Entries for an id that was used twice in a file stay in any case, because no payload can refute that reason.
     """
     entries = warehouse.read(RAW_REJECTS)
@@ -37,6 +39,11 @@ def run_replay(warehouse: Warehouse) -> DataFrame:
     )
     remaining = judged.where(F.col("outcome").isNull() | (F.col("reason_code") == DUPLICATE_KEY))
     with warehouse.transaction() as draft:
-        draft.create(SALES_RAW)
-        side_by_side(warehouse.spark, partial(land, draft, records), partial(draft.replace, RAW_REJECTS, remaining))
+        draft.create(SALES_RAW, RAW_RECOVERED)
+        side_by_side(
+            warehouse.spark,
+            partial(land, draft, records),
+            partial(draft.append, RAW_RECOVERED, records.select(content_hash().alias("row_hash"))),
+            partial(draft.replace, RAW_REJECTS, remaining),
+        )
     return outcomes.select("reject_id", "entries", "transaction_id", "transaction_date", "product_id", "outcome")

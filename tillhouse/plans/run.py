@@ -13,11 +13,12 @@ from tillhouse.plans.extract import warn_about_files
 from tillhouse.plans.ledger import Batch, open_batch
 from tillhouse.plans.load import load_dimensions, load_fact
 from tillhouse.plans.setup import prepare
+from tillhouse.plans.stored_settings import settings_in_force
 from tillhouse.plans.transform import transform
 from tillhouse.quality.unknown_members import unknown_usage
 from tillhouse.schema import FACT_SALES, MART_TABLES, SALES_CLEAN, SALES_RAW
 from tillhouse.session import side_by_side
-from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.settings import Settings
 from tillhouse.sources.delivery import Delivery
 from tillhouse.sources.raw import land
 from tillhouse.sources.warehouse import Warehouse
@@ -25,6 +26,10 @@ from tillhouse.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+class RefusedDeliveryError(ValueError):
+    """Every file of a delivery was refused."""
+
+
 @dataclass(frozen=True)
 class RunReport:
     """What a load did, the mart's row counts afterwards, and the fact rows on an Unknown member by key column."""
@@ -47,7 +52,7 @@ def load_folder(
     spark: SparkSession,
     folder: str | PathLike,
     location: str | PathLike,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     holidays: DataFrame | None = None,
 ) -> RunReport:
     """Load the CSV files in a folder into the warehouse at a location, which is created if need be."""
@@ -55,15 +60,21 @@ def load_folder(
 
 
 def load_delivery(
-    warehouse: Warehouse, delivery: Delivery, settings: Settings = DEFAULTS, holidays: DataFrame | None = None
+    warehouse: Warehouse, delivery: Delivery, settings: Settings | None = None, holidays: DataFrame | None = None
 ) -> RunReport:
-    """Take a delivery through all layers. Records that the warehouse has seen before change nothing."""
-    spark = warehouse.spark
+    """Take a delivery through all layers. Records that the warehouse has seen before change nothing.
+
+    Without `settings`, the stored ones apply. If every file is refused, the batch fails and nothing is loaded.
+    """
+    spark, settings = warehouse.spark, settings_in_force(warehouse, settings)
+    settings.require_salt()
     with open_batch(warehouse, delivery.name) as batch:
         _, refused = side_by_side(
             spark, partial(prepare, warehouse, settings, holidays), partial(warn_about_files, delivery)
         )
         [batch.rows_extracted] = delivery.files().where("accepted").agg(total("records")).first()
+        if not batch.rows_extracted:
+            raise RefusedDeliveryError(f"every file was refused: {', '.join(refused)}")
         landed = land(warehouse, delivery.records())
         _raw_to_mart(warehouse, batch, settings)
     counts, usage = side_by_side(
@@ -76,7 +87,7 @@ def load_delivery(
 
 def catch_up(
     warehouse: Warehouse,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     *,
     rebuild: bool = False,
     before_fact: Callable[[], None] | None = None,
@@ -86,6 +97,7 @@ def catch_up(
     With `rebuild`, all records are processed again. `before_fact` is called once the dimensions are published and
     can hold the load back by raising, for instance when a check fails.
     """
+    settings = settings_in_force(warehouse, settings)
     with open_batch(warehouse, SALES_RAW.name) as batch:
         prepare(warehouse, settings)
         _raw_to_mart(warehouse, batch, settings, rebuild, before_fact)
@@ -101,9 +113,9 @@ def _raw_to_mart(
 ) -> None:
     report = transform(warehouse, batch.batch_id, settings, rebuild=rebuild)
     batch.rows_staged, batch.rows_rejected = report.staged, report.quarantined
-    if not rebuild and warehouse.is_unchanged_since(SALES_CLEAN, settings.fingerprint):
+    if not rebuild and warehouse.is_unchanged_since(SALES_CLEAN, settings.calendar):
         return
-    load_dimensions(warehouse)
+    load_dimensions(warehouse, settings, rebuild=rebuild)
     if before_fact:
         before_fact()
     load_fact(warehouse, settings, rebuild=rebuild)

@@ -3,9 +3,9 @@
 New surrogate keys may have gaps and cannot be stated, so the statements that would show them leave them out.
 """
 
-from tillhouse.cleansing.sql import DEFECT, transform_steps
+from tillhouse.cleansing.sql import DEFECT, PSEUDONYM, transform_steps
 from tillhouse.functions.sql import FIELDS, IS_NET, ROW_HASH, clean, count_if, day, integer, money, strip
-from tillhouse.mart.sql import CALENDAR
+from tillhouse.mart.sql import CALENDAR, DAYS, SALES_ENRICHED
 from tillhouse.sources.sql import CSV_HEADER_CHECK, CSV_READ_RECORDS, first_copies
 
 DATE_KEY = "if(year(transaction_date) BETWEEN 2024 AND 2026, strftime(transaction_date, '%Y%m%d')::INT, -1)"
@@ -13,7 +13,7 @@ DATE_KEY = "if(year(transaction_date) BETWEEN 2024 AND 2026, strftime(transactio
 
 def _suppliers(staged: str) -> str:
     return f"""SELECT supplier_id, coalesce(min(supplier_name), 'Unknown') AS supplier_name
-    FROM {staged} WHERE supplier_id IS NOT NULL GROUP BY ALL"""
+    FROM {staged} WHERE supplier_id <> -1 GROUP BY ALL"""
 
 
 def _products(staged: str) -> str:
@@ -27,13 +27,13 @@ def _stores(staged: str) -> str:
     return f"""SELECT DISTINCT ON (store_id) store_id, coalesce(s.store_name, 'Unknown') AS store_name, store_type,
         store_location, district_name, postal_code, if(store_size_sqm > 0, store_size_sqm, NULL) AS store_size_sqm,
         bool_or(dq_flags & 16 <> 0) OVER (PARTITION BY store_id) AS is_placeholder
-    FROM {staged} s ORDER BY store_id, s.store_name NULLS LAST, transaction_id"""
+    FROM {staged} s WHERE store_id <> -1 ORDER BY store_id, s.store_name NULLS LAST, transaction_id"""
 
 
 def _customers(staged: str) -> str:
     return f"""SELECT DISTINCT ON (customer_id) customer_id, coalesce(customer_name, 'Unnamed') AS customer_name,
         email_domain, coalesce(s.loyalty_status, 'Unknown') AS loyalty_status
-    FROM {staged} s WHERE customer_id IS NOT NULL
+    FROM {staged} s WHERE customer_id <> -1
     ORDER BY customer_id, s.loyalty_status NULLS LAST, email_domain NULLS LAST, transaction_id"""
 
 
@@ -79,6 +79,35 @@ LEFT JOIN (SELECT source_file, count(*) AS landed FROM ({EXTRACT_TO_RAW}) GROUP
 
 TRANSFORM_TO_STAGING = f"WITH {transform_steps()} {_STAGED}"
 
+_NEWEST_FILE = "(SELECT max(source_file) FROM sales_raw)"
+_VOTED_NAMES = "[store_name, store_type, supplier_name, product_name]"
+
+TRANSFORM_NEW_FILES_ONLY = f"""
+WITH earlier AS (
+    WITH {transform_steps(f"(FROM sales_raw WHERE source_file < {_NEWEST_FILE})")}
+    SELECT transaction_id, {_VOTED_NAMES} AS former_names FROM staged
+), {transform_steps()}, compared AS (
+    SELECT * EXCLUDE (source_file, source_line_no, former_names),
+        CASE WHEN former_names IS NULL THEN 'inserted' WHEN source_file = {_NEWEST_FILE} THEN 'corrected'
+            WHEN former_names IS DISTINCT FROM {_VOTED_NAMES} THEN 'renamed' ELSE 'kept' END AS merge_action
+    FROM staged LEFT JOIN earlier USING (transaction_id)
+)
+SELECT *, if(merge_action = 'kept', 1, 2)::BIGINT AS batch_id FROM compared
+"""
+
+TRANSFORM_PSEUDONYMIZED = f"""
+WITH {transform_steps()}, masked AS (SELECT * REPLACE ({PSEUDONYM} AS customer_name) FROM staged)
+SELECT 'staging' AS table_name, transaction_id AS row_id, customer_id, customer_name, email_domain, loyalty_status,
+    total_amount, dq_flags, NULL AS reason_code
+FROM masked
+UNION ALL SELECT 'dim_customer', customer_id::VARCHAR, *, NULL, NULL, NULL FROM ({_customers("masked")})
+UNION ALL SELECT 'dim_customer', '-1', -1, 'Walk-in', NULL, 'Unknown', NULL, NULL, NULL
+UNION ALL SELECT 'quarantine', row_hash, judged.customer_id, {PSEUDONYM}, email_domain, loyalty_status, NULL, NULL,
+    reason_code
+FROM judged NATURAL JOIN (SELECT source_file, source_line_no, row_hash FROM distinct_records)
+WHERE reason_code IS NOT NULL
+"""
+
 UPSERT_STAGING = _upsert("SELECT * EXCLUDE batch_id FROM sales_clean", TRANSFORM_TO_STAGING, "transaction_id")
 
 QUARANTINED = f"""
@@ -148,16 +177,31 @@ SELECT *, rows_before + rows_inserted AS rows_after FROM (
 
 WAREHOUSE_RUN = f"""
 WITH {transform_steps(f"({CSV_READ_RECORDS})")}
-SELECT transaction_id, {DATE_KEY} AS date_key, store_id, store.store_name, product_id, product.product_name,
+SELECT transaction_id, {DATE_KEY} AS date_key, store_id, coalesce(store.store_name, 'Unknown') AS store_name,
+    product_id, product.product_name,
     coalesce(supplier.supplier_name, 'Unknown') AS supplier_name, coalesce(staged.customer_id, -1) AS customer_id,
     coalesce(customer.customer_name, 'Walk-in') AS customer_name,
     coalesce(customer.loyalty_status, 'Unknown') AS loyalty_status,
     transaction_status, payment_method, quantity, unit_price, tax_amount, total_amount, dq_flags
-FROM staged JOIN ({_stores("staged")}) store USING (store_id) JOIN ({_products("staged")}) product USING (product_id)
+FROM staged JOIN ({_products("staged")}) product USING (product_id)
+LEFT JOIN ({_stores("staged")}) store USING (store_id)
 LEFT JOIN ({_suppliers("staged")}) supplier ON supplier.supplier_id = product.supplier_id
 LEFT JOIN ({_customers("staged")}) customer ON customer.customer_id = coalesce(staged.customer_id, -1)
 """
 
+REPEATED_RUNS = f"""
+WITH {transform_steps(f"({CSV_READ_RECORDS})")}, runs AS (
+    SELECT run_no, {count_if("NOT accepted")} AS files_refused, bool_or(accepted) AS is_usable
+    FROM (SELECT accepted, unnest([1, if(accepted, 3, 2)]) AS run_no FROM ({CSV_HEADER_CHECK})) GROUP BY run_no
+)
+SELECT run_no, if(is_usable, 'succeeded', 'failed') AS status, files_refused,
+    CASE WHEN is_usable THEN (SELECT count(*) FROM ({CSV_READ_RECORDS})) END AS rows_extracted,
+    (SELECT count(*) FROM judged) AS raw_rows, (SELECT count(reason_code) FROM judged) AS quarantine_rows,
+    (SELECT count(*) FROM staged) AS fact_rows,
+    (SELECT count(*) FROM staged WHERE coalesce(customer_id, -1) = -1) AS walk_in_rows
+FROM runs
+"""
+
 _WHOLE_RAW_LAYER = f"""(
     SELECT source_file, source_line_no, {FIELDS} FROM sales_raw
     UNION ALL SELECT * EXCLUDE row_hash FROM ({EXTRACT_TO_RAW})
@@ -210,6 +254,43 @@ SELECT customer_id, (row_number() OVER in_time)::INT AS version, loyalty_status,
 FROM changes WINDOW in_time AS (PARTITION BY customer_id ORDER BY valid_from)
 """
 
+LINK_SALES_TO_CUSTOMER_HISTORY = f"""
+WITH versions AS ({CUSTOMER_HISTORY_SCD2}), sales AS (
+    SELECT transaction_id, transaction_date AS sale_date, coalesce(customer_id, -1) AS customer_id,
+        if({IS_NET}, total_amount, NULL) AS net_amount
+    FROM sales_clean
+    UNION ALL SELECT transaction_id, full_date, customer_id, if({IS_NET}, total_amount, NULL)
+    FROM fact_sales ANTI JOIN sales_clean USING (transaction_id)
+    LEFT JOIN dim_customer USING (customer_key) LEFT JOIN ({DAYS}) USING (date_key)
+)
+SELECT sales.*, held.version, held.loyalty_status AS tier_at_sale, latest.loyalty_status AS current_tier
+FROM sales
+LEFT JOIN versions held ON held.customer_id = sales.customer_id AND sale_date BETWEEN held.valid_from AND held.valid_to
+LEFT JOIN versions latest ON latest.customer_id = sales.customer_id AND latest.is_current
+"""
+
+_KEY_TARGETS = {
+    "date_key": f"({DAYS})",
+    **{f"{member}_key": f"dim_{member}" for member in ("store", "product", "customer")},
+}
+
+
+def _known_or_unknown(key: str, target: str) -> str:
+    return f"if({key} IN (SELECT {key} FROM {target}), {key}, -1)"
+
+
+REPAIR_ORPHAN_KEYS = f"""
+WITH mended AS (
+    SELECT sale_key, {", ".join(f"{_known_or_unknown(key, target)} AS {key}" for key, target in _KEY_TARGETS.items())}
+    FROM fact_sales
+)
+SELECT mended.*, transaction_id, {_known_or_unknown("supplier_key", "dim_supplier")} AS supplier_key, total_amount,
+    dq_flags, batch_id, sale_key NOT IN (SELECT sale_key FROM ({SALES_ENRICHED})) AS was_hidden,
+    concat_ws(',', {", ".join(f"if(mended.{key} = given.{key}, NULL, '{key}')" for key in _KEY_TARGETS)})
+        AS repaired_keys
+FROM mended JOIN fact_sales given USING (sale_key) LEFT JOIN dim_product ON dim_product.product_key = mended.product_key
+"""
+
 RECENT_BATCHES = """
 SELECT batch_id, (row_number() OVER (ORDER BY batch_id DESC))::INT AS position, source_file, started_at,
     rows_extracted, status

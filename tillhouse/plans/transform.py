@@ -1,8 +1,8 @@
 """The transform job: from the raw layer to staging and the quarantine.
 
 Staging always ends up as if the whole raw layer had been transformed. Once it has been, though, only the files that
-received records since are cleansed, along with the few staged rows whose names lose a vote. Changed settings are
-noticed and lead to a full pass.
+received records since are cleansed, along with records recovered from quarantine and the few staged rows whose names
+lose a vote. No other row is written again or gets a new batch id. Changed settings are noticed and lead to a full pass.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,21 +13,22 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.cleansing import aliases, quarantine
-from tillhouse.cleansing.aliases import TALLIES
+from tillhouse.cleansing.aliases import TALLIES, VOTED
 from tillhouse.cleansing.fields import typed
 from tillhouse.cleansing.staging import cleanse, current_versions
-from tillhouse.operators.keys import absent_from, fresh_key, highest
+from tillhouse.operators.keys import absent_from, fresh_key, highest, narrowed_to
+from tillhouse.operators.lookup import lookup
+from tillhouse.operators.reshape import stack
 from tillhouse.operators.sizing import clustered
 from tillhouse.plans.ledger import open_batch
-from tillhouse.schema import RAW_REJECTS, SALES_CLEAN, SALES_RAW
+from tillhouse.plans.stored_settings import settings_in_force
+from tillhouse.schema import RAW_RECOVERED, RAW_REJECTS, SALES_CLEAN, SALES_RAW
 from tillhouse.session import side_by_side
-from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.settings import Settings
 from tillhouse.sources.raw import key_by_content
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Warehouse, Written
 
-MAX_LISTED_FILES = 1000
-
 
 @dataclass(frozen=True)
 class TransformReport:
@@ -38,25 +39,41 @@ class TransformReport:
     quarantined: int = 0
     staged_paths: Sequence[str] = ()
 
+    def __str__(self) -> str:
+        return f"{self.staged:,} rows staged, {self.flagged:,} of them flagged; {self.quarantined:,} quarantined"
+
+
+def run_transform(
+    warehouse: Warehouse, settings: Settings | None = None, *, rebuild: bool = False, batch_id: int | None = None
+) -> TransformReport:
+    """Transform the raw layer as a ledger batch of its own. An empty raw layer is refused.
 
-def run_transform(warehouse: Warehouse, settings: Settings = DEFAULTS, *, rebuild: bool = False) -> TransformReport:
-    """Transform the raw layer as a ledger batch of its own. An empty raw layer is refused."""
+    Rows are tagged with that batch, or with `batch_id`, such as that of the extract which brought them.
+    """
     warehouse.require_rows(SALES_RAW)
+    settings = settings_in_force(warehouse, settings)
     with open_batch(warehouse, SALES_RAW.name) as batch:
         key_by_content(warehouse)
-        report = transform(warehouse, batch.batch_id, settings, rebuild=rebuild)
+        report = transform(warehouse, batch.batch_id if batch_id is None else batch_id, settings, rebuild=rebuild)
         batch.rows_staged, batch.rows_rejected = report.staged, report.quarantined
     return report
 
 
+@scratch_scope()
 def transform(warehouse: Warehouse, batch_id: int, settings: Settings, *, rebuild: bool = False) -> TransformReport:
     """Bring staging, the quarantine and the vote tallies up to date with a keyed raw layer, all in one step."""
-    if not rebuild and warehouse.is_unchanged_since(SALES_RAW, settings.fingerprint):
-        return TransformReport()
+    settings.require_salt()
     arrivals = None if rebuild else warehouse.written_since(SALES_RAW, settings.fingerprint)
-    raw = warehouse.read(SALES_RAW)
+    has_recovered = RAW_RECOVERED in warehouse and bool(warehouse.paths(RAW_RECOVERED))
+    if arrivals == () and not has_recovered:
+        return TransformReport()
+    records = raw = warehouse.read(SALES_RAW)
     new = None if arrivals is None else warehouse.read(SALES_RAW, arrivals)
-    records = raw if new is None else whole_files(raw, new)
+    if new is not None:
+        records = whole_files(raw, new)
+        if has_recovered:
+            recovered = _with_rivals(raw, warehouse.read(RAW_RECOVERED))
+            records = records.unionByName(absent_from(recovered, new, ["source_file"]))
     with warehouse.transaction() as draft:
         draft.create(SALES_CLEAN, RAW_REJECTS, *TALLIES.values())
         (staged, flagged), rejected = side_by_side(
@@ -64,6 +81,8 @@ def transform(warehouse: Warehouse, batch_id: int, settings: Settings, *, rebuil
             partial(_stage, draft, records, new, batch_id, settings),
             partial(store_rejects, draft, records, batch_id),
         )
+        if has_recovered:
+            draft.replace(RAW_RECOVERED, draft.read(RAW_RECOVERED, paths=[]))
         draft.set_bookmark(SALES_RAW, settings.fingerprint)
     return TransformReport(staged.rows, flagged, rejected.rows, staged.paths)
 
@@ -71,14 +90,19 @@ def transform(warehouse: Warehouse, batch_id: int, settings: Settings, *, rebuil
 def whole_files(raw: DataFrame, new: DataFrame) -> DataFrame:
     """All records of the files that the new ones came in, since an id must be unique within its whole file.
 
-    The file names become a filter that lets the scan skip older data by its Parquet statistics. Too many names are
-    replaced by their range; any older files within it are then cleansed again, which changes nothing.
+    The range of the names lets the scan skip older data by its Parquet statistics; the names themselves then decide.
     """
     file = F.col("source_file")
-    names = [name for [name] in new.select(file).distinct().take(MAX_LISTED_FILES + 1)]
-    if len(names) > MAX_LISTED_FILES:
-        return raw.where(file.between(*new.agg(F.min(file), F.max(file)).first()))
-    return raw.where(file.isin(names))
+    names = materialize(new.select(file).distinct())
+    in_range = raw.where(file.between(*names.agg(F.min(file), F.max(file)).first()))
+    return lookup(in_range, {"source_file": names}, spread_by="source_line_no", how="inner").select(*raw.columns)
+
+
+def _with_rivals(raw: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The records with these hashes, and those that use the same transaction id in the same file."""
+    sale = F.struct("source_file", typed("transaction_id").alias("id")).alias("sale")
+    wanted = materialize(narrowed_to(raw, hashes).join(hashes, "row_hash", "left_semi").select("source_file", sale))
+    return materialize(whole_files(raw, wanted).select("*", sale).join(wanted, "sale", "left_semi").drop("sale"))
 
 
 def later_versions(staging: DataFrame, records: DataFrame) -> DataFrame:
@@ -112,26 +136,26 @@ def store_sales(warehouse: Warehouse, sales: DataFrame, batch_id: int | None) ->
 def _stage(
     warehouse: Warehouse, records: DataFrame, new: DataFrame | None, batch_id: int, settings: Settings
 ) -> tuple[Written, int]:
-    sales = cleanse(records, settings)
+    sales = cleanse(records, settings).withColumn("is_fresh", F.lit(True))
     if new is None:
-        _store_tallies(warehouse, {entity: aliases.count_votes(records, [entity]) for entity in TALLIES})
+        _store_tallies(warehouse, aliases.count_votes(records))
     else:
         former_winners = _winners(warehouse)
-        tallies = {
-            entity: aliases.add_votes(warehouse.read(table).union(aliases.count_votes(new, [entity])))
-            for entity, table in TALLIES.items()
-        }
-        _store_tallies(warehouse, tallies)
+        tallies = [aliases.count_votes(new), *map(warehouse.read, TALLIES.values())]
+        _store_tallies(warehouse, aliases.add_votes(stack(tallies)))
         staging = warehouse.read(SALES_CLEAN)
         outvoted = _outvoted(staging, former_winners, _winners(warehouse))
-        sales = sales.unionByName(later_versions(staging, records)).unionByName(outvoted)
-    current = current_versions(aliases.with_voted_names(sales, _winners(warehouse)))
-    return store_sales(warehouse, clustered(current, "transaction_date", source=records), batch_id)
+        sales = stack([sales, later_versions(staging, records), outvoted])
+    current = current_versions(aliases.with_voted_names(sales, _winners(warehouse))).where("is_fresh OR renamed")
+    arranged = clustered(current, "transaction_date", source=records if new is None else new)
+    return store_sales(warehouse, arranged, batch_id)
 
 
-def _store_tallies(warehouse: Warehouse, tallies: Mapping[str, DataFrame]) -> None:
-    writes = (partial(warehouse.replace, TALLIES[entity], tally) for entity, tally in tallies.items())
-    side_by_side(warehouse.spark, *writes)
+def _store_tallies(warehouse: Warehouse, tally: DataFrame) -> None:
+    """Count all votes in one scan, and deal them out to the table of each id."""
+    counted = materialize(tally)
+    shares = {table: counted.where(F.col("attribute").isin(*VOTED[entity])) for entity, table in TALLIES.items()}
+    side_by_side(warehouse.spark, *(partial(warehouse.replace, *share) for share in shares.items()))
 
 
 def _winners(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -1,35 +1,51 @@
 """Keys that point at nothing."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_total
 from tillhouse.mart.dates import date_keys_of
 from tillhouse.mart.dimensions import ALL_DIMENSIONS
-from tillhouse.operators.reshape import stack
-from tillhouse.schema import FACT_SALES, LOAD_BATCH, MONEY_TOTAL, Table
+from tillhouse.operators.reshape import rows_of, stack
+from tillhouse.schema import DIM_PRODUCT, FACT_SALES, LOAD_BATCH, MONEY_TOTAL, Table
 from tillhouse.sources.warehouse import Warehouse
 
 
 def mart_orphans(warehouse: Warehouse) -> DataFrame:
     """Each key of the star schema that its dimension lacks, with the rows and the money that carry it."""
-    members = (_orphans(warehouse, each.referrer, each.key, warehouse.read(each.table)) for each in ALL_DIMENSIONS)
-    return stack([*members, _orphans(warehouse, FACT_SALES, "date_key", date_keys_of(warehouse))])
+    return stack(_orphans(warehouse, referrer, targets) for referrer, targets in mart_references(warehouse).items())
+
+
+def mart_references(warehouse: Warehouse) -> dict[Table, dict[str, DataFrame]]:
+    """For each table that refers to others, its key columns and the rows in which each key must be found."""
+    references = {DIM_PRODUCT: {}, FACT_SALES: {"date_key": date_keys_of(warehouse)}}
+    for dimension in ALL_DIMENSIONS:
+        references[dimension.referrer][dimension.key] = warehouse.read(dimension.table)
+    return references
 
 
 def ledger_orphans(warehouse: Warehouse) -> DataFrame:
     """Each batch id in the fact that the ledger lacks."""
-    return _orphans(warehouse, FACT_SALES, "batch_id", warehouse.read(LOAD_BATCH))
+    return _orphans(warehouse, FACT_SALES, {"batch_id": warehouse.read(LOAD_BATCH)})
+
+
+def _orphans(warehouse: Warehouse, referrer: Table, targets: Mapping[str, DataFrame]) -> DataFrame:
+    """The orphans among all key columns of a table, from one scan of it."""
 
+    def as_rows(*keys: str) -> Column:
+        values = {f"{referrer.name}.{key}": {"missing_key": F.col(key).cast("bigint")} for key in keys}
+        return rows_of("reference", values)
 
-def _orphans(warehouse: Warehouse, referrer: Table, key: str, target: DataFrame) -> DataFrame:
     amount = money_total() if "total_amount" in referrer.columns else F.lit(None).cast(MONEY_TOTAL)
     # Summing before the join leaves one row per key, so a hot key costs the join nothing.
-    used = warehouse.read(referrer).dropna(subset=key).groupBy(key)
-    missing = used.agg(F.count("*").alias("orphan_rows"), amount.alias("total_amount")).join(target, key, "left_anti")
-    return missing.select(
-        F.lit(f"{referrer.name}.{key}").alias("reference"),
-        F.col(key).cast("bigint").alias("missing_key"),
-        "orphan_rows",
-        "total_amount",
+    used = (
+        warehouse.read(referrer)
+        .select("*", as_rows(*targets))
+        .dropna(subset="missing_key")
+        .groupBy("reference", "missing_key")
+        .agg(F.count("*").alias("orphan_rows"), amount.alias("total_amount"))
     )
+    known = stack(rows.select(as_rows(key)) for key, rows in targets.items())
+    return used.join(known, ["reference", "missing_key"], "left_anti")

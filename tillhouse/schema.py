@@ -102,9 +102,12 @@ SALES_RAW = Table(
     "raw",
     {"row_hash": "string", **_LINEAGE_COLUMNS, "ingested_at": "timestamp", **_text(*DELIVERED_FIELDS)},
     unique=("row_hash",),
-    required=(*LINEAGE, "ingested_at"),
+    required=("row_hash", *LINEAGE, "ingested_at"),
 )
 
+# The raw records that a replay has released from quarantine, until the next transform has staged them.
+RAW_RECOVERED = Table("raw_recovered", "raw", {"row_hash": "string"})
+
 RAW_REJECTS = Table(
     "raw_rejects",
     "raw",

@@ -1,7 +1,7 @@
 """The business choices that steer a load."""
 
 import hashlib
-from dataclasses import astuple, dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import date
 from decimal import Decimal
 
@@ -9,19 +9,27 @@ from decimal import Decimal
 DEVELOPMENT_SALT = "dev-salt-change-me"
 
 
+class SettingsError(ValueError):
+    """A job cannot run under these settings without exposing or changing the customers' pseudonyms."""
+
+
 @dataclass(frozen=True)
 class Settings:
-    """Thresholds, privacy switches and the calendar range of one warehouse."""
+    """Thresholds, privacy switches and the calendar range of one warehouse.
+
+    A warehouse stores all of them but the salt. If it knows the `salt_file`, later jobs read the salt from there.
+    """
 
     quantity_outlier_threshold: int = 20
     pseudonymize_customers: bool = False
-    pseudonym_salt: str = field(default=DEVELOPMENT_SALT, repr=False)
+    pseudonym_salt: str | None = field(default=DEVELOPMENT_SALT, repr=False)
     tax_rate: Decimal = Decimal("0.19")
     # Master records that the source system invents for sales it cannot place.
     placeholder_store_ids: tuple[int, ...] = (6,)
     placeholder_district_ids: tuple[int, ...] = (99,)
     calendar_start: date = date(2024, 1, 1)
     calendar_end: date = date(2026, 12, 31)
+    salt_file: str | None = field(default=None, compare=False)
 
     def __post_init__(self) -> None:
         if self.calendar_end < self.calendar_start:
@@ -29,8 +37,18 @@ class Settings:
 
     @property
     def fingerprint(self) -> str:
-        """Changes whenever a setting does, which tells a job that its earlier output is out of date."""
-        return hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:16]
+        """Changes whenever a setting does, which tells the transform that its earlier output is out of date."""
+        values = tuple(getattr(self, each.name) for each in fields(self) if each.compare)
+        return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
+
+    @property
+    def calendar(self) -> str:
+        """The one setting on which loading staged rows depends."""
+        return f"{self.calendar_start}/{self.calendar_end}"
+
+    def require_salt(self) -> None:
+        if self.pseudonymize_customers and self.pseudonym_salt is None:
+            raise SettingsError("this warehouse holds pseudonyms, and their salt is needed to stage more records")
 
 
 DEFAULTS = Settings()
