@@ -12,7 +12,7 @@ from tillhouse.functions.measures import total
 from tillhouse.operators.reshape import stack
 from tillhouse.quality.history import record_results
 from tillhouse.quality.validation import WARNING, as_counts, check, evaluate
-from tillhouse.schema import Table
+from tillhouse.schema import SALES_RAW, Table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -50,5 +50,7 @@ def check_tables(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
         results.append(evaluate(rows, **nulls))
         for name in table.unique:
             repeats = {f"{table.name}.{name}_unique": check("rows that repeat a value", total(F.col("count") - 1))}
-            results.append(evaluate(rows.dropna(subset=name).groupBy(name).count(), **repeats))
+            # A raw layer from elsewhere stores no hashes, and may repeat records all the same.
+            key = F.coalesce(name, content_hash()) if table is SALES_RAW else F.col(name)
+            results.append(evaluate(rows.groupBy(key.alias(name)).count().dropna(subset=name), **repeats))
     return as_counts(record_results(warehouse, stack(results)))

@@ -28,11 +28,21 @@ def flagged(staged: DataFrame) -> DataFrame:
     return suspects.select(*sale, names.alias("flag_names"), is_net_revenue().alias("counts_as_revenue"))
 
 
-def threshold_sensitivity(fact: DataFrame, thresholds: Sequence[int]) -> DataFrame:
-    """Net revenue under other outlier thresholds, judged by the stored quantities, without loading anything again."""
+def threshold_sensitivity(fact: DataFrame, thresholds: Sequence[int], loaded_threshold: int) -> DataFrame:
+    """Net revenue under other outlier thresholds, without loading anything again.
+
+    The load judged each quantity before cutting its fraction. So its flag decides at the `loaded_threshold`, where the
+    result is the warehouse's own net revenue. The stored quantity decides which lines other thresholds add or free.
+    """
     otherwise_sound = has_status(COMPLETED) & ~has_flag(NOT_REVENUE & ~Flag.QUANTITY_OUTLIER)
-    quantities = fact.where(otherwise_sound).groupBy("quantity")
-    is_outlier = F.coalesce(F.col("quantity") > F.col("threshold"), F.lit(False))
+    quantities = fact.where(otherwise_sound).groupBy("quantity", has_flag(Flag.QUANTITY_OUTLIER).alias("is_flagged"))
+    threshold, is_flagged = F.col("threshold"), F.col("is_flagged")
+    is_above = F.coalesce(F.col("quantity") > threshold, is_flagged)
+    is_outlier = (
+        F.when(threshold < loaded_threshold, is_flagged | is_above)
+        .when(threshold > loaded_threshold, is_flagged & is_above)
+        .otherwise(is_flagged)
+    )
     return (
         quantities.agg(F.count("*").alias("lines"), money_total().alias("total_amount"))
         .withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))

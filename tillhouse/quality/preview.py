@@ -5,28 +5,34 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import amount_where, money_total
 from tillhouse.functions.rules import is_net_revenue
-from tillhouse.functions.temporal import date_key_of
 from tillhouse.mart.dates import days_of, with_month
 from tillhouse.mart.dimensions import ALL_DIMENSIONS, Dimension, staged_members
 from tillhouse.operators.reshape import rows_of, stack
-from tillhouse.schema import FACT_SALES, MONEY_TOTAL, SALES_CLEAN
+from tillhouse.schema import FACT_SALES, MONEY_TOTAL, SALES_CLEAN, UNKNOWN
 from tillhouse.sources.warehouse import Warehouse
 
 
 def restatements(warehouse: Warehouse) -> DataFrame:
     """By month, the net revenue that staged corrections withdraw from the fact and the revenue they put in its place.
 
-    A correction that moves a sale to another month leaves the one and arrives in the other.
+    Staging keeps its rows after they are loaded, so only those count that differ from the stored sale in their date or
+    in a value of the line. A correction that moves a sale to another month leaves the one and arrives in the other.
     """
-    line = (is_net_revenue().alias("is_net"), "total_amount")
-    stored = F.struct(F.lit(False).alias("is_correction"), "date_key", *line)
-    date_key = date_key_of(F.col("transaction_date")).alias("date_key")
-    corrected = F.struct(F.lit(True).alias("is_correction"), date_key, *line)
+    values = [name for name in FACT_SALES.columns_except("transaction_id", "batch_id") if name in SALES_CLEAN.columns]
+
+    def version(sales: DataFrame, name: str) -> DataFrame:
+        line = F.struct("date_key", is_net_revenue().alias("is_net"), "total_amount")
+        digest = F.md5(F.to_json(F.struct("date_key", *values)))
+        return sales.select("transaction_id", line.withField("digest", digest).alias(name))
+
+    days = F.broadcast(days_of(warehouse).withColumnRenamed("full_date", "transaction_date"))
+    staged = warehouse.read(SALES_CLEAN).join(days, "transaction_date", "left").fillna({"date_key": UNKNOWN})
     versions = (
-        warehouse.read(FACT_SALES)
-        .select("transaction_id", stored.alias("stored"))
-        .join(warehouse.read(SALES_CLEAN).select("transaction_id", corrected.alias("corrected")), "transaction_id")
-        .select(F.inline(F.array("stored", "corrected")))
+        version(warehouse.read(FACT_SALES), "stored")
+        .join(version(staged, "corrected"), "transaction_id")
+        .where(F.col("stored.digest") != F.col("corrected.digest"))
+        .select(F.posexplode(F.array("stored", "corrected")))
+        .select((F.col("pos") == 1).alias("is_correction"), "col.*")
     )
     is_correction, is_net = F.col("is_correction"), F.col("is_net")
     return (

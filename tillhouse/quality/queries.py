@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.mart.dates import calendar_of, days_of
 from tillhouse.plans.run import catch_up
+from tillhouse.plans.stored_settings import stored_settings
 from tillhouse.quality import (
     activity,
     constraints,
@@ -97,7 +98,9 @@ def outlier_threshold_sensitivity(
     spark: SparkSession, location: str, thresholds: Sequence[int] = (5, 10, 20, 50, 100, 1000)
 ) -> DataFrame:
     """Show how net revenue depends on the quantity above which a line counts as an outlier."""
-    return flags.threshold_sensitivity(Warehouse(spark, location).read(FACT_SALES), thresholds)
+    warehouse = Warehouse(spark, location)
+    loaded_threshold = stored_settings(warehouse).quantity_outlier_threshold
+    return flags.threshold_sensitivity(warehouse.read(FACT_SALES), thresholds, loaded_threshold)
 
 
 def unknown_member_usage(spark: SparkSession, location: str) -> DataFrame:

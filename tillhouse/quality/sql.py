@@ -166,10 +166,14 @@ FROM sales_clean WHERE dq_flags <> 0
 """
 
 OUTLIER_THRESHOLD_SENSITIVITY = f"""
-SELECT threshold, {count_if("quantity > threshold")} AS outlier_lines,
-    {money(condition="quantity > threshold")} AS outlier_amount, count(*) - outlier_lines AS net_lines,
+SELECT threshold, {count_if("is_outlier")} AS outlier_lines,
+    {money(condition="is_outlier")} AS outlier_amount, count(*) - outlier_lines AS net_lines,
     ({money()} - outlier_amount)::DECIMAL(24,2) AS net_revenue
-FROM (SELECT *, unnest([5, 10, 20, 50, 100, 1000]) AS threshold FROM fact_sales)
+FROM (
+    SELECT *, if(dq_flags & 2 = 0, threshold < 20 AND quantity > threshold,
+        threshold <= 20 OR quantity IS NULL OR quantity > threshold) AS is_outlier
+    FROM fact_sales, unnest([5, 10, 20, 50, 100, 1000]) thresholds(threshold)
+)
 WHERE transaction_status = 'Completed' AND dq_flags & 21 = 0 GROUP BY threshold
 """
 
@@ -215,12 +219,19 @@ FROM (SELECT *, median(lines::DOUBLE) OVER (PARTITION BY store_key, day_of_week)
 QUALIFY abs(lines - usual_lines) > 5 * greatest(spread, 1)
 """
 
+_LINE_VALUES = """transaction_id, invoice_number, transaction_time, transaction_status, payment_method,
+    sales_staff_name, promotion_name, quantity, unit_price, base_price, discount_rate, tax_rate, tax_amount,
+    total_amount, total_amount_raw, dq_flags"""
+
 CORRECTION_IMPACT = f"""
-WITH versions AS (
+WITH waiting AS (
+    SELECT {_LINE_VALUES}, {DATE_KEY} FROM sales_clean SEMI JOIN fact_sales USING (transaction_id)
+    EXCEPT SELECT {_LINE_VALUES}, date_key FROM fact_sales
+), versions AS (
     SELECT false AS is_new, date_key, {IS_NET} AS is_net, total_amount
-    FROM fact_sales SEMI JOIN sales_clean USING (transaction_id)
+    FROM fact_sales SEMI JOIN waiting USING (transaction_id)
     UNION ALL SELECT true, {DATE_KEY}, {IS_NET}, total_amount
-    FROM sales_clean SEMI JOIN fact_sales USING (transaction_id)
+    FROM sales_clean SEMI JOIN waiting USING (transaction_id)
 )
 SELECT coalesce(year_month, 'unknown') AS month, {count_if("NOT is_new")} AS lines_withdrawn,
     {count_if("is_new")} AS lines_restated, {money(condition="is_net AND NOT is_new")} AS revenue_withdrawn,
