@@ -1,6 +1,7 @@
 """From raw documents to training shards. This is the top of the subpackage `tillhouse.llm`.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of the tables.
+Each stage takes a session, the documents that the stage before it kept, and the folder of the tables. It reads whole
+texts, passes every other column through whatever its name, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
