@@ -111,7 +111,8 @@ def find_contamination(
     broadcast covers at most `max_block_bytes` of items (or one longer item); a larger benchmark takes a scan per block.
 
     Null and empty texts have no words, on either side. An item with a null id marks words but is not listed, and
-    repeated items count once. Every row is judged on its own, whatever its id. An empty benchmark hits nothing.
+    repeated items count once. Every row is judged on its own, whatever its id and length. An empty benchmark hits
+    nothing, and no documents give no rows. The three columns replace input columns of their names.
     """
     scanned, findings = _scan(docs, benchmark, window_words, max_block_bytes)
     return with_fields(scanned, F.col(findings), "n_words", "spans", "items").drop(findings)
@@ -124,7 +125,10 @@ def decontaminate(
     window_words: int = WINDOW_WORDS,
     max_block_bytes: int = MAX_BLOCK_BYTES,
 ) -> DataFrame:
-    """The documents without what `find_contamination` finds: whole documents go, or spans give way to an ellipsis."""
+    """The documents without what `find_contamination` finds: whole documents go, or spans give way to an ellipsis.
+
+    The columns stay as they are. Clean rows are returned unchanged, null texts and repeated rows among them.
+    """
     if remove not in ("documents", "spans"):
         raise ValueError(f"cannot remove {remove!r}; choose 'documents' or 'spans'")
     scanned, findings = _scan(docs, benchmark, window_words, max_block_bytes)

@@ -42,6 +42,7 @@ def similar_vector_groups(embeddings: DataFrame, min_cosine: float = MIN_COSINE,
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and vectors of
     different lengths never link. Repeated rows link with each other. Rows with a null id take part like any other.
+    Other input columns are ignored, and no rows give none.
     """
     if not -1 <= min_cosine <= 1 or tree_size < 2:
         raise ValueError("min_cosine must lie between -1 and 1, and a tree must hold at least two vectors")

@@ -66,7 +66,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Beside it stand `doc_id`, `n_tokens`, `n_known` (those seen in training), `base_score` (the log10 probability at the
     root, without context) and `mean_context`, the average words of context used. Null and empty texts are one end
-    token. Texts are not shuffled: context only rescales a rare word's probability, so its count can be joined later.
+    token. Other input columns are ignored, and no rows give none.
+
+    Texts are not shuffled: context only rescales a rare word's probability, so its count can be joined afterwards.
     """
     shared = broadcast(docs.sparkSession, model.tree)
     partial = map_texts(lambda texts: _partial_scores(shared.value, texts), _PARTIAL)

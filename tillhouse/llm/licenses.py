@@ -41,8 +41,8 @@ def scan_licenses(
     reserved". A licence file that matches nothing is `NOASSERTION` and hides those further up. Of several licence
     files in a directory, the closest match counts. Remaining ties go to the first identifier.
 
-    All five columns are null where nothing applies. Null and empty texts have no notice, and a null path inherits
-    nothing. Every row is answered, also where paths repeat.
+    The five columns replace input columns of their names, and are null where nothing applies. Null and empty texts have
+    no notice, and a null path inherits nothing. Every row is answered, also where paths repeat, and no rows give none.
     """
     is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
     keyed = files.select(

@@ -37,7 +37,8 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight gets nothing, and repeated weights add up.
     Null and empty texts have size 0 and are taken once per whole epoch, so never from a source without words.
-    Repeated rows and rows with a null id are documents of their own.
+    Repeated rows and rows with a null id are documents of their own, and no rows give none. A long text is never cut,
+    so its source may miss the target. The four columns replace input columns of their names.
     """
     planned, plan = _planned(docs, weights, budget, max_epochs, seed)
     return with_fields(planned, F.col(plan), "size", "source_size", "target", "copies").drop(plan)

@@ -42,7 +42,7 @@ def score_quality(docs: DataFrame, net: ConvNet) -> DataFrame:
     """Add `score`, the probability that the document is good.
 
     Every byte of a text of any length is read, a few chunks at a time, and nothing is shuffled. Null scores like the
-    empty text. Every row is scored on its own, whatever its id.
+    empty text. Every row is scored on its own, whatever its id, and no rows give none. An input `score` is replaced.
     """
     return docs.withColumn("score", _score(net))
 

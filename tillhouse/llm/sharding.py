@@ -43,8 +43,9 @@ def assign_shards(
     A task sorts ranges of at most `max_range_bytes`, never a whole shard, and Spark's driver holds only some keys
     per range. Equal texts share a shard unless their range is overfull. The result does not depend on partitioning.
 
-    Null texts count as empty, and null ids are sharded like any other. Rows that repeat both id and text weigh as
-    one document, and each gets its own slot. With fewer documents than shards, some shards stay empty.
+    Null texts count as empty, and null ids are sharded like any other. Rows that repeat both id and text stay together
+    like one large document, and each gets its own slot. With fewer documents than shards, or none, shards stay empty.
+    Input columns named `shard` or `slot` are replaced, and all others pass through.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("shards and tolerance must be positive")

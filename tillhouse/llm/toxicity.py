@@ -113,7 +113,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A passage has the `start` and `end` of its words (runs of letters and digits), their summed log-odds and a p-value
     that allows for the document's length. Whole texts are scanned in linear time, and nothing is shuffled. Null and
-    empty texts have no passages and get the score of any text without one. Every row is scored on its own.
+    empty texts have no passages and get the score of any text without one. Every row is scored on its own, whatever
+    its id, and no rows give none. The two columns replace input columns of their names.
     """
     shared = broadcast(docs.sparkSession, model)
     verdict = map_texts(lambda texts: [shared.value.judge(text) for text in texts], _VERDICT)
