@@ -12,7 +12,8 @@ NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _WITHOUT_EXPONENT = r"[+-]?[0-9]++(?:\.[0-9]++)?"
 # What is zero in any decimal: zero itself, and numbers whose negative exponent far outweighs their length.
 _OUTWEIGHED = (f"[0-9.]{{1,{10**digits // 2}}}+[eE]-0*+[0-9]{{{digits + 1},}}" for digits in range(2, 10))
-_NEGLIGIBLE = whole(f" *+[+-]?(?:[0.]++[eE].*|{'|'.join(_OUTWEIGHED)}) *+")
+_NEGLIGIBLE = "|".join(["[0.]++[eE].*", *_OUTWEIGHED])
+_ENORMOUS = r"[0-9.]++(?<overflow>[eE])\+?0*+[0-9]{10,}"
 # Each digit after the 19 significant ones that a bigint can have, and what stands between it and the one before.
 _SURPLUS_DIGIT = r"(?<before>\A[+-]?[0.]*+(?:[0-9]\.?+){19}|\G(?!\A)\.?+)[0-9]"
 
@@ -33,8 +34,9 @@ def _standard_notation(text: Column) -> Column:
 
 
 def _as_decimal(number: Column, kind: str) -> Column:
-    """The cast refuses huge numbers at once, but would spend hours scaling '1e-999999999', so that is settled first."""
-    return F.regexp_replace(number, _NEGLIGIBLE, "0").try_cast(kind)
+    """Settles first what would stall or break the cast: underflow becomes '0', and overflow '0e', which is null."""
+    extreme = whole(f" *+[+-]?(?:{_NEGLIGIBLE}|{_ENORMOUS}) *+")
+    return F.regexp_replace(number, extreme, "0${overflow}").try_cast(kind)
 
 
 def parse_amount(text: Column) -> Column:
