@@ -16,6 +16,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import csv_text
 from tests.support import in_file, raw_frame, record, rows_of, sale_id
@@ -26,6 +27,7 @@ from tillhouse.plans.transform import run_transform
 from tillhouse.profiling import queries as profiling
 from tillhouse.quality import queries as quality
 from tillhouse.reports import customers, payments, products, stores
+from tillhouse.schema import SALES_RAW
 from tillhouse.sources.raw import land
 
 # The second store, product and customer are made up for the tests, like the first.
@@ -175,13 +177,14 @@ EXPECTED = {
     profiling.profile_email_domains: ("", [(None, False, 1), ("mail.example", True, 5), ("post.example", True, 4)]),
     profiling.profile_missing_together: (
         "",
-        [("", 1), ("customer_id,promotion_id,promotion_name", 1), ("promotion_id,promotion_name", 8)],
+        [("", 1), ("customer_id,total_amount,promotion_id,promotion_name", 1), ("promotion_id,promotion_name", 8)],
     ),
     profiling.profile_field_conflicts: (
         "conflict tested_rows conflicting_rows | conflicting_rows > 0",
         [
             ("discount_without_promotion", 6, 6),
             ("name_without_customer_id", 10, 1),
+            ("promotion_without_discount", 1, 1),
             ("tier_without_customer_id", 10, 1),
         ],
     ),
@@ -194,6 +197,10 @@ def location(spark, tmp_path_factory) -> str:
     for name, records in FILES.items():
         (folder / name).write_text(csv_text(records))
     load_folder(spark, folder, folder / "warehouse")
+    # Landing dropped the second copy of sale 1. It is put back, so that the profiles see the whole delivery.
+    warehouse = Warehouse(spark, folder / "warehouse")
+    first_copy = warehouse.read(SALES_RAW).where(F.col("transaction_id") == sale_id(1))
+    warehouse.append(SALES_RAW, first_copy.withColumns({"source_line_no": F.lit(3), "row_hash": F.lit(None)}))
     return str(folder / "warehouse")
 
 

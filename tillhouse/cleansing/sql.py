@@ -149,7 +149,7 @@ def _padded_salt(pad: int) -> str:
     return f"unhex('{bytes(byte ^ pad for byte in block).hex()}')"
 
 
-PSEUDONYM = f"""'CUST-' || sha256({_padded_salt(0x5C)}
+MASKED_NAME = f"""'CUST-' || sha256({_padded_salt(0x5C)}
     || unhex(sha256({_padded_salt(0x36)} || encode(lower(customer_name)))))[:16]"""
 
 CLEAN_TEXT_FIELDS = f"""
@@ -186,6 +186,6 @@ WHERE transaction_id IS NOT NULL AND transaction_date IS NOT NULL AND product_id
 
 PROTECT_CUSTOMER_DATA = f"""
 SELECT source_file, source_line_no,
-    {PSEUDONYM} AS customer_pseudonym, email_domain, email_parseable
+    {MASKED_NAME} AS customer_pseudonym, email_domain, email_parseable
 FROM ({typed()})
 """

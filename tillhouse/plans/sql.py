@@ -3,7 +3,7 @@
 New surrogate keys may have gaps and cannot be stated, so the statements that would show them leave them out.
 """
 
-from tillhouse.cleansing.sql import DEFECT, PSEUDONYM, transform_steps
+from tillhouse.cleansing.sql import DEFECT, MASKED_NAME, transform_steps
 from tillhouse.functions.sql import FIELDS, IS_NET, ROW_HASH, clean, count_if, day, integer, money, strip
 from tillhouse.mart.sql import CALENDAR, DAYS, SALES_ENRICHED
 from tillhouse.sources.sql import CSV_HEADER_CHECK, CSV_READ_RECORDS, first_copies
@@ -96,13 +96,13 @@ SELECT *, if(merge_action = 'kept', 1, 2)::BIGINT AS batch_id FROM compared
 """
 
 TRANSFORM_PSEUDONYMIZED = f"""
-WITH {transform_steps()}, masked AS (SELECT * REPLACE ({PSEUDONYM} AS customer_name) FROM staged)
+WITH {transform_steps()}, masked AS (SELECT * REPLACE ({MASKED_NAME} AS customer_name) FROM staged)
 SELECT 'staging' AS table_name, transaction_id AS row_id, customer_id, customer_name, email_domain, loyalty_status,
     total_amount, dq_flags, NULL AS reason_code
 FROM masked
 UNION ALL SELECT 'dim_customer', customer_id::VARCHAR, *, NULL, NULL, NULL FROM ({_customers("masked")})
 UNION ALL SELECT 'dim_customer', '-1', -1, 'Walk-in', NULL, 'Unknown', NULL, NULL, NULL
-UNION ALL SELECT 'quarantine', row_hash, judged.customer_id, {PSEUDONYM}, email_domain, loyalty_status, NULL, NULL,
+UNION ALL SELECT 'quarantine', row_hash, judged.customer_id, {MASKED_NAME}, email_domain, loyalty_status, NULL, NULL,
     reason_code
 FROM judged NATURAL JOIN (SELECT source_file, source_line_no, row_hash FROM distinct_records)
 WHERE reason_code IS NOT NULL
