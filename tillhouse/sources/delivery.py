@@ -85,7 +85,7 @@ class Delivery:
     @cached_property
     def _headers(self) -> DataFrame:
         """The columns of `files`, and where in the file's records each declared field stands."""
-        sizes = materialize(_file_sizes(self._outline))
+        sizes = _file_sizes(self._outline)
         endless = sizes.where(F.col("ends_open") & (F.col("last_record_no") == 1))
         header_lines = self._outline.where(F.col("record_no") == 1).join(endless, "source_file", "left_anti")
         headers = assemble_records(self._lines, materialize(header_lines))
