@@ -22,6 +22,8 @@ MIN_TERM_SHARE = 0.65
 UNIDENTIFIED = "NOASSERTION"
 MAX_TEMPLATE_CHARACTERS = 16 << 20
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser|lib))?$"
+# English words that rule out nothing. The list saves work and changes no result.
+_EVERYDAY_WORDS = ("a", "all", "and", "as", "by", "for", "in", "is", "it", "of", "or", "that", "the", "this", "to")
 _TERM = r"\p{L}+|[0-9]+"
 _LINE_OR_SENTENCE_END = r"[\r\n]|[.!?]\s"
 
@@ -85,8 +87,14 @@ def _folders(path: Column) -> Column:
     return F.filter(F.slice(parts, 1, F.size(parts) - 1), lambda name: ~name.isin("", "."))
 
 
-def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]], unseen_idf: float) -> DataFrame:
-    """A row per template and term, with weights of unit length. A term is rare if few licences use it."""
+def _template_vectors(
+    spark: SparkSession, templates: Sequence[tuple[str, str]], unseen_idf: float, min_similarity: float
+) -> DataFrame:
+    """A row per template and term, with weights of unit length. A term is rare if few licences use it.
+
+    Take a template's terms from the most everyday one onwards. Up to some point, they are too few or too light for a
+    match. Every match therefore holds one of the later terms, which are `telling` and seldom met in other text.
+    """
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"templates are broadcast, and may have {MAX_TEMPLATE_CHARACTERS} characters in all")
     rows = [{"template": number, "license": name, "text": text} for number, (name, text) in enumerate(templates)]
@@ -94,13 +102,15 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]],
     terms = table.select("template", "license", F.explode(_terms(F.col("text"))).alias("term"))
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     whole = Window.partitionBy("template")
+    so_far = whole.orderBy(~F.col("term").isin(*_EVERYDAY_WORDS), F.length("term"), "term")
+    best_cosine = F.sqrt(F.sum(F.col("weight") ** 2).over(so_far))
     return (
         terms.groupBy("template", "license", "term")
         .count()
         .withColumn("idf", unseen_idf - F.log1p(users))
         .withColumn("weight", _tf_idf() / F.sqrt(F.sum(_tf_idf() ** 2).over(whole)))
         .withColumn("needed", F.ceil(F.count("*").over(whole) * MIN_TERM_SHARE))
-        .withColumn("reach", F.sqrt(F.sum(F.col("weight") ** 2).over(whole.orderBy(F.length("term"), "term"))))
+        .withColumn("telling", (best_cosine >= min_similarity - 1e-9) & (F.count("*").over(so_far) >= F.col("needed")))
         .drop("count")
     )
 
@@ -110,36 +120,37 @@ def _tf_idf() -> Column:
 
 
 def _best_matches(keyed: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """The `match` of each `file` that has one."""
+    """The `match` of each `file` that has one. An excerpt meets only the templates whose telling terms it holds."""
     unseen_idf = 1 + math.log1p(len({name for name, _ in templates}))
-    vectors = materialize(_template_vectors(keyed.sparkSession, templates, unseen_idf))
-    vocabulary = vectors.groupBy("term").agg(F.max("idf").alias("idf"), F.max("reach").alias("reach"))
-    # `reach` is the best cosine that a template's shorter terms, up to this one, allow. So a match must hold one of
-    # the longer terms from where it attains the threshold, and those are rare in other text.
+    entries = materialize(_template_vectors(keyed.sparkSession, templates, unseen_idf, min_similarity))
+    vector = F.collect_list(F.struct("term", "weight"))
+    wordings = entries.groupBy("template", "license", "needed").agg(F.map_from_entries(vector).alias("weights"))
+    tells_of = F.collect_list(F.when(F.col("telling"), F.col("template")))
+    vocabulary = entries.groupBy("term", "idf").agg(tells_of.alias("tells_of"))
     known = vocabulary.collect()
-    telling = [row.term for row in known if row.reach >= min_similarity - 1e-9]
-    excerpts = _excerpts(keyed, [row.term for row in known], telling)
+    excerpts = _excerpts(keyed, [row.term for row in known], [row.term for row in known if row.tells_of])
 
-    weighted = (
+    weights = F.col("weights")
+    shared = F.filter("vector", lambda entry: F.map_contains_key(weights, entry.term))
+    evidence = F.aggregate(shared, F.lit(0.0), lambda total, entry: total + entry.weight * weights[entry.term])
+    scored = (
         excerpts.groupBy("file", "excerpt", "term")
         .count()
         .join(F.broadcast(vocabulary), "term", "left")
         .fillna(unseen_idf, "idf")
-        .select("file", "excerpt", "term", _tf_idf().alias("own_weight"))
-        .withColumn("norm", F.sqrt(F.sum(F.col("own_weight") ** 2).over(Window.partitionBy("file", "excerpt"))))
-    )
-    evidence = F.sum(F.col("own_weight") * F.col("weight"))
-    scored = (
-        weighted.join(F.broadcast(vectors), "term")
-        .groupBy("file", "excerpt", "template", "license", "needed")
+        .withColumn("weight", _tf_idf())
+        .groupBy("file", "excerpt")
         .agg(
-            F.round(evidence, 9).alias("evidence"),
-            F.round(evidence / F.first("norm"), 9).alias("similarity"),
-            F.count("*").alias("shared"),
+            vector.alias("vector"),
+            F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
+            F.explode(F.array_distinct(F.flatten(F.collect_list("tells_of")))).alias("template"),
         )
-        .where((F.col("similarity") >= min_similarity) & (F.col("shared") >= F.col("needed")))
+        .join(F.broadcast(wordings), "template")
+        .withColumn("similarity", F.round(evidence / F.col("norm"), 9))
+        .where((F.size(shared) >= F.col("needed")) & (F.col("similarity") >= min_similarity))
     )
-    order = [F.col("license") == ALL_RIGHTS_RESERVED, (F.col("evidence") * F.col("similarity")).desc(), "license"]
+    strength = F.round(F.col("norm") * F.col("similarity") ** 2, 6)
+    order = [F.col("license") == ALL_RIGHTS_RESERVED, strength.desc(), "license"]
     return first_per_key(scored, ["file"], order).select("file", F.struct("license", "similarity").alias("match"))
 
 
