@@ -77,7 +77,7 @@ def test_odd_rows(spark, model):
 @pytest.mark.parametrize(("labels", "share"), [([], 1 / 2), ([(1, 0), (2, 0)], 1 / 4)])
 def test_without_both_labels_all_scores_are_the_same(spark, labels, share):
     model = fit_toxicity(documents(spark, [(1, "a"), (2, None)]), labels_of(spark, labels))
-    assert model.judge(b"a zwerk") == (pytest.approx(share), [])
+    assert model.assess(b"a zwerk") == (pytest.approx(share), [])
 
 
 def test_held_out_accuracy_on_the_sample(spark, test_data):

@@ -40,8 +40,8 @@ def assign_shards(
     The key space is cut at the quantiles of a sample in which documents are drawn in proportion to their size. The
     ranges are then measured exactly, and each overfull one is sampled and cut again. Consecutive ranges make up a
     shard, which misses the mean size by at most `tolerance` of it, or by the largest document if that is more.
-    A task sorts ranges of at most `max_range_bytes`, never a whole shard, and Spark's driver holds only some keys
-    per range. Equal texts share a shard unless their range is overfull. The result does not depend on partitioning.
+    A task sorts ranges of at most `max_range_bytes`, never a whole shard, and only a few keys per range are
+    collected. Equal texts share a shard unless their range is overfull. The result does not depend on partitioning.
 
     Null texts count as empty, and null ids are sharded like any other. Rows that repeat both id and text stay together
     like one large document, and each gets its own slot. With fewer documents than shards, or none, shards stay empty.

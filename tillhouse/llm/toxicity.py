@@ -19,7 +19,7 @@ from tillhouse.llm.words import AT_PUNCTUATION, shingle_hashes
 from tillhouse.sources.scratch import materialize
 
 MIN_SCORE = 0.5
-# A word that is too rare to judge takes the log-odds of its longest telling stem, which its inflections share.
+# A word that is too rare to tell takes the log-odds of its longest telling stem, which its inflections share.
 STEM_BYTES = (7, 6, 5, 4)
 # Terms with smaller log-odds mark a language or topic rather than abuse.
 MIN_LOG_ODDS = 2.0
@@ -66,7 +66,7 @@ class ToxicityModel:
     intercept: float
     slope: float
 
-    def judge(self, text: bytes) -> tuple[float, list[tuple[int, int, float, float]]]:
+    def assess(self, text: bytes) -> tuple[float, list[tuple[int, int, float, float]]]:
         words, segments = self.lexicon.segments(text)
         rated = ((start, end, score, self.chance.p_value(score, words)) for start, end, score in segments)
         passages = [passage for passage in rated if passage[-1] <= self.significance]
@@ -117,7 +117,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     its id, and no rows give none. The two columns replace input columns of their names.
     """
     shared = broadcast(docs.sparkSession, model)
-    verdict = map_texts(lambda texts: [shared.value.judge(text) for text in texts], _VERDICT)
+    verdict = map_texts(lambda texts: [shared.value.assess(text) for text in texts], _VERDICT)
     return with_fields(docs, verdict, "score", "passages")
 
 
