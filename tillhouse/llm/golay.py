@@ -9,9 +9,10 @@ A fingerprint is cut into three segments. Three differing bits then fall in one
 * Some segment is equal and the next, counting round, differs in at most two bits. The keys for this case are a
   segment itself together with each index of the next.
 * Each segment differs in one bit. Its two versions have opposite parity, and the even one's own index is among the
-  odd one's. The keys combine the indices of all segments, of which an even segment gives only its own.
+  odd one's. The keys combine the indices of all segments, of which an even segment gives only its own, and say which
+  parities agree, since that survives flipping them all.
 
-That makes about 45 keys of 33 bits or more. Unrelated fingerprints share one about once in 40 million pairs.
+That makes about 47 keys of 33 bits or more. Unrelated fingerprints share one about once in seven million pairs.
 """
 
 from itertools import combinations
@@ -58,9 +59,9 @@ def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rows = np.arange(len(fingerprints))
     tables = [_extend(segment, rows, indices[(number + 1) % 3]) for number, segment in enumerate(segments)]
 
-    combined = np.zeros_like(fingerprints), rows
-    for segment, nearby in zip(segments, indices):
-        odd = np.bitwise_count(segment) % 2 == 1
+    parities = [np.bitwise_count(segment).astype(np.int64) % 2 for segment in segments]
+    combined = (parities[0] ^ parities[1]) * 2 + (parities[0] ^ parities[2]), rows
+    for odd, nearby in zip(parities, indices):
         combined = _extend(*combined, np.where(odd[:, None], nearby, nearby[:, :1]))
     tables.append(combined)
     keys = np.concatenate([keys * len(tables) + number for number, (keys, _) in enumerate(tables)])
