@@ -19,7 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import csv_text
-from tests.support import in_file, raw_frame, record, rows_of, sale_id
+from tests.support import NOON, fact_row, in_file, raw_frame, record, rows_of, sale_id, write_tables
 from tillhouse import Warehouse
 from tillhouse.mart import queries as mart
 from tillhouse.plans.run import load_folder
@@ -27,7 +27,7 @@ from tillhouse.plans.transform import run_transform
 from tillhouse.profiling import queries as profiling
 from tillhouse.quality import queries as quality
 from tillhouse.reports import customers, payments, products, stores
-from tillhouse.schema import SALES_RAW
+from tillhouse.schema import DQ_RESULT, FACT_SALES, HOLIDAYS, SALES_RAW
 from tillhouse.sources.raw import land
 
 # The second store, product and customer are made up for the tests, like the first.
@@ -226,3 +226,20 @@ def test_a_correction_counts_while_it_waits(spark, location):
     run_transform(warehouse)
     impact = quality.correction_impact(spark, warehouse.location)
     assert rows_of(impact) == [(MARCH, 1, 0, 18, 0, -18), ("2026-04", 0, 1, 0, 27, 27)]
+
+
+def test_failure_streaks_ignore_the_first_of_two_results_for_a_batch(spark, tmp_path):
+    outcomes = [(1, False), (2, False), (3, False), (3, True), (4, False)]
+    results = [
+        {"dq_result_id": number, "batch_id": batch, "check_name": "parity", "passed": passed, "checked_at": NOON}
+        for number, (batch, passed) in enumerate(outcomes)
+    ]
+    trend = quality.check_history_trend(spark, write_tables(tmp_path, {DQ_RESULT: results}))
+    assert rows_of(trend, "runs", "failures", "longest_failure_streak", "current_failure_streak") == [(4, 3, 2, 1)]
+
+
+def test_one_busy_monday_among_three(spark, tmp_path):
+    days = [20250303] + [20250310] * 2 + [20250317] * 8
+    fact = [fact_row(number, date_key=day) for number, day in enumerate(days)]
+    anomalies = quality.daily_sales_anomalies(spark, write_tables(tmp_path, {FACT_SALES: fact, HOLIDAYS: []}))
+    assert rows_of(anomalies) == [(1, date(2025, 3, 17), 8, 2, 1, "high")]
