@@ -68,6 +68,12 @@ def test_any_number_of_tiers_equals_brute_force(spark, no_broadcasts, dimensions
     assert rows_of(found) == brute_force(vectors, 0.9)
 
 
+def test_a_cluster_that_fills_several_trees_is_one_component(spark):
+    vectors = 1 + np.random.default_rng(0).normal(0, 0.01, size=(64, 8))
+    found = similar_vector_groups(embeddings_of(spark, range(64), vectors.tolist()), tree_size=4)
+    assert rows_of(found) == [(vec_id, 63, 0) for vec_id in range(64)]
+
+
 def test_odd_rows(spark):
     unusable = [None, None, [], [0, 0], [0, 0], [1, None], [1, np.nan], [1, np.inf]]
     usable = [[1, 0], [1, 0], [1e300, 0], [1e-300, 1e-301], [0, 1], [1, 0, 0, 0], [3, 1, 0], [3, 0, 1]]

@@ -110,7 +110,8 @@ def _search(balls: DataFrame, count: int, min_cosine: float, tree_size: int) ->
     # What was accepted for a whole tree holds for each of its balls.
     heirs = _partners(above).join(trees, "id").select("id", "partners", F.explode("tree.ids").alias("ball"))
     inherited = heirs.select(F.lit(_PARTNERS), "ball", "partners").union(heirs.select(F.lit(_LINK), "ball", "id"))
-    return materialize(_traverse(pairs.select("tree", "other"), min_cosine).union(inherited))
+    between_trees = above.where(F.col("kind") == _LINK)
+    return materialize(_traverse(pairs.select("tree", "other"), min_cosine).union(inherited).union(between_trees))
 
 
 def _cells(balls: DataFrame, tree_size: int) -> DataFrame:
