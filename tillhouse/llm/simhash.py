@@ -59,6 +59,7 @@ def near_duplicate_groups(
 
     Null and empty texts have the fingerprint 0 and link like any other. Rows are grouped by their text alone, so
     repeated rows share a group and a row with a null id joins one. `component_id` is null only if all its ids are.
+    Other input columns are ignored, and no rows give none.
     """
     grouped = materialize(_grouped(docs, shingle_words, max_distance, max_bucket).drop("identity"))
     return with_component_id(grouped, "doc_id").select("doc_id", F.col("node").alias("fingerprint"), "component_id")
@@ -100,13 +101,16 @@ def connecting_links(fingerprints: DataFrame, max_distance: int, max_bucket: int
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys guarantee distances from 0 to {MAX_DISTANCE} only")
-    distinct = fingerprints.toDF("fingerprint").distinct()
+    # The number is explicit, or Spark would merge these small partitions just before they grow 47-fold.
+    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = fingerprints.toDF("fingerprint").distinct().repartition(partitions, F.xxhash64("fingerprint"))
     keyed = distinct.mapInArrow(_with_keys, "key bigint, fingerprint bigint")
     crowded_keys = materialize(keyed.groupBy("key").count().where(F.col("count") > max_bucket).select("key"))
     if not crowded_keys.isEmpty():
         crowded = keyed.join(crowded_keys, "key", "left_semi").select("fingerprint").distinct()
         masked = crowded.withColumn("mask", F.explode(F.lit(_BLANKING_MASKS)))
-        rekeyed = masked.select(F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint")
+        blanked = F.col("fingerprint").bitwiseAND(F.col("mask"))
+        rekeyed = masked.select(F.xxhash64(blanked, "mask").alias("key"), "fingerprint")
         keyed = keyed.join(crowded_keys, "key", "left_anti").union(rekeyed)
     buckets = keyed.repartition("key").sortWithinPartitions("key")
     return buckets.mapInArrow(lambda batches: _verify(batches, max_distance), "node bigint, other bigint")
