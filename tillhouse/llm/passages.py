@@ -18,6 +18,7 @@ from tillhouse.llm.columns import spare_names, with_text
 from tillhouse.llm.seeds import minimizers
 from tillhouse.llm.tasks import map_texts, steps, utf8, whole_groups
 from tillhouse.llm.words import AT_SPACES
+from tillhouse.operators.keys import narrowed_to
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.sources.scratch import materialize
@@ -73,7 +74,8 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     found if two of its seeds survive.
 
     Null and short texts have no passages, and repeats within one document do not count. Rows with a null id are left
-    out. Rows that share an id are one document: the one whose text sorts first.
+    out. Rows that share an id are one document: the one whose text sorts first. Other input columns are ignored, and no
+    rows give none.
     """
     texts = _one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text")).dropna(subset="doc_id")
     texts = texts.select("doc_id", utf8().alias("text"))
@@ -206,7 +208,8 @@ def _words_around(chained: DataFrame, texts: DataFrame, margin: int) -> DataFram
         numbers = F.sequence(*((place / PAGE_WORDS).cast("int") for place in places))
         return F.struct(F.lit(side).alias("side"), F.col(doc_id).alias("doc_id"), numbers.alias("numbers"))
 
-    pages = texts.select("doc_id", F.posexplode(map_texts(paged, "array<binary>")).alias("number", "words"))
+    involved = narrowed_to(texts, chained.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")))
+    pages = involved.select("doc_id", F.posexplode(map_texts(paged, "array<binary>")).alias("number", "words"))
     sides = F.array(wanted(0, "doc_id", "start"), wanted(1, "source_doc_id", "source_start"))
     requests = chained.select("chain", F.inline(sides)).withColumn("number", F.explode("numbers"))
     page = F.struct("doc_id", "number").alias("page")
