@@ -115,7 +115,7 @@ def profile_outliers(spark: SparkSession, location: str) -> DataFrame:
 
 def profile_identities(spark: SparkSession, location: str) -> DataFrame:
     """Test whether delivered price, total and tax agree with each other, overall and by status."""
-    outcomes = numbers.tally_outcomes(raw_records(spark, location), *numbers.identity_tests())
+    outcomes = numbers.tally_outcomes(spread_records(raw_records(spark, location)), *numbers.identity_tests())
     return numbers.identities(materialize(outcomes))
 
 

@@ -44,7 +44,7 @@ class Scans(NamedTuple):
 
         def outcomes() -> DataFrame:
             tests = numbers.gap_test(), numbers.plausibility_tests(), *numbers.identity_tests()
-            return materialize(numbers.tally_outcomes(records, *tests))
+            return materialize(numbers.tally_outcomes(spread, *tests))
 
         summaries = side_by_side(
             records.sparkSession,
@@ -189,7 +189,9 @@ def _render(folder: str, name: str, heading: str, table: DataFrame, order: Seque
 
 def _cell(name: str, kind: str) -> Column:
     """Text with padding or invisible characters is quoted, since these are often the finding."""
-    text = (F.round(name, 6) if kind == "double" else F.col(name)).cast("string")
+    text = F.concat_ws("", (F.round(name, 6) if kind == "double" else F.col(name)).cast("string"))
+    if "string" not in kind:
+        return text
     quoted = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
     is_plain = (text == strip(text)) & ~text.rlike(r"\p{C}")
-    return F.coalesce(F.replace(F.when(is_plain, text).when(~is_plain, quoted), F.lit("|"), F.lit(r"\|")), F.lit(""))
+    return F.replace(F.when(is_plain, text).otherwise(quoted), F.lit("|"), F.lit(r"\|"))
