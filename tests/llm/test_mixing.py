@@ -11,7 +11,7 @@ from hypothesis import strategies as some
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_clashing_columns_kept, documents, odd_rows, with_clashing_columns, words_of
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 from tillhouse.llm.knapsack import closest_subset, fit_budget
 from tillhouse.llm.mixing import cyclic_weights, mix, plan_mix
 from tillhouse.llm.queries import source_mix
@@ -72,6 +72,7 @@ def test_odd_rows(spark, no_broadcasts):
     assert {row.copies for row in rows if row.source in ("web", "", None)} == {3}
     assert_clashing_columns_kept(plan, "size")
     mixed = mix(docs, weights)
+    assert plan_of(mixed).count("hashpartitioning") == 2
     assert (mixed.columns, mixed.count()) == (docs.columns, sum(row.copies for row in rows))
 
 

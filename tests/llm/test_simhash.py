@@ -9,7 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import documents, odd_rows, smallest_reachable, with_clashing_columns, words_of
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 from tillhouse.llm.golay import fuzzy_keys, nearby_indices
 from tillhouse.llm.groups import Forest
 from tillhouse.llm.queries import read_table, simhash_groups
@@ -73,6 +73,7 @@ def test_odd_rows(spark, no_broadcasts):
     expected = zip((row[0] for row in rows), prints, components)
     assert sorted(map(repr, rows_of(near_duplicate_groups(docs)))) == sorted(map(repr, expected))
     kept = drop_near_duplicates(docs)
+    assert plan_of(kept).count("hashpartitioning") == 2
     assert [doc_id for [doc_id] in rows_of(kept, "doc_id")] == [None, -5, -5, -4, -3, 7, 2**63 - 1]
     assert set(rows_of(kept)) <= set(rows_of(docs)) and kept.columns == docs.columns
 

@@ -13,6 +13,14 @@ def spare_names(rows: DataFrame, *stems: str) -> list[str]:
     return [prefix + stem for stem in stems]
 
 
+def typed_like(key: Column, stored: DataFrame, name: str) -> Column:
+    """A struct key with exactly the name and type of a stored column, whose fields have all become nullable.
+
+    A join would otherwise cast the key, and could then not share its shuffle with a window over the same key.
+    """
+    return key.cast(stored.schema[name].dataType).alias(name)
+
+
 def with_fields(rows: DataFrame, struct: Column, *fields: str) -> DataFrame:
     """Add fields of a struct as columns of their own, computing the struct once."""
     [name] = spare_names(rows, "fields")

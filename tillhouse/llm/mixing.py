@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import spare_names, with_fields
+from tillhouse.llm.columns import spare_names, typed_like, with_fields
 from tillhouse.llm.knapsack import fit_budget
 from tillhouse.llm.tasks import map_texts
 from tillhouse.llm.words import AT_SPACES
@@ -71,7 +71,7 @@ def _planned(
     targets = _targets(lengths, weights, budget, max_epochs)
     by_draw = Window.partitionBy("origin", "size").orderBy("number")
     left_for_lot = F.col("extra") - F.sum("documents").over(by_draw) + F.col("documents")
-    shares = (
+    shares = materialize(
         lots.join(_extras(lengths.join(targets, "origin"), seed), ["origin", "size"])
         .withColumn("extra", left_for_lot)
         .join(targets, "origin")
@@ -83,8 +83,8 @@ def _planned(
 
     rank = F.row_number().over(Window.partitionBy(lot).orderBy(draw, "doc_id"))
     copies = (F.col(plan)["epochs"] + (rank <= F.col(plan)["extra"]).cast("int")).cast("int")
-    planned = drawn.join(materialize(shares), lot).withColumn(plan, F.col(plan).withField("copies", copies))
-    return planned.drop(draw, lot), plan
+    planned = drawn.withColumn(lot, typed_like(F.col(lot), shares, lot)).join(shares, lot)
+    return planned.withColumn(plan, F.col(plan).withField("copies", copies)).drop(draw, lot), plan
 
 
 def _origin() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillhouse.llm.columns import spare_names
+from tillhouse.llm.columns import spare_names, typed_like
 from tillhouse.llm.golay import MAX_DISTANCE, fuzzy_keys
 from tillhouse.llm.groups import Forest, with_component_id, with_group
 from tillhouse.llm.tasks import map_texts, whole_groups
@@ -75,7 +75,7 @@ def drop_near_duplicates(
     identity, row = spare_names(docs, "identity", "row")
     grouped = _grouped(docs, shingle_words, max_distance, max_bucket)
     kept = materialize(grouped.groupBy("group").agg(F.min("identity").alias(identity)).select(identity))
-    packed = docs.select(_identity().alias(identity), F.struct("*").alias(row))
+    packed = docs.select(typed_like(_identity(), kept, identity), F.struct("*").alias(row))
     tie_break = F.xxhash64(F.col(row).dropFields("text").cast("string"))
     return first_per_key(packed, [identity], [tie_break]).join(kept, identity, "left_semi").select(f"{row}.*")
 
