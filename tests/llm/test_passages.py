@@ -13,7 +13,7 @@ from tillhouse.llm.arrays import bounds_of
 from tillhouse.llm.chaining import GAP_COST, Match, chain_scores, chains
 from tillhouse.llm.passages import find_repeated_passages, remove_repeated_passages
 from tillhouse.llm.queries import read_table, repeated_passages
-from tillhouse.llm.seeds import minimizers
+from tillhouse.llm.seeds import minimizers, seeds_of_runs
 
 PLACES = ("doc_id", "start", "end", "source_doc_id", "source_start", "source_end")
 
@@ -41,6 +41,12 @@ def test_minimizers_are_the_smallest_seeds_of_each_run():
     assert set(minimizers(words, bounds, 5, 12)[0]) == {min(range(start, start + 8), key=every.get) for start in runs}
 
 
+def test_every_run_is_stood_for_by_a_minimizer():
+    words = np.random.default_rng(1).integers(1 << 62, size=300)
+    of_runs = seeds_of_runs(words, 20, 50)
+    assert len(of_runs) == 251 and set(of_runs) == set(minimizers(words, bounds_of([300]), 20, 50)[1])
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(some.lists(some.builds(Match, some.integers(0, 150), some.integers(0, 150), some.integers(1, 12)), min_size=1))
 def test_the_fenwick_sweep_scores_like_the_quadratic_recurrence(matches):
@@ -81,6 +87,14 @@ def test_a_source_is_found_although_all_its_short_phrases_are_older(spark):
     assert rows_of(find_repeated_passages(documents(spark, enumerate(texts))), *PLACES) == [(46, 0, 60, 45, 0, 60)]
 
 
+def test_a_passage_pieced_together_from_older_quotations_is_found(spark, no_broadcasts):
+    words = prose(random.Random(4), 80).split()
+    quotations = [f"left{start} {' '.join(words[start : start + 49])} right{start}" for start in range(32)]
+    texts = quotations + [f"before{number} {' '.join(words)} after{number}" for number in range(3)]
+    found = find_repeated_passages(documents(spark, enumerate(texts)))
+    assert rows_of(found, *PLACES) == [(33, 1, 81, 32, 1, 81), (34, 1, 81, 32, 1, 81)]
+
+
 def test_edited_passages_are_found_and_truly_similar(spark, no_broadcasts):
     chance = random.Random(3)
     originals = [prose(chance, 100) for _ in range(100)]

@@ -15,12 +15,13 @@ from tillhouse.llm.alignment import align
 from tillhouse.llm.arrays import changes
 from tillhouse.llm.chaining import Match, chains
 from tillhouse.llm.columns import spare_names, with_text
-from tillhouse.llm.seeds import minimizers
+from tillhouse.llm.seeds import minimizers, seeds_of_runs
 from tillhouse.llm.tasks import map_texts, steps, utf8, whole_groups
-from tillhouse.llm.words import AT_SPACES
+from tillhouse.llm.words import AT_SPACES, shingle_hashes
 from tillhouse.operators.keys import narrowed_to
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import first_per_key
+from tillhouse.operators.reshape import stack
 from tillhouse.sources.scratch import materialize
 
 # Alignment fetches texts in pages of so many words, as 32-bit hashes.
@@ -70,8 +71,10 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
 
     Each occurrence of a seed is joined with the first one in the corpus, so a passage in n documents gives n - 1 rows,
     never all pairs. The matches of two documents are chained, and chains worth two seeds are aligned on the words
-    around them. An unchanged passage is always found, unless its seeds all occur earlier outside it; an edited one is
-    found if two of its seeds survive.
+    around them. An edited passage is found if two of its seeds survive and lead to its source. Seeds lead astray in a
+    passage that is pieced together from older, shorter quotations. So where a long seed has led to no passage, a
+    second search takes the whole runs of `min_words` around it as seeds. Every unchanged run of that length is thus
+    reported, or has `long_seed_words` in common with a passage that is.
 
     Null and short texts have no passages, and repeats within one document do not count. Rows with a null id are left
     out. Rows that share an id are one document: the one whose text sorts first. Other input columns are ignored, and no
@@ -79,12 +82,13 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     """
     texts = _one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text")).dropna(subset="doc_id")
     texts = texts.select("doc_id", utf8().alias("text"))
-    anchors = _anchors(materialize(_shared_seeds(texts, rules)), rules)
-    ordered = anchors.repartition("doc_id").sortWithinPartitions("doc_id", "source_doc_id", "shift", "start")
-    chained = _map_rows(ordered, lambda batches: _chain(batches, rules), _CHAIN)
-    chained = materialize(chained.withColumn("chain", F.monotonically_increasing_id()))
-    with_words = chained.join(_words_around(chained, texts, rules.min_words), "chain")
-    passages = _map_rows(with_words, lambda batches: _align(batches, rules), _PASSAGE)
+    shared = materialize(_shared_seeds(texts, rules))
+    anchors = _anchors(shared, F.when(_is_long(), rules.long_seed_words).otherwise(rules.seed_words))
+    passages = materialize(_chain_and_align(anchors, texts, rules))
+    runs = materialize(_whole_runs(shared, _stray_seeds(anchors, passages), texts, rules))
+    overlooked = materialize(_anchors(runs, F.lit(rules.min_words)))
+    if not overlooked.isEmpty():
+        passages = passages.union(_chain_and_align(overlooked, texts, rules))
     same_source = Window.partitionBy("doc_id", "source_doc_id").orderBy("start", F.desc("end"), "edits", "source_start")
     covered = F.max("end").over(same_source.rowsBetween(Window.unboundedPreceding, -1))
     return passages.withColumn("covered", F.coalesce(covered, F.lit(0))).where("end > covered").drop("covered")
@@ -161,12 +165,18 @@ def _seeds(texts: list[bytes], doc_ids: list[int], rules: PassageRules) -> pd.Da
     return pd.concat([found[is_used], found.assign(seed=seeds + 2 * distance)[is_used & (distance > 0)]])
 
 
-def _anchors(shared: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each occurrence against the seed's first one, which lies `shift` words further on in another document."""
+def _is_long() -> Column:
+    return F.col("seed").bitwiseAND(1) == 1
+
+
+def _anchors(occurrences: DataFrame, words: Column) -> DataFrame:
+    """Each occurrence of a seed of so many `words` against its first one, `shift` words further on in its source."""
     first = F.min(F.struct("doc_id", "start")).alias("first")
-    paired = lookup(shared, {"seed": materialize(shared.groupBy("seed").agg(first))}, spread_by="doc_id", how="inner")
-    words = F.when(F.col("seed").bitwiseAND(1) == 1, rules.long_seed_words).otherwise(rules.seed_words)
+    extremes = occurrences.groupBy("seed").agg(first, F.max("doc_id").alias("last_doc_id"))
+    firsts = materialize(extremes.where("first.doc_id < last_doc_id").drop("last_doc_id"))
+    paired = lookup(occurrences, {"seed": firsts}, spread_by="doc_id", how="inner")
     return paired.where(F.col("first.doc_id") < F.col("doc_id")).select(
+        "seed",
         "doc_id",
         F.col("first.doc_id").alias("source_doc_id"),
         (F.col("first.start") - F.col("start")).alias("shift"),
@@ -175,6 +185,37 @@ def _anchors(shared: DataFrame, rules: PassageRules) -> DataFrame:
     )
 
 
+def _stray_seeds(anchors: DataFrame, passages: DataFrame) -> DataFrame:
+    """The long seeds that some document repeats outside all its passages."""
+    places = stack([passages.select("doc_id", "start", "end"), anchors.where(_is_long())])
+    reach = F.coalesce(F.max("end").over(Window.partitionBy("doc_id").orderBy("start")), F.lit(0))
+    return materialize(places.withColumn("reach", reach).where("start + words > reach").select("seed").distinct())
+
+
+def _whole_runs(shared: DataFrame, seeds: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """`seed`, `doc_id` and `start` of every run of `min_words` for which one of the long `seeds` stands."""
+
+    def runs_in(text: bytes, wanted: list[int]) -> list[tuple[int, int]]:
+        words, _ = AT_SPACES.encode([text])
+        starts = np.flatnonzero(np.isin(seeds_of_runs(words, rules.long_seed_words, rules.min_words) | 1, wanted))
+        return list(zip(shingle_hashes(words, rules.min_words)[starts].tolist(), starts.tolist()))
+
+    uses = lookup(shared.where(_is_long()), {"seed": seeds}, spread_by="doc_id", how="inner")
+    users = materialize(uses.groupBy("doc_id").agg(F.collect_set("seed").alias("wanted")))
+    returns = "array<struct<seed: bigint, start: bigint>>"
+    runs = map_texts(lambda *step: list(map(runs_in, *step)), returns, "text", F.col("wanted"))
+    return narrowed_to(texts, users.select("doc_id")).join(users, "doc_id").select("doc_id", F.inline(runs))
+
+
+def _chain_and_align(anchors: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    order = "doc_id", "source_doc_id", "shift", "start"
+    ordered = anchors.select(*order, "words").repartition("doc_id").sortWithinPartitions(*order)
+    chained = _map_rows(ordered, lambda batches: _chain(batches, rules), _CHAIN)
+    chained = materialize(chained.withColumn("chain", F.monotonically_increasing_id()))
+    with_words = chained.join(_words_around(chained, texts, rules.min_words), "chain")
+    return _map_rows(with_words, lambda batches: _align(batches, rules), _PASSAGE)
+
+
 def _chain(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[list[tuple]]:
     """The chains that are worth aligning. Anchors that overlap or touch on a diagonal first merge into one match."""
     least = 2 * rules.seed_words

@@ -23,6 +23,11 @@ def minimizers(words: np.ndarray, bounds: np.ndarray, seed_words: int, run_words
     return places, hashes[places]
 
 
+def seeds_of_runs(words: np.ndarray, seed_words: int, run_words: int) -> np.ndarray:
+    """For every run of `run_words` in one text, by the place of its first word, the seed that `minimizers` takes."""
+    return _sliding(np.minimum, shingle_hashes(words, seed_words), run_words - seed_words + 1)
+
+
 def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
     """The extreme of every window, by doubling."""
     covered = 1
