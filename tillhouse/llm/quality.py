@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.convnet import ConvNet, train
 from tillhouse.llm.examples import labelled_sample
 from tillhouse.llm.tasks import map_texts, utf8
+from tillhouse.sources.scratch import materialize
 
 MIN_SCORE = 0.3
 
@@ -24,17 +25,13 @@ def fit_quality(
     Unusable labels are ignored (see `labelled_sample`). Unless both labels occur, every text gets the same score:
     the smoothed share of good examples, which is one half if there are none at all.
     """
-    size = F.octet_length("text")
-    so_far = Window.orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    sample = (
-        labelled_sample(docs, labels, max_examples, seed)
-        .where(size <= max_example_bytes)
-        .withColumn("used", F.sum(size).over(so_far))
-        .where(F.col("used") <= max_example_bytes)
-        .select("draw", "label", utf8().alias("text"))
-        .toArrow()
-        .sort_by("draw")
-    )
+    drawn = labelled_sample(docs, labels, max_examples, seed).withColumn("size", F.octet_length("text"))
+    examples = materialize(drawn.where(F.col("size") <= max_example_bytes))
+    # Only ids and sizes are added up in one task, since the texts may far exceed the bound before it is applied.
+    used = F.sum("size").over(Window.orderBy("draw", "doc_id")).alias("used")
+    fitting = examples.select("doc_id", used).where(F.col("used") <= max_example_bytes)
+    chosen = examples.join(F.broadcast(fitting), "doc_id", "left_semi")
+    sample = chosen.select("draw", "label", utf8().alias("text")).toArrow().sort_by("draw")
     return train(sample["text"].to_pylist(), sample["label"].to_numpy(), steps, seed)
 
 
