@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 texts, passes every other column through whatever its name, and gives no rows for none.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.decontamination import decontaminate
@@ -12,7 +14,8 @@ from tillhouse.llm.quality import keep_good
 from tillhouse.llm.queries import SHARDS, SOURCE_WEIGHTS, quality_network, read_table
 from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.simhash import drop_near_duplicates
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.files import FileSystem
+from tillhouse.sources.scratch import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +57,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each stage's result is written as Parquet to the shared checkpoint folder, and read from there by the next.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    return run_resumably(spark, sf_dir, scratch_folder(spark))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like `run`, but each stage's result stays in `folder`/<stage>, and a stage that has finished there is skipped.
+
+    A run that was cut short thus goes on where it stopped, so other tables need another folder. What a failed attempt
+    wrote is never read. A stage's working tables are freed as soon as its result is written.
+    """
+    files, docs = FileSystem(spark, folder), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        attempts = files.entries(f"{folder}/{name}")
+        result = next((attempt for attempt in attempts if files.exists(f"{attempt}/_SUCCESS")), None)
+        if result is None:
+            result = f"{folder}/{name}/{uuid.uuid4().hex}"
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs

@@ -5,9 +5,10 @@ import shutil
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, run_resumably
 from tests.llm.corpus import assert_clashing_columns_kept, documents, odd_rows, prose, with_clashing_columns
 from tests.support import rows_of
 from tillhouse.llm.queries import read_table
@@ -47,6 +48,21 @@ def test_stage_by_stage_and_all_at_once(spark, location):
     assert rows_of(run(spark, location)) == rows_of(docs)
 
 
+def test_a_run_that_was_cut_short_goes_on_where_it_stopped(spark, location, tmp_path):
+    tables, folder = tmp_path / "tables", tmp_path / "stages"
+    shutil.copytree(location, tables, ignore=shutil.ignore_patterns("benchmark.parquet"))
+    with pytest.raises(AnalysisException, match="benchmark"):
+        run_resumably(spark, str(tables), str(folder))
+    # A made-up attempt that died while writing.
+    (folder / "decontamination" / "0").mkdir(parents=True)
+    (folder / "decontamination" / "0" / "part-0.parquet").write_text("half a file")
+
+    shutil.copytree(f"{location}/benchmark.parquet", tables / "benchmark.parquet")
+    kept = {doc_id for [doc_id] in rows_of(run_resumably(spark, str(tables), str(folder)), "doc_id")}
+    assert kept and kept < set(CLEAN)
+    assert [len(list((folder / name).glob("*/_SUCCESS"))) for name, _ in STAGES] == [1] * 5
+
+
 @pytest.mark.parametrize("stage", dict(STAGES))
 def test_odd_rows_pass_through_unchanged_or_not_at_all(spark, location, stage):
     docs = documents(spark, odd_rows())
