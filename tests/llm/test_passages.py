@@ -95,6 +95,13 @@ def test_a_passage_pieced_together_from_older_quotations_is_found(spark, no_broa
     assert rows_of(found, *PLACES) == [(33, 1, 81, 32, 1, 81), (34, 1, 81, 32, 1, 81)]
 
 
+def test_repetitive_text_with_a_short_older_use_is_covered_by_few_passages(spark):
+    texts = ["ba ke li " * 12, "ba ke li " * 20, "ba ke li " * 200]
+    found = find_repeated_passages(documents(spark, enumerate(texts))).collect()
+    covered = {(row.doc_id, place) for row in found for place in range(row.start, row.end)}
+    assert covered == {(2, place) for place in range(600)} and len(found) <= 2 * 600 / 50
+
+
 def test_edited_passages_are_found_and_truly_similar(spark, no_broadcasts):
     chance = random.Random(3)
     originals = [prose(chance, 100) for _ in range(100)]

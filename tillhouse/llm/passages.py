@@ -85,8 +85,9 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     shared = materialize(_shared_seeds(texts, rules))
     anchors = _anchors(shared, F.when(_is_long(), rules.long_seed_words).otherwise(rules.seed_words))
     passages = materialize(_chain_and_align(anchors, texts, rules))
-    runs = materialize(_whole_runs(shared, _stray_seeds(anchors, passages), texts, rules))
-    overlooked = materialize(_anchors(runs, F.lit(rules.min_words)))
+    astray = materialize(_outside(anchors.where(_is_long()), passages).select("seed").distinct())
+    runs = _anchors(materialize(_whole_runs(shared, astray, texts, rules)), F.lit(rules.min_words))
+    overlooked = materialize(_covering(_outside(runs, passages), rules.min_words))
     if not overlooked.isEmpty():
         passages = passages.union(_chain_and_align(overlooked, texts, rules))
     same_source = Window.partitionBy("doc_id", "source_doc_id").orderBy("start", F.desc("end"), "edits", "source_start")
@@ -185,11 +186,22 @@ def _anchors(occurrences: DataFrame, words: Column) -> DataFrame:
     )
 
 
-def _stray_seeds(anchors: DataFrame, passages: DataFrame) -> DataFrame:
-    """The long seeds that some document repeats outside all its passages."""
-    places = stack([passages.select("doc_id", "start", "end"), anchors.where(_is_long())])
+def _outside(anchors: DataFrame, passages: DataFrame) -> DataFrame:
+    """The anchors that lie in none of their document's passages."""
+    places = stack([anchors, passages.select("doc_id", "start", "end")])
     reach = F.coalesce(F.max("end").over(Window.partitionBy("doc_id").orderBy("start")), F.lit(0))
-    return materialize(places.withColumn("reach", reach).where("start + words > reach").select("seed").distinct())
+    return places.withColumn("reach", reach).where("start + words > reach").select(*anchors.columns)
+
+
+def _covering(anchors: DataFrame, words: int) -> DataFrame:
+    """Of anchors of equal length, the first and the last in each stretch of that length, which cover the same words.
+
+    Repetitive text puts every anchor on a diagonal of its own, and would otherwise give a chain for each word.
+    """
+    start = F.col("start")
+    stretch = Window.partitionBy("doc_id", F.floor(start / words))
+    is_outermost = start.isin(F.min(start).over(stretch), F.max(start).over(stretch))
+    return anchors.withColumn("is_outermost", is_outermost).where("is_outermost").drop("is_outermost")
 
 
 def _whole_runs(shared: DataFrame, seeds: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
