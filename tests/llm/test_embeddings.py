@@ -61,6 +61,17 @@ def test_traversal_counts_every_close_pair(dimensions, min_cosine):
     assert not len(traversal.undecided[0])
 
 
+@pytest.mark.parametrize("dimensions", [3, 64, 1536])
+def test_pairs_too_near_the_threshold_for_single_precision(dimensions):
+    vectors, aside = np.split(unit(np.random.default_rng(0).normal(size=(400, dimensions))), 2)
+    aside = unit(aside - vectors * (aside * vectors).sum(axis=1, keepdims=True))
+    cosines = 0.9 + np.resize([1e-12, -1e-12], (200, 1))
+    one, other = tree_of(vectors), tree_of(cosines * vectors + np.sqrt(1 - cosines**2) * aside)
+    close = one.vectors @ other.vectors.T >= 0.9
+    assert close.sum() >= 100
+    assert DualTraversal(one, other, 0.9, Forest()).partners[0].tolist() == close.sum(axis=1).tolist()
+
+
 @pytest.mark.parametrize(("dimensions", "tree_size"), [(6, 16), (64, 200)])
 def test_any_number_of_tiers_equals_brute_force(spark, no_broadcasts, dimensions, tree_size):
     vectors = clusters(dimensions, 800)

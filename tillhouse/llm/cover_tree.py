@@ -18,7 +18,7 @@ LEAF_LEVEL = len(COVERING_RADII)
 DISTANCE_MARGIN = 1e-6
 # What rounding can take off the cosine of two unit vectors.
 COSINE_ROUNDING = 1e-15
-ROWS_AT_ONCE = 64
+ROWS_AT_ONCE = 128
 
 
 def arrange(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,6 +83,20 @@ class CoverTree:
         return _Nodes(balls[firsts], own_sizes, owners(bounds_of(sizes))[firsts], radii, weights)
 
 
+def _overlap_factors(
+    centres: np.ndarray, radii: np.ndarray, other_centres: np.ndarray, other_radii: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A single-precision row for each ball of two sets, such that a negative dot product rules out an overlap.
+
+    Balls of radii a and b overlap if cosine - 1 + (a + b)² / 2 >= 0, which is a dot product with three more terms.
+    Near zero its terms add up to at most 4 in magnitude, and that bounds what rounding can take away.
+    """
+    rounding = 4 * (centres.shape[1] + 5) * float(np.finfo(np.float32).eps)
+    left = np.column_stack([centres, radii, np.ones_like(radii), radii**2 / 2 - 1 + rounding])
+    right = np.column_stack([other_centres, other_radii, other_radii**2 / 2, np.ones_like(other_radii)])
+    return left.astype(np.float32), right.astype(np.float32)
+
+
 class DualTraversal:
     """Descends two trees, or one against itself, a level at a time.
 
@@ -101,32 +115,37 @@ class DualTraversal:
         for level in range(LEAF_LEVEL + 1):
             if level:
                 some_rows, some_columns = np.flatnonzero(is_open.any(axis=1)), np.flatnonzero(is_open.any(axis=0))
+                # Wide nodes stay open against many others. Kept together, they add no work to the narrow ones.
+                some_rows = some_rows[np.argsort(rows.radii[some_rows], kind="stable")]
                 rows = one.nodes(level, rows.starts[some_rows], rows.sizes[some_rows])
                 columns = other.nodes(level, columns.starts[some_columns], columns.sizes[some_columns])
                 is_open = is_open.take(some_columns[columns.parents], axis=1)[some_rows[rows.parents]]
             self._accept((rows, columns), self._settle(rows, columns, is_open))
             if not is_open.any():
                 break
-        row, column = np.nonzero(is_open)
+        row, column = np.divmod(np.flatnonzero(is_open), is_open.shape[1])
         self.undecided = one.ids[rows.starts[row]], other.ids[columns.starts[column]]
 
     def _settle(self, rows: _Nodes, columns: _Nodes, is_open: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Close the open pairs that the bounds decide, and yield the accepted ones."""
         one, other = self._trees
         reach = np.sqrt(2 - 2 * self._min_cosine)
-        centres = other.vectors[columns.starts].T
+        own, others = one.vectors[rows.starts], other.vectors[columns.starts]
+        left, right = _overlap_factors(own, rows.radii + reach + DISTANCE_MARGIN, others, columns.radii)
         for top in range(0, len(is_open), ROWS_AT_ONCE):
             some = slice(top, top + ROWS_AT_ONCE)
-            cosines = one.vectors[rows.starts[some]] @ centres
-            farthest = (rows.radii[some, None] + reach + DISTANCE_MARGIN) + columns.radii
-            near = np.flatnonzero(is_open[some] & (cosines >= 1 - farthest**2 / 2))
-            row, column = np.divmod(near, is_open.shape[1])
-            row += top
-            cosine, slack = cosines.ravel()[near], rows.radii[row] + columns.radii[column]
-            all_close = np.sqrt(np.maximum(2 - 2 * cosine, 0)) + slack <= reach - DISTANCE_MARGIN
-            accepted = np.where(slack == 0, cosine >= self._min_cosine - COSINE_ROUNDING, all_close)
+            near = np.flatnonzero(is_open[some].any(axis=0))
+            may_overlap = left[some] @ right.take(near, axis=0).T >= 0
+            kept = np.flatnonzero(may_overlap.any(axis=0))
+            near = near[kept]
+            row, place = np.nonzero(may_overlap[:, kept] & is_open[some, near])
             is_open[some] = False
-            is_open[row, column] = ~accepted & (slack > 0)
+            cosine = (own[some] @ others[near].T)[row, place]
+            row, column = top + row, near[place]
+            distance, slack = np.sqrt(np.maximum(2 - 2 * cosine, 0)), rows.radii[row] + columns.radii[column]
+            all_close = distance + slack <= reach - DISTANCE_MARGIN
+            accepted = np.where(slack == 0, cosine >= self._min_cosine - COSINE_ROUNDING, all_close)
+            is_open[row, column] = ~accepted & (slack > 0) & (distance - slack <= reach + DISTANCE_MARGIN)
             yield row[accepted], column[accepted]
 
     def _accept(self, nodes: tuple[_Nodes, _Nodes], pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> None:
