@@ -2,8 +2,10 @@
 
 Neighbouring vectors are packed into trees of bounded size. Each tree is a ball, and these balls are packed into trees
 in turn, until one is left. Traversing a tier tells which pairs of trees of the tier below must be traversed at all.
+Those pairs are dealt out in square tiles, so that a tree is shuffled once per tile and not once per partner.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +24,14 @@ from tillhouse.sources.scratch import materialize
 
 MIN_COSINE = 0.9
 LANDMARKS = 2048
+# The most vector bytes along one side of a tile, unless a single tree is larger.
+TILE_SIDE_BYTES = 64 << 20
 # A finding is about a ball. Its value is a number of partners, a ball it is connected to, or one still to compare with.
 _PARTNERS, _LINK, _UNDECIDED = range(3)
 _FINDING = {"kind": "bigint", "id": "bigint", "value": "bigint"}
 _TREE = (
-    "id bigint, vector binary, radius double, weight bigint, tree struct<ids: array<bigint>, vectors: binary,"
-    " radii: array<double>, weights: array<bigint>, levels: array<bigint>>"
+    "cell bigint, id bigint, vector binary, radius double, weight bigint, tree struct<ids: array<bigint>,"
+    " vectors: binary, radii: array<double>, weights: array<bigint>, levels: array<bigint>>"
 )
 
 
@@ -36,9 +40,10 @@ def similar_vector_groups(embeddings: DataFrame, min_cosine: float = MIN_COSINE,
 
     Two rows link if their cosine, in double precision, is `min_cosine` or more. `n_links` counts a row's links exactly,
     and `component_id` is the smallest id that links lead to. Copies are searched once, and tight clusters are counted
-    node by node, so their pairs are never listed. A task holds two trees of at most `tree_size` vectors at a time.
-    A sample only decides which vectors share a tree. The work is nearly linear if the vectors have few intrinsic
-    dimensions; if they fill many dimensions evenly, no exact bound can prune and it is quadratic.
+    node by node, so their pairs are never listed. A tree has at most `tree_size` vectors, and a task holds the trees of
+    one tile at a time (see `TILE_SIDE_BYTES`). A sample only decides which vectors share a tree. The work is nearly
+    linear if the vectors have few intrinsic dimensions; if they fill many dimensions evenly, no covering radius can
+    prune and it is quadratic.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and vectors of
     different lengths never link. Repeated rows link with each other. Rows with a null id take part like any other.
@@ -55,7 +60,7 @@ def similar_vector_groups(embeddings: DataFrame, min_cosine: float = MIN_COSINE,
         .withColumns({"id": F.monotonically_increasing_id(), "radius": F.lit(0.0), "bytes": F.length("vector")})
     )
     searches = [
-        _search(points.where(F.col("bytes") == size), count, min_cosine, tree_size)
+        _search(points.where(F.col("bytes") == size), count, size, min_cosine, tree_size)
         for size, count in points.groupBy("bytes").count().collect()
     ]
     findings = stack([literal_rows(embeddings.sparkSession, _FINDING, []), *searches])
@@ -96,22 +101,38 @@ def _partners(findings: DataFrame) -> DataFrame:
     return _of_kind(findings, _PARTNERS).groupBy("id").agg(F.sum("value").alias("partners"))
 
 
-def _search(balls: DataFrame, count: int, min_cosine: float, tree_size: int) -> DataFrame:
+def _search(balls: DataFrame, count: int, vector_bytes: int, min_cosine: float, tree_size: int) -> DataFrame:
     """The findings about all pairs among `count` balls (`id`, `vector`, `radius`, `weight`)."""
     balls = balls.select("id", "vector", "radius", "weight")
     if count <= tree_size:
-        top = balls.withColumn("cell", F.lit(0)).groupBy("cell").applyInArrow(_plant, _TREE)
-        return materialize(_traverse(top.select("tree", F.col("tree").alias("other")), min_cosine))
+        top = balls.withColumn("cell", F.lit(0).cast("long")).groupBy("cell").applyInArrow(_plant, _TREE)
+        alone = top.select(F.col("cell").alias("tile"), "id", F.array("id").alias("against"), "tree")
+        return materialize(_traverse(alone, min_cosine))
 
+    tree_count = -(-count // tree_size)
     trees = materialize(balls.join(_cells(balls, tree_size), "id").groupBy("cell").applyInArrow(_plant, _TREE))
-    above = _search(trees, -(-count // tree_size), min_cosine, tree_size)
-    others = trees.select(F.col("id").alias("value"), F.col("tree").alias("other"))
-    pairs = _of_kind(above, _UNDECIDED).join(trees.select("id", "tree"), "id").join(others, "value")
+    above = _search(trees, tree_count, vector_bytes, min_cosine, tree_size)
+    # The square root leaves about half as many tiles as trees, so that a small search is spread out too.
+    side = max(min(math.isqrt(tree_count), TILE_SIDE_BYTES // (tree_size * vector_bytes)), 1)
+    tiles = _tiles(_of_kind(above, _UNDECIDED), trees, side)
     # What was accepted for a whole tree holds for each of its balls.
     heirs = _partners(above).join(trees, "id").select("id", "partners", F.explode("tree.ids").alias("ball"))
     inherited = heirs.select(F.lit(_PARTNERS), "ball", "partners").union(heirs.select(F.lit(_LINK), "ball", "id"))
     between_trees = above.where(F.col("kind") == _LINK)
-    return materialize(_traverse(pairs.select("tree", "other"), min_cosine).union(inherited).union(between_trees))
+    return materialize(_traverse(tiles, min_cosine).union(inherited).union(between_trees))
+
+
+def _tiles(pairs: DataFrame, trees: DataFrame, side: int) -> DataFrame:
+    """Each `tree` once per `tile` that needs it, with its `id` and the ids that it is traversed `against` there.
+
+    A tile has the pairs between two bands of `side` neighbouring trees.
+    """
+    bands = trees.select("id", F.call_function("div", "cell", F.lit(side)).alias("band"))
+    banded = pairs.join(bands, "id").join(bands.toDF("value", "other_band"), "value")
+    placed = banded.select(F.sort_array(F.array("band", "other_band")).alias("tile"), "id", "value")
+    needed = placed.union(placed.select("tile", "value", F.lit(None)))
+    errands = needed.groupBy("tile", "id").agg(F.collect_list("value").alias("against"))
+    return errands.join(trees.select("id", "tree"), "id")
 
 
 def _cells(balls: DataFrame, tree_size: int) -> DataFrame:
@@ -144,7 +165,8 @@ def _plant(balls: pa.Table) -> pa.Table:
     root = tree.root()
     stored = vars(tree) | {"vectors": tree.vectors.tobytes()}
     ball = {"id": ids[:1], "vector": [tree.vectors[0].tobytes()], "radius": root.radii, "weight": root.weights}
-    return pa.table(ball | {"tree": pa.StructArray.from_arrays([[part] for part in stored.values()], list(stored))})
+    packed = pa.StructArray.from_arrays([[part] for part in stored.values()], list(stored))
+    return pa.table({"cell": balls["cell"][:1], **ball, "tree": packed})
 
 
 def _load(stored: pa.StructScalar) -> CoverTree:
@@ -152,22 +174,28 @@ def _load(stored: pa.StructScalar) -> CoverTree:
     return CoverTree(vectors=np.frombuffer(stored["vectors"].as_py()).reshape(len(parts["ids"]), -1), **parts)
 
 
-def _traverse(pairs: DataFrame, min_cosine: float) -> DataFrame:
+def _traverse(tiles: DataFrame, min_cosine: float) -> DataFrame:
+    """The findings of each tile, with a ball's partners added up and its links thinned to a forest."""
+
     def findings(kind: int, ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch([np.full(len(ids), kind), ids, values], list(_FINDING))
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            forest = Forest()
-            for one, other in zip(map(_load, batch["tree"]), map(_load, batch["other"])):
-                traversal = DualTraversal(one, other, min_cosine, forest)
-                # A tree against itself meets every pair in both orders.
-                distinct = one.ids[0] != other.ids[0]
-                for tree, partners in zip((one, other) if distinct else (one,), traversal.partners):
-                    yield findings(_PARTNERS, tree.ids[partners > 0], partners[partners > 0])
-                first, second = traversal.undecided
-                once = distinct | (first <= second)
-                yield findings(_UNDECIDED, first[once], second[once])
-            yield findings(_LINK, *forest.links())
-
-    return pairs.mapInArrow(traverse, ", ".join(map(" ".join, _FINDING.items())))
+        rows = [row for batch in batches for row in batch.to_struct_array()]
+        trees = {row["id"].as_py(): _load(row["tree"]) for row in rows}
+        partners = {name: np.zeros(len(tree.ids), np.int64) for name, tree in trees.items()}
+        forest = Forest()
+        for one, other in ((row["id"].as_py(), other) for row in rows for other in row["against"].as_py()):
+            traversal = DualTraversal(trees[one], trees[other], min_cosine, forest)
+            first, second = traversal.undecided
+            partners[one] += traversal.partners[0]
+            # A tree against itself meets every pair in both orders.
+            if one != other:
+                partners[other] += traversal.partners[1]
+            once = (one != other) | (first <= second)
+            yield findings(_UNDECIDED, first[once], second[once])
+        for name, counts in partners.items():
+            yield findings(_PARTNERS, trees[name].ids[counts > 0], counts[counts > 0])
+        yield findings(_LINK, *forest.links())
+
+    return tiles.groupBy("tile").applyInArrow(traverse, ", ".join(map(" ".join, _FINDING.items())))
