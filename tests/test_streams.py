@@ -16,7 +16,7 @@ from tillhouse.plans.load import run_load
 from tillhouse.plans.setup import prepare
 from tillhouse.plans.transform import run_transform
 from tillhouse.schema import FACT_SALES, RAW_REJECTS, SALES_CLEAN, SALES_RAW
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources import scratch
 from tillhouse.streaming import loads, monitors
 from tillhouse.streaming.inbox import backfill, drain, read_inbox, waves_of_whole_files
 
@@ -67,11 +67,12 @@ def test_neither_a_stale_copy_nor_a_late_file_undoes_a_correction(deliver):
     assert rows_of(stored.read(RAW_REJECTS), "transaction_id") == [(sale_id(2),)]
 
 
-def test_micro_batches_leave_nothing_in_scratch_space(spark, deliver):
-    scratch = Path(scratch_folder(spark).removeprefix("file:")).parent
-    before = set(scratch.iterdir())
+def test_micro_batches_leave_nothing_in_scratch_space(tmp_path, monkeypatch, deliver):
+    # Other applications may be using the session's checkpoint folder at the same time.
+    own = tmp_path / "checkpoints"
+    monkeypatch.setattr(scratch, "_checkpoint_folder", lambda spark: str(own))
     assert deliver(loads.staging_stream, SALES_RAW, in_file("a.csv", record(1))).read(SALES_CLEAN).count() == 1
-    assert set(scratch.iterdir()) == before
+    assert own.is_dir() and list(own.iterdir()) == []
 
 
 def test_sales_wait_for_their_members_until_the_next_load(spark, warehouse, deliver):
