@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns, words_of
 from tests.support import rows_of
+from tillhouse.llm import bloom
 from tillhouse.llm.language_model import fit_language_model, score_texts
 from tillhouse.llm.queries import language_model_scores
 from tillhouse.llm.suffix_tree import DISCOUNT, PRIOR_TOKENS
@@ -17,7 +18,7 @@ END, UNKNOWN = "", None
 
 
 def plain_scores(training: list, texts: list, depth: int, min_count: int, min_divergence: float) -> list[tuple]:
-    """Tokens, known tokens, base score and score of each text."""
+    """Tokens, known tokens, base score, score and mean context of each text."""
     counts = Counter()
     for text in training:
         tokens = (END, *words_of(text), END)
@@ -42,12 +43,18 @@ def plain_scores(training: list, texts: list, depth: int, min_count: int, min_di
         divergence = sum(share * math.log(share / parent[word]) for word, share in whole.items())
         return whole if counts[context] * divergence > min_divergence * len(own) else parent
 
+    def state_words(context: tuple) -> int:
+        while context and distribution(context) is distribution(context[1:]):
+            context = context[1:]
+        return len(context)
+
     def score(text: str | None) -> tuple:
         tokens = (END, *(word if word in known else UNKNOWN for word in [*words_of(text), END]))
         places = range(1, len(tokens))
         chances = ([distribution(tokens[max(at - words, 0) : at])[tokens[at]] for at in places] for words in (0, depth))
         logs = (sum(map(math.log10, each)) for each in chances)
-        return len(places), len(places) - tokens.count(UNKNOWN), *map(pytest.approx, logs)
+        context = sum(state_words(tokens[max(at - depth, 0) : at]) for at in places) / len(places)
+        return len(places), len(places) - tokens.count(UNKNOWN), *map(pytest.approx, (*logs, context))
 
     return list(map(score, texts))
 
@@ -64,7 +71,7 @@ def test_against_the_plain_model(spark, configure, threshold):
     texts = [phrases(chance) for _ in range(260)]
     model = fit_language_model(documents(spark, enumerate(texts[:200])), max_depth=3, min_count=3, min_divergence=4)
     scored = rows_of(score_texts(documents(spark, enumerate(texts)), model))
-    assert [row[1:5] for row in scored] == plain_scores(texts[:200], texts, 3, 3, 4)
+    assert [row[1:] for row in scored] == plain_scores(texts[:200], texts, 3, 3, 4)
     retained = [level.retained for level in model.tree.levels[1:]]
     assert len(retained) == 3 and all(0 < kept.sum() < len(kept) for kept in retained)
 
@@ -77,6 +84,17 @@ def test_the_share_bounds_the_tree_but_not_the_vocabulary(spark):
     assert score_texts(docs, model).where("n_known < n_tokens").isEmpty()
 
 
+@pytest.mark.parametrize(("min_share", "threshold", "blocks"), [(0.02, -1, bloom.MAX_BLOCKS), (1, 10 << 20, 1)])
+def test_n_grams_below_the_share_count_like_all_others(spark, configure, monkeypatch, min_share, threshold, blocks):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", blocks)
+    chance = random.Random(7)
+    texts = [phrases(chance) for _ in range(260)]
+    model = fit_language_model(documents(spark, enumerate(texts[:200])), min_share=min_share)
+    scored = rows_of(score_texts(documents(spark, enumerate(texts)), model))
+    assert [row[1:] for row in scored] == plain_scores(texts[:200], texts, 3, 3, 4)
+
+
 def test_odd_rows(spark):
     docs, texts = with_clashing_columns(documents(spark, odd_rows())), [row[1] for row in odd_rows()]
     scored = rows_of(score_texts(docs, fit_language_model(docs)), "n_tokens", "n_known", "base_score", "score")

@@ -1,31 +1,40 @@
 """How likely each text is under a probabilistic suffix tree that is counted from a whole corpus."""
 
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.suffix_tree import SuffixTree, tokens_of
+from tillhouse.llm.bloom import BloomFilter
+from tillhouse.llm.suffix_tree import DISCOUNT, PRIOR_TOKENS, SuffixTree, longer_keys, ngrams_of, tokens_of
 from tillhouse.llm.tasks import broadcast, map_texts, steps, utf8
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.reshape import stack
+from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # Added to the count of every word, and to that of the unknown word.
 PSEUDO_COUNT = 0.5
-_PARTIAL = (
-    "struct<n_tokens: bigint, context_words: bigint, log_counts: double, log_lift: double, rare_words: array<bigint>>"
-)
+_SUMS = {"n_known": "bigint", "context_words": "bigint", "log_counts": "double", "log_lift": "double"}
+_PARTIAL = f"struct<n_tokens: bigint, {', '.join(map(': '.join, _SUMS.items()))}, rare: array<bigint>>"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The tree holds what is frequent. The `rare_words` (`key`, `count`) grow with the corpus and stay a table."""
+    """The `tree` holds the frequent n-grams. The `rare` ones, words included, grow with the corpus and stay a table.
+
+    For each `key`, it says what one occurrence adds to the sums that the `tree` alone gives for a text: to `n_known`,
+    `context_words`, `log_counts` and `log_lift`. An n-gram that adds nothing has no row.
+    """
 
     tree: SuffixTree
-    rare_words: DataFrame
+    rare: DataFrame
     tokens: int
     vocabulary: int
 
@@ -33,32 +42,38 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame, max_depth: int = 3, min_share: float = 5e-7, min_count: int = 3, min_divergence: float = 4.0
 ) -> LanguageModel:
-    """Count all words and frequent n-grams of the texts, and grow a tree with contexts of up to `max_depth` words.
-
-    Tokens are words between white space, known by a 64-bit hash, and one end per text; null is an empty text. An
-    n-gram is frequent from `min_count` occurrences and `min_share` of all tokens. That share is the tree's least
-    context probability, and it bounds what is broadcast: at most 1 / `min_share` n-grams of each length, for any
-    corpus. Each length takes one pass that counts only n-grams whose prefix and suffix are frequent. See
-    `SuffixTree.grown` for `min_divergence`. Repeated rows count again. Without rows, every token is unknown.
-    """
-    words = materialize(_count(docs, lambda tokens, bounds: np.delete(tokens, bounds[:-1])))
-    tokens, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    is_frequent = F.col("count") >= max(min_count, min_share * tokens)
-
-    def frequent(counts: DataFrame) -> list[np.ndarray]:
-        return [column.to_numpy() for column in counts.where(is_frequent).toArrow().sort_by("key").columns]
+    """Count the words and n-grams of the texts, and grow a tree with contexts of up to `max_depth` words.
 
-    def deeper(tree: SuffixTree) -> SuffixTree:
-        shared = broadcast(docs.sparkSession, tree)
-        counted = frequent(_count(docs, lambda *text: shared.value.candidates(*text)))
-        shared.unpersist()
-        return tree.grown(*counted, min_divergence)
+    Tokens are words between white space, and one end per text; null is an empty text. Words and n-grams are known by
+    64-bit hashes. A context lists each successor that follows it `min_count` times or more, in a corpus of any size. It
+    is retained if its count times the Kullback-Leibler divergence of its successors from those of its suffix exceeds
+    `min_divergence` nats for each successor that it lists. Any other behaves like its suffix.
 
-    keys, counts = frequent(words)
-    tree = SuffixTree.root(keys, counts, (counts + PSEUDO_COUNT) / _smoothed_total(tokens, vocabulary))
-    while len(tree.levels) <= max_depth and len(tree.levels[-1].keys):
-        tree = deeper(tree)
-    return LanguageModel(tree, words.where(~is_frequent), tokens, vocabulary)
+    `min_share` changes no score. The n-grams with that share of all tokens, at most 1 / `min_share` of each length, are
+    broadcast, and the others are joined. Repeated rows count again. Without rows, every token is unknown.
+    """
+    with _working_tables(docs.sparkSession) as keep:
+        words = materialize(_count_words(docs))
+        tokens, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        is_frequent = F.col("count") >= max(min_count, min_share * tokens)
+
+        def frequent(table: DataFrame, *columns: str) -> list[np.ndarray]:
+            collected = table.where(is_frequent).select("key", *columns).toArrow()
+            return [column.to_numpy() for column in collected.sort_by("key").columns]
+
+        smoothed = F.col("count") + PSEUDO_COUNT
+        probability = smoothed / _smoothed_total(tokens, vocabulary)
+        ngrams = words.withColumns({"probability": probability, "backoff_words": F.lit(0)})
+        tree = SuffixTree.root(*frequent(ngrams, "count", "probability"))
+        parts = [words.withColumns({"n_known": F.lit(1), "log_counts": F.log10(smoothed / PSEUDO_COUNT)})]
+        for depth in range(1, max_depth + 1):
+            if ngrams.where(F.col("count") >= min_count).isEmpty():
+                break
+            contexts, ngrams = _next_level(docs, ngrams, depth, min_count, min_divergence)
+            tree = tree.grown(*frequent(ngrams, "count", "probability"), *frequent(contexts, "escape"))
+            parts += [contexts, ngrams.dropna(subset="log_lift")]
+        rare = keep(_sums(stack([_addends(part.where(~is_frequent)) for part in parts]), "key"))
+    return LanguageModel(tree, rare, tokens, vocabulary)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -68,54 +83,160 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     root, without context) and `mean_context`, the average words of context used. Null and empty texts are one end
     token. Other input columns are ignored, and no rows give none.
 
-    Texts are not shuffled: context only rescales a rare word's probability, so its count can be joined afterwards.
+    Texts are not shuffled: each rare n-gram adds a fixed amount to a text's sums, so it can be joined afterwards. A
+    Bloom filter spares the join most of the n-grams that it would not find.
     """
-    shared = broadcast(docs.sparkSession, model.tree)
-    partial = map_texts(lambda texts: _partial_scores(shared.value, texts), _PARTIAL)
+    shared = broadcast(docs.sparkSession, (model.tree, BloomFilter.of(model.rare)))
+    partial = map_texts(lambda texts: _partial_scores(*shared.value, texts), _PARTIAL)
     scored = docs.select("doc_id", partial.alias("partial")).select("doc_id", "partial.*")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    rare = scored.select("row", F.explode("rare_words").alias("key"))
-    counted = lookup(rare, {"key": model.rare_words}, spread_by="row")
-    log_count = F.log10(F.coalesce("count", F.lit(0)) + PSEUDO_COUNT)
-    totals = counted.groupBy("row").agg(F.count_if(F.isnull("count")).alias("unknown"), F.sum(log_count).alias("rare"))
+    rare = scored.select("row", F.explode("rare").alias("key"))
+    added = _sums(lookup(rare, {"key": model.rare}, spread_by="row", how="inner"), "row")
+    added = added.select("row", F.struct(*_SUMS).alias("added"))
+    totals = {name: F.col(name) + F.coalesce(F.col("added")[name], F.lit(0)) for name in _SUMS}
     log_total = np.log10(_smoothed_total(model.tokens, model.vocabulary)).item()
-    base = F.col("log_counts") + F.coalesce("rare", F.lit(0)) - F.col("n_tokens") * log_total
-    return scored.join(totals, "row", "left").select(
+    base = totals["log_counts"] - F.col("n_tokens") * log_total
+    return scored.join(added, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
+        totals["n_known"].alias("n_known"),
         base.alias("base_score"),
-        (base + F.col("log_lift")).alias("score"),
-        (F.col("context_words") / F.col("n_tokens")).alias("mean_context"),
+        (base + totals["log_lift"]).alias("score"),
+        (totals["context_words"] / F.col("n_tokens")).alias("mean_context"),
     )
 
 
+@contextmanager
+def _working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free a block's shuffles as they finish and its tables at its end, but for those given to the yielded function."""
+    folder, setting = scratch_folder(spark), spark.conf.get(_FREE_SHUFFLES)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with scratch_scope():
+            yield keep
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, setting)
+
+
 def _smoothed_total(tokens: int, vocabulary: int) -> float:
     return tokens + PSEUDO_COUNT * (vocabulary + 1)
 
 
-def _count(docs: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """`key` and `count` over all texts. Each task reduces its own before the shuffle."""
+def _addends(table: DataFrame) -> DataFrame:
+    filled = table.withColumns({name: F.lit(0) for name in _SUMS if name not in table.columns})
+    return filled.select("key", *(F.col(name).cast(kind) for name, kind in _SUMS.items()))
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sums(addends: DataFrame, by: str) -> DataFrame:
+    return addends.groupBy(by).agg(*(F.sum(name).alias(name) for name in _SUMS))
+
+
+def _map_tokens(docs: DataFrame, function: Callable[..., Sequence[np.ndarray]], *columns: str) -> DataFrame:
+    """The integer columns that `function(tokens, bounds)` makes of all texts."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for [texts] in steps(batch["text"]):
-                yield pa.record_batch(list(np.unique_counts(keys_of(*tokens_of(texts)))), ["key", "count"])
+                yield pa.record_batch(list(function(*tokens_of(texts))), list(columns))
 
-    partial = docs.select(utf8().alias("text")).mapInArrow(count, "key bigint, count bigint")
+    return docs.select(utf8().alias("text")).mapInArrow(apply, ", ".join(f"{name} bigint" for name in columns))
+
+
+def _count_words(docs: DataFrame) -> DataFrame:
+    """`key` and `count` over all texts. Each task reduces its own before the shuffle."""
+    partial = _map_tokens(docs, lambda tokens, bounds: np.unique_counts(np.delete(tokens, bounds[:-1])), "key", "count")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _partial_scores(tree: SuffixTree, texts: list[bytes]) -> list[tuple]:
-    """All that the tree can say about each text, and the words whose count it lacks."""
+def _count_successors(docs: DataFrame, shorter: DataFrame, depth: int, min_count: int) -> DataFrame:
+    """`context`, `suffix` and `count` of the n-grams that reach `min_count`. Both their ends are among the `shorter`."""
+    shared = broadcast(docs.sparkSession, BloomFilter.of(shorter))
+
+    def candidates(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, is_whole = next(islice(ngrams_of(tokens, bounds), depth - 1, None))
+        listed = is_whole & shared.value.may_hold(keys)
+        possible = listed & np.roll(listed, 1)
+        possible[bounds[:-1]] = False
+        places = np.flatnonzero(possible)
+        return keys[places - 1], keys[places]
+
+    counted = _map_tokens(docs, candidates, "context", "suffix").groupBy("context", "suffix").count()
+    counted = materialize(counted.where(F.col("count") >= min_count))
+    shared.unpersist()
+    return counted
+
+
+def _next_level(
+    docs: DataFrame, shorter: DataFrame, depth: int, min_count: int, min_divergence: float
+) -> tuple[DataFrame, DataFrame]:
+    """The retained contexts among the `shorter` n-grams, which have `depth` words, and the n-grams one word longer.
+
+    An n-gram has the `probability` of its last word after the others, and `backoff_words`, the length of the longest
+    retained context among its proper suffixes. A context's `log_lift` applies its escape to whatever follows. That of
+    a successor takes the escape back and applies its own probability; it is null if its context is not retained.
+    """
+    count, inherited, smoothed, escape = map(F.col, ("count", "inherited", "smoothed", "escape"))
+    shorter, ends = shorter.where(count >= min_count), F.struct("context", "suffix")
+    with _working_tables(docs.sparkSession) as keep:
+        links = {
+            "context": shorter.selectExpr("key AS context", "count AS total", "backoff_words AS context_backoff"),
+            "suffix": shorter.selectExpr("key AS suffix", "probability AS inherited", "backoff_words"),
+        }
+        successors = lookup(_count_successors(docs, shorter, depth, min_count), links, ends, "inner")
+        estimate = (count - DISCOUNT + PRIOR_TOKENS * inherited) / (F.col("total") + PRIOR_TOKENS)
+        successors = materialize(successors.withColumn("smoothed", estimate))
+
+        unlisted = 1 - F.sum(smoothed)
+        rescaling = unlisted / (1 - F.sum(inherited))
+        divergence = F.sum(smoothed * F.log(smoothed / inherited)) + unlisted * F.log(rescaling)
+        tested = successors.groupBy(F.col("context").alias("key")).agg(
+            F.max("total").alias("count"),
+            rescaling.alias("escape"),
+            (depth - F.max("context_backoff")).alias("context_words"),
+            (F.max("total") * divergence > min_divergence * F.count("*")).alias("retained"),
+        )
+        contexts = keep(tested.where("retained").drop("retained"))
+
+        verdicts = {
+            "suffix": contexts.select(F.col("key").alias("suffix"), F.lit(depth).alias("suffix_words")),
+            "context": contexts.select(F.col("key").alias("context"), "escape"),
+        }
+        ngrams = lookup(successors, verdicts, ends).select(
+            F.arrow_udf(_keys, "bigint")("context", "suffix").alias("key"),
+            "count",
+            F.when(escape.isNull(), inherited).otherwise(smoothed).alias("probability"),
+            F.coalesce("suffix_words", "backoff_words").alias("backoff_words"),
+            F.log10(smoothed / inherited / escape).alias("log_lift"),
+        )
+        return contexts.withColumn("log_lift", F.log10(escape)), keep(ngrams)
+
+
+def _keys(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
+    return pa.array(longer_keys(contexts.to_numpy(), suffixes.to_numpy()))
+
+
+def _partial_scores(tree: SuffixTree, rare: BloomFilter, texts: list[bytes]) -> list[tuple]:
+    """Each text's sums under the tree alone, to which rare words are unknown, and its n-grams that may be `rare`."""
     tokens, bounds = tokens_of(texts)
-    lift, depth = tree.lift(tokens, bounds)
-    rows = tree.levels[0].keys.get_indexer(tokens)
+    keys, is_whole, rows = map(np.stack, zip(*tree.walk(tokens, bounds)))
+    lift, depth = tree.lift(rows, bounds)
     predicted = np.ones(len(tokens), bool)
     predicted[bounds[:-1]] = False
-    frequent, rare = predicted & (rows >= 0), np.flatnonzero(predicted & (rows < 0))
-    log_counts = np.zeros(len(tokens))
-    log_counts[frequent] = np.log10(tree.levels[0].counts[rows[frequent]] + PSEUDO_COUNT)
-    sums = (np.add.reduceat(values, bounds[:-1]) for values in (depth, log_counts, np.log10(lift)))
-    return list(zip(np.diff(bounds) - 1, *sums, np.split(tokens[rare], np.searchsorted(rare, bounds[1:-1]))))
+    known = predicted & (rows[0] >= 0)
+    counts = np.where(predicted, PSEUDO_COUNT, 1)
+    counts[known] += tree.levels[0].counts[rows[0][known]]
+    addends = known.astype(np.int64), depth, np.log10(counts), np.log10(lift)
+    sums = (np.add.reduceat(values, bounds[:-1]) for values in addends)
+
+    asked = predicted & is_whole & (rows < 0)
+    for own_keys, own_asked in zip(keys, asked):
+        own_asked[np.flatnonzero(own_asked)] = rare.may_hold(own_keys[own_asked])
+    places, levels = np.nonzero(asked.T)
+    return list(zip(np.diff(bounds) - 1, *sums, np.split(keys[levels, places], np.searchsorted(places, bounds[1:-1]))))

@@ -1,11 +1,12 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), kept as one table per n-gram length.
 
-An n-gram is both a context and the successor of the context that is one word shorter. Its key is made of the row
-numbers of its prefix and its suffix in the table before, so the suffix link is part of the key.
+An n-gram is both a context and the successor of the context that is one word shorter. Its key is a hash of the keys of
+its prefix and its suffix. The top of the tree, which every task holds in memory, is here.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ END = np.uint64(xxh3_64_intdigest(b"")).view(np.int64).item()
 # Smoothing takes so much off each count, and adds so many imagined successors that follow the shorter context.
 DISCOUNT = 0.75
 PRIOR_TOKENS = 4.0
-_SUFFIX_BITS = 32
+_ODD_FACTOR = 0x9E3779B97F4A7C15
 
 
 def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -27,6 +28,24 @@ def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, np.repeat(bounds, 2)[1:-1], END), bounds + 2 * np.arange(len(bounds))
 
 
+def longer_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of n-grams, from their keys without the last word and without the first."""
+
+    def mixed(keys: np.ndarray) -> np.ndarray:
+        product = keys.view(np.uint64) * _ODD_FACTOR
+        return (product ^ product >> 32).view(np.int64)
+
+    return mixed(mixed(contexts) + suffixes)
+
+
+def ngrams_of(tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For n = 1, 2 and so on, the key of the n-gram that ends at each token, and whether it lies within one text."""
+    keys, before = tokens, np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
+    for context_words in count():
+        yield keys, before >= context_words
+        keys = longer_keys(np.roll(keys, 1), keys)
+
+
 @dataclass(frozen=True)
 class Level:
     """The frequent n-grams of one length.
@@ -51,42 +70,33 @@ class SuffixTree:
     def root(cls, words: np.ndarray, counts: np.ndarray, probability: np.ndarray) -> "SuffixTree":
         return cls((Level(pd.Index(words), counts, probability, np.ones(1, bool), np.ones(1)),))
 
-    def grown(self, keys: np.ndarray, counts: np.ndarray, min_divergence: float) -> "SuffixTree":
-        """The tree with contexts one word longer, given the frequent ones among the `candidates`.
+    def grown(
+        self, keys: np.ndarray, counts: np.ndarray, probability: np.ndarray, contexts: np.ndarray, escapes: np.ndarray
+    ) -> "SuffixTree":
+        """The tree with n-grams one word longer. The `contexts` are the retained ones among its longest so far."""
+        shorter = self.levels[-1].keys
+        escape = np.ones(len(shorter))
+        escape[shorter.get_indexer(contexts)] = escapes
+        return SuffixTree((*self.levels, Level(pd.Index(keys), counts, probability, shorter.isin(contexts), escape)))
+
+    def walk(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Level by level, what `ngrams_of` gives, and the row of the n-gram that ends at each token, or -1."""
+        has_both_ends = True
+        for level, (keys, is_whole) in zip(self.levels, ngrams_of(tokens, bounds)):
+            places = np.flatnonzero(is_whole & has_both_ends)
+            rows = np.full(len(tokens), -1)
+            rows[places] = level.keys.get_indexer(keys[places])
+            has_both_ends = (rows >= 0) & (np.roll(rows, 1) >= 0)
+            yield keys, is_whole, rows
 
-        A context is retained if its count times the Kullback-Leibler divergence of its successors from those of its
-        suffix exceeds `min_divergence` nats for each successor that it lists. Any other behaves like its suffix.
-        """
-        shorter = self.levels[-1]
-        context, suffix = np.divmod(keys, 1 << _SUFFIX_BITS)
-
-        def by_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(context, values, len(shorter.counts))
-
-        inherited = shorter.probability[suffix]
-        smoothed = (counts - DISCOUNT + PRIOR_TOKENS * inherited) / (shorter.counts[context] + PRIOR_TOKENS)
-        unlisted = 1 - by_context(smoothed)
-        escape = unlisted / (1 - by_context(inherited))
-        divergence = by_context(smoothed * np.log(smoothed / inherited)) + unlisted * np.log(escape)
-        retained = shorter.counts * divergence > min_divergence * by_context(None)
-        probability = np.where(retained[context], smoothed, inherited)
-        level = Level(pd.Index(keys), counts, probability, retained, np.where(retained, escape, 1.0))
-        return SuffixTree((*self.levels, level))
-
-    def candidates(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """A key for each occurrence of a next-longer n-gram that can be frequent, because both its ends are."""
-        *_, longest = self._rows(tokens, bounds)
-        return _longer_keys(longest, bounds)[1]
-
-    def lift(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def lift(self, walked: Sequence[np.ndarray], bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each token, the factor by which its state changes the root's probability, and the words of that state.
 
-        The state is the longest retained context that the tokens before it end in.
+        The state is the longest retained context that the tokens before it end in. `walked` has the rows from `walk`.
         """
-        walk = self._rows(tokens, bounds)
-        words = shorter = next(walk)
-        lift, depth = np.ones(len(tokens)), np.zeros(len(tokens), np.int64)
-        for length, (level, rows) in enumerate(zip(self.levels[1:], walk), start=1):
+        words = shorter = walked[0]
+        lift, depth = np.ones(len(words)), np.zeros(len(words), np.int64)
+        for length, (level, rows) in enumerate(zip(self.levels[1:], walked[1:]), start=1):
             contexts = np.roll(shorter, 1)
             contexts[bounds[:-1]] = -1
             places = np.flatnonzero(contexts >= 0)
@@ -97,21 +107,3 @@ class SuffixTree:
             lift[listed] = level.probability[rows[listed]] / self.levels[0].probability[words[listed]]
             shorter = rows
         return lift, depth
-
-    def _rows(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        """Level by level, the row of the n-gram that ends at each token, or -1."""
-        rows = self.levels[0].keys.get_indexer(tokens)
-        yield rows
-        for level in self.levels[1:]:
-            places, keys = _longer_keys(rows, bounds)
-            rows = np.full(len(tokens), -1)
-            rows[places] = level.keys.get_indexer(keys)
-            yield rows
-
-
-def _longer_keys(rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places at which two known n-grams overlap within a text, and the keys of the longer ones they form."""
-    possible = (rows >= 0) & (np.roll(rows, 1) >= 0)
-    possible[bounds[:-1]] = False
-    places = np.flatnonzero(possible)
-    return places, rows[places - 1] << _SUFFIX_BITS | rows[places]
