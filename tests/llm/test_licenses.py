@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpus import assert_clashing_columns_kept, odd_rows, with_clashing_columns
 from tests.support import plan_of, rows_of
 from tillhouse.llm import licenses
-from tillhouse.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, TEXTS
+from tillhouse.llm.license_templates import ALL_RIGHTS_RESERVED, FULL_TEXTS, TEMPLATES, TEXTS
 from tillhouse.llm.licenses import scan_licenses
 from tillhouse.sources.scratch import materialize
 
@@ -58,6 +58,22 @@ def test_every_template_finds_its_own_licence(spark):
     assert [row[1:] for row in found] == [(name, 1) for name, _ in TEMPLATES]
 
 
+def test_full_licence_files_and_notices_amid_other_text(spark):
+    names = "Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"
+    cases = [(name, FULL_TEXTS[name]) for name in names]
+    for name in names:
+        terms = FULL_TEXTS[name].partition("END OF TERMS AND CONDITIONS")[0]
+        cases.append((name, f"Copyright 2020 Example Ltd\n{textwrap.fill(terms, 50)}"))
+    # The list of helpers and the retitled licence are made up for the test.
+    helpers = "\n".join(f"Helper {number}" for number in range(1000, 1300))
+    cases.append(("MIT", f"{helpers}\n{TEXTS['MIT']}"))
+    cases.append(("AGPL-3.0", FULL_TEXTS["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL", 1)))
+    rows = [(f"{number:02}/COPYING", text) for number, (_, text) in enumerate(cases)]
+    rows += [(f"{number:02}/src/main.py", CODE) for number in range(len(cases))]
+    found = rows_of(scan_licenses(files_of(spark, rows)), "path", "license")
+    assert found == sorted((path, name) for (path, _), (name, _) in zip(rows, cases * 2))
+
+
 def test_the_cosine_by_hand(spark):
     templates = [("one", "use it as you like like"), ("two", "use it not at all"), ("two", "never use")]
     notice = "You like it? Use it as you wish"

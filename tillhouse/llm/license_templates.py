@@ -1,5 +1,7 @@
 """The wording by which common licences are recognised, under their SPDX identifiers."""
 
+from importlib.resources import files
+
 # A notice that grants nothing.
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -131,8 +133,17 @@ TEXTS = {
     ALL_RIGHTS_RESERVED: "All rights reserved.",
 }
 
+# The long licences in full. Older versions are here so that they are not taken for their successors.
+FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted((files("tillhouse.llm") / "license_texts").iterdir(), key=lambda file: file.name)
+}
+
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *TEXTS.items(),
+    *FULL_TEXTS.items(),
+    # This licence only adds permissions to the GPL, and often comes in one file with it.
+    ("LGPL-3.0", FULL_TEXTS["LGPL-3.0"] + FULL_TEXTS["GPL-3.0"]),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
     *((spdx, phrase.format(name)) for spdx, names in NAMES.items() for name in names for phrase in PHRASES),
 )

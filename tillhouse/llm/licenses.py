@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import first_per_key
+from tillhouse.operators.reshape import stack
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.scratch import materialize
 
@@ -21,6 +22,8 @@ MIN_TERM_SHARE = 0.65
 # SPDX's word for a licence that is there but was not identified.
 UNIDENTIFIED = "NOASSERTION"
 MAX_TEMPLATE_CHARACTERS = 16 << 20
+# A template of this length is the full text of a long licence.
+FULL_TEXT_CHARACTERS = 4000
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser|lib))?$"
 # English words that rule out nothing. The list saves work and changes no result.
 _EVERYDAY_WORDS = ("a", "all", "and", "as", "by", "for", "in", "is", "it", "of", "or", "that", "the", "this", "to")
@@ -41,23 +44,27 @@ def scan_licenses(
     Notices are sought in the whole text: in each line or sentence, in each run of them in the templates' vocabulary,
     and in a licence file as a whole. The match with the most evidence wins, and any grant beats "all rights
     reserved". A licence file that matches nothing is `NOASSERTION` and hides those further up. Of several licence
-    files in a directory, the closest match counts. Remaining ties go to the first identifier.
+    files in a directory, the closest match counts. Remaining ties go to the first identifier. A licence whose full text
+    is not among the templates may read much like one whose text is, so it wins over that if the first line names it.
 
     The five columns replace input columns of their names, and are null where nothing applies. Null and empty texts have
     no notice, and a null path inherits nothing. Every row is answered, also where paths repeat, and no rows give none.
     """
     is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
+    # Most licence files are copies of a few long texts, which are matched once.
+    own_path = F.when(~is_license_file, F.col("path")).alias("path")
     keyed = files.select(
         F.struct("*").dropFields("text").alias("row"),
-        F.struct("path", F.xxhash64("text").alias("digest"), is_license_file.alias("is_license_file")).alias("file"),
+        F.struct(own_path, F.xxhash64("text").alias("digest"), is_license_file.alias("is_license_file")).alias("file"),
         F.array_join(_folders(F.col("path")), "/").alias("directory"),
+        "path",
         "text",
     )
     matches = materialize(_best_matches(keyed, templates, min_similarity))
     listed = materialize(keyed.drop("text"))
     unidentified = F.struct(F.lit(UNIDENTIFIED).alias("license"), F.lit(None).cast("double").alias("similarity"))
-    own = F.coalesce("match", F.when(F.col("file.is_license_file"), unidentified)).withField("path", F.col("file.path"))
-    declared = listed.join(matches, "file", "left").withColumn("own", own)
+    own = F.coalesce("match", F.when(F.col("file.is_license_file"), unidentified)).withField("path", F.col("path"))
+    declared = lookup(listed, {"file": matches}, spread_by="path").withColumn("own", own)
 
     found = lookup(declared, {"directory": materialize(_inherited(listed, declared))}, spread_by="file")
     applies = F.coalesce("own", "inherited")
@@ -120,19 +127,43 @@ def _tf_idf() -> Column:
 
 
 def _best_matches(keyed: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """The `match` of each `file` that has one. An excerpt meets only the templates whose telling terms it holds."""
+    """The `match` of each `file` that has one.
+
+    Full texts are sought apart from the short wordings. They cite each other and use much of everyday English, so in
+    one vocabulary they would take the weight off a licence's name and run a notice into the comments around it.
+    """
     unseen_idf = 1 + math.log1p(len({name for name, _ in templates}))
+    short = [(name, text) for name, text in templates if len(text) < FULL_TEXT_CHARACTERS]
+    full = [(name, text) for name, text in templates if len(text) >= FULL_TEXT_CHARACTERS]
+    found = [
+        _matches(keyed, group, unseen_idf, min_similarity).withColumn("is_full", F.lit(group is full))
+        for group in ([short, full] if full else [short])
+    ]
+    name, strength, file = F.col("license"), F.col("strength"), Window.partitionBy("file")
+    is_title = (F.col("excerpt.kind") == "line") & (F.col("excerpt.number") == 0)
+    title = F.min(F.when(is_title, F.struct(-strength, name))).over(file)["license"]
+    is_variant = F.bool_or("is_full").over(file) & name.eqNullSafe(title) & ~name.isin(list(dict(full)))
+    order = [name == ALL_RIGHTS_RESERVED, F.desc("is_variant"), strength.desc(), "license"]
+    best = first_per_key(stack(found).withColumn("is_variant", is_variant), ["file"], order)
+    return best.select("file", F.struct("license", "similarity").alias("match"))
+
+
+def _matches(
+    keyed: DataFrame, templates: Sequence[tuple[str, str]], unseen_idf: float, min_similarity: float
+) -> DataFrame:
+    """Every match of an `excerpt` of a `file`. An excerpt meets only the templates whose telling terms it holds."""
     entries = materialize(_template_vectors(keyed.sparkSession, templates, unseen_idf, min_similarity))
-    vector = F.collect_list(F.struct("term", "weight"))
-    wordings = entries.groupBy("template", "license", "needed").agg(F.map_from_entries(vector).alias("weights"))
+    wordings = entries.select("template", "license", "needed").distinct()
+    weights = F.map_from_entries(F.collect_list(F.struct("template", "weight"))).alias("weights")
     tells_of = F.collect_list(F.when(F.col("telling"), F.col("template")))
-    vocabulary = entries.groupBy("term", "idf").agg(tells_of.alias("tells_of"))
-    known = vocabulary.collect()
-    excerpts = _excerpts(keyed, [row.term for row in known], [row.term for row in known if row.tells_of])
-
-    weights = F.col("weights")
-    shared = F.filter("vector", lambda entry: F.map_contains_key(weights, entry.term))
-    evidence = F.aggregate(shared, F.lit(0.0), lambda total, entry: total + entry.weight * weights[entry.term])
+    vocabulary = entries.groupBy("term", "idf").agg(weights, tells_of.alias("tells_of"), F.min("needed").alias("need"))
+    known = vocabulary.drop("weights").collect()
+    fewest = min((row.need for row in known), default=0)
+    excerpts = _excerpts(keyed, [row.term for row in known], [row.term for row in known if row.tells_of], fewest)
+
+    template, vector = F.col("template"), F.collect_list(F.struct("weight", "weights"))
+    shared = F.filter("vector", lambda entry: entry.weights[template].isNotNull())
+    evidence = F.aggregate(shared, F.lit(0.0), lambda total, entry: total + entry.weight * entry.weights[template])
     scored = (
         excerpts.groupBy("file", "excerpt", "term")
         .count()
@@ -150,31 +181,42 @@ def _best_matches(keyed: DataFrame, templates: Sequence[tuple[str, str]], min_si
         .where((F.size(shared) >= F.col("needed")) & (F.col("similarity") >= min_similarity))
     )
     strength = F.round(F.col("norm") * F.col("similarity") ** 2, 6)
-    order = [F.col("license") == ALL_RIGHTS_RESERVED, strength.desc(), "license"]
-    return first_per_key(scored, ["file"], order).select("file", F.struct("license", "similarity").alias("match"))
+    return scored.select("file", "excerpt", "license", "similarity", strength.alias("strength"))
 
 
-def _excerpts(keyed: DataFrame, known: list[str], telling: list[str]) -> DataFrame:
-    """A row for each `term` of each `excerpt` of a `file` that might be a notice. Only these leave the scan."""
+def _excerpts(keyed: DataFrame, known: list[str], telling: list[str], fewest: int) -> DataFrame:
+    """A row for each `term` of each `excerpt` of a `file` that might be a notice. Only these leave the scan.
 
-    def tells(terms: Column) -> Column:
-        return F.exists(terms, lambda term: term.isin(telling))
+    No match has less than the `fewest` different `known` terms.
+    """
+
+    def among(words: list[str]) -> str:
+        # `isin` would call the JVM for every word. Terms hold only letters or digits, and none is empty.
+        return "term -> term IN ('" + "', '".join(words) + "')"
+
+    def excerpt(kind: str, number: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), number.alias("number"))
 
     terms, whole_file = F.col("terms"), F.col("file.is_license_file")
     lines = F.filter(F.transform(F.split("text", _LINE_OR_SENTENCE_END), _terms), lambda line: F.size(line) > 0)
-    is_legal = 2 * F.size(F.filter(terms, lambda term: term.isin(known))) >= F.size(terms)
+    tells, known_terms = F.expr(f"exists(terms, {among(telling)})"), F.expr(f"filter(terms, {among(known)})")
+    alike = Window.partitionBy("file").orderBy("is_legal", "line")
     legal = (
-        keyed.where(tells(_terms(F.col("text"))))
+        keyed.withColumn("terms", _terms(F.col("text")))
+        .where(tells & (F.size(F.array_distinct(known_terms)) >= fewest))
         .select("file", F.posexplode(lines).alias("line", "terms"))
-        .where(is_legal | whole_file)
+        .withColumn("is_legal", 2 * F.size(known_terms) >= F.size(terms))
+        .where(F.col("is_legal") | whole_file)
         .distinct()
-        .withColumn("run", F.col("line") - F.row_number().over(Window.partitionBy("file").orderBy("line")))
-        .withColumn("run_tells", F.bool_or(tells(terms)).over(Window.partitionBy("file", "run")))
+        .withColumn("run", F.col("line") - F.row_number().over(alike))
+        .withColumn("run_tells", F.bool_or(tells).over(Window.partitionBy("file", "is_legal", "run")))
+    )
+    excerpts = F.array(
+        F.when(tells, excerpt("line", F.col("line"))),
+        F.when(F.col("is_legal") & F.col("run_tells"), excerpt("run", F.col("run"))),
+        F.when(whole_file, excerpt("file", F.lit(0))),
     )
-    # All lines of a licence file are here, so they are one run.
-    of_line = F.when(tells(terms), F.struct(F.lit("line").alias("kind"), F.col("line").alias("number")))
-    of_run = F.struct(F.lit("run").alias("kind"), F.col("run").alias("number"))
-    placed = legal.where("run_tells").withColumn("excerpt", F.explode(F.array_compact(F.array(of_line, of_run))))
+    placed = legal.withColumn("excerpt", F.explode(F.array_compact(excerpts)))
     return placed.select("file", "excerpt", F.explode(terms).alias("term"))
 
 
