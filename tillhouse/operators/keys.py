@@ -14,22 +14,40 @@ FILTER_WORDS = 1 << 21
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that have one of the keys, and maybe a few others, found without shuffling the rows.
 
-    Keys that are too many to broadcast are replaced by a Bloom filter of bounded size. This goes before a join, so
-    that a large stored table is only scanned when a delivery meets it.
+    This goes before a join, so that a large stored table is only scanned when a delivery meets it. The keys travel as
+    a Bloom filter of bounded size, never as they are: Spark underrates one column of a wide table many times over.
     """
     if fits_broadcast(rows):
         return rows
-    if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
-    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    digest = _key_digest(rows, keys.columns)
+    is_listed = (_word(digest) == F.col("_word")) & _has_bits(F.col("_bits"), digest)
+    return rows.join(_bloom_filter(keys.select(digest)), is_listed, "semi")
+
+
+def _key_digest(rows: DataFrame, key: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+
+
+def _bloom_filter(digests: DataFrame) -> DataFrame:
+    digest = F.col("digest")
+    by_word = digests.toDF("digest").groupBy(_word(digest).alias("_word"))
+    return F.broadcast(by_word.agg(F.bit_or(_bits(digest)).alias("_bits")))
+
+
+def _word(digest: Column) -> Column:
+    return digest.bitwiseAND(FILTER_WORDS - 1)
+
+
+def _bits(digest: Column) -> Column:
     first, second, third = (
         F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(digest, shift).bitwiseAND(63).cast("int"))
         for shift in (40, 46, 52)
     )
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+    return first.bitwiseOR(second).bitwiseOR(third)
+
+
+def _has_bits(word: Column, digest: Column) -> Column:
+    return _bits(digest).bitwiseAND(F.bitwise_not(word)) == 0
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
