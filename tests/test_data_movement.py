@@ -4,10 +4,18 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import NOON, record
 from tillhouse.operators.keys import narrowed_to
+from tillhouse.schema import SALES_RAW
+from tillhouse.sources.raw import land
+
+SALES = 2000
+TEXT_BYTES = 4096
+# What one shuffle of all sales takes at least.
+ALL_SALES_BYTES = SALES * TEXT_BYTES
 
 
 @contextmanager
@@ -28,8 +36,30 @@ def noise(length: int) -> Column:
     return F.expr(f"array_join(transform(sequence(1, {length // 128}), part -> sha2(concat(id, ' ', part), 512)), '')")
 
 
+def wide_records(ids: DataFrame, file: str = "a.csv", **fields: str | None) -> DataFrame:
+    """A raw record with a long promotion name for each `id`."""
+    same = {name: F.lit(value).cast("string") for name, value in record(0, **fields).items()}
+    own = {"transaction_id": F.expr("concat('sale-', id)"), "promotion_name": noise(TEXT_BYTES)}
+    lineage = {"source_file": F.lit(file), "source_line_no": F.col("id") + 2, "ingested_at": F.lit(NOON)}
+    return ids.select(*(value.alias(name) for name, value in (lineage | same | own).items()))
+
+
 def test_keys_that_spark_underrates_are_not_collected(spark):
     keys = spark.range(5000).select(noise(1024).alias("key"))
     with traffic(spark) as moved:
         assert narrowed_to(spark.range(2_000_000).selectExpr("string(id) AS key"), keys).count() < 100
     assert 0 < moved["collected"] < 1_000_000
+
+
+def test_landing_reads_each_delivered_record_once(spark, warehouse, no_broadcasts):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    warehouse.create(SALES_RAW)
+    land(warehouse, wide_records(spark.range(10)))
+    assert land(warehouse, wide_records(spark.range(30, numPartitions=1).mapInArrow(counted, "id long"))).rows == 20
+    assert reads.value == 30

@@ -8,6 +8,7 @@ from tillhouse.operators.keys import absent_from
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.operators.sizing import spread
 from tillhouse.schema import LINEAGE, SALES_RAW
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Warehouse, Written
 
 
@@ -36,11 +37,15 @@ def count_copies(records: DataFrame) -> DataFrame:
     return per_content.select("row_hash", "first.*", "copies", "files")
 
 
+@scratch_scope()
 def land(warehouse: Warehouse, records: DataFrame) -> Written:
     """Append the records whose content the raw layer does not hold yet, each content once."""
     if "ingested_at" not in records.columns:
         records = records.withColumn("ingested_at", F.current_timestamp())
-    return warehouse.append(SALES_RAW, absent_from(first_copies(records), _stored_hashes(warehouse), ["row_hash"]))
+    # Stored, or every condition that Spark derives for the hash would parse a record again for each of its fields.
+    hashed = materialize(records.withColumn("row_hash", content_hash()))
+    firsts = first_per_key(hashed, ["row_hash"], LINEAGE)
+    return warehouse.append(SALES_RAW, absent_from(firsts, _stored_hashes(warehouse), ["row_hash"]))
 
 
 def key_by_content(warehouse: Warehouse) -> None:
