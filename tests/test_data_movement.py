@@ -4,12 +4,14 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import NOON, record
+from tests.support import NOON, record, rows_of, write_tables
 from tillhouse.operators.keys import narrowed_to
-from tillhouse.schema import SALES_RAW
+from tillhouse.plans import queries as plans
+from tillhouse.schema import HOLIDAYS, SALES_RAW
 from tillhouse.sources.raw import land
 
 SALES = 2000
@@ -44,6 +46,16 @@ def wide_records(ids: DataFrame, file: str = "a.csv", **fields: str | None) -> D
     return ids.select(*(value.alias(name) for name, value in (lineage | same | own).items()))
 
 
+@pytest.fixture(scope="module")
+def location(spark, tmp_path_factory) -> str:
+    """A file of sales, then one with copies of five, and one that corrects five others with a losing product name."""
+    folder = tmp_path_factory.mktemp("wide")
+    corrections = wide_records(spark.range(5, 10), "c.csv", quantity="3", product_name="Tea pot")
+    records = wide_records(spark.range(SALES)).union(wide_records(spark.range(5), "b.csv")).union(corrections)
+    records.coalesce(4).write.parquet(f"{folder}/sales_raw.parquet")
+    return write_tables(folder, {HOLIDAYS: []})
+
+
 def test_keys_that_spark_underrates_are_not_collected(spark):
     keys = spark.range(5000).select(noise(1024).alias("key"))
     with traffic(spark) as moved:
@@ -63,3 +75,11 @@ def test_landing_reads_each_delivered_record_once(spark, warehouse, no_broadcast
     land(warehouse, wide_records(spark.range(10)))
     assert land(warehouse, wide_records(spark.range(30, numPartitions=1).mapInArrow(counted, "id long"))).rows == 20
     assert reads.value == 30
+
+
+def test_three_attempts_at_a_load_never_shuffle_all_raw_or_staged_rows(spark, location, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "200k")
+    with traffic(spark) as moved:
+        counts = rows_of(plans.warehouse_restart(spark, location))
+    assert ("raw", SALES + 5, SALES + 5, SALES + 5, 0) in counts and ("fact_sales", 0, SALES, SALES, 0) in counts
+    assert 0 < moved["shuffled"] < ALL_SALES_BYTES * 1.5

@@ -9,11 +9,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cleansing.fields import READERS
+from tillhouse.cleansing.fields import READERS, typed_columns
 from tillhouse.functions.numbers import parse_integer
+from tillhouse.operators.keys import marked
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.reshape import rows_of
 from tillhouse.schema import LINEAGE, Table
+from tillhouse.sources.scratch import materialize
 
 # The attributes that are voted on, by the id that they describe.
 VOTED = {
@@ -90,3 +92,17 @@ def with_voted_names(sales: DataFrame, winners_by_entity: Mapping[str, DataFrame
     renamed = F.array(*names) != F.array(*voted.values())
     joined = lookup(sales, winners_by_entity, spread_by=F.struct(*LINEAGE))
     return joined.withColumns({**voted, "renamed": renamed}).select(*sales.columns, "renamed")
+
+
+def with_dissent(records: DataFrame, name: str, entity: str, winning: DataFrame) -> DataFrame:
+    """Add the column `name`, which is false only if the `winners` of the entity leave the record's names as they are.
+
+    Only the distinct spellings are joined to the winners, and the records are not shuffled.
+    """
+    names = VOTED[entity]
+    fields = [READERS[each].field for each in (entity, *names)]
+    digest = F.xxhash64(*fields)
+    spellings = records.select(*fields).distinct().select(digest.alias("digest"), *typed_columns(entity, *names))
+    judged = lookup(materialize(spellings), {entity: winning}, spread_by="digest", how="inner")
+    losers = judged.where(F.array(*names) != F.array(*(F.coalesce(f"voted_{each}", each) for each in names)))
+    return marked(records, name, digest, materialize(losers.select("digest")))

@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tillhouse.cleansing.fields import typed_columns
+from tillhouse.cleansing.fields import typed, typed_columns
+from tillhouse.operators.keys import marked, repeated
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.reshape import kept_where
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.schema import DELIVERED_FIELDS, LINEAGE
 from tillhouse.sources.scratch import materialize
 
@@ -33,6 +36,8 @@ def rejects(records: DataFrame) -> DataFrame:
     The same id in a later file is a correction and no reject. `payload` holds all delivered values as JSON.
     """
     line, first_line = F.col("source_line_no"), F.col("first_line_no")
+    if not fits_broadcast(records):
+        records = _suspects(records)
     checked = records.select(
         *LINEAGE, "row_hash", F.struct(*DELIVERED_FIELDS).alias("delivered"), *typed_columns(*REQUIRED_COLUMNS)
     ).withColumn("sale", F.when(defect().isNull(), F.concat_ws("\n", "source_file", "transaction_id")))
@@ -61,6 +66,15 @@ def rejects(records: DataFrame) -> DataFrame:
     )
 
 
+def _suspects(records: DataFrame) -> DataFrame:
+    """The records that have a defect or may share their id within their file, found without shuffling any."""
+    digest = F.xxhash64("source_file", typed("transaction_id"))
+    checked = marked(records, "shares_id", digest, repeated(records.select(digest)).select("digest")).select(
+        F.struct(*records.columns).alias("record"), "shares_id", *typed_columns(*REQUIRED_COLUMNS)
+    )
+    return materialize(kept_where(checked, F.col("shares_id") | defect().isNotNull()).select("record.*"))
+
+
 def record_identity() -> Column:
     """Equal for the quarantine entries of one record; an entry without a hash stands alone."""
     return F.coalesce(F.concat(F.lit("hash "), "row_hash"), F.col("reject_id").cast("string"))

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cleansing import amounts
-from tillhouse.cleansing.fields import READERS, typed_columns
+from tillhouse.cleansing.fields import READERS, typed, typed_columns
 from tillhouse.cleansing.flags import quality_mask
 from tillhouse.cleansing.quarantine import defect
 from tillhouse.functions.privacy import pseudonym
+from tillhouse.operators.keys import marked, repeated
 from tillhouse.operators.ranking import first_per_key
+from tillhouse.operators.reshape import kept_where
 from tillhouse.schema import LINEAGE, SALES_CLEAN
 from tillhouse.settings import DEFAULTS, Settings
 
@@ -22,6 +24,20 @@ def cleanse(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return sales.selectExpr(*SALES_CLEAN.columns_except("batch_id"))
 
 
+def loadable(sales: DataFrame) -> DataFrame:
+    """The sales that staging can hold. For those with a single record, this is all that `current_versions` does."""
+    return kept_where(sales, defect().isNull())
+
+
+def with_contested(records: DataFrame, rivals: DataFrame | None = None) -> DataFrame:
+    """Add `contested`, which is false only if no other record, and none of the staged `rivals`, is of the same sale."""
+    digest = F.xxhash64(typed("transaction_id"))
+    digests = records.select(digest)
+    if rivals is not None:
+        digests = digests.union(rivals.select(F.xxhash64("transaction_id")))
+    return marked(records, "contested", digest, repeated(digests).select("digest"))
+
+
 def current_versions(sales: DataFrame) -> DataFrame:
     """Each sale's valid record among those that staging can hold.
 

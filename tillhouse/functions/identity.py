@@ -15,7 +15,16 @@ _UNIT_SEPARATOR = "\x1f"
 
 def content_hash() -> Column:
     """SHA-256 over a record's delivered fields, null as empty. Where and when it arrived is not hashed."""
-    return F.sha2(F.array_join(F.array(*DELIVERED_FIELDS), _UNIT_SEPARATOR, null_replacement=""), 256)
+    return F.sha2(_content(), 256)
+
+
+def content_digest() -> Column:
+    """64 cheap bits that are equal wherever the `content_hash` is."""
+    return F.xxhash64(_content())
+
+
+def _content() -> Column:
+    return F.array_join(F.array(*DELIVERED_FIELDS), _UNIT_SEPARATOR, null_replacement="")
 
 
 def is_uuid(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.sources.scratch import materialize
 
 # The 64-bit words of a Bloom filter. With ten million keys in it, about one other key in a hundred passes.
 FILTER_WORDS = 1 << 21
@@ -24,6 +25,27 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(_bloom_filter(keys.select(digest)), is_listed, "semi")
 
 
+def marked(rows: DataFrame, name: str, digest: Column, digests: DataFrame) -> DataFrame:
+    """Add the column `name`, true where a row's 64-bit `digest` is among the `digests` and for a few other digests.
+
+    The rows are not shuffled, so those without the mark can go around a join or a window that would not change them.
+    """
+    own = F.col("_digest")
+    joined = rows.withColumn("_digest", digest).join(_bloom_filter(digests), _word(own) == F.col("_word"), "left")
+    return joined.select(*rows.columns, _has_bits(F.coalesce("_bits", F.lit(0)), own).alias(name))
+
+
+def split_by_digest(rows: DataFrame, digest: Column, digests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose digest is surely not among the `digests`, and all others. Each part scans the rows anew."""
+    both = marked(rows, "_listed", digest, digests)
+    return both.where("NOT _listed").drop("_listed"), both.where("_listed").drop("_listed")
+
+
+def repeated(digests: DataFrame) -> DataFrame:
+    """The `digest` and `count` of each value that a single column holds more than once, stored."""
+    return materialize(digests.toDF("digest").groupBy("digest").count().where(F.col("count") > 1))
+
+
 def _key_digest(rows: DataFrame, key: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
 

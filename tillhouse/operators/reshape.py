@@ -27,6 +27,11 @@ def rows_of(label: str, measures: Mapping[str, Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def kept_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """A filter that stays in its place. Spark would push a plain one down, and compute the columns in it twice."""
+    return rows.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias("_kept")).drop("_kept")
+
+
 def name_at(names: Sequence[str], index: str) -> Column:
     """The name that an index column stands for. Carrying the index until the end keeps shuffles narrow."""
     return F.from_json(F.lit(json.dumps(list(names))), "array<string>")[F.col(index)]

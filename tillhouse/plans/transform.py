@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tillhouse.cleansing import aliases, quarantine
 from tillhouse.cleansing.aliases import TALLIES, VOTED
 from tillhouse.cleansing.fields import typed
-from tillhouse.cleansing.staging import cleanse, current_versions
+from tillhouse.cleansing.staging import cleanse, current_versions, loadable, with_contested
 from tillhouse.operators.keys import absent_from, fresh_key, highest, narrowed_to
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.reshape import stack
-from tillhouse.operators.sizing import clustered
+from tillhouse.operators.sizing import clustered, fits_broadcast
 from tillhouse.plans.ledger import open_batch
 from tillhouse.plans.stored_settings import settings_in_force
 from tillhouse.schema import RAW_RECOVERED, RAW_REJECTS, SALES_CLEAN, SALES_RAW
@@ -115,7 +115,7 @@ def later_versions(staging: DataFrame, records: DataFrame) -> DataFrame:
 def store_rejects(warehouse: Warehouse, records: DataFrame, batch_id: int | None) -> Written:
     """Quarantine the distinct records that staging cannot hold, unless they are there for that reason already."""
     stored = warehouse.read(RAW_REJECTS)
-    entries = absent_from(quarantine.rejects(records), stored, ["row_hash", "reason_code"]).withColumns(
+    entries = absent_from(materialize(quarantine.rejects(records)), stored, ["row_hash", "reason_code"]).withColumns(
         {
             "reject_id": fresh_key(highest(stored, "reject_id")),
             "batch_id": F.lit(batch_id),
@@ -136,7 +136,7 @@ def store_sales(warehouse: Warehouse, sales: DataFrame, batch_id: int | None) ->
 def _stage(
     warehouse: Warehouse, records: DataFrame, new: DataFrame | None, batch_id: int, settings: Settings
 ) -> tuple[Written, int]:
-    sales = cleanse(records, settings).withColumn("is_fresh", F.lit(True))
+    rivals = None
     if new is None:
         _store_tallies(warehouse, aliases.count_votes(records))
     else:
@@ -145,12 +145,37 @@ def _stage(
         _store_tallies(warehouse, aliases.add_votes(stack(tallies)))
         staging = warehouse.read(SALES_CLEAN)
         outvoted = _outvoted(staging, former_winners, _winners(warehouse))
-        sales = stack([sales, later_versions(staging, records), outvoted])
-    current = current_versions(aliases.with_voted_names(sales, _winners(warehouse))).where("is_fresh OR renamed")
+        rivals = materialize(stack([later_versions(staging, records), outvoted]))
+    current = _changed_sales(records, rivals, _winners(warehouse), settings)
     arranged = clustered(current, "transaction_date", source=records if new is None else new)
     return store_sales(warehouse, arranged, batch_id)
 
 
+def _changed_sales(
+    records: DataFrame, rivals: DataFrame | None, winners: Mapping[str, DataFrame], settings: Settings
+) -> DataFrame:
+    """The current versions, with voted names, that come from the records or are staged `rivals` with a new name.
+
+    Of a large input, a record is shuffled only if its sale has another version or its name has to be looked up.
+    """
+
+    def compared(some: DataFrame) -> DataFrame:
+        sales = cleanse(some, settings).withColumn("is_fresh", F.lit(True))
+        sales = sales if rivals is None else stack([sales, rivals])
+        return current_versions(aliases.with_voted_names(sales, winners)).where("is_fresh OR renamed")
+
+    if fits_broadcast(records):
+        return compared(records)
+    small = {entity: table for entity, table in winners.items() if fits_broadcast(table)}
+    checked, is_open = with_contested(records, rivals), F.col("contested")
+    for entity, table in winners.items():
+        if entity not in small:
+            checked = aliases.with_dissent(checked, f"dissents_on_{entity}", entity, table)
+            is_open |= F.col(f"dissents_on_{entity}")
+    settled = aliases.with_voted_names(loadable(cleanse(checked.where(~is_open), settings)), small)
+    return stack([settled, compared(checked.where(is_open))])
+
+
 def _store_tallies(warehouse: Warehouse, tally: DataFrame) -> None:
     """Count all votes in one scan, and deal them out to the table of each id."""
     counted = materialize(tally)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.identity import content_hash
-from tillhouse.operators.keys import absent_from
+from tillhouse.functions.identity import content_digest, content_hash
+from tillhouse.operators.keys import absent_from, narrowed_to, repeated, split_by_digest
 from tillhouse.operators.ranking import first_per_key
-from tillhouse.operators.sizing import spread
+from tillhouse.operators.sizing import fits_broadcast, spread
 from tillhouse.schema import LINEAGE, SALES_RAW
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Warehouse, Written
@@ -22,8 +22,23 @@ def spread_records(records: DataFrame) -> DataFrame:
 
 
 def first_copies(records: DataFrame) -> DataFrame:
-    """Of records with identical content, the one that arrived first, with its `row_hash`."""
-    return first_per_key(records.withColumn("row_hash", content_hash()), ["row_hash"], LINEAGE)
+    """Of records with identical content, the one that arrived first, with its `row_hash`.
+
+    Of a large input, only the records that may have a copy are shuffled.
+    """
+    if fits_broadcast(records):
+        return _earliest(_with_hash(records))
+    digest = content_digest()
+    alone, copied = split_by_digest(records, digest, repeated(records.select(digest)).select("digest"))
+    return _with_hash(alone).unionByName(_earliest(_with_hash(copied)))
+
+
+def _with_hash(records: DataFrame) -> DataFrame:
+    return records.withColumn("row_hash", content_hash())
+
+
+def _earliest(hashed: DataFrame) -> DataFrame:
+    return first_per_key(hashed, ["row_hash"], LINEAGE)
 
 
 def count_copies(records: DataFrame) -> DataFrame:
@@ -43,9 +58,14 @@ def land(warehouse: Warehouse, records: DataFrame) -> Written:
     if "ingested_at" not in records.columns:
         records = records.withColumn("ingested_at", F.current_timestamp())
     # Stored, or every condition that Spark derives for the hash would parse a record again for each of its fields.
-    hashed = materialize(records.withColumn("row_hash", content_hash()))
-    firsts = first_per_key(hashed, ["row_hash"], LINEAGE)
-    return warehouse.append(SALES_RAW, absent_from(firsts, _stored_hashes(warehouse), ["row_hash"]))
+    hashed, stored = materialize(_with_hash(records)), _stored_hashes(warehouse)
+    if fits_broadcast(hashed):
+        return warehouse.append(SALES_RAW, absent_from(_earliest(hashed), stored, ["row_hash"]))
+    hashes, digest = hashed.select("row_hash"), F.xxhash64("row_hash")
+    known = materialize(narrowed_to(stored, hashes))
+    alone, copied = split_by_digest(hashed, digest, repeated(hashes.union(known).select(digest)).select("digest"))
+    unseen = _earliest(copied).join(known.distinct().hint("merge"), "row_hash", "left_anti")
+    return warehouse.append(SALES_RAW, alone.unionByName(unseen))
 
 
 def key_by_content(warehouse: Warehouse) -> None:

@@ -151,15 +151,15 @@ class Warehouse:
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str], overlap: Overlap | None = None) -> Written:
         """Store rows with distinct keys, each replacing the stored row with its key.
 
-        Only the files that hold such a key are rewritten. Pass `overlap` if it is known already.
+        Only the files that hold both such a key and another are rewritten. Pass `overlap` if it is known already.
         """
         before = self._contents(table)
         written = self._write(table, rows)
         keys = self.read(table, written.paths).select(*key)
         overlap = overlap or self.overlap(table, keys)
         kept = self._paths_without(table, overlap.files)
-        if overlap.files:
-            kept += self._write(table, self.read(table, overlap.files).join(keys, list(key), "left_anti")).paths
+        if overlap.files and (touched := self.read(table, overlap.files)).count() > overlap.keys:
+            kept += self._write(table, touched.join(keys, list(key), "left_anti")).paths
         self._change(table, before, before.changed(kept, written.paths))
         return replace(written, updated=overlap.keys)
 
