@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import NOON, record, rows_of, write_tables
 from tillhouse.operators.keys import narrowed_to
 from tillhouse.plans import queries as plans
-from tillhouse.schema import HOLIDAYS, SALES_RAW
+from tillhouse.schema import HOLIDAYS, SALES_RAW, Table
 from tillhouse.sources.raw import land
 
 SALES = 2000
@@ -83,3 +83,17 @@ def test_three_attempts_at_a_load_never_shuffle_all_raw_or_staged_rows(spark, lo
         counts = rows_of(plans.warehouse_restart(spark, location))
     assert ("raw", SALES + 5, SALES + 5, SALES + 5, 0) in counts and ("fact_sales", 0, SALES, SALES, 0) in counts
     assert 0 < moved["shuffled"] < ALL_SALES_BYTES * 1.5
+
+
+def test_an_upsert_collects_no_keys_and_shuffles_no_row_that_it_keeps(spark, warehouse, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "3m")
+    table = Table("notes", "staging", {"key": "string", "text": "string"})
+    warehouse.replace(table, spark.range(SALES).select(noise(128).alias("key"), noise(TEXT_BYTES).alias("text")))
+    incoming = spark.range(SALES - 5, 7 * SALES).select(noise(128).alias("key"), F.lit("new").alias("text"))
+    with traffic(spark) as moved:
+        assert warehouse.upsert(table, incoming, ["key"]).updated == 5
+    assert rows_of(warehouse.read(table).groupBy(F.length("text")).count()) == [
+        (3, 6 * SALES + 5),
+        (TEXT_BYTES, SALES - 5),
+    ]
+    assert moved["collected"] < 6 * SALES * 128 and moved["shuffled"] < ALL_SALES_BYTES

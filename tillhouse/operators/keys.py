@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.reshape import stack
 from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.sources.scratch import materialize
 
@@ -79,6 +80,16 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(known.distinct().hint("merge"), list(key), "left_anti")
 
 
+def sparse_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A left or anti join of stored rows that shuffles only those which may find a partner, and broadcasts no keys."""
+    partners = narrowed_to(others, rows.select(*key))
+    if fits_broadcast(rows):
+        return rows.join(partners.hint("merge"), list(key), how)
+    partners, digest = materialize(partners), _key_digest(rows, key)
+    alone, paired = split_by_digest(rows, digest, partners.select(digest))
+    return stack([paired.join(partners.hint("merge"), list(key), how), alone])
+
+
 def highest(rows: DataFrame, key: str) -> Column:
     """The greatest key in use, at least 0, as a scalar subquery."""
     return rows.agg(F.greatest(F.max(key), F.lit(0))).scalar()

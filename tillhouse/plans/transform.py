@@ -108,7 +108,7 @@ def _with_rivals(raw: DataFrame, hashes: DataFrame) -> DataFrame:
 def later_versions(staging: DataFrame, records: DataFrame) -> DataFrame:
     """The staged rows that the records might fail to replace. There are none while files arrive in order."""
     first_file = records.agg(F.min("source_file")).scalar()
-    ids = records.select(typed("transaction_id").alias("transaction_id")).distinct()
+    ids = records.select(typed("transaction_id").alias("transaction_id")).distinct().hint("merge")
     return staging.where(F.col("source_file") > first_file).join(ids, "transaction_id", "left_semi").drop("batch_id")
 
 

@@ -15,12 +15,12 @@ from os import PathLike
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keys import narrowed_to
+from tillhouse.operators.keys import narrowed_to, sparse_join
 from tillhouse.operators.reshape import count_rows
 from tillhouse.schema import Table
 from tillhouse.sources.files import FileSystem, base_name, path_of_uri
 from tillhouse.sources.literals import literal_rows
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import scratch_folder, scratch_scope
 from tillhouse.sources.versions import Contents, Versions
 
 SMALL_WRITE_BYTES = 32 << 20
@@ -145,7 +145,7 @@ class Warehouse:
         if not self.paths(table):
             return Overlap()
         stored = narrowed_to(self.read(table).select(*keys.columns, "_metadata.file_path"), keys)
-        hits = stored.join(keys, keys.columns, "left_semi").groupBy("file_path").count().collect()
+        hits = stored.join(keys.hint("merge"), keys.columns, "left_semi").groupBy("file_path").count().collect()
         return Overlap([path_of_uri(uri) for uri, _ in hits], sum(count for _, count in hits))
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str], overlap: Overlap | None = None) -> Written:
@@ -159,7 +159,8 @@ class Warehouse:
         overlap = overlap or self.overlap(table, keys)
         kept = self._paths_without(table, overlap.files)
         if overlap.files and (touched := self.read(table, overlap.files)).count() > overlap.keys:
-            kept += self._write(table, touched.join(keys, list(key), "left_anti")).paths
+            with scratch_scope():
+                kept += self._write(table, sparse_join(touched, keys, key, "left_anti")).paths
         self._change(table, before, before.changed(kept, written.paths))
         return replace(written, updated=overlap.keys)
 

@@ -11,14 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.cleansing.staging import cleanse, current_versions
+from tillhouse.cleansing.staging import cleanse, current_versions, loadable, with_contested
 from tillhouse.plans.load import upsert_fact
 from tillhouse.plans.transform import later_versions, store_rejects, store_sales, whole_files
 from tillhouse.schema import DELIVERED_FIELDS, FACT_SALES, RAW_REJECTS, SALES_CLEAN, SALES_RAW
 from tillhouse.session import side_by_side
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.raw import land
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -60,16 +60,24 @@ def staging_stream(warehouse: Warehouse, records: DataFrame, settings: Settings
             if not landed.rows:
                 return
             files = whole_files(draft.read(SALES_RAW), draft.read(SALES_RAW, landed.paths))
-            sales = cleanse(files, settings).unionByName(later_versions(draft.read(SALES_CLEAN), files))
+            sales = _current_sales(files, later_versions(draft.read(SALES_CLEAN), files), settings)
             side_by_side(
                 warehouse.spark,
-                partial(store_sales, draft, current_versions(sales), batch_id=None),
+                partial(store_sales, draft, sales, batch_id=None),
                 partial(store_rejects, draft, files, batch_id=None),
             )
 
     return each_batch(warehouse, "staging", records, stage)
 
 
+def _current_sales(records: DataFrame, rivals: DataFrame, settings: Settings) -> DataFrame:
+    """Each sale's current version among the records and staged `rivals`. Sales with one version are not shuffled."""
+    rivals = materialize(rivals)
+    checked = with_contested(records, rivals)
+    contested = cleanse(checked.where("contested"), settings).unionByName(rivals)
+    return loadable(cleanse(checked.where("NOT contested"), settings)).unionByName(current_versions(contested))
+
+
 def fact_stream(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:
     """Upsert arriving staged sales into the fact, marking those whose members the dimensions do not have yet."""
     warehouse.create(FACT_SALES)
