@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import NOON, record, rows_of, write_tables
+from tests.support import NOON, record, rows_of, staged_sale, write_tables
 from tillhouse.operators.keys import narrowed_to
 from tillhouse.plans import queries as plans
-from tillhouse.schema import HOLIDAYS, SALES_RAW, Table
+from tillhouse.schema import HOLIDAYS, SALES_CLEAN, SALES_RAW, Table
 from tillhouse.sources.raw import land
 
 SALES = 2000
@@ -53,7 +53,7 @@ def location(spark, tmp_path_factory) -> str:
     corrections = wide_records(spark.range(5, 10), "c.csv", quantity="3", product_name="Tea pot")
     records = wide_records(spark.range(SALES)).union(wide_records(spark.range(5), "b.csv")).union(corrections)
     records.coalesce(4).write.parquet(f"{folder}/sales_raw.parquet")
-    return write_tables(folder, {HOLIDAYS: []})
+    return write_tables(folder, {HOLIDAYS: [], SALES_CLEAN: [staged_sale(1), staged_sale(2, transaction_id="sale-7")]})
 
 
 def test_keys_that_spark_underrates_are_not_collected(spark):
@@ -97,3 +97,10 @@ def test_an_upsert_collects_no_keys_and_shuffles_no_row_that_it_keeps(spark, war
         (TEXT_BYTES, SALES - 5),
     ]
     assert moved["collected"] < 6 * SALES * 128 and moved["shuffled"] < ALL_SALES_BYTES
+
+
+def test_merge_actions_are_found_without_shuffling_the_inserted_rows(spark, location, no_broadcasts):
+    with traffic(spark) as moved:
+        merged = plans.upsert_staging(spark, location).collect()
+    assert Counter(row.merge_action for row in merged) == {"inserted": SALES - 1, "updated": 1, "kept": 1}
+    assert 0 < moved["shuffled"] < ALL_SALES_BYTES / 2

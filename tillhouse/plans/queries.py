@@ -17,7 +17,7 @@ from tillhouse.mart.dates import days_of, extend_calendar
 from tillhouse.mart.dimensions import CUSTOMER, FACT_DIMENSIONS, PRODUCT, STORE, SUPPLIER, Dimension
 from tillhouse.mart.history import CUSTOMER_HISTORY, SALES_BY_VERSION
 from tillhouse.mart.views import enriched
-from tillhouse.operators.keys import highest
+from tillhouse.operators.keys import highest, sparse_join
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.reshape import stack
 from tillhouse.plans.drill import recovery_drill
@@ -193,7 +193,7 @@ def upsert_staging(spark: SparkSession, location: str, settings: Settings = DEFA
     warehouse = _trial(spark, location, SALES_RAW, SALES_CLEAN)
     known = warehouse.read(SALES_CLEAN).select("transaction_id", F.lit("updated").alias("merge_action"))
     written, kept = warehouse.split(SALES_CLEAN, run_transform(warehouse, settings).staged_paths)
-    merged = written.join(known, "transaction_id", "left").fillna({"merge_action": "inserted"})
+    merged = sparse_join(written, known, ["transaction_id"], "left").fillna({"merge_action": "inserted"})
     return merged.unionByName(kept.withColumn("merge_action", F.lit("kept"))).drop("batch_id", *LINEAGE)
 
 
