@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import NOON, record, rows_of, staged_sale, write_tables
 from tillhouse.operators.keys import narrowed_to
 from tillhouse.plans import queries as plans
+from tillhouse.profiling.dependencies import discover
 from tillhouse.schema import HOLIDAYS, SALES_CLEAN, SALES_RAW, Table
 from tillhouse.sources.raw import land
 
@@ -104,3 +105,17 @@ def test_merge_actions_are_found_without_shuffling_the_inserted_rows(spark, loca
         merged = plans.upsert_staging(spark, location).collect()
     assert Counter(row.merge_action for row in merged) == {"inserted": SALES - 1, "updated": 1, "kept": 1}
     assert 0 < moved["shuffled"] < ALL_SALES_BYTES / 2
+
+
+def test_records_with_a_key_of_their_own_are_not_shuffled_to_test_it(spark):
+    records = spark.range(SALES).select(
+        F.lit("a.csv").alias("source_file"),
+        F.col("id").alias("source_line_no"),
+        F.expr("string(greatest(id, 3))").alias("invoice"),
+        F.expr("CASE id WHEN 0 THEN 'X-Ray' WHEN 1 THEN ' x-ray' WHEN 2 THEN 'XX' END").alias("brand"),
+        noise(TEXT_BYTES).alias("note"),
+    )
+    with traffic(spark) as moved:
+        found = rows_of(discover(records, ["invoice"], ["invoice", "note", "brand"]).drop("confidence"))
+    assert found == [("invoice", "brand", 3, 1, 1), ("invoice", "note", SALES, SALES - 3, 3)]
+    assert 0 < moved["shuffled"] < ALL_SALES_BYTES / 2

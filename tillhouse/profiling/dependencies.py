@@ -1,15 +1,17 @@
 """Whether each id determines its attributes, which decides what belongs in a dimension."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import share
 from tillhouse.functions.text import fold
+from tillhouse.operators.keys import marked, repeated, split_by_digest
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.reshape import for_each_label, name_at
-from tillhouse.schema import DELIVERED_FIELDS, LINEAGE
+from tillhouse.operators.reshape import for_each_label, name_at, stack
+from tillhouse.schema import DELIVERED_FIELDS
 from tillhouse.sources.raw import spread_records
 from tillhouse.sources.scratch import materialize
 
@@ -38,6 +40,12 @@ CANDIDATE_KEYS = ("invoice_number", *EXPECTED_DEPENDENCIES)
 
 # Up to this many records of one key value are compared with each other in memory.
 RARE_KEY_RECORDS = 64
+# A value in more than this share of the records is common, so a field has fewer than 1 / COMMON_SHARE of them.
+COMMON_SHARE = 0.0005
+# Rare keys and values are compared by one task for every so many records, which keeps a task's counts in memory.
+RECORDS_PER_TASK = 20_000
+# No value holds a capital letter once it is folded.
+_SEPARATOR = "X"
 
 
 def pair_frequencies(records: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
@@ -101,17 +109,25 @@ def discover(
     """
     grid = [(key, field) for key in keys for field in fields]
     tested = [index for index, (key, field) in enumerate(grid) if key != field]
-    occurrences = (
-        spread_records(records)
-        .select(*LINEAGE, *(fold(F.coalesce(name, F.lit(""))).alias(name) for name in fields))
-        .select(*LINEAGE, F.posexplode(F.array(*keys)).alias("key_no", "key_value"), F.struct(*fields).alias("record"))
-        .where(F.col("key_value") != "")
-        .withColumn("subject", F.concat_ws(":", "key_no", "key_value"))
-    )
-    frequent = materialize(occurrences.groupBy("subject").count().where(F.col("count") > RARE_KEY_RECORDS))
-    marked = lookup(occurrences, {"subject": frequent}, spread_by=F.struct(*LINEAGE))
-    per_key = _agreement_of_rare_keys(marked.where(F.isnull("count")), fields).union(
-        _agreement_of_frequent_keys(marked.where(F.isnotnull("count")), fields)
+    values = (fold(F.coalesce(name, F.lit(""))).alias(name) for name in fields)
+    folded = materialize(spread_records(records).select(*values))
+    total = folded.count()
+    tasks = max(total // RECORDS_PER_TASK, records.sparkSession.sparkContext.defaultParallelism)
+    sizes = repeated(_cells(folded, fields).select(_digest(F.col("field_no"), "variant")))
+    frequent = sizes.where(F.col("count") > RARE_KEY_RECORDS).select("digest")
+    common = sizes.where(F.col("count") > max(total * COMMON_SHARE, RARE_KEY_RECORDS)).select("digest")
+
+    occurrences = folded.select("*", F.posexplode(F.array(*keys)).alias("key_no", "key_value")).where("key_value != ''")
+    subject = _digest(F.lit([fields.index(key) for key in keys])[F.col("key_no")], "key_value")
+    others, _ = split_by_digest(occurrences, subject, frequent)
+    single, rare = split_by_digest(others, subject, sizes.select("digest"))
+    cells = _cells(_with_frequent_keys(folded, keys, frequent), fields, "_keys")
+    per_key = stack(
+        [
+            _agreement_of_single_records(single, fields),
+            _agreement_of_rare_keys(rare, fields, tasks),
+            _agreement_of_frequent_keys(cells, fields, common, tasks),
+        ]
     )
     per_pair = per_key.groupBy("pair").agg(
         F.sum("rows").alias("tested_rows"),
@@ -128,17 +144,54 @@ def _pair_index(fields: Sequence[str]) -> Column:
     return (F.col("key_no") * len(fields) + F.col("field_no")).alias("pair")
 
 
-def _agreement_of_frequent_keys(occurrences: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Per pair and key value, its `rows` and those `agreeing` on the commonest value, for keys of any size."""
-    values = F.posexplode(F.array(*(f"record.{name}" for name in fields))).alias("field_no", "variant")
-    pairs = occurrences.select("key_no", "key_value", values).withColumn("pair", _pair_index(fields))
-    per_key = _count_present(pairs).groupBy("pair", "key_value")
-    return per_key.agg(F.sum("row_count").alias("rows"), F.max("row_count").alias("agreeing")).drop("key_value")
+def _digest(field_no: Column, value: str) -> Column:
+    return F.xxhash64(field_no, value)
+
+
+def _cells(records: DataFrame, fields: Sequence[str], *kept: str) -> DataFrame:
+    """A row with `field_no` and `variant` for each value that is present."""
+    return records.select(*kept, F.posexplode(F.array(*fields)).alias("field_no", "variant")).where("variant != ''")
+
+
+def _with_frequent_keys(folded: DataFrame, keys: Sequence[str], frequent: DataFrame) -> DataFrame:
+    """The records with a key whose digest is marked as `frequent`. In the array `_keys`, the other keys are empty."""
+    fields = folded.columns
+    for number, key in enumerate(keys):
+        folded = marked(folded, f"_frequent_{number}", _digest(F.lit(fields.index(key)), key), frequent)
+    values = (F.when(F.col(f"_frequent_{number}"), F.col(key)).otherwise("") for number, key in enumerate(keys))
+    has_any = " OR ".join(f"_frequent_{number}" for number in range(len(keys)))
+    return folded.where(has_any).select(*fields, F.array(*values).alias("_keys"))
+
+
+def _agreement_of_single_records(occurrences: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """A key value with one record agrees with itself in each field that is present, which takes no shuffle."""
+    one = F.lit(1).cast("bigint")
+    return _cells(occurrences, fields, "key_no").select(_pair_index(fields), one.alias("rows"), one.alias("agreeing"))
+
 
+def _agreement_of_frequent_keys(cells: DataFrame, fields: Sequence[str], common: DataFrame, tasks: int) -> DataFrame:
+    """Per pair and key value, its `rows` and those `agreeing` on the commonest value, for keys of any size.
 
-def _agreement_of_rare_keys(occurrences: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The same for small keys, whose values hardly repeat. A record is shuffled once instead of once per field."""
-    gathered = occurrences.groupBy("key_no", "key_value").agg(F.collect_list("record").alias("records"))
+    Each task counts the few `common` values before the shuffle. Any other is shuffled once, with all its record's keys.
+    """
+
+    def counted(some: DataFrame, keys: Column) -> DataFrame:
+        pairs = some.select("field_no", "variant", F.posexplode(keys).alias("key_no", "key_value"))
+        return pairs.where("key_value != ''").groupBy(*pairs.columns).count()
+
+    scattered, usual = split_by_digest(cells, _digest(F.col("field_no"), "variant"), common)
+    by_value = scattered.withColumn("_keys", F.concat_ws(_SEPARATOR, "_keys")).repartition(tasks, "field_no", "variant")
+    counts = counted(usual, F.col("_keys")).union(counted(by_value, F.split("_keys", _SEPARATOR)))
+    per_key = counts.groupBy(_pair_index(fields), "key_value")
+    return per_key.agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing")).drop("key_value")
+
+
+def _agreement_of_rare_keys(occurrences: DataFrame, fields: Sequence[str], tasks: int) -> DataFrame:
+    """The same for small keys, whose values hardly repeat. A record is shuffled as one text, not once per field."""
+    packed = occurrences.select("key_no", "key_value", F.concat_ws(_SEPARATOR, *fields).alias("record"))
+    by_key = packed.repartition(tasks, "key_no", "key_value").groupBy("key_no", "key_value")
+    split = F.transform(F.collect_list("record"), lambda record: F.split(record, _SEPARATOR))
+    gathered = by_key.agg(F.transform(split, partial(_named, fields)).alias("records"))
     columns = F.posexplode(F.array(*(f"records.{name}" for name in fields))).alias("field_no", "column")
     values, size = F.col("values"), F.size("values")
     counts = F.transform(F.array_distinct(values), lambda value: size - F.size(F.array_remove(values, value)))
@@ -149,3 +202,7 @@ def _agreement_of_rare_keys(occurrences: DataFrame, fields: Sequence[str]) -> Da
         .where(size > 0)
         .select(_pair_index(fields), size.cast("bigint").alias("rows"), agreeing.alias("agreeing"))
     )
+
+
+def _named(fields: Sequence[str], values: Column) -> Column:
+    return F.struct(*(values[number].alias(name) for number, name in enumerate(fields)))
