@@ -119,3 +119,11 @@ def test_records_with_a_key_of_their_own_are_not_shuffled_to_test_it(spark):
         found = rows_of(discover(records, ["invoice"], ["invoice", "note", "brand"]).drop("confidence"))
     assert found == [("invoice", "brand", 3, 1, 1), ("invoice", "note", SALES, SALES - 3, 3)]
     assert 0 < moved["shuffled"] < ALL_SALES_BYTES / 2
+
+
+def test_a_second_transform_shuffles_none_of_the_rows_that_it_keeps(spark, location, no_broadcasts):
+    with traffic(spark) as moved:
+        staged = plans.transform_new_files_only(spark, location).collect()
+    outcomes = Counter((row.merge_action, row.batch_id, row.quantity, row.product_name) for row in staged)
+    assert outcomes == {("kept", 1, 2, "Teapot"): SALES - 5, ("corrected", 2, 3, "Teapot"): 5}
+    assert 0 < moved["shuffled"] < ALL_SALES_BYTES / 2

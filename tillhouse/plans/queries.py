@@ -155,7 +155,9 @@ def transform_new_files_only(spark: SparkSession, location: str, settings: Setti
         return warehouse.read(SALES_CLEAN)
 
     before = deliver(records.where(~is_delivery), batch_id=1).select("transaction_id", F.lit(True).alias("was_staged"))
-    after = deliver(records.where(is_delivery), batch_id=2).join(before, "transaction_id", "left")
+    staged = deliver(records.where(is_delivery), batch_id=2)
+    restaged = sparse_join(staged.where("batch_id = 2"), before, ["transaction_id"], "left")
+    after = restaged.unionByName(staged.where("batch_id = 1").withColumn("was_staged", F.lit(True)))
     action = (
         F.when(F.isnull("was_staged"), "inserted")
         .when(is_delivery, "corrected")

@@ -192,4 +192,4 @@ def _outvoted(staging: DataFrame, former: Mapping[str, DataFrame], current: Mapp
     changed = {entity: materialize(current[entity].subtract(former[entity])) for entity in current}
     from_raw = staging.dropna(subset="source_file").drop("batch_id")
     ids = materialize(aliases.with_voted_names(from_raw, changed).where("renamed").select("transaction_id"))
-    return from_raw.join(ids, "transaction_id", "left_semi")
+    return narrowed_to(from_raw, ids).join(ids, "transaction_id", "left_semi")
