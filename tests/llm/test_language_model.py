@@ -9,7 +9,8 @@ import pytest
 
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns, words_of
 from tests.support import rows_of
-from tillhouse.llm import bloom
+from tests.test_data_movement import traffic
+from tillhouse.llm import bloom, language_model
 from tillhouse.llm.language_model import fit_language_model, score_texts
 from tillhouse.llm.queries import language_model_scores
 from tillhouse.llm.suffix_tree import DISCOUNT, PRIOR_TOKENS
@@ -95,6 +96,17 @@ def test_n_grams_below_the_share_count_like_all_others(spark, configure, monkeyp
     assert [row[1:] for row in scored] == plain_scores(texts[:200], texts, 3, 3, 4)
 
 
+def test_n_grams_that_occur_once_are_not_shuffled_row_by_row(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "NGRAMS_PER_BUCKET", 4000, raising=False)
+    chance = random.Random(9)
+    texts = [[f"w{chance.randrange(300)}" for _ in range(5000)] for _ in range(8)]
+    with traffic(spark) as moved:
+        model = fit_language_model(documents(spark, enumerate(map(" ".join, texts))), max_depth=1)
+    pairs = Counter(pair for words in texts for pair in zip([END, *words], [*words, END]))
+    assert sorted(model.tree.levels[1].counts) == sorted(count for count in pairs.values() if count >= 3)
+    assert 0 < moved["shuffled_rows"] < len(pairs) / 2
+
+
 def test_odd_rows(spark):
     docs, texts = with_clashing_columns(documents(spark, odd_rows())), [row[1] for row in odd_rows()]
     scored = rows_of(score_texts(docs, fit_language_model(docs)), "n_tokens", "n_known", "base_score", "score")

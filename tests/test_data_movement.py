@@ -23,7 +23,7 @@ ALL_SALES_BYTES = SALES * TEXT_BYTES
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended, the bytes that its stages `shuffled`, and those `collected` from them."""
+    """Once the block has ended, the bytes that its stages `shuffled` and `collected`, and their `shuffled_rows`."""
     context, moved = spark.sparkContext._jsc.sc(), Counter()
     first = context.dagScheduler().nextStageId()
     yield moved
@@ -32,6 +32,7 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
         if spark.sparkContext.statusTracker().getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             moved.update(shuffled=stage.shuffleWriteBytes(), collected=stage.resultSize())
+            moved.update(shuffled_rows=stage.shuffleWriteRecords())
 
 
 def noise(length: int) -> Column:

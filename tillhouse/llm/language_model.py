@@ -8,6 +8,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,11 @@ from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # Added to the count of every word, and to that of the unknown word.
 PSEUDO_COUNT = 0.5
+# So many n-grams are summed in memory at a time, before the shuffle and after it.
+NGRAMS_PER_BUCKET = 1 << 19
+# Rare n-grams are joined in so many slices, one after the other, so that only one slice's shuffle is on disk.
+JOIN_SLICES = 2
+_COUNTED = ["context", "suffix", "count"]
 _SUMS = {"n_known": "bigint", "context_words": "bigint", "log_counts": "double", "log_lift": "double"}
 _PARTIAL = f"struct<n_tokens: bigint, {', '.join(map(': '.join, _SUMS.items()))}, rare: array<bigint>>"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -86,14 +92,18 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Texts are not shuffled: each rare n-gram adds a fixed amount to a text's sums, so it can be joined afterwards. A
     Bloom filter spares the join most of the n-grams that it would not find.
     """
-    shared = broadcast(docs.sparkSession, (model.tree, BloomFilter.of(model.rare)))
+    with _working_tables(docs.sparkSession):
+        shared = broadcast(docs.sparkSession, (model.tree, BloomFilter.of(model.rare)))
     partial = map_texts(lambda texts: _partial_scores(*shared.value, texts), _PARTIAL)
     scored = docs.select("doc_id", partial.alias("partial")).select("doc_id", "partial.*")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
     rare = scored.select("row", F.explode("rare").alias("key"))
-    added = _sums(lookup(rare, {"key": model.rare}, spread_by="row", how="inner"), "row")
-    added = added.select("row", F.struct(*_SUMS).alias("added"))
+    with _working_tables(docs.sparkSession) as keep:
+        slices = (F.pmod("key", F.lit(JOIN_SLICES)) == number for number in range(JOIN_SLICES))
+        found = (lookup(rare.where(some), {"key": model.rare.where(some)}, "row", "inner") for some in slices)
+        parts = [keep(_sums(addends, "row")) for addends in found]
+    added = _sums(stack(parts), "row").select("row", F.struct(*_SUMS).alias("added"))
     totals = {name: F.col(name) + F.coalesce(F.col("added")[name], F.lit(0)) for name in _SUMS}
     log_total = np.log10(_smoothed_total(model.tokens, model.vocabulary)).item()
     base = totals["log_counts"] - F.col("n_tokens") * log_total
@@ -156,23 +166,65 @@ def _count_words(docs: DataFrame) -> DataFrame:
 
 
 def _count_successors(docs: DataFrame, shorter: DataFrame, depth: int, min_count: int) -> DataFrame:
-    """`context`, `suffix` and `count` of the n-grams that reach `min_count`. Both their ends are among the `shorter`."""
+    """`context`, `suffix` and `count` of the n-grams that reach `min_count`. Both their ends are among the `shorter`.
+
+    Most n-grams occur once and cost more as rows than as numbers, so they are shuffled in arrays, one per hash bucket.
+    Each task sums its own first, and there are more buckets for more n-grams, so no bucket grows with the corpus.
+    """
     shared = broadcast(docs.sparkSession, BloomFilter.of(shorter))
+    buckets = shorter.agg(F.sum("count")).first()[0] // NGRAMS_PER_BUCKET + 1
 
-    def candidates(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def candidates(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         keys, is_whole = next(islice(ngrams_of(tokens, bounds), depth - 1, None))
         listed = is_whole & shared.value.may_hold(keys)
         possible = listed & np.roll(listed, 1)
         possible[bounds[:-1]] = False
         places = np.flatnonzero(possible)
-        return keys[places - 1], keys[places]
+        return np.stack([keys[places - 1], keys[places]])
 
-    counted = _map_tokens(docs, candidates, "context", "suffix").groupBy("context", "suffix").count()
-    counted = materialize(counted.where(F.col("count") >= min_count))
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for [texts] in steps(batch["text"]):
+                held.append(candidates(*tokens_of(texts)))
+                if sum(ends.shape[1] for ends in held) >= NGRAMS_PER_BUCKET:
+                    yield _in_buckets(*np.hstack(held), buckets)
+                    held = []
+        if held:
+            yield _in_buckets(*np.hstack(held), buckets)
+
+    def summed(bucket: pa.Table) -> pa.Table:
+        _, *columns = _summed(*(pc.list_flatten(bucket[name]).to_numpy() for name in _COUNTED))
+        return pa.table(columns, _COUNTED).filter(columns[-1] >= min_count)
+
+    arrays = ", ".join(f"{name} array<bigint>" for name in _COUNTED)
+    packed = docs.select(utf8().alias("text")).mapInArrow(dealt, f"bucket bigint, {arrays}")
+    by_bucket = packed.repartition(buckets, "bucket").groupBy("bucket")
+    counted = materialize(by_bucket.applyInArrow(summed, ", ".join(f"{name} bigint" for name in _COUNTED)))
     shared.unpersist()
     return counted
 
 
+def _summed(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct n-grams' unsigned keys in rising order, with their contexts, suffixes and total counts."""
+    keys = longer_keys(contexts, suffixes).view(np.uint64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    firsts = order[starts]
+    return keys[starts], contexts[firsts], suffixes[firsts], np.add.reduceat(counts[order], starts)
+
+
+def _in_buckets(contexts: np.ndarray, suffixes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A row for each bucket that some of the n-grams fall into, with their distinct ends and counts as arrays."""
+    keys, *columns = _summed(contexts, suffixes, np.ones(len(contexts), np.int64))
+    bucket = ((keys >> 32) * buckets >> 32).view(np.int64)
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    offsets = pa.array(np.append(starts, len(keys)), pa.int32())
+    arrays = (pa.ListArray.from_arrays(offsets, column) for column in columns)
+    return pa.record_batch([bucket[starts], *arrays], ["bucket", *_COUNTED])
+
+
 def _next_level(
     docs: DataFrame, shorter: DataFrame, depth: int, min_count: int, min_divergence: float
 ) -> tuple[DataFrame, DataFrame]:

@@ -5,13 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.operators.sizing import estimated_bytes, fits_broadcast
 from tillhouse.sources.scratch import materialize
 
 # A key with at least this share of the rows is hot, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.005
 # Salts are hashed to partitions, so a handful of them would fill the partitions unevenly.
 MIN_SALTS = 256
+# Members with up to so many stored bytes per partition are held in hash tables, which spares sorting the rows.
+HASHED_BYTES = 8 << 20
 
 
 def lookup(rows: DataFrame, members: Mapping[str, DataFrame], spread_by: Column | str, how: str = "left") -> DataFrame:
@@ -55,9 +57,12 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def _salted_join(rows: DataFrame, members: DataFrame, hot_keys: DataFrame, row_hash: Column, how: str) -> DataFrame:
     [key] = hot_keys.columns
-    fan_out = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fan_out = max(partitions, MIN_SALTS)
     hot = F.broadcast(hot_keys.withColumn("_hot", F.lit(True)))
     salts = F.when(F.col("_hot") | F.col(key).isNull(), fan_out).otherwise(1)
     dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(row_hash, salts).cast("int"))
     copies = members.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if estimated_bytes(members) <= partitions * HASHED_BYTES:
+        copies = copies.hint("shuffle_hash")
     return dealt.drop("_hot").join(copies.drop("_hot"), [key, "_salt"], how).drop("_salt")
