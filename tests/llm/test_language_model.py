@@ -107,6 +107,19 @@ def test_n_grams_that_occur_once_are_not_shuffled_row_by_row(spark, monkeypatch)
     assert 0 < moved["shuffled_rows"] < len(pairs) / 2
 
 
+def test_rare_n_grams_are_joined_in_arrays_even_if_one_fills_most_texts(spark, configure, monkeypatch):
+    monkeypatch.setattr(language_model, "KEYS_PER_JOIN", 10_000, raising=False)
+    chance = random.Random(10)
+    training = [phrases(chance) for _ in range(200)]
+    texts = [f"{phrases(chance)} {'e ' * 2000}" for _ in range(20)]
+    model = fit_language_model(documents(spark, enumerate(training)), max_depth=1, min_share=1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    with traffic(spark) as moved:
+        scored = rows_of(score_texts(documents(spark, enumerate(texts)), model))
+    assert [row[1:] for row in scored] == plain_scores(training, texts, 1, 3, 4)
+    assert 0 < moved["shuffled_rows"] < sum(row[1] for row in scored) / 10
+
+
 def test_odd_rows(spark):
     docs, texts = with_clashing_columns(documents(spark, odd_rows())), [row[1] for row in odd_rows()]
     scored = rows_of(score_texts(docs, fit_language_model(docs)), "n_tokens", "n_known", "base_score", "score")

@@ -4,9 +4,11 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,8 @@ PSEUDO_COUNT = 0.5
 NGRAMS_PER_BUCKET = 1 << 19
 # Rare n-grams are joined in so many slices, one after the other, so that only one slice's shuffle is on disk.
 JOIN_SLICES = 2
+# About so many keys, those of the texts and those of the model together, are joined in memory at a time.
+KEYS_PER_JOIN = 1 << 21
 _COUNTED = ["context", "suffix", "count"]
 _SUMS = {"n_known": "bigint", "context_words": "bigint", "log_counts": "double", "log_lift": "double"}
 _PARTIAL = f"struct<n_tokens: bigint, {', '.join(map(': '.join, _SUMS.items()))}, rare: array<bigint>>"
@@ -94,16 +98,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     with _working_tables(docs.sparkSession):
         shared = broadcast(docs.sparkSession, (model.tree, BloomFilter.of(model.rare)))
-    partial = map_texts(lambda texts: _partial_scores(*shared.value, texts), _PARTIAL)
-    scored = docs.select("doc_id", partial.alias("partial")).select("doc_id", "partial.*")
+    under_tree = map_texts(lambda texts: _partial_scores(*shared.value, texts), _PARTIAL)
+    scored = docs.select("doc_id", under_tree.alias("partial")).select("doc_id", "partial.*")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    rare = scored.select("row", F.explode("rare").alias("key"))
-    with _working_tables(docs.sparkSession) as keep:
-        slices = (F.pmod("key", F.lit(JOIN_SLICES)) == number for number in range(JOIN_SLICES))
-        found = (lookup(rare.where(some), {"key": model.rare.where(some)}, "row", "inner") for some in slices)
-        parts = [keep(_sums(addends, "row")) for addends in found]
-    added = _sums(stack(parts), "row").select("row", F.struct(*_SUMS).alias("added"))
+    added = _rare_sums(scored.select("row", "rare"), model.rare).select("row", F.struct(*_SUMS).alias("added"))
     totals = {name: F.col(name) + F.coalesce(F.col("added")[name], F.lit(0)) for name in _SUMS}
     log_total = np.log10(_smoothed_total(model.tokens, model.vocabulary)).item()
     base = totals["log_counts"] - F.col("n_tokens") * log_total
@@ -148,6 +147,62 @@ def _sums(addends: DataFrame, by: str) -> DataFrame:
     return addends.groupBy(by).agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
+def _rare_sums(texts: DataFrame, rare: DataFrame) -> DataFrame:
+    """For each `row` of the stored texts, what the keys in its array `rare` add to its sums.
+
+    The keys are shuffled in arrays, one per hash bucket, to meet the model's rows of that bucket. A bucket that the
+    texts ask for too often is dealt out in shares, each with a copy of those rows, so a hot key fills no single task.
+    """
+    [keys] = texts.agg(F.coalesce(F.sum(F.size("rare")), F.lit(0))).first()
+    buckets = (keys + rare.count()) // KEYS_PER_JOIN + 1
+    bucket, shares, group = F.pmod("key", F.lit(buckets)).alias("bucket"), F.col("shares"), ["bucket", "share"]
+    returns = ", ".join(f"{name} {kind}" for name, kind in ({"row": "bigint"} | _SUMS).items())
+    with _working_tables(texts.sparkSession) as keep:
+        demand = texts.select(F.explode("rare").alias("key")).groupBy(bucket)
+        sizes = F.broadcast(materialize(demand.agg(F.ceil(F.count("*") / KEYS_PER_JOIN).alias("shares"))))
+        own_share = F.pmod(F.xxhash64(F.col("rows")[0]), shares).alias("share")
+        each_share = F.explode(F.sequence(F.lit(0), shares - 1)).alias("share")
+        copies = rare.select("*", bucket).join(sizes, "bucket").select("bucket", each_share, "key", *_SUMS)
+        parts = []
+        for number in range(min(JOIN_SLICES, buckets)):
+            pack = partial(_packed_keys, buckets, number)
+            packed = texts.mapInArrow(pack, "bucket bigint, keys array<bigint>, rows array<bigint>")
+            sides = (
+                packed.join(sizes, "bucket").select("bucket", own_share, "keys", "rows"),
+                copies.where(F.col("bucket") % JOIN_SLICES == number),
+            )
+            asked, listed = (side.repartition(buckets, *group).groupBy(*group) for side in sides)
+            parts.append(keep(_sums(asked.cogroup(listed).applyInArrow(_looked_up, returns), "row")))
+    return _sums(stack(parts), "row")
+
+
+def _packed_keys(buckets: int, slice_number: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows for the buckets of one slice, with arrays of the texts' rare `keys` and of the `rows` that they are from."""
+    for batch in batches:
+        all_keys = pc.list_flatten(batch["rare"]).to_numpy()
+        all_rows = np.repeat(batch["row"].to_numpy(), pc.list_value_length(batch["rare"]).to_numpy())
+        for first in range(0, len(all_keys), NGRAMS_PER_BUCKET):
+            keys, rows = (column[first : first + NGRAMS_PER_BUCKET] for column in (all_keys, all_rows))
+            bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
+            places = np.flatnonzero(bucket % JOIN_SLICES == slice_number)
+            order = places[np.argsort(bucket[places], kind="stable")]
+            bucket = bucket[order].astype(np.int64)
+            starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+            offsets = pa.array(np.append(starts, len(order)), pa.int32())
+            arrays = (pa.ListArray.from_arrays(offsets, column[order]) for column in (keys, rows))
+            yield pa.record_batch([bucket[starts], *arrays], ["bucket", "keys", "rows"])
+
+
+def _looked_up(asked: pa.Table, listed: pa.Table) -> pa.Table:
+    """What the `listed` n-grams add for each run of `asked` keys that come from one row."""
+    keys, rows = (pc.list_flatten(asked[name]).to_numpy() for name in ("keys", "rows"))
+    places = pd.Index(listed["key"].to_numpy()).get_indexer(keys)
+    rows, places = rows[places >= 0], places[places >= 0]
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    sums = (np.add.reduceat(listed[name].fill_null(0).to_numpy()[places], starts) for name in _SUMS)
+    return pa.table([rows[starts], *sums], ["row", *_SUMS])
+
+
 def _map_tokens(docs: DataFrame, function: Callable[..., Sequence[np.ndarray]], *columns: str) -> DataFrame:
     """The integer columns that `function(tokens, bounds)` makes of all texts."""
 
@@ -161,8 +216,8 @@ def _map_tokens(docs: DataFrame, function: Callable[..., Sequence[np.ndarray]],
 
 def _count_words(docs: DataFrame) -> DataFrame:
     """`key` and `count` over all texts. Each task reduces its own before the shuffle."""
-    partial = _map_tokens(docs, lambda tokens, bounds: np.unique_counts(np.delete(tokens, bounds[:-1])), "key", "count")
-    return partial.groupBy("key").agg(F.sum("count").alias("count"))
+    counted = _map_tokens(docs, lambda tokens, bounds: np.unique_counts(np.delete(tokens, bounds[:-1])), "key", "count")
+    return counted.groupBy("key").agg(F.sum("count").alias("count"))
 
 
 def _count_successors(docs: DataFrame, shorter: DataFrame, depth: int, min_count: int) -> DataFrame:
