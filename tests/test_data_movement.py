@@ -87,6 +87,12 @@ def test_three_attempts_at_a_load_never_shuffle_all_raw_or_staged_rows(spark, lo
     assert 0 < moved["shuffled"] < ALL_SALES_BYTES * 1.5
 
 
+def test_stored_hashes_take_little_more_than_half_their_length(spark, warehouse, tmp_path):
+    table = Table("hashes", "raw", {"hash": "string"})
+    warehouse.replace(table, spark.range(SALES, numPartitions=1).select(noise(128).alias("hash")))
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 0.6 * SALES * 128
+
+
 def test_an_upsert_collects_no_keys_and_shuffles_no_row_that_it_keeps(spark, warehouse, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "3m")
     table = Table("notes", "staging", {"key": "string", "text": "string"})

@@ -24,6 +24,8 @@ from tillhouse.sources.scratch import scratch_folder, scratch_scope
 from tillhouse.sources.versions import Contents, Versions
 
 SMALL_WRITE_BYTES = 32 << 20
+# Hashes and ids in hexadecimal are most of a stored row. Snappy, the default, does not shrink them.
+COMPRESSION = "zstd"
 
 
 class MissingTableError(LookupError):
@@ -203,7 +205,7 @@ class Warehouse:
         folder = f"{self.location}/{table.layer}/{table.name}/{uuid.uuid4().hex}"
         declared = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
         counter = Observation()
-        declared.observe(counter, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+        declared.observe(counter, F.count(F.lit(1)).alias("rows")).write.parquet(folder, compression=COMPRESSION)
         count = counter.get["rows"]
         return Written((folder,) if count else (), count)
 
