@@ -134,3 +134,14 @@ def test_a_second_transform_shuffles_none_of_the_rows_that_it_keeps(spark, locat
     outcomes = Counter((row.merge_action, row.batch_id, row.quantity, row.product_name) for row in staged)
     assert outcomes == {("kept", 1, 2, "Teapot"): SALES - 5, ("corrected", 2, 3, "Teapot"): 5}
     assert 0 < moved["shuffled"] < ALL_SALES_BYTES / 2
+
+
+def test_records_that_are_sent_again_are_dropped_without_shuffling_their_fields(spark, warehouse, no_broadcasts):
+    warehouse.create(SALES_RAW)
+    land(warehouse, wide_records(spark.range(SALES)))
+    late_copies = wide_records(spark.range(SALES, SALES + 2), "c.csv")
+    resent = wide_records(spark.range(SALES + 1), "b.csv").union(late_copies).union(late_copies)
+    with traffic(spark) as moved:
+        landed = warehouse.read(SALES_RAW, land(warehouse, resent).paths)
+    assert rows_of(landed, "source_file", "source_line_no") == [("b.csv", SALES + 2), ("c.csv", SALES + 3)]
+    assert 0 < moved["shuffled"] < ALL_SALES_BYTES / 10

@@ -58,14 +58,25 @@ def land(warehouse: Warehouse, records: DataFrame) -> Written:
     if "ingested_at" not in records.columns:
         records = records.withColumn("ingested_at", F.current_timestamp())
     # Stored, or every condition that Spark derives for the hash would parse a record again for each of its fields.
-    hashed, stored = materialize(_with_hash(records)), _stored_hashes(warehouse)
+    hashed = materialize(_with_hash(records).withColumn("_row", F.monotonically_increasing_id()))
+    stored = _stored_hashes(warehouse)
     if fits_broadcast(hashed):
         return warehouse.append(SALES_RAW, absent_from(_earliest(hashed), stored, ["row_hash"]))
+    return warehouse.append(SALES_RAW, _unseen(hashed, stored))
+
+
+def _unseen(hashed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first record of each content that is not stored, given a `_row` number that is unique.
+
+    Copies are judged by hash and lineage alone, so the fields of a file that is sent again are not shuffled.
+    """
     hashes, digest = hashed.select("row_hash"), F.xxhash64("row_hash")
     known = materialize(narrowed_to(stored, hashes))
     alone, copied = split_by_digest(hashed, digest, repeated(hashes.union(known).select(digest)).select("digest"))
-    unseen = _earliest(copied).join(known.distinct().hint("merge"), "row_hash", "left_anti")
-    return warehouse.append(SALES_RAW, alone.unionByName(unseen))
+    firsts = _earliest(copied.select("row_hash", *LINEAGE, "_row"))
+    wanted = materialize(firsts.join(known.distinct().hint("merge"), "row_hash", "left_anti").select("_row"))
+    _, candidates = split_by_digest(hashed, F.xxhash64("_row"), wanted.select(F.xxhash64("_row")))
+    return alone.unionByName(candidates.join(wanted.hint("merge"), "_row"))
 
 
 def key_by_content(warehouse: Warehouse) -> None:
