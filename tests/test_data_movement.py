@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.support import NOON, record, rows_of, staged_sale, write_tables
 from tillhouse.operators.keys import narrowed_to
+from tillhouse.operators.packing import packed, unpacked
 from tillhouse.plans import queries as plans
 from tillhouse.profiling.dependencies import discover
 from tillhouse.schema import HOLIDAYS, SALES_CLEAN, SALES_RAW, Table
+from tillhouse.sources import raw
 from tillhouse.sources.raw import land
+from tillhouse.sources.scratch import materialize
 
 SALES = 2000
 TEXT_BYTES = 4096
@@ -145,3 +148,22 @@ def test_records_that_are_sent_again_are_dropped_without_shuffling_their_fields(
         landed = warehouse.read(SALES_RAW, land(warehouse, resent).paths)
     assert rows_of(landed, "source_file", "source_line_no") == [("b.csv", SALES + 2), ("c.csv", SALES + 3)]
     assert 0 < moved["shuffled"] < ALL_SALES_BYTES / 10
+
+
+def test_landing_encodes_the_fields_as_columns_only_for_the_raw_table(spark, warehouse, no_broadcasts, monkeypatch):
+    widths = []
+    monkeypatch.setattr(raw, "materialize", lambda rows: widths.append(len(rows.columns)) or materialize(rows))
+    warehouse.create(SALES_RAW)
+    records = wide_records(spark.range(5), store_name="", customer_name=None)
+    land(warehouse, records)
+    assert rows_of(warehouse.read(SALES_RAW), *records.columns) == rows_of(records)
+    assert max(widths) < 10
+
+
+def test_packed_texts_come_back_byte_for_byte(spark):
+    # Deliberately odd bytes, made up for the test: nothing, the marks, an emoji, and the two halves of an umlaut.
+    odd = F.explode(F.lit([None, "", "61", "1F", "1E", "611F62", "0A", "F09F8CBF", "C3", "A4"]))
+    pairs = spark.range(1).withColumn("left_hex", odd).withColumn("right_hex", odd)
+    texts = pairs.withColumns({side: F.unhex(f"{side}_hex").cast("string") for side in ("left", "right")})
+    back = unpacked(materialize(packed(texts, ["left", "right"])), ["left", "right"])
+    assert back.where("hex(`left`) <=> left_hex AND hex(`right`) <=> right_hex").count() == back.count() == 100

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.identity import content_digest, content_hash
 from tillhouse.operators.keys import absent_from, narrowed_to, repeated, split_by_digest
+from tillhouse.operators.packing import packed, unpacked
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.operators.sizing import fits_broadcast, spread
-from tillhouse.schema import LINEAGE, SALES_RAW
+from tillhouse.schema import DELIVERED_FIELDS, LINEAGE, SALES_RAW
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Warehouse, Written
 
+_CARRIED_FIELDS = tuple(name for name in DELIVERED_FIELDS if name != "transaction_id")
+
 
 def raw_records(spark: SparkSession, location: str) -> DataFrame:
     """The raw layer at a location, repeats included."""
@@ -58,11 +61,10 @@ def land(warehouse: Warehouse, records: DataFrame) -> Written:
     if "ingested_at" not in records.columns:
         records = records.withColumn("ingested_at", F.current_timestamp())
     # Stored, or every condition that Spark derives for the hash would parse a record again for each of its fields.
-    hashed = materialize(_with_hash(records).withColumn("_row", F.monotonically_increasing_id()))
+    hashed = materialize(packed(_with_hash(records), _CARRIED_FIELDS).withColumn("_row", F.monotonically_increasing_id()))
     stored = _stored_hashes(warehouse)
-    if fits_broadcast(hashed):
-        return warehouse.append(SALES_RAW, absent_from(_earliest(hashed), stored, ["row_hash"]))
-    return warehouse.append(SALES_RAW, _unseen(hashed, stored))
+    new = absent_from(_earliest(hashed), stored, ["row_hash"]) if fits_broadcast(hashed) else _unseen(hashed, stored)
+    return warehouse.append(SALES_RAW, unpacked(new, _CARRIED_FIELDS))
 
 
 def _unseen(hashed: DataFrame, stored: DataFrame) -> DataFrame:
