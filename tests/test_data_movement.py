@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import NOON, record, rows_of, staged_sale, write_tables
+from tests.support import NOON, in_file, raw_frame, record, rows_of, staged_sale, write_tables
 from tillhouse.operators.keys import narrowed_to
 from tillhouse.operators.packing import packed, unpacked
 from tillhouse.plans import queries as plans
@@ -17,6 +17,7 @@ from tillhouse.schema import HOLIDAYS, SALES_CLEAN, SALES_RAW, Table
 from tillhouse.sources import raw
 from tillhouse.sources.raw import land
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.warehouse import Warehouse
 
 SALES = 2000
 TEXT_BYTES = 4096
@@ -167,3 +168,19 @@ def test_packed_texts_come_back_byte_for_byte(spark):
     texts = pairs.withColumns({side: F.unhex(f"{side}_hex").cast("string") for side in ("left", "right")})
     back = unpacked(materialize(packed(texts, ["left", "right"])), ["left", "right"])
     assert back.where("hex(`left`) <=> left_hex AND hex(`right`) <=> right_hex").count() == back.count() == 100
+
+
+def test_only_stored_records_that_may_be_delivered_again_are_hashed(spark, location, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1m")
+    warehouse = Warehouse(spark, location).branch([SALES_RAW])
+    with traffic(spark) as moved:
+        assert land(warehouse, wide_records(spark.range(SALES - 5, SALES + 3), "d.csv")).rows == 3
+    assert 0 < moved["shuffled_rows"] < SALES / 10
+
+
+def test_unhashed_records_are_recognised_by_their_hash_whatever_their_id(spark, tmp_path, no_broadcasts):
+    stored = [record(1, transaction_id=None), record(2, transaction_id="a\x1fb", invoice_number="c")]
+    resent = [record(1, transaction_id=""), record(2, transaction_id="a", invoice_number="b\x1fc")]
+    warehouse = Warehouse(spark, write_tables(tmp_path, {SALES_RAW: in_file("a.csv", *stored)}))
+    landed = land(warehouse, raw_frame(spark, in_file("b.csv", *resent, record(2, transaction_id="a"))))
+    assert rows_of(warehouse.read(SALES_RAW, landed.paths), "source_line_no") == [(4,)]

@@ -23,6 +23,11 @@ def content_digest() -> Column:
     return F.xxhash64(_content())
 
 
+def opening_digest() -> Column:
+    """64 bits that are equal wherever the `content_hash` is, and need only the first field, the transaction id."""
+    return F.xxhash64(F.substring_index(F.coalesce(DELIVERED_FIELDS[0], F.lit("")), _UNIT_SEPARATOR, 1))
+
+
 def _content() -> Column:
     return F.array_join(F.array(*DELIVERED_FIELDS), _UNIT_SEPARATOR, null_replacement="")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.identity import content_digest, content_hash
+from tillhouse.functions.identity import content_digest, content_hash, opening_digest
 from tillhouse.operators.keys import absent_from, narrowed_to, repeated, split_by_digest
 from tillhouse.operators.packing import packed, unpacked
 from tillhouse.operators.ranking import first_per_key
@@ -62,7 +62,7 @@ def land(warehouse: Warehouse, records: DataFrame) -> Written:
         records = records.withColumn("ingested_at", F.current_timestamp())
     # Stored, or every condition that Spark derives for the hash would parse a record again for each of its fields.
     hashed = materialize(packed(_with_hash(records), _CARRIED_FIELDS).withColumn("_row", F.monotonically_increasing_id()))
-    stored = _stored_hashes(warehouse)
+    stored = _stored_hashes(warehouse, hashed)
     new = absent_from(_earliest(hashed), stored, ["row_hash"]) if fits_broadcast(hashed) else _unseen(hashed, stored)
     return warehouse.append(SALES_RAW, unpacked(new, _CARRIED_FIELDS))
 
@@ -88,7 +88,14 @@ def key_by_content(warehouse: Warehouse) -> None:
         warehouse.replace(SALES_RAW, first_copies(raw))
 
 
-def _stored_hashes(warehouse: Warehouse) -> DataFrame:
+def _stored_hashes(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
+    """Hashes of stored records, among them all that a delivered record has too."""
     # Two filtered scans rather than a coalesce: where the hash is stored, the 38 fields are not read at all.
     raw, is_hashed = warehouse.read(SALES_RAW), F.col("row_hash").isNotNull()
-    return raw.where(is_hashed).select("row_hash").union(raw.where(~is_hashed).select(content_hash()))
+    hashes, unhashed = raw.where(is_hashed).select("row_hash"), raw.where(~is_hashed)
+    if fits_broadcast(raw):
+        return hashes.union(unhashed.select(content_hash()))
+    if unhashed.isEmpty():
+        return hashes
+    _, alike = split_by_digest(unhashed, opening_digest(), delivered.select(opening_digest()))
+    return hashes.union(materialize(alike.select(content_hash().alias("row_hash"))))
