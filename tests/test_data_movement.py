@@ -12,7 +12,9 @@ from tests.support import NOON, in_file, raw_frame, record, rows_of, staged_sale
 from tillhouse.operators.keys import narrowed_to
 from tillhouse.operators.packing import packed, unpacked
 from tillhouse.plans import queries as plans
+from tillhouse.plans.run import catch_up
 from tillhouse.profiling.dependencies import discover
+from tillhouse.quality.lineage import load_parity
 from tillhouse.schema import HOLIDAYS, SALES_CLEAN, SALES_RAW, Table
 from tillhouse.sources import raw
 from tillhouse.sources.raw import land
@@ -184,3 +186,19 @@ def test_unhashed_records_are_recognised_by_their_hash_whatever_their_id(spark,
     warehouse = Warehouse(spark, write_tables(tmp_path, {SALES_RAW: in_file("a.csv", *stored)}))
     landed = land(warehouse, raw_frame(spark, in_file("b.csv", *resent, record(2, transaction_id="a"))))
     assert rows_of(warehouse.read(SALES_RAW, landed.paths), "source_line_no") == [(4,)]
+
+
+def test_the_parity_audit_compares_versions_only_of_sales_that_have_several(spark, warehouse, configure):
+    def with_long_ids(records: DataFrame) -> DataFrame:
+        return records.withColumns({"transaction_id": F.col("promotion_name"), "promotion_name": F.lit("Sale")})
+
+    records = with_long_ids(wide_records(spark.range(SALES)).union(wide_records(spark.range(5), "b.csv", quantity="3")))
+    warehouse.create(SALES_RAW)
+    land(warehouse, records)
+    catch_up(warehouse)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    with traffic(spark) as moved:
+        files = rows_of(load_parity(records, warehouse), "source_file", "superseded", "fact_rows", "passed")
+    assert files == [("a.csv", 5, SALES - 5, True), ("b.csv", 0, 5, True)]
+    # Joining the fact to staging moves every id twice.
+    assert 0 < moved["shuffled"] < ALL_SALES_BYTES * 2.5

@@ -29,20 +29,29 @@ def loadable(sales: DataFrame) -> DataFrame:
     return kept_where(sales, defect().isNull())
 
 
-def with_contested(records: DataFrame, rivals: DataFrame | None = None) -> DataFrame:
-    """Add `contested`, which is false only if no other record, and none of the staged `rivals`, is of the same sale."""
-    digest = F.xxhash64(typed("transaction_id"))
-    digests = records.select(digest)
+def contested_sales(records: DataFrame, rivals: DataFrame | None = None) -> DataFrame:
+    """The digests of the transaction ids that occur more than once among the records and the staged `rivals`."""
+    digests = records.select(F.xxhash64(typed("transaction_id")))
     if rivals is not None:
         digests = digests.union(rivals.select(F.xxhash64("transaction_id")))
-    return marked(records, "contested", digest, repeated(digests).select("digest"))
+    return repeated(digests).select("digest")
 
 
-def current_versions(sales: DataFrame) -> DataFrame:
+def with_contested(records: DataFrame, contested: DataFrame) -> DataFrame:
+    """Add `contested`, which is false only if the record is of none of these `contested_sales`."""
+    return marked(records, "contested", F.xxhash64(typed("transaction_id")), contested)
+
+
+def current_versions(sales: DataFrame, contested: DataFrame | None = None) -> DataFrame:
     """Each sale's valid record among those that staging can hold.
 
-    A later file corrects an earlier one, and within a file the first record counts.
+    A later file corrects an earlier one, and within a file the first record counts. If the `contested_sales` are given,
+    only they are shuffled.
     """
+    if contested is not None:
+        both = marked(sales, "_contested", F.xxhash64("transaction_id"), contested)
+        alone = kept_where(both, ~F.col("_contested") & defect().isNull())
+        return alone.unionByName(current_versions(kept_where(both, F.col("_contested")))).drop("_contested")
     # Defective records rank last and are dropped afterwards. Filtering first would parse the key fields twice.
     order = ["is_defective", F.desc("source_file"), "source_line_no"]
     best = first_per_key(sales.withColumn("is_defective", defect().isNotNull()), ["transaction_id"], order)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.cleansing import aliases, quarantine
 from tillhouse.cleansing.aliases import TALLIES, VOTED
 from tillhouse.cleansing.fields import typed
-from tillhouse.cleansing.staging import cleanse, current_versions, loadable, with_contested
+from tillhouse.cleansing.staging import cleanse, contested_sales, current_versions, loadable, with_contested
 from tillhouse.operators.keys import absent_from, fresh_key, highest, narrowed_to
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.reshape import stack
@@ -167,7 +167,7 @@ def _changed_sales(
     if fits_broadcast(records):
         return compared(records)
     small = {entity: table for entity, table in winners.items() if fits_broadcast(table)}
-    checked, is_open = with_contested(records, rivals), F.col("contested")
+    checked, is_open = with_contested(records, contested_sales(records, rivals)), F.col("contested")
     for entity, table in winners.items():
         if entity not in small:
             checked = aliases.with_dissent(checked, f"dissents_on_{entity}", entity, table)

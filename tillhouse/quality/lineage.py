@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.cleansing.fields import typed, typed_columns
 from tillhouse.cleansing.quarantine import REQUIRED_COLUMNS
-from tillhouse.cleansing.staging import current_versions
+from tillhouse.cleansing.staging import contested_sales, current_versions
 from tillhouse.functions.identity import content_hash, is_uuid
 from tillhouse.functions.measures import total
 from tillhouse.functions.rules import Flag, has_flag
@@ -51,7 +51,7 @@ def load_parity(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
     out afresh from the raw layer and compared with what the stored fact holds.
     """
     raw = warehouse.read(SALES_RAW)
-    due = current_versions(raw.select(*LINEAGE, *typed_columns(*REQUIRED_COLUMNS, "customer_id")))
+    due = current_versions(raw.select(*LINEAGE, *typed_columns(*REQUIRED_COLUMNS, "customer_id")), contested_sales(raw))
     origins = warehouse.read(SALES_CLEAN).select("transaction_id", "source_file")
     stored = warehouse.read(FACT_SALES).join(origins, "transaction_id")
     counts = stack(
