@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import NOON, in_file, raw_frame, record, rows_of, staged_sale, write_tables
 from tillhouse.operators.keys import narrowed_to
 from tillhouse.operators.packing import packed, unpacked
+from tillhouse.operators.sizing import clustered
 from tillhouse.plans import queries as plans
 from tillhouse.plans.run import catch_up
 from tillhouse.profiling.dependencies import discover
@@ -202,3 +203,13 @@ def test_the_parity_audit_compares_versions_only_of_sales_that_have_several(spar
     assert files == [("a.csv", 5, SALES - 5, True), ("b.csv", 0, 5, True)]
     # Joining the fact to staging moves every id twice.
     assert 0 < moved["shuffled"] < ALL_SALES_BYTES * 2.5
+
+
+def test_clustering_moves_short_texts_in_fewer_bytes_than_a_plain_shuffle(spark):
+    texts = (f"nullif(left(md5(concat(id, ' ', {n})), pmod(hash(id, {n}), 12)), '0') AS text_{n}" for n in range(20))
+    rows = spark.range(SALES, numPartitions=1).selectExpr(*texts, "id % 3 AS day")
+    with traffic(spark) as plain:
+        expected = rows_of(rows.hint("rebalance", "day"))
+    with traffic(spark) as moved:
+        assert rows_of(clustered(rows, "day", source=spark.range(10**10))) == expected
+    assert 0 < moved["shuffled"] < plain["shuffled"] * 0.75

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from tillhouse.operators.packing import packed, unpacked
+
 # Inputs in this range of bytes are worth many cores but may well be one Parquet row group, which one task reads.
 SPREAD_BYTES = range(256 << 10, 128 << 20)
 # A smaller write makes so few files that rewriting all of them later costs less than a shuffle now.
@@ -33,4 +35,6 @@ def clustered(rows: DataFrame, by: str, source: DataFrame) -> DataFrame:
     """
     if estimated_bytes(source) < CLUSTER_FROM_BYTES:
         return rows
-    return rows.hint("rebalance", by).sortWithinPartitions(by)
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name != by]
+    arranged = packed(rows, texts).hint("rebalance", by).sortWithinPartitions(by)
+    return unpacked(arranged, texts).select(*rows.columns)
