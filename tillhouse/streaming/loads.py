@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.cleansing.staging import cleanse, current_versions, loadable, with_contested
+from tillhouse.cleansing.staging import cleanse, contested_sales, current_versions, loadable, with_contested
 from tillhouse.plans.load import upsert_fact
 from tillhouse.plans.transform import later_versions, store_rejects, store_sales, whole_files
 from tillhouse.schema import DELIVERED_FIELDS, FACT_SALES, RAW_REJECTS, SALES_CLEAN, SALES_RAW
@@ -73,7 +73,7 @@ def staging_stream(warehouse: Warehouse, records: DataFrame, settings: Settings
 def _current_sales(records: DataFrame, rivals: DataFrame, settings: Settings) -> DataFrame:
     """Each sale's current version among the records and staged `rivals`. Sales with one version are not shuffled."""
     rivals = materialize(rivals)
-    checked = with_contested(records, rivals)
+    checked = with_contested(records, contested_sales(records, rivals))
     contested = cleanse(checked.where("contested"), settings).unionByName(rivals)
     return loadable(cleanse(checked.where("NOT contested"), settings)).unionByName(current_versions(contested))
 
