@@ -213,3 +213,15 @@ def test_clustering_moves_short_texts_in_fewer_bytes_than_a_plain_shuffle(spark)
     with traffic(spark) as moved:
         assert rows_of(clustered(rows, "day", source=spark.range(10**10))) == expected
     assert 0 < moved["shuffled"] < plain["shuffled"] * 0.75
+
+
+def test_records_that_only_lose_a_vote_are_not_shuffled_to_compare_versions(spark, tmp_path, no_broadcasts):
+    outvoted = SALES * 2 // 5
+    records = wide_records(spark.range(outvoted), product_name="Tea pot")
+    records = records.union(wide_records(spark.range(outvoted, SALES)))
+    records.union(wide_records(spark.range(5), "b.csv", quantity="3")).write.parquet(f"{tmp_path}/sales_raw.parquet")
+    with traffic(spark) as moved:
+        staged = plans.transform_to_staging(spark, str(tmp_path))
+    assert rows_of(staged.groupBy("product_name", "quantity").count()) == [("Teapot", 2, SALES - 5), ("Teapot", 3, 5)]
+    # Without broadcasts, the names of store, supplier and product take one shuffle each.
+    assert 0 < moved["shuffled"] < outvoted * TEXT_BYTES * 3.6

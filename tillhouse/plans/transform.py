@@ -159,21 +159,23 @@ def _changed_sales(
     Of a large input, a record is shuffled only if its sale has another version or its name has to be looked up.
     """
 
-    def compared(some: DataFrame) -> DataFrame:
+    def compared(some: DataFrame, contested: DataFrame | None = None) -> DataFrame:
         sales = cleanse(some, settings).withColumn("is_fresh", F.lit(True))
         sales = sales if rivals is None else stack([sales, rivals])
-        return current_versions(aliases.with_voted_names(sales, winners)).where("is_fresh OR renamed")
+        return current_versions(aliases.with_voted_names(sales, winners), contested).where("is_fresh OR renamed")
 
     if fits_broadcast(records):
         return compared(records)
     small = {entity: table for entity, table in winners.items() if fits_broadcast(table)}
-    checked, is_open = with_contested(records, contested_sales(records, rivals)), F.col("contested")
+    contested = contested_sales(records, rivals)
+    checked, is_open = with_contested(records, contested), F.col("contested")
     for entity, table in winners.items():
         if entity not in small:
             checked = aliases.with_dissent(checked, f"dissents_on_{entity}", entity, table)
             is_open |= F.col(f"dissents_on_{entity}")
     settled = aliases.with_voted_names(loadable(cleanse(checked.where(~is_open), settings)), small)
-    return stack([settled, compared(checked.where(is_open))])
+    # Records that are open only for their names go around the comparison of versions.
+    return stack([settled, compared(checked.where(is_open), contested if len(small) < len(winners) else None)])
 
 
 def _store_tallies(warehouse: Warehouse, tally: DataFrame) -> None:
